@@ -72,6 +72,12 @@ def sigmoid(log_odds: ColumnLike) -> Column:
     return 1 / (1 + F.exp(-col(log_odds)))
 
 
+def unweighted(probability: ColumnLike, positive_weight: float) -> Column:
+    """Take out of a probability the weight that class 1 had in training."""
+    p = col(probability)
+    return p / (p + positive_weight * (1 - p))
+
+
 def threshold(score: ColumnLike, cut: float = 0.5, inclusive: bool = False) -> Column:
     """1 for a score above the cut, or on it if ``inclusive``; otherwise 0."""
     return flag(col(score) >= cut if inclusive else col(score) > cut)

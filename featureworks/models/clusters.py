@@ -28,7 +28,7 @@ def fit_centres(
     if matrix.isEmpty():
         return []
     for start in range(seed, seed + _MAX_STARTS):
-        learner = KMeans(k=k, initMode="random", seed=start, tol=tolerance, maxIter=500, weightCol="weight")
+        learner = KMeans(k=k, initMode="random", seed=start, tol=tolerance, maxIter=500, weightCol="row_weight")
         model = learner.fit(matrix)
         if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
             break

@@ -1,7 +1,7 @@
 """From feature columns to the training matrix that every learner reads.
 
 A training matrix has the vector ``features``, a ``label`` that is null on rows to be predicted, a
-``weight``, and whatever ids and other columns a job wants beside its predictions.
+``row_weight``, and whatever ids and other columns a job wants beside its predictions.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +17,7 @@ from featureworks.operators.aggregates import value_counts
 from featureworks.operators.ordering import top_k_per_group
 from featureworks.operators.scaling import Scale, fit_scales
 from featureworks.sources import files
-from featureworks.sources.workspace import checkpoint
+from featureworks.sources.workspace import checkpoint, spread
 
 # With the code for all other values, this many levels fill the 32 bins that trees use by default.
 _MAX_LEVELS = 31
@@ -107,15 +107,18 @@ def training_matrix(
     classes: int | None = None,
     weight: ColumnLike | None = None,
     keep: Sequence[str] = (),
+    costly: bool = False,
 ) -> DataFrame:
     """Pack rows for training and checkpoint them, because learners read them many times.
 
     Rows are dealt out and ordered by a hash of their ids. That evens out the partitions, mixes the
-    classes, and makes a seeded fit independent of the input's row order.
+    classes, and makes a seeded fit independent of the input's row order. A small table is left in few
+    partitions, unless the learner is so ``costly`` per row that it should have all cores.
     """
-    weights = (F.lit(1.0) if weight is None else col(weight).cast("double")).alias("weight")
+    weights = (F.lit(1.0) if weight is None else col(weight).cast("double")).alias("row_weight")
     packed = df.select(*cols([*ids, *keep]), features, label_column(label, classes), weights)
-    return checkpoint(packed.repartition(*cols(ids)).sortWithinPartitions(F.xxhash64(*cols(ids))))
+    dealt = packed.repartition(*cols(ids))
+    return checkpoint((spread(dealt, *ids) if costly else dealt).sortWithinPartitions(F.xxhash64(*cols(ids))))
 
 
 def is_labelled() -> Column:

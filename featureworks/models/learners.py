@@ -45,7 +45,7 @@ def _tree_settings(
         "featureSubsetStrategy": "all" if feature_share == 1 else str(feature_share),
         "maxBins": bins,
         "seed": seed,
-        "weightCol": "weight",
+        "weightCol": "row_weight",
     }
 
 
@@ -68,22 +68,29 @@ def boosted_regressor(loss: Literal["squared", "absolute"] = "squared", **settin
     return GBTRegressor(lossType=loss, **_boosting_settings(**settings))
 
 
-def forest_classifier(
-    trees: int, bagged: bool = True, impurity: Literal["gini", "entropy"] = "gini", **settings: Any
-) -> RandomForestClassifier:
-    """A random forest. Without ``bagged``, trees see all rows and differ only by their feature draws."""
-    tree = _tree_settings(**{"feature_share": 0.5} | settings)
-    return RandomForestClassifier(numTrees=trees, bootstrap=bagged, impurity=impurity, **tree)
+def random_forest(trees: int, feature_share: float = 0.5, **settings: Any) -> RandomForestRegressor:
+    """A bagged forest that predicts a number, or the probability of 1 for a 0/1 label.
+
+    On such a label, variance picks the same splits as Gini impurity. MLlib's classification trees would
+    also merge all leaves that vote for the same class, and so lose what tells their probabilities apart.
+    """
+    return RandomForestRegressor(numTrees=trees, **_tree_settings(feature_share=feature_share, **settings))
 
 
-def forest_regressor(trees: int, **settings: Any) -> RandomForestRegressor:
-    return RandomForestRegressor(numTrees=trees, **_tree_settings(**{"feature_share": 0.5} | settings))
+def entropy_forest(trees: int, feature_share: float = 0.5, **settings: Any) -> RandomForestClassifier:
+    """Unbagged classification trees: each sees all rows, and they differ only by their feature draws.
+
+    Give the classes equal total weight. Otherwise every leaf votes for the common class, and MLlib merges
+    each tree into its root.
+    """
+    tree = _tree_settings(feature_share=feature_share, **settings)
+    return RandomForestClassifier(numTrees=trees, bootstrap=False, impurity="entropy", **tree)
 
 
 def logistic_regression(penalty: float, steps: int = 100, tolerance: float = 1e-6) -> LogisticRegression:
     """Minimises the weighted mean log loss plus ``penalty`` times half the squared coefficients."""
     return LogisticRegression(
-        regParam=penalty, maxIter=steps, tol=tolerance, standardization=False, weightCol="weight"
+        regParam=penalty, maxIter=steps, tol=tolerance, standardization=False, weightCol="row_weight"
     )
 
 
@@ -95,7 +102,7 @@ def neural_classifier(
 
 
 def gaussian_naive_bayes() -> NaiveBayes:
-    return NaiveBayes(modelType="gaussian", weightCol="weight")
+    return NaiveBayes(modelType="gaussian", weightCol="row_weight")
 
 
 def fit(estimator: Estimator, matrix: DataFrame) -> Model:
@@ -104,7 +111,7 @@ def fit(estimator: Estimator, matrix: DataFrame) -> Model:
     Without any, as in a fold of a tiny table, the model knows nothing: it predicts 0, or equal chances.
     """
     shared_folder(matrix.sparkSession)
-    train = matrix.where(F.col("label").isNotNull()).select("features", "label", "weight")
+    train = matrix.where(F.col("label").isNotNull()).select("features", "label", "row_weight")
     if train.isEmpty():
         _log.warning("no labelled rows for %s; its predictions will be constant", type(estimator).__name__)
         train = _uninformative_rows(matrix)
@@ -117,7 +124,7 @@ def _uninformative_rows(matrix: DataFrame) -> DataFrame:
     return matrix.sparkSession.range(classes or 1, numPartitions=1).select(
         feature_vector(F.array_repeat(F.lit(0.0), width), width),
         label_column("id", classes),
-        F.lit(1.0).alias("weight"),
+        F.lit(1.0).alias("row_weight"),
     )
 
 

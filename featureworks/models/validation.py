@@ -31,8 +31,9 @@ def held_out(matrix: DataFrame, holdout: Column) -> DataFrame:
 
 
 def model_auc(model: Model, rows: DataFrame) -> float | None:
-    """The exact AUC of a classifier on labelled rows; ``None`` without rows."""
-    return None if rows.isEmpty() else BinaryClassificationEvaluator(numBins=0).evaluate(model.transform(rows))
+    """The exact AUC of a model's scores on labelled rows; ``None`` without rows."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    return None if rows.isEmpty() else evaluator.evaluate(predict(model, rows))
 
 
 def model_rmse(model: Model, rows: DataFrame) -> float | None:

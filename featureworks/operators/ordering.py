@@ -38,7 +38,7 @@ class OrderedRows:
         group = tuple_of(by or [F.lit(0)])
         key = F.struct(group.alias("group"), tuple_of(order_by).alias("order"))
         cuts, cut_count = _sample_cuts(df.select(key.alias("key")))
-        ranged = df.withColumn(_RANGE, _cuts_below(key, cuts, cut_count))
+        ranged = _with_range(df, key, cuts, cut_count)
         lower, upper = F.get(cuts, F.col(_RANGE) - 1), F.get(cuts, F.col(_RANGE))
         reaches_cut = (lower["group"] == group) | (upper["group"] == group)
         return cls(ranged.withColumn(_CUT_GROUP, F.when(reaches_cut, group)), cols(order_by), cols(by))
@@ -113,14 +113,15 @@ def _sample_cuts(keys: DataFrame) -> tuple[Column, int]:
     return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))), ranges - 1
 
 
-def _cuts_below(key: Column, cuts: Column, cut_count: int) -> Column:
-    """Binary search for the number of cuts below a key."""
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, found + step - 1) < key, found + step).otherwise(found)
-
-    steps = [1 << bit for bit in reversed(range(cut_count.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _with_range(df: DataFrame, key: Column, cuts: Column, cut_count: int) -> DataFrame:
+    """Add the number of cuts below each key, by a binary search with a generated-code step per bit."""
+    found = F.col(_RANGE)
+    rows = df.withColumns({"_key": key, _RANGE: F.lit(0)})
+    for step in (1 << bit for bit in reversed(range(cut_count.bit_length()))):
+        beyond = F.get(cuts, found + (step - 1)) < F.col("_key")
+        rows = rows.withColumn(_RANGE, found + F.when(beyond, step).otherwise(0))
+    # Exploding a single value keeps the optimizer from inlining all the steps into later filters.
+    return rows.withColumn(_RANGE, F.explode(F.array(found))).drop("_key")
 
 
 def with_rank(

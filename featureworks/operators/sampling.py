@@ -35,6 +35,12 @@ def class_weights(df: DataFrame, label: str) -> Lookup:
     return Lookup(sizes.select(col(label), *named(weights)), [label])
 
 
+def negatives_per_positive(df: DataFrame, label: str) -> float:
+    """The weight for class 1 that balances it with class 0; 1 unless both occur."""
+    negatives, positives = df.agg(F.count_if(col(label) == 0), F.count_if(col(label) == 1)).first()
+    return negatives / positives if negatives and positives else 1.0
+
+
 def positive_weight(label: str, weight: float) -> Column:
     """A given weight for class 1, and 1 for any other row."""
     return F.when(col(label) == 1, float(weight)).otherwise(1.0)

@@ -14,9 +14,9 @@ from featureworks.models.learners import (
     boosted_classifier,
     boosted_regressor,
     fit,
-    forest_classifier,
     neural_classifier,
     predict,
+    random_forest,
 )
 from featureworks.models.search import CrossValidation, grid
 from featureworks.models.trees import feature_importance, importance_by_fold
@@ -106,7 +106,7 @@ def ad_click_forest(spark: SparkSession, input_dir: str, output_dir: str | None
     train = materialize(encoder.transform(train))
     space = FeatureSpace.fit(train, ["hour_of_day", *means], categories)
     matrix = training_matrix(train, IDS, space.for_trees(), "click", classes=2, weight=positive_weight("click", 14))
-    model = fit(forest_classifier(trees=30, max_depth=6, min_leaf_share=0.005, feature_share=0.3), matrix)
+    model = fit(random_forest(trees=30, max_depth=6, min_leaf_share=0.005, feature_share=0.3), matrix)
 
     everyone = encoder.transform(rows, fold=None)
     everyone = training_matrix(everyone, IDS, space.for_trees(), "click", keep=["hour_of_day", "split"])

@@ -7,7 +7,7 @@ from featureworks.functions.columns import binary_label, named, total
 from featureworks.functions.draws import holdout_split
 from featureworks.functions.numbers import flag, threshold
 from featureworks.models.features import FeatureSpace, is_labelled, rows_of, training_matrix
-from featureworks.models.learners import boosted_regressor, fit, forest_classifier, predict
+from featureworks.models.learners import boosted_regressor, fit, predict, random_forest
 from featureworks.models.linear import least_squares, moments
 from featureworks.operators.aggregates import aggregate
 from featureworks.operators.ensembles import blend, rescale_by_max, side_by_side
@@ -84,7 +84,7 @@ def stacked_renewal_scores(spark: SparkSession, input_dir: str, output_dir: str
     policies = policies.withColumn("ridge", F.coalesce(ridge.prediction, F.lit(0.5)))
 
     matrix = training_matrix(policies, IDS, space.for_trees(), "renewal", classes=2, keep=[*derived, "ridge"])
-    learners = [forest_classifier(trees=100, max_depth=7, min_leaf_share=0.01), boosted_regressor(learning_rate=0.2)]
+    learners = [random_forest(trees=100, max_depth=7, min_leaf_share=0.01), boosted_regressor(learning_rate=0.2)]
     forest, boosted = in_parallel(lambda learner: fit(learner, rows_of(matrix, "train")), learners)
     members = ["forest", "ridge", "boosted"]
     scored = predict(boosted, predict(forest, matrix, "forest"), "boosted").drop("features")

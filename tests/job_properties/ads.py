@@ -53,6 +53,21 @@ def campaign_click_scoring(outcome: Outcome) -> None:
     outcome.exceeds("auc", auc(valid.is_click, valid.score), 0.58, len(rows) >= 40_000)
 
 
+def stream_impression_scoring(outcome: Outcome) -> None:
+    means = [
+        f"""(sum(click) FILTER ({key} IS NOT NULL) OVER (PARTITION BY {key}) + 5 * avg(click) OVER ())
+            / (count(click) OVER (PARTITION BY {key}) + 5) AS {key.removesuffix("_id")}_mean"""
+        for key in ["user_id", "product", "campaign_id"]
+    ]
+    outcome.has_columns(f"""
+        SELECT session_id, {", ".join(means)}
+        FROM (SELECT *, if(is_click IN (0, 1), is_click, NULL) AS click FROM ad_impressions)
+        QUALIFY click IS NULL""")
+    outcome.always("score BETWEEN 0 AND 1")
+    correlation = outcome.value("SELECT coalesce(corr(score, user_mean + product_mean + campaign_mean), 0) FROM result")
+    outcome.exceeds("correlation", correlation, 0, outcome.value("SELECT count(is_click) FROM ad_impressions") >= 4000)
+
+
 def user_campaign_rating(outcome: Outcome) -> None:
     outcome.has_columns("""
         SELECT user_id, campaign_id, count(*) AS shows, avg(is_click) FILTER (is_click IN (0, 1)) AS click_rate,

@@ -1,9 +1,9 @@
 """Comparing a job's result with SQL that DuckDB runs over the same tables."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 from featureworks.sources.tables import SCHEMAS, table_path
@@ -19,31 +19,32 @@ def connect(input_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def is_close(found, expected) -> bool:
-    if isinstance(found, float) and isinstance(expected, float):
-        return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(found, (list, tuple)) and isinstance(expected, (list, tuple)):
-        return len(found) == len(expected) and all(map(is_close, found, expected))
-    return found == expected
-
-
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _in_order(table: pa.Table) -> pa.Table:
     """Rows ordered by their exact columns first, so that rounding cannot reorder them."""
     scalars = [field for field in table.schema if not pa.types.is_nested(field.type)]
     order = sorted(scalars, key=lambda field: pa.types.is_floating(field.type))
-    return list(zip(*table.sort_by([(field.name, "ascending") for field in order]).to_pydict().values()))
+    return table.sort_by([(field.name, "ascending") for field in order])
 
 
-def _types(table: pa.Table) -> list[pa.DataType]:
-    return [pa.list_(kind.value_type) if pa.types.is_list(kind) else kind for kind in table.schema.types]
+def _assert_same_values(name: str, found: pa.Array, expected: pa.Array) -> None:
+    np.testing.assert_array_equal(found.is_null(), expected.is_null(), f"nulls of {name}")
+    if pa.types.is_list(found.type):
+        _assert_same_values(f"lengths of {name}", found.value_lengths(), expected.value_lengths())
+        _assert_same_values(name, found.flatten(), expected.flatten())
+        return
+    assert found.type == expected.type, f"{name} is {found.type}, not {expected.type}"
+    if pa.types.is_floating(found.type):
+        np.testing.assert_allclose(found, expected, rtol=1e-9, atol=1e-9, err_msg=name)
+    elif found != expected:
+        np.testing.assert_array_equal(found, expected, name)
 
 
 def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
-    assert found.column_names == expected.column_names
-    assert _types(found) == _types(expected)
-    assert found.num_rows == expected.num_rows
-    for found_row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
-        assert found_row == expected_row or is_close(found_row, expected_row), (found_row, expected_row)
+    assert found.column_names == expected.column_names, f"{found.column_names} != {expected.column_names}"
+    assert found.num_rows == expected.num_rows, f"{found.num_rows} rows instead of {expected.num_rows}"
+    found, expected = _in_order(found), _in_order(expected)
+    for name in found.column_names:
+        _assert_same_values(name, found[name].combine_chunks(), expected[name].combine_chunks())
 
 
 def assert_matches_sql(found: pa.Table, sql: str, input_dir: str) -> None:
