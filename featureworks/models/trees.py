@@ -15,7 +15,8 @@ from featureworks.models.learners import fit
 
 BoostedModel = GBTClassificationModel | GBTRegressionModel
 
-_FIRST_BUDGET_IN_PATIENCES = 4
+# Boosting seldom ends before its step sizes add up to this.
+_USUAL_SUM_OF_STEPS = 5
 _BUDGET_GROWTH = 2
 
 
@@ -78,7 +79,7 @@ def early_stopping(
     only if the loss is still falling; with the same seed, the longer fit repeats the shorter one's trees.
     """
     limit = estimator.getMaxIter()
-    budget = _FIRST_BUDGET_IN_PATIENCES * patience
+    budget = math.ceil(_USUAL_SUM_OF_STEPS / estimator.getStepSize()) + patience
     while True:
         if budget * _BUDGET_GROWTH > limit:
             budget = limit

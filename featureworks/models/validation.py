@@ -40,6 +40,10 @@ def model_rmse(model: Model, rows: DataFrame) -> float | None:
     return None if rows.isEmpty() else RegressionEvaluator().evaluate(model.transform(rows))
 
 
+def holdout_aucs(models: Sequence[Model], matrix: DataFrame, holdouts: Sequence[Column]) -> list[float | None]:
+    return in_parallel(lambda n: model_auc(models[n], held_out(matrix, holdouts[n])), range(len(models)))
+
+
 def fit_without(estimator: Estimator, matrix: DataFrame, holdouts: Sequence[Column]) -> list[Model]:
     """One model per holdout, trained on the other labelled rows."""
     return in_parallel(lambda holdout: fit(estimator, matrix.where(~holdout)), holdouts)

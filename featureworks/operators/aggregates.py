@@ -9,8 +9,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from featureworks.functions.columns import ColumnLike, all_present, col, cols, named, total, tuple_of
+from featureworks.functions.columns import ColumnLike, all_present, col, cols, named, tuple_of
 from featureworks.functions.numbers import flag, ratio
 from featureworks.operators.joins import Lookup, enrich
 from featureworks.sources.workspace import measured
@@ -121,14 +122,18 @@ def trend_line(x: ColumnLike, y: ColumnLike) -> dict[str, Column]:
     }
 
 
-def row_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the count, sum, mean, sample variance and sample deviation of each row's non-null values."""
-    values, known, zero = cols(columns), F.col("n_known"), F.lit(0).cast("bigint")
-    offsets = [F.coalesce(value - F.col("row_mean"), zero) for value in values]
+def row_stats(df: DataFrame, numbers: str) -> DataFrame:
+    """Add the count, sum, mean, sample variance and sample deviation of an array's non-null entries."""
+    known, count, mean = F.col("_known"), F.col("n_known"), F.col("row_mean")
+    is_whole = isinstance(df.schema[numbers].dataType.elementType, IntegralType)
+    summed = F.aggregate(known, F.lit(0).cast("bigint" if is_whole else "double"), lambda so_far, x: so_far + x)
+    squares = F.aggregate(known, F.lit(0.0), lambda so_far, x: so_far + (x - mean) * (x - mean))
     return (
-        df.withColumn("n_known", total(flag(value.isNotNull()) for value in values))
-        .withColumn("row_sum", F.when(known > 0, total(F.coalesce(value, zero) for value in values)))
-        .withColumn("row_mean", ratio("row_sum", known))
-        .withColumn("row_var", F.when(known > 1, ratio(total(o * o for o in offsets), known - 1)))
+        df.withColumn("_known", F.array_compact(col(numbers)))
+        .withColumn("n_known", F.array_size(known))
+        .withColumn("row_sum", F.when(count > 0, summed))
+        .withColumn("row_mean", ratio("row_sum", count))
+        .withColumn("row_var", F.when(count > 1, squares / (count - 1)))
         .withColumn("row_std", F.sqrt("row_var"))
+        .drop("_known")
     )

@@ -107,15 +107,15 @@ class TargetEncoder:
         fitted = in_parallel(lambda name: group_lookup(train, [columns[name]], {name: means}), columns)
         return cls(dict(zip(columns, fitted)), prior)
 
-    def transform(self, df: DataFrame, fold: ColumnLike | None = "fold") -> DataFrame:
-        """Add the encodings. Pass ``fold=None`` for a table that has no training rows."""
+    def transform(self, df: DataFrame, fold: ColumnLike | None = "fold", also: Sequence[Lookup] = ()) -> DataFrame:
+        """Add the encodings, and ``also`` other lookups. Pass ``fold=None`` to treat no row as a training row."""
         fold = F.lit(None).cast("int") if fold is None else col(fold)
 
         def encoding(means: Column) -> Column:
             held_out = F.coalesce(F.get(means["without_fold"], fold), F.lit(self.prior))
             return F.when(fold.isNull(), means["all_folds"]).otherwise(held_out)
 
-        attached = enrich(df, *self.lookups.values())
+        attached = enrich(df, *self.lookups.values(), *also)
         return attached.withColumns({name: encoding(col(name)) for name in self.lookups})
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -12,10 +12,12 @@ from pyspark.sql.types import StructType
 
 from featureworks.functions.columns import all_of, col, cols
 from featureworks.sources import files
-from featureworks.sources.workspace import is_small, measured, shuffle_partitions, small_table
+from featureworks.sources.workspace import estimated_bytes, is_small, measured, shuffle_partitions, small_table
 
 # A key is split once it holds more than this fraction of an average shuffle partition.
 _PARTITION_SHARE_PER_KEY = 0.25
+_SAMPLED_BYTES = 4 << 20
+_LEAST_SAMPLED_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -99,16 +101,16 @@ def _join(rows: DataFrame, fact: DataFrame, lookup: Lookup, values: list[Column]
 
 
 def _hot_keys(fact: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hash of each hot key and the number of pieces to split it into: a few rows per partition."""
+    """The hash of each hot key and the number of pieces to split it into: a few rows per partition.
+
+    A sample is enough, since the choice only balances the join and cannot change its result.
+    """
     pieces = math.ceil(shuffle_partitions(fact.sparkSession) / _PARTITION_SHARE_PER_KEY)
-    counts = fact.select(F.xxhash64(*cols(keys)).alias("hash")).rollup("hash").agg(F.count("*").alias("n"))
-    largest = counts.orderBy(F.desc("n")).take(pieces + 1)
-    piece_rows = max((math.ceil(row.n / pieces) for row in largest), default=1)
-    hot = [
-        {"_hot_hash": row.hash, "_salts": math.ceil(row.n / piece_rows)}
-        for row in largest
-        if row.hash is not None and row.n > piece_rows
-    ]
+    share = min(max(_SAMPLED_BYTES / max(estimated_bytes(fact), 1), _LEAST_SAMPLED_SHARE), 1.0)
+    hashes = fact.sample(share, seed=0).select(F.xxhash64(*cols(keys)).alias("hash"))
+    counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count"), "hash").take(pieces + 1))
+    piece_rows = math.ceil(counts.pop(None, 0) / pieces)
+    hot = [{"_hot_hash": key, "_salts": math.ceil(n / piece_rows)} for key, n in counts.items() if n > piece_rows]
     return small_table(fact.sparkSession, hot, "_hot_hash bigint, _salts int") if hot else None
 
 

@@ -6,12 +6,14 @@ A row with a null label belongs to no class.
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import col, cols, named
 from featureworks.functions.draws import Seed, permuted, random_key, random_split
-from featureworks.operators.aggregates import group_lookup, overall
+from featureworks.operators.aggregates import entity_features, group_lookup, overall
 from featureworks.operators.joins import Lookup, enrich
 from featureworks.operators.ordering import with_rank
 
@@ -35,10 +37,9 @@ def class_weights(df: DataFrame, label: str) -> Lookup:
     return Lookup(sizes.select(col(label), *named(weights)), [label])
 
 
-def negatives_per_positive(df: DataFrame, label: str) -> float:
-    """The weight for class 1 that balances it with class 0; 1 unless both occur."""
-    negatives, positives = df.agg(F.count_if(col(label) == 0), F.count_if(col(label) == 1)).first()
-    return negatives / positives if negatives and positives else 1.0
+def class_counts(df: DataFrame, label: str) -> tuple[int, int]:
+    """The numbers of rows of class 0 and of class 1."""
+    return tuple(df.agg(F.count_if(col(label) == 0), F.count_if(col(label) == 1)).first())
 
 
 def positive_weight(label: str, weight: float) -> Column:
@@ -70,18 +71,6 @@ def stratified_holdouts(count: int, share: float) -> list[Column]:
     return [order < F.round(size * share) for order in orders]
 
 
-def ranked_within_folds(ranked: DataFrame, folds: int) -> DataFrame:
-    """Add a stratified ``fold``, and make ``class_rank`` and ``class_size`` count within it."""
-    fold = stratified_fold(folds)
-    return ranked.withColumns(
-        {
-            "fold": fold,
-            "class_rank": F.floor(F.col("class_rank") / folds),
-            "class_size": F.ceil((F.col("class_size") - fold) / folds),
-        }
-    )
-
-
 def assign_folds(df: DataFrame, ids: Sequence[str], folds: int, stratify: str | None = None) -> DataFrame:
     """Add a random ``fold`` that deals all rows, or each class of ``stratify``, out evenly."""
     strata = df.withColumn("_stratum", col(stratify) if stratify else F.lit(0))
@@ -113,33 +102,35 @@ def shuffled_batches(df: DataFrame, ids: Sequence[str], batch_size: int, seed: S
 
 
 def shuffled_copies(
-    ranked: DataFrame,
+    df: DataFrame,
+    ids: Sequence[str],
     label: str,
-    values: str,
-    width: int,
+    columns: Sequence[str],
     copies: Mapping[int, int],
     by: Sequence[str] = (),
-    keep: Sequence[str] = (),
+    block_rows: int = 20_000,
 ) -> DataFrame:
-    """Synthetic rows in which each position of an array is shuffled independently within its class.
+    """Synthetic rows in which each of ``columns`` is shuffled independently within class and group ``by``.
 
-    ``ranked`` holds the array ``values`` of length ``width``, and ``class_rank`` and ``class_size`` within
-    each class and group ``by``. ``copies`` maps a class to its number of copies. The result has a row per
-    source row and ``copy_no`` from 1, with the source row's ``keep`` columns. Every value moves straight
-    to its new row in one shuffle, so no class is ever gathered.
+    ``copies`` maps a class to its number of copies; each source row yields one row per ``copy_no`` from 1.
+    Rows are dealt into random blocks of about ``block_rows``, and each column is shuffled inside each
+    block. Dealing and shuffling a second time lets every value travel on its own across the whole class
+    (Hastad, "The Square Lattice Shuffle", 2006), although no task holds more than a block.
     """
     wanted = F.coalesce(*[F.when(col(label) == value, count) for value, count in copies.items()])
-    copied = ranked.where(wanted > 0).withColumn("copy_no", F.explode(F.sequence(F.lit(1), wanted)))
-    row = [label, *by, "copy_no", "class_rank"]
-    position, value = F.col("_position"), F.col("_value")
-
-    which = (F.col("copy_no") - 1) * width + position
-    new_rank = permuted("class_rank", "class_size", which, max(copies.values()) * width, "copies")
-    cells = copied.select("*", F.posexplode(col(values)).alias("_position", "_value"))
-    moved = cells.withColumn("class_rank", new_rank).select(*cols(row), position, value)
-    gathered = F.array(*[F.max(F.when(position == place, value)) for place in range(width)])
-    # Cells of one new row never start in the same task, so aggregating before the shuffle would be waste.
-    rows = moved.repartition(*cols(row)).groupBy(*cols(row)).agg(gathered.alias(values))
-    if keep:
-        rows = rows.join(copied.select(*cols([*row, *keep])), row)
-    return rows.drop("class_rank")
+    blocks = {"_blocks": F.ceil(F.count("*") / block_rows)}
+    rows = entity_features(df.where(wanted > 0), [label, *by], blocks, null_safe=True)
+    rows = rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), wanted)))
+    order = [(name, "ascending") for name in ids]
+
+    def shuffle_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by(order)
+        random = np.random.default_rng(abs(block["_draw"][0].as_py()))
+        shuffled = {name: block[name].take(random.permutation(block.num_rows)) for name in columns}
+        return pa.table(dict(zip(block.column_names, block.columns)) | shuffled, block.schema)
+
+    for seed in ("first deal", "second deal"):
+        rows = rows.withColumn("_draw", random_key([*ids, "copy_no"], seed))
+        rows = rows.withColumn("_block", F.pmod("_draw", "_blocks"))
+        rows = rows.groupBy(*cols([label, *by]), "copy_no", "_block").applyInArrow(shuffle_block, rows.schema)
+    return rows.select(*cols(df.columns), "copy_no")

@@ -1,36 +1,18 @@
-"""Click models for impressions and campaigns."""
-
-from functools import partial
+"""Click models for impressions."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.functions.categories import multi_hot, tag_count, tags
-from featureworks.functions.columns import named
 from featureworks.functions.draws import holdout_split, random_fold
 from featureworks.functions.numbers import threshold
-from featureworks.models.features import FeatureSpace, is_labelled, rows_of, training_matrix
-from featureworks.models.learners import (
-    boosted_classifier,
-    boosted_regressor,
-    fit,
-    neural_classifier,
-    predict,
-    random_forest,
-)
-from featureworks.models.search import CrossValidation, grid
+from featureworks.models.features import FeatureSpace, is_labelled, label_column, rows_of, training_matrix
+from featureworks.models.learners import boosted_classifier, fit, neural_classifier, predict, random_forest
 from featureworks.models.trees import feature_importance, importance_by_fold
-from featureworks.models.validation import fit_stopping_on, fold_holdouts, held_out, model_auc, predict_unseen
-from featureworks.operators.aggregates import (
-    aggregate,
-    distinct_levels,
-    group_lookup,
-    mean_of_others,
-    value_shares,
-)
+from featureworks.models.validation import fit_stopping_on, holdout_aucs, predict_unseen
+from featureworks.operators.aggregates import aggregate, group_lookup, value_shares
 from featureworks.operators.encoders import TargetEncoder
-from featureworks.operators.joins import Lookup, enrich
-from featureworks.operators.metrics import log_loss
+from featureworks.operators.joins import enrich
+from featureworks.operators.metrics import log_loss, roc_auc
 from featureworks.operators.missing import fill_constants, fill_values
 from featureworks.operators.sampling import (
     class_weights,
@@ -40,50 +22,47 @@ from featureworks.operators.sampling import (
     stratified_holdouts,
 )
 from featureworks.operators.scaling import fit_scales
-from featureworks.parallel import in_parallel
 from featureworks.plans.ads.inputs import (
     CATEGORY_CODES,
     IDS,
-    TOPIC_SEPARATOR,
     campaign_lengths,
     product_interest,
     read_actions,
     read_impressions,
 )
 from featureworks.sources.outputs import JobOutput
-from featureworks.sources.tables import read_table
 from featureworks.sources.workspace import materialize
 
 
-def ad_click_scoring(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def ad_click_scoring(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rounds: int = 16
+) -> DataFrame:
     """Click probabilities from eight bagged boosting models on log statistics and target encodings.
 
     A row's score comes only from the models that did not train on it.
     """
     out = JobOutput(spark, output_dir)
-    impressions = read_impressions(spark, input_dir)
-    rows = shuffle_classes(impressions, IDS, "click").withColumn("fold", stratified_fold(5))
-    products = product_interest(read_actions(spark, input_dir))
-    rows = materialize(enrich(rows, products, class_weights(impressions, "click")))
-
+    rows = shuffle_classes(read_impressions(spark, input_dir), IDS, "click")
+    rows = materialize(rows.withColumn("fold", stratified_fold(5)))
     ids, categories = ["user_id", "campaign_id"], ["product", "webpage_id", *CATEGORY_CODES]
     means = {f"{name}_mean": name for name in ids + categories}
-    rows = materialize(TargetEncoder.fit(rows, means, "click", folds=5).transform(rows))
-    space = FeatureSpace.fit(rows.dropna(subset="click"), ["popularity", "interest_pct", *ids, *means], categories)
-    kept = ["popularity", "interest_pct", "class_rank", "class_size"]
-    matrix = training_matrix(rows, IDS, space.for_trees(), "click", classes=2, weight="balanced_weight", keep=kept)
+    encoder = TargetEncoder.fit(rows, means, "click", folds=5)
+    lookups = [product_interest(read_actions(spark, input_dir)), class_weights(rows, "click")]
+    rows = materialize(encoder.transform(rows, also=lookups))
 
+    from_log = ["popularity", "interest_pct"]
+    space = FeatureSpace.fit(rows.dropna(subset="click"), [*from_log, *ids, *means], categories)
+    kept = [*from_log, "class_rank", "class_size"]
+    matrix = training_matrix(rows, IDS, space.for_trees(), "click", classes=2, weight="balanced_weight", keep=kept)
     holdouts = stratified_holdouts(8, share=0.2)
-    learner = boosted_classifier(rounds=20, learning_rate=0.3, max_depth=2, min_leaf_share=0.03, feature_share=0.5)
+    learner = boosted_classifier(rounds=rounds, learning_rate=0.4, max_depth=2, min_leaf_share=0.03, feature_share=0.5)
     models = fit_stopping_on(learner, matrix, holdouts, patience=8)
-    aucs = in_parallel(lambda n: model_auc(models[n], held_out(matrix, holdouts[n])), range(len(models)))
-    out.report("holdout_auc", aucs)
+    out.report("holdout_auc", holdout_aucs(models, matrix, holdouts))
     out.report("feature_importance", importance_by_fold(models, space.names))
 
-    scored = predict_unseen(models, matrix, holdouts)
-    scored = out.table("scores", scored.select(*IDS, is_labelled(), "popularity", "interest_pct", "n_models", "score"))
-    out.csv("predictions", scored.where(~F.col("labelled")).select(*IDS, "score"))
-    return scored
+    scored = out.scores(predict_unseen(models, matrix, holdouts))
+    out.csv("predictions", scored.where(~is_labelled()).select(*IDS, "score"))
+    return scored.select(*IDS, is_labelled(), *from_log, "n_models", "score")
 
 
 def ad_click_forest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,18 +84,17 @@ def ad_click_forest(spark: SparkSession, input_dir: str, output_dir: str | None
     encoder = TargetEncoder.fit(train, means, "click", folds=5, smoothing=20)
     train = materialize(encoder.transform(train))
     space = FeatureSpace.fit(train, ["hour_of_day", *means], categories)
-    matrix = training_matrix(train, IDS, space.for_trees(), "click", classes=2, weight=positive_weight("click", 14))
+    matrix = training_matrix(train, IDS, space.for_trees(), "click", weight=positive_weight("click", 14), costly=True)
     model = fit(random_forest(trees=30, max_depth=6, min_leaf_share=0.005, feature_share=0.3), matrix)
+    out.report("feature_importance", feature_importance(model, space.names))
 
-    everyone = encoder.transform(rows, fold=None)
-    everyone = training_matrix(everyone, IDS, space.for_trees(), "click", keep=["hour_of_day", "split"])
-    scored = predict(model, everyone).withColumn("predicted", threshold("score"))
-    scored = out.table("scores", scored.select(*IDS, is_labelled(), "hour_of_day", "split", "score", "predicted"))
-    out.report("valid_auc", {"auc": model_auc(model, rows_of(everyone, "valid"))})
+    kept = ["hour_of_day", "split"]
+    everyone = encoder.transform(rows, fold=None).select(*IDS, *kept, label_column("click"), space.for_trees())
+    scored = out.scores(predict(model, everyone).withColumn("predicted", threshold("score")))
+    out.report("valid_auc", roc_auc(rows_of(scored, "valid"), "label", "score"))
     out.report("predicted_positive", aggregate(scored, ["split"], {"share": F.avg("predicted")}))
-    out.report("feature_importance", feature_importance(model, space.names))
     out.csv("predictions", rows_of(scored, "test").select(*IDS, "score"))
-    return scored
+    return scored.select(*IDS, is_labelled(), *kept, "score", "predicted")
 
 
 def campaign_click_scoring(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -124,14 +102,13 @@ def campaign_click_scoring(spark: SparkSession, input_dir: str, output_dir: str
     out = JobOutput(spark, output_dir)
     interest = value_shares("user_action", {"interest": "interest"})
     users = group_lookup(read_actions(spark, input_dir), ["user_id"], interest)
-    campaigns = campaign_lengths(spark, input_dir, "total_links")
     sources = {
         "interest_scaled": "interest",
         "links_scaled": "total_links",
         "body_scaled": "body_tokens",
         "subject_scaled": "subject_tokens",
     }
-    rows = enrich(read_impressions(spark, input_dir), users, campaigns)
+    rows = enrich(read_impressions(spark, input_dir), users, campaign_lengths(spark, input_dir, "total_links"))
     rows = materialize(rows.select(*IDS, "click", *sources.values()))
     scales = fit_scales(rows, list(sources.values()))
     rows = rows.withColumns({name: scales[source].min_max for name, source in sources.items()})
@@ -142,49 +119,10 @@ def campaign_click_scoring(spark: SparkSession, input_dir: str, output_dir: str
     matrix = training_matrix(rows, IDS, space.standardised(), "click", classes=2, keep=kept)
     model = fit(neural_classifier(len(sources), hidden=[4], steps=25), rows_of(matrix, "train"))
 
-    scored = materialize(predict(model, matrix).drop("features"))
+    scored = out.scores(predict(model, matrix))
     out.report("loss", aggregate(scored.where(is_labelled()), ["split"], {"log_loss": log_loss("label", "score")}))
     out.csv("predictions", rows_of(scored, "test").select(*IDS, "score"))
-    return out.table("scores", scored.select(*IDS, is_labelled(), *kept, "score"))
-
-
-def _campaign_traits(campaigns: DataFrame) -> Lookup:
-    """Each campaign's type, its counts of links, images, sections and topics, and a flag per topic."""
-    topics = distinct_levels(campaigns, F.explode(tags("topics", TOPIC_SEPARATOR)))
-    # Topics may differ only in case, which column names do not.
-    flags = {f"topic{n}_{name}": flag for n, (name, flag) in enumerate(multi_hot("topics", topics, TOPIC_SEPARATOR).items())}
-    counts = ["total_links", "no_of_internal_links", "no_of_images", "no_of_sections"]
-    derived = {"topic_count": tag_count("topics", TOPIC_SEPARATOR), **flags}
-    return Lookup(campaigns.select("campaign_id", "communication_type", *counts, *named(derived)), ["campaign_id"])
-
-
-def user_campaign_rating(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict each user's click rate on a campaign from their record on others and the campaign's traits.
-
-    Five folds choose the number of boosting rounds before the final fit.
-    """
-    out = JobOutput(spark, output_dir)
-    keys = ["user_id", "campaign_id"]
-    impressions = read_impressions(spark, input_dir).dropna(subset=keys)
-    pairs = materialize(aggregate(impressions, keys, {"shows": F.count("*"), "click_rate": F.avg("click")}))
-    pairs = mean_of_others(pairs, ["user_id"], "click_rate", "user_rate", user_shows=F.avg("shows"))
-    traits = _campaign_traits(read_table(spark, input_dir, "campaigns"))
-    rows = materialize(enrich(pairs, traits).withColumn("fold", random_fold(keys, 5)))
-
-    numeric = ["shows", "user_rate", "user_shows", *[name for name in traits.values if name != "communication_type"]]
-    space = FeatureSpace.fit(rows.dropna(subset="click_rate"), numeric, ["communication_type"])
-    kept = ["shows", "click_rate", "user_rate", "user_shows"]
-    matrix = training_matrix(rows, keys, space.for_trees(), "click_rate", keep=[*kept, "fold"])
-    learner = partial(boosted_regressor, learning_rate=0.2, max_depth=3, min_leaf_rows=50)
-    validation = CrossValidation(learner, matrix, fold_holdouts(5), "rmse")
-    best = validation.best(validation.run(grid(rounds=range(1, 16))))
-    model = fit(learner(**best.settings), matrix)
-    out.report("chosen_rounds", best.record())
-    out.report("feature_importance", feature_importance(model, space.names))
-
-    scored = out.table("scores", predict(model, matrix, "prediction").select(*keys, *kept, "prediction"))
-    out.csv("predictions", scored.where(F.col("click_rate").isNull()).select(*keys, "prediction"))
-    return scored
+    return scored.select(*IDS, is_labelled(), *kept, "score")
 
 
-JOBS = [ad_click_scoring, ad_click_forest, campaign_click_scoring, user_campaign_rating]
+JOBS = [ad_click_scoring, ad_click_forest, campaign_click_scoring]

@@ -62,7 +62,9 @@ def product_recommendations(spark: SparkSession, input_dir: str, output_dir: str
     return lists
 
 
-def hourly_load_prediction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def hourly_load_prediction(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rounds: int = 9
+) -> DataFrame:
     """Predict each product's log rows per hour over the last seven days from the weeks before.
 
     The model sees the product's mean load and the hour's place in the calendar. Five folds choose the
@@ -72,29 +74,25 @@ def hourly_load_prediction(spark: SparkSession, input_dir: str, output_dir: str
     log = read_table(spark, input_dir, "user_logs").withColumn("hour_start", hour_start("date_time"))
     keys = ["product", "hour_start"]
     is_train = F.datediff(overall(log, F.max("date_time")), "hour_start") >= 7
-    hours = aggregate(log.dropna(subset="product"), keys, {"actual": F.count("*")})
-    hours = materialize(hours.withColumn("split", F.when(is_train, "train").otherwise("test")))
+    roles = {"split": F.when(is_train, "train").otherwise("test"), "fold": F.when(is_train, random_fold(keys, 5))}
+    hours = materialize(aggregate(log.dropna(subset="product"), keys, {"actual": F.count("*")}).withColumns(roles))
 
+    known_load = F.when(F.col("split") == "train", F.col("actual"))
     parts = date_parts("hour_start", ["year", "month", "day", "hour"])
-    in_train = partial(F.when, F.col("split") == "train")
-    hours = hours.withColumns({"load": in_train(F.col("actual")), "fold": in_train(random_fold(keys, 5)), **parts})
-    encoder = TargetEncoder.fit(hours, {"product_mean": "product"}, "load", folds=5, smoothing=1)
-    rows = encoder.transform(hours)
+    encoder = TargetEncoder.fit(hours, {"product_mean": "product"}, known_load, folds=5, smoothing=1)
+    rows = encoder.transform(hours).withColumns(parts)
     space = FeatureSpace.fit(rows_of(rows, "train"), ["product_mean", *parts])
-    matrix = training_matrix(rows, keys, space.for_trees(), "load", keep=["actual", "split", "fold"])
-
-    learner = partial(boosted_regressor, learning_rate=0.5, max_depth=4, bins=128)
-    validation = CrossValidation(learner, matrix, fold_holdouts(5), "rmse")
-    trials = validation.run(grid(rounds=range(1, 13)))
-    best = validation.best(trials)
-    model = fit(learner(**best.settings), matrix)
-    out.report("rounds", {"chosen": best.record(), "trials": [trial.record() for trial in trials]})
+    matrix = training_matrix(rows, keys, space.for_trees(), known_load, keep=["actual", "split", "fold"])
+
+    learner = partial(boosted_regressor, learning_rate=0.6, bins=128)
+    tuning = CrossValidation(learner, matrix, fold_holdouts(5), "rmse").tune(grid(rounds=range(1, rounds + 1)))
+    model = fit(tuning.estimator, matrix)
+    out.report("rmse_per_round", tuning.record())
     out.report("feature_importance", feature_importance(model, space.names))
 
-    scored = predict(model, matrix, "prediction").select(*keys, "actual", "split", "prediction")
-    scored = out.table("scores", scored)
+    scored = out.scores(predict(model, matrix, "prediction"))
     out.csv("predictions", rows_of(scored, "test").select(*keys, "prediction"))
-    return scored
+    return scored.select(*keys, "actual", "split", "prediction")
 
 
 JOBS = [approximate_log_profile, recent_row_popularity, product_recommendations, hourly_load_prediction]

@@ -83,17 +83,17 @@ def stacked_renewal_scores(spark: SparkSession, input_dir: str, output_dir: str
     ridge = least_squares(moments(rows_of(policies, "train"), [*_MODELS, "renewal"]), l2=1.0)
     policies = policies.withColumn("ridge", F.coalesce(ridge.prediction, F.lit(0.5)))
 
-    matrix = training_matrix(policies, IDS, space.for_trees(), "renewal", classes=2, keep=[*derived, "ridge"])
-    learners = [random_forest(trees=100, max_depth=7, min_leaf_share=0.01), boosted_regressor(learning_rate=0.2)]
+    matrix = training_matrix(policies, IDS, space.for_trees(), "renewal", keep=[*derived, "ridge"])
+    learners = [random_forest(trees=100, max_depth=7, min_leaf_share=0.01), boosted_regressor(max_depth=2)]
     forest, boosted = in_parallel(lambda learner: fit(learner, rows_of(matrix, "train")), learners)
     members = ["forest", "ridge", "boosted"]
-    scored = predict(boosted, predict(forest, matrix, "forest"), "boosted").drop("features")
-    scored = materialize(scored.withColumn("score", total(map(F.col, members)) / len(members)))
+    scored = predict(boosted, predict(forest, matrix, "forest"), "boosted")
+    scored = out.scores(scored.withColumn("score", total(map(F.col, members)) / len(members)))
 
     valid = rows_of(scored, "valid").unpivot("label", [*members, "score"], "model", "value")
     out.report("valid_auc", roc_auc(valid, "label", "value", by=["model"]))
     out.csv("predictions", rows_of(scored, "test").select(*IDS, "score"))
-    return out.table("scores", scored.select(*IDS, is_labelled(), *derived, *members, "score"))
+    return scored.select(*IDS, is_labelled(), *derived, *members, "score")
 
 
 JOBS = [score_blend, submission_fill, stacked_renewal_scores]

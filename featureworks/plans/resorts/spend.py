@@ -1,7 +1,6 @@
 """Models of the spend per room night."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featureworks.functions.columns import within
 from featureworks.functions.dates import CALENDAR_PARTS, date_parts
@@ -45,7 +44,7 @@ def early_stopping_curve(spark: SparkSession, input_dir: str, output_dir: str |
     space = FeatureSpace.fit(rows_of(stays, "train"), ["abs_roomnights", "total_pax"], CODES)
     matrix = training_matrix(stays, IDS, space.for_trees(), LABEL, keep=["split"])
     train, valid = rows_of(matrix, "train"), rows_of(matrix, "valid")
-    learner = boosted_regressor(rounds=250, learning_rate=0.08, max_depth=4)
+    learner = boosted_regressor(rounds=250, learning_rate=0.08, max_depth=2)
     stopped = early_stopping(learner, train, valid, patience=20)
     out.model("best/model", stopped.model)
     space.save(spark, out.path("best/features.json"))
@@ -53,13 +52,16 @@ def early_stopping_curve(spark: SparkSession, input_dir: str, output_dir: str |
     return small_table(spark, stopped.curve(train, "rmse"), ddl)
 
 
-def resort_spend_prediction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def resort_spend_prediction(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rounds: int = 30
+) -> DataFrame:
     """Predict spend from a stay's dates, its member's history and its categories, with early stopping."""
     out = JobOutput(spark, output_dir)
     stays = materialize(_split_stays(spark, input_dir))
     calendar = date_parts("checkin", CALENDAR_PARTS, prefix="checkin_")
     rows = enrich(stays, member_history(stays), *category_spend(rows_of(stays, "train")))
-    rows = materialize(rows.withColumns({"lead_days": within("signed_lead", 0), "member_visits": F.col("visits"), **calendar}))
+    rows = rows.withColumnRenamed("visits", "member_visits")
+    rows = materialize(rows.withColumns({"lead_days": within("signed_lead", 0), **calendar}))
 
     reported = ["nights_stay", "lead_days", "member_visits"]
     means = ["mean_nights", "mean_roomnights", "region_spend", "room_type_spend"]
@@ -68,13 +70,13 @@ def resort_spend_prediction(spark: SparkSession, input_dir: str, output_dir: str
     kept = ["labelled", *reported, "split"]
     matrix = training_matrix(rows, IDS, space.for_trees(), LABEL, keep=kept)
     train, valid = rows_of(matrix, "train"), rows_of(matrix, "valid")
-    stopped = early_stopping(boosted_regressor(rounds=40, learning_rate=0.3), train, valid, patience=8)
+    stopped = early_stopping(boosted_regressor(rounds=rounds, max_depth=3), train, valid, patience=8)
     out.report("rmse_per_round", stopped.curve(train, "rmse"))
     out.report("feature_importance", feature_importance(stopped.model, space.names))
 
-    scored = out.table("scores", predict(stopped.model, matrix, "prediction").select(*IDS, *kept, "prediction"))
+    scored = out.scores(predict(stopped.model, matrix, "prediction"))
     out.csv("predictions", rows_of(scored, "test").select(*IDS, "prediction"))
-    return scored
+    return scored.select(*IDS, *kept, "prediction")
 
 
 JOBS = [linear_spend_models, early_stopping_curve, resort_spend_prediction]

@@ -1,28 +1,27 @@
-"""Models of monthly volume."""
+"""Models that predict the volume of any outlet, article and month from its attributes."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.functions.dates import period_month
-from featureworks.functions.draws import holdout_split, random_fold, random_holdouts
+from featureworks.functions.draws import holdout_split, random_holdouts
 from featureworks.functions.numbers import from_log_scale, log_scale, ratio, relative_drop, to_counts
 from featureworks.models.features import FeatureSpace, is_labelled, rows_of, training_matrix
 from featureworks.models.learners import boosted_regressor, fit
 from featureworks.models.linear import cross_validated_line
 from featureworks.models.network import fit_neural_regressor
-from featureworks.models.search import CrossValidation, grid, random_grid
-from featureworks.models.trees import feature_importance, importance_by_fold
+from featureworks.models.search import CrossValidation, grid, random_grid, round_steps
+from featureworks.models.trees import importance_by_fold
 from featureworks.models.validation import check_then_refit, fit_stopping_on, fold_holdouts, predict_unseen
-from featureworks.operators.aggregates import aggregate, group_lookup
-from featureworks.operators.encoders import TargetEncoder, count_encoding
+from featureworks.operators.aggregates import aggregate
+from featureworks.operators.encoders import count_encoding
 from featureworks.operators.joins import enrich
 from featureworks.operators.metrics import regression_metrics
 from featureworks.operators.profiling import missing_counts
 from featureworks.operators.sampling import assign_folds
-from featureworks.plans.sales.features import clean_outlets, fill_zero_prices, month_to_forecast
-from featureworks.plans.sales.inputs import IDS, PAIR, PRICES, price_range, read_volumes
+from featureworks.plans.sales.features import clean_outlets, with_volume_means
+from featureworks.plans.sales.inputs import IDS, OUTLET_ATTRIBUTES, PRICES, price_range, read_volumes
 from featureworks.sources.outputs import JobOutput
 from featureworks.sources.workspace import materialize, small_table
 
@@ -37,7 +36,7 @@ def cross_validated_log_model(spark: SparkSession, input_dir: str) -> DataFrame:
     volumes = read_volumes(spark, input_dir, "price", "avg_population", "volume")
     logs = {"log_price": F.log("price"), "log_population": F.log("avg_population")}
     fold = F.when(F.col("volume") >= 0, F.pmod("year_month", F.lit(5)))
-    rows = volumes.where("price > 0 AND avg_population > 0")
+    rows = materialize(volumes.where("price > 0 AND avg_population > 0"))
     rows = rows.withColumns({**logs, "log_volume": log_scale("volume"), "fold": fold})
     rows = rows.withColumn("log_prediction", cross_validated_line(rows, list(logs), "log_volume", folds=5))
     return rows.select(*IDS, "fold", "log_prediction", from_log_scale("log_prediction").alias("prediction"))
@@ -51,31 +50,30 @@ def grid_search_trials(spark: SparkSession, input_dir: str, output_dir: str | No
     space = FeatureSpace.fit(volumes, numeric, _TYPES)
     matrix = training_matrix(assign_folds(volumes, IDS, 4), IDS, space.for_trees(), "volume", keep=["fold"])
 
-    learner = partial(boosted_regressor, learning_rate=0.05)
-    validation = CrossValidation(learner, matrix, fold_holdouts(4), "rmse")
-    trials = validation.run(grid(rounds=[8, 16], max_depth=[4, 5], row_share=[0.7, 0.75]))
-    best, size = validation.best(trials), matrix.count()
-    out.model("best/model", fit(learner(**best.settings), matrix))
+    validation = CrossValidation(partial(boosted_regressor, learning_rate=0.05), matrix, fold_holdouts(4), "rmse")
+    tuning = validation.tune(grid(rounds=[8, 16], max_depth=[4, 5], row_share=[0.7, 0.75]))
+    out.model("best/model", fit(tuning.estimator, matrix))
     space.save(spark, out.path("best/features.json"))
 
+    size = matrix.count()
     records = [
-        trial.settings
-        | {
+        {
+            **trial.settings,
             "row_pct": round(100 * trial.settings["row_share"]),
             "n": size,
             "fold_rmse": trial.results,
             "mean_rmse": trial.mean,
-            "is_best": trial is best,
+            "is_best": trial is tuning.best,
         }
-        for trial in trials
+        for trial in tuning.trials
     ]
-    ddl = """
-        rounds int, max_depth int, row_pct int, n bigint, fold_rmse array<double>, mean_rmse double,
-        is_best boolean"""
+    ddl = "rounds int, max_depth int, row_pct int, n bigint, fold_rmse array<double>, mean_rmse double, is_best boolean"
     return small_table(spark, records, ddl)
 
 
-def price_demand_prediction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def price_demand_prediction(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rounds: int = 12
+) -> DataFrame:
     """Predict demand from prices, discounts and categories with ten bagged models on a log scale."""
     out = JobOutput(spark, output_dir)
     discount = relative_drop("price", "net_price")
@@ -92,106 +90,59 @@ def price_demand_prediction(spark: SparkSession, input_dir: str, output_dir: str
     kept = ["discount", "price_range"]
     matrix = training_matrix(rows, IDS, space.for_trees(), log_scale("volume"), keep=kept)
     holdouts = random_holdouts(IDS, count=10, share=0.2)
-    models = fit_stopping_on(boosted_regressor(rounds=12, learning_rate=0.6, max_depth=4), matrix, holdouts, patience=3)
+    learner = boosted_regressor(rounds=rounds, learning_rate=0.7, max_depth=3)
+    models = fit_stopping_on(learner, matrix, holdouts, patience=3)
     out.report("feature_importance", importance_by_fold(models, space.names))
 
-    scored = predict_unseen(models, matrix, holdouts).withColumn("prediction", from_log_scale("score"))
-    scored = out.table("scores", scored.select(*IDS, is_labelled(), *kept, "n_models", "prediction"))
-    out.csv("predictions", scored.where(~F.col("labelled")).select(*IDS, "prediction"))
-    return scored
+    scored = out.scores(predict_unseen(models, matrix, holdouts).withColumn("prediction", from_log_scale("score")))
+    out.csv("predictions", scored.where(~is_labelled()).select(*IDS, "prediction"))
+    return scored.select(*IDS, is_labelled(), *kept, "n_models", "prediction")
 
 
 def outlet_volume_prediction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict volume from cleaned article and outlet attributes with a dense neural network."""
     out = JobOutput(spark, output_dir)
-    rows = clean_outlets(spark, input_dir, "avg_population", "price", "volume")
-    rows = materialize(rows.withColumn("split", holdout_split(IDS, "volume", valid_share=0.2)))
-    out.report("missing_values", missing_counts(rows))
+    volumes = materialize(read_volumes(spark, input_dir, *OUTLET_ATTRIBUTES, "avg_population", "price", "volume"))
+    out.report("missing_values", missing_counts(volumes))
+    rows = materialize(clean_outlets(volumes).withColumn("split", holdout_split(IDS, "volume", valid_share=0.2)))
 
     numeric = ["weight", "visibility", "avg_population", "price"]
     categories = ["fat_content", "item_category", "size_filled", *_TYPES]
-    space = FeatureSpace.fit(rows_of(rows, "train"), numeric, categories)
+    features = FeatureSpace.fit(rows_of(rows, "train"), numeric, categories).standardised()
     kept = ["fat_content", "weight", "split"]
-    matrix = training_matrix(rows, IDS, space.standardised(), "volume", keep=kept)
+    matrix = training_matrix(rows, IDS, features, "volume", keep=kept)
     model, losses = fit_neural_regressor(matrix, holdout=F.col("split") == "valid")
     out.report("loss_per_pass", losses)
 
-    scored = out.table("scores", matrix.select(*IDS, is_labelled(), *kept, model.prediction.alias("prediction")))
+    scored = out.scores(matrix.withColumn("prediction", model.prediction))
     out.csv("predictions", rows_of(scored, "test").select(*IDS, "prediction"))
-    return scored
-
+    return scored.select(*IDS, is_labelled(), *kept, "prediction")
 
-def _with_volume_means(rows: DataFrame, columns: list[str], folds: int, valid_share: float) -> DataFrame:
-    """Add ``split``, a ``fold`` for train rows, and ``<column>_mean``: mean train volume, out of fold."""
-    rows = rows.withColumn("split", holdout_split(IDS, "volume", valid_share))
-    rows = rows.withColumn("fold", F.when(F.col("split") == "train", random_fold(IDS, folds)))
-    encoder = TargetEncoder.fit(rows, {f"{name}_mean": name for name in columns}, "volume", folds, smoothing=1)
-    return encoder.transform(rows)
 
-
-def volume_count_prediction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def volume_count_prediction(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rounds: int = 8
+) -> DataFrame:
     """Predict whole units sold with the best of ten random settings, checked on a holdout and refitted."""
     out = JobOutput(spark, output_dir)
     ratios = {"promotion_share": ratio("promotions", "price"), "people_per_price": ratio("avg_population", "net_price")}
     volumes = read_volumes(spark, input_dir, *PRICES, *_TYPES, "avg_population", "volume")
     volumes = materialize(volumes.withColumns(ratios))
     out.report("missing_values", missing_counts(volumes))
-    rows = _with_volume_means(volumes, ["agency"], folds=8, valid_share=0.15)
+    rows = with_volume_means(volumes, ["agency"], folds=8, valid_share=0.15)
     rows = materialize(enrich(rows, count_encoding(volumes, ["item_type"], frequency="type_frequency")))
 
-    reported = [*ratios, "type_frequency"]
-    space = FeatureSpace.fit(rows_of(rows, "train"), [*reported, "agency_mean", "price", "avg_population"], _TYPES)
-    matrix = training_matrix(rows, IDS, space.for_trees(), "volume", keep=[*reported, "split", "fold"])
-    validation = CrossValidation(boosted_regressor, rows_of(matrix, "train"), fold_holdouts(8), "rmse")
-    candidates = random_grid(10, learning_rate=[0.4, 0.8], max_depth=[3, 4], rounds=[4, 6, 8, 10])
-    best = validation.best(validation.run(candidates))
-    out.report("best_setting", best.record())
+    kept = [*ratios, "type_frequency"]
+    space = FeatureSpace.fit(rows_of(rows, "train"), [*kept, "agency_mean", "price", "avg_population"], _TYPES)
+    matrix = training_matrix(rows, IDS, space.for_trees(), "volume", keep=[*kept, "split", "fold"])
+    candidates = random_grid(10, learning_rate=[0.5, 0.8], max_depth=[3, 4], rounds=round_steps(rounds, 4))
+    tuning = CrossValidation(boosted_regressor, rows_of(matrix, "train"), fold_holdouts(8), "rmse").tune(candidates)
+    out.report("tuning", tuning.record())
 
-    scored, _ = check_then_refit(boosted_regressor(**best.settings), matrix, "raw_prediction")
-    scored = materialize(scored.drop("features").withColumn("units", to_counts("raw_prediction")))
+    scored, _ = check_then_refit(tuning.estimator, matrix, "raw_prediction")
+    scored = out.scores(scored.withColumn("units", to_counts("raw_prediction")))
     out.report("valid_error", aggregate(rows_of(scored, "valid"), [], regression_metrics("label", "raw_prediction")))
     out.csv("predictions", rows_of(scored, "test").select(*IDS, "units"))
-    return out.table("scores", scored.select(*IDS, *reported, "split", "raw_prediction", "units"))
-
-
-def _coming_month(volumes: DataFrame) -> DataFrame:
-    """A row per outlet and article, with each input's mean over the same calendar month of past years."""
-    target = F.lit(month_to_forecast(volumes)).cast("int")
-    same_month = volumes.where(period_month("year_month") == period_month(target))
-    sources = [(["agency"], ["avg_max_temp", "avg_population"]), (["sku"], PRICES), ([], ["industry_volume"])]
-    means = [group_lookup(same_month, keys, {name: F.avg(name) for name in names}) for keys, names in sources]
-    return enrich(volumes.select(*PAIR).distinct(), *means).withColumn("year_month", target)
-
-
-def monthly_volume_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast the coming month's volume per outlet and article with tuned boosted trees."""
-    out = JobOutput(spark, output_dir)
-    inputs = [*PRICES, "avg_max_temp", "avg_population", "industry_volume"]
-    volumes = materialize(read_volumes(spark, input_dir, *inputs, "volume"))
-    history = fill_zero_prices(volumes).dropna(subset="volume")
-    rows = materialize(history.unionByName(_coming_month(volumes), allowMissingColumns=True))
-    rows = materialize(_with_volume_means(rows, PAIR, folds=4, valid_share=0.25))
-
-    space = FeatureSpace.fit(rows_of(rows, "train"), ["agency_mean", "sku_mean", *inputs])
-    matrix = training_matrix(rows, IDS, space.for_trees(), "volume", keep=["avg_max_temp", "price", "split", "fold"])
-    learner = partial(boosted_regressor, learning_rate=0.5, bins=64)
-    validation = CrossValidation(learner, rows_of(matrix, "train"), fold_holdouts(4), "rmse")
-    trials = validation.run(grid(max_depth=[4, 5], rounds=[6, 12]))
-    best = validation.best(trials)
-    out.report("tuning", {"chosen": best.record(), "trials": [trial.record() for trial in trials]})
-
-    scored, model = check_then_refit(learner(**best.settings), matrix)
-    out.report("holdout_error", aggregate(rows_of(scored, "valid"), [], regression_metrics("label", "score")))
-    out.report("feature_importance", feature_importance(model, space.names))
-    forecast = rows_of(scored, "test").select(
-        *IDS,
-        F.col("avg_max_temp").alias("temp_estimate"),
-        F.col("price").alias("price_estimate"),
-        F.greatest("score", F.lit(0.0)).alias("forecast"),
-    )
-    forecast = out.table("forecast", forecast)
-    out.csv("predictions", forecast.select(*PAIR, "forecast"))
-    return forecast
+    return scored.select(*IDS, *kept, "split", "raw_prediction", "units")
 
 
 JOBS = [
@@ -200,5 +151,4 @@ JOBS = [
     price_demand_prediction,
     outlet_volume_prediction,
     volume_count_prediction,
-    monthly_volume_forecast,
 ]

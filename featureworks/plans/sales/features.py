@@ -1,40 +1,47 @@
-"""Cleaning and describing monthly volumes, and preparing the month to be forecast."""
+"""Cleaning and describing monthly volumes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.categories import recode, slice_string
 from featureworks.functions.columns import named, within
-from featureworks.functions.dates import next_period, period_month, period_year
+from featureworks.functions.dates import period_month, period_year
+from featureworks.functions.draws import holdout_split, random_fold
 from featureworks.functions.numbers import flag, log_scale, relative_drop
-from featureworks.operators.aggregates import aggregate, entity_features, group_lookup, trend_line
-from featureworks.operators.joins import enrich
+from featureworks.operators.aggregates import entity_features, trend_line
+from featureworks.operators.encoders import TargetEncoder
 from featureworks.operators.missing import impute_by_group, impute_category, replace_with_median
 from featureworks.operators.profiling import histogram
-from featureworks.plans.sales.inputs import IDS, PAIR, PRICES, price_range, read_volumes
+from featureworks.plans.sales.inputs import IDS, OUTLET_ATTRIBUTES, PAIR, PRICES, price_range, read_volumes
 from featureworks.sources.workspace import materialize
 
 # Other spellings of the two kinds of fat content.
 _FAT_SPELLINGS = {"LF": "Low Fat", "low fat": "Low Fat", "reg": "Regular"}
 
 
-def clean_outlets(spark: SparkSession, input_dir: str, *more_columns: str) -> DataFrame:
-    """Volumes with ``item_category``, ``fat_content``, ``weight``, ``visibility`` and ``size_filled``."""
-    renamed = {"item_weight": "weight", "item_visibility": "visibility", "outlet_size": "size_filled"}
-    volumes = read_volumes(spark, input_dir, "item_type", "outlet_type", "item_fat_content", *renamed, *more_columns)
-    volumes = materialize(volumes.withColumnsRenamed(renamed))
-    filled = impute_by_group(volumes, ["weight", "visibility"], ["item_type"])
-    filled = impute_category(filled, "size_filled", ["outlet_type"], fit_on=volumes)
+def clean_outlets(volumes: DataFrame) -> DataFrame:
+    """Derive ``item_category``, ``fat_content``, ``weight``, ``visibility`` and ``size_filled``."""
+    filled = impute_by_group(volumes, ["item_weight", "item_visibility"], ["item_type"])
+    filled = impute_category(filled, "outlet_size", ["outlet_type"], fit_on=volumes)
     derived = {"item_category": slice_string("sku", 0, 2), "fat_content": recode("item_fat_content", _FAT_SPELLINGS)}
-    return filled.withColumns(derived)
+    renamed = {"item_weight": "weight", "item_visibility": "visibility", "outlet_size": "size_filled"}
+    return filled.withColumns(derived).withColumnsRenamed(renamed)
 
 
 def outlet_cleaning(spark: SparkSession, input_dir: str) -> DataFrame:
     """Unify spellings, and fill missing weights, visibilities and outlet sizes from rows of the same type."""
-    cleaned = clean_outlets(spark, input_dir)
+    cleaned = clean_outlets(materialize(read_volumes(spark, input_dir, *OUTLET_ATTRIBUTES)))
     return cleaned.select(*IDS, "item_category", "fat_content", "weight", "visibility", "size_filled")
 
 
+def with_volume_means(rows: DataFrame, columns: list[str], folds: int, valid_share: float) -> DataFrame:
+    """Add ``split``, a ``fold`` for train rows, and ``<column>_mean``: mean train volume, out of fold."""
+    rows = rows.withColumn("split", holdout_split(IDS, "volume", valid_share))
+    rows = rows.withColumn("fold", F.when(F.col("split") == "train", random_fold(IDS, folds)))
+    encoder = TargetEncoder.fit(rows, {f"{name}_mean": name for name in columns}, "volume", folds, smoothing=1)
+    return encoder.transform(rows)
+
+
 def fill_zero_prices(volumes: DataFrame) -> DataFrame:
     """A 0 stands for an unknown price or rebate, and takes the median of its column, zeros included."""
     return replace_with_median(volumes, PRICES, replaced=lambda price: price == 0)
@@ -57,35 +64,6 @@ def price_features(spark: SparkSession, input_dir: str) -> DataFrame:
     return volumes.select(*IDS, *named(features))
 
 
-def month_to_forecast(volumes: DataFrame) -> int | None:
-    """The ``yyyymm`` after the table's latest."""
-    return volumes.agg(next_period(F.max("year_month"))).first()[0]
-
-
-def next_month_covariates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """A row per outlet and article for the coming month, with inputs taken from that month in past years."""
-    volumes = materialize(read_volumes(spark, input_dir, *PRICES, "avg_max_temp", "avg_population"))
-    target = F.lit(month_to_forecast(volumes)).cast("int")
-    matching = period_month("year_month") == period_month(target)
-    estimates = {
-        "months_seen": F.count_if(matching),
-        "max_price": F.max(F.when(matching, F.col("price"))),
-        "mean_net_price": F.avg(F.when(matching, F.col("net_price"))),
-        "mean_promotions": F.avg(F.when(matching, F.col("promotions"))),
-    }
-    per_month = {"temp": F.avg(F.when(matching, F.col("avg_max_temp"))), "people": F.max("avg_population")}
-    months = aggregate(volumes, ["agency", "year_month"], per_month)
-    outlets = group_lookup(months, ["agency"], {"mean_temp": F.avg("temp"), "population": F.max("people")})
-    return enrich(aggregate(volumes, PAIR, estimates), outlets).select(
-        *PAIR,
-        period_year(target).alias("target_year"),
-        period_month(target).alias("target_month"),
-        *estimates,
-        *outlets.values,
-        flag(period_month(target) == 1).alias("new_year"),
-    )
-
-
 def volume_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
     """The distribution of volumes per outlet type, in 100 bins that all types share."""
     volumes = read_volumes(spark, input_dir, "outlet_type", "volume").dropna(subset="outlet_type")
@@ -100,4 +78,4 @@ def segment_trend_models(spark: SparkSession, input_dir: str) -> DataFrame:
     return entity_features(volumes, PAIR, line).select(*IDS, *line, prediction.alias("prediction"))
 
 
-JOBS = [outlet_cleaning, price_features, next_month_covariates, volume_histogram, segment_trend_models]
+JOBS = [outlet_cleaning, price_features, volume_histogram, segment_trend_models]

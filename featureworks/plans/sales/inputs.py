@@ -9,6 +9,7 @@ from featureworks.sources.tables import read_table
 PAIR = ["agency", "sku"]
 IDS = [*PAIR, "year_month"]
 PRICES = ["price", "net_price", "promotions"]
+OUTLET_ATTRIBUTES = ["item_type", "item_fat_content", "item_weight", "item_visibility", "outlet_type", "outlet_size"]
 
 
 def read_volumes(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.tokens import letters_only, unpunctuated_pieces, words
-from featureworks.operators.aggregates import aggregate, value_counts
 from featureworks.operators.joins import keep_matching
 from featureworks.operators.ordering import with_rank
-from featureworks.operators.text import build_vocabulary, encode_sequences, lemmatize, plural_lexicon, token_rows
+from featureworks.operators.text import (
+    build_vocabulary,
+    count_lemmas,
+    encode_sequences,
+    plural_lexicon,
+    token_rows,
+    word_counts,
+)
 from featureworks.sources.csv_files import read_csv
 from featureworks.sources.outputs import JobOutput
 from featureworks.sources.tables import read_table
@@ -38,14 +44,8 @@ def text_csv_round_trip(spark: SparkSession, input_dir: str, output_dir: str | N
 def lemma_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank the corpus's base forms by frequency, counting a plural with its singular where both occur."""
     documents = spread(read_table(spark, input_dir, "documents"), "doc_id")
-    in_documents = value_counts(token_rows(documents, ["doc_id"], words("text")), "token", by=["doc_id"])
-    in_documents = materialize(in_documents)
-    vocabulary = materialize(in_documents.select("token").distinct())
-    lexicon = plural_lexicon(vocabulary)
-
-    usage = {"n_occurrences": F.sum("n"), "n_documents": F.count_distinct("doc_id")}
-    forms = aggregate(lemmatize(vocabulary, lexicon), ["lemma"], {"n_forms": F.count("*").cast("int")})
-    lemmas = aggregate(lemmatize(in_documents, lexicon), ["lemma"], usage).join(forms, "lemma")
+    counts = materialize(word_counts(documents, words("text")))
+    lemmas = count_lemmas(documents, ["doc_id"], words("text"), counts, plural_lexicon(counts))
     return with_rank(materialize(lemmas), "place", [-F.col("n_occurrences"), "lemma"], start=1)
 
 
@@ -56,16 +56,14 @@ def token_id_sequences(spark: SparkSession, input_dir: str, output_dir: str | No
     """
     out = JobOutput(spark, output_dir)
     documents = spread(read_table(spark, input_dir, "documents"), "doc_id")
-    kept = ["doc_id", "n_tokens"]
+    documents = documents.select("doc_id", unpunctuated_pieces("text").alias("pieces"))
+    training = keep_matching(documents, read_table(spark, input_dir, "labels"), ["doc_id"])
+    seen = token_rows(training, [], "pieces").select("token").distinct().withColumn("token", letters_only("token"))
+    vocabulary = out.table("vocabulary", build_vocabulary(seen, [_PLACEHOLDER, *_STOP_WORDS], skip=40))
 
-    def tokens_of(texts: DataFrame) -> DataFrame:
-        split = texts.withColumn("pieces", unpunctuated_pieces("text")).withColumn("n_tokens", F.array_size("pieces"))
-        return token_rows(split, kept, "pieces")
-
-    pieces = tokens_of(keep_matching(documents, read_table(spark, input_dir, "labels"), ["doc_id"]))
-    training_tokens = pieces.select(letters_only("token").alias("token"))
-    vocabulary = out.table("vocabulary", build_vocabulary(training_tokens, [_PLACEHOLDER, *_STOP_WORDS], skip=40))
-    return encode_sequences(tokens_of(documents).withColumn("token", letters_only("token")), kept, vocabulary, length=18)
+    kept = ["doc_id", "n_tokens"]
+    pieces = token_rows(documents.withColumn("n_tokens", F.array_size("pieces")), kept, "pieces")
+    return encode_sequences(pieces.withColumn("token", letters_only("token")), kept, vocabulary, length=18)
 
 
 JOBS = [text_csv_round_trip, lemma_counts, token_id_sequences]

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featureworks.functions.columns import col, cols, named
+from featureworks.functions.columns import col, cols
+from featureworks.operators.aggregates import aggregate
 from featureworks.operators.joins import keep_matching
-from featureworks.operators.ordering import first_per_key
 from featureworks.sources import files
 from featureworks.sources.workspace import small_table
 
@@ -19,17 +19,25 @@ class BatchTable:
     """Parquet folders plus a log that says which of them make up the table.
 
     A batch writes only its own rows, and counts once its log entry exists: a stop in between leaves the
-    table as it was, and a batch that is delivered again is skipped. With ``keys``, the newest row of a
-    key replaces older ones; without, rows are appended. A keyed table is compacted whenever it has more
-    than ``max_folders`` folders. There must be one writer at a time.
+    table as it was, and a batch that is delivered again is skipped. Without ``keys``, rows are appended.
+    With them, a key's newest row replaces older ones, unless ``merge`` gives aggregates that combine them.
+    A keyed table is compacted whenever it has more than ``max_folders`` folders. There must be one writer
+    at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str] = (), max_folders: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        ddl: str,
+        keys: Sequence[str] = (),
+        merge: Mapping[str, Column] | None = None,
+        max_folders: int = 16,
     ):
         self._spark, self._path, self._keys, self._max_folders = spark, path, list(keys), max_folders
         self._schema = StructType.fromDDL(ddl)
         self._stored_ddl = f"{ddl}, {_VERSION} bigint"
+        self._merge = merge or {name: F.max_by(col(name), _VERSION) for name in self._schema.names if name not in keys}
         self._made: list[files.OwnFolder] = []
         self._log = {"version": 0, "batches": [], "folders": []}
         if entries := files.child_names(spark, f"{path}/log"):
@@ -44,24 +52,24 @@ class BatchTable:
         if matching is not None:
             rows = keep_matching(rows, matching, matching.columns, null_safe=True)
         if self._keys and len(self._log["folders"]) > 1:
-            rows = first_per_key(rows, self._keys, [-F.col(_VERSION)])
+            rows = aggregate(rows, self._keys, self._merge)
         return rows.select(*cols(self._schema.names))
 
     def write(self, batch: object, rows: DataFrame) -> None:
-        """Insert ``rows``, replacing stored rows with the same keys. A batch holds each key once."""
+        """Store a batch, which holds each key at most once."""
         if self.has(batch):
             return
         self._commit(rows, self._log["folders"], [*self._log["batches"], str(batch)])
         if self._keys and len(self._log["folders"]) > self._max_folders:
             self._compact()
 
-    def accumulate(self, batch: object, changes: DataFrame, merge: Mapping[str, Column]) -> None:
-        """Combine ``changes`` with the stored rows of the same keys through the ``merge`` aggregates."""
+    def accumulate(self, batch: object, changes: DataFrame, totals: Mapping[str, Column]) -> None:
+        """Replace each changed key's row by the ``totals`` of that row and its changes."""
         if self.has(batch):
             return
         if self._log["folders"]:
             changes = changes.unionByName(self.read(matching=changes.select(*cols(self._keys))))
-        self.write(batch, changes.groupBy(*cols(self._keys)).agg(*named(merge)))
+        self.write(batch, aggregate(changes, self._keys, totals))
 
     def _stored_rows(self) -> DataFrame:
         if not self._log["folders"]:

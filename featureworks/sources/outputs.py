@@ -35,6 +35,10 @@ class JobOutput:
         """Write a typed table and return it as read back, so that later steps do not recompute it."""
         return write_table(df, self.path(name))
 
+    def scores(self, scored: DataFrame) -> DataFrame:
+        """Write a scored training matrix, without its feature vectors, as the table ``scores``."""
+        return self.table("scores", scored.drop("features"))
+
     def csv(self, name: str, df: DataFrame, order_by: Sequence[str] = ()) -> str:
         write_csv(df, self.path(name), order_by)
         return self.path(name)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from featureworks.sources.files import OwnFolder
 
 _BYTES_PER_BUSY_CORE = 16 << 20
+_BYTES_WORTH_A_TABLE = 1 << 20
 _folder_lock = threading.Lock()
 
 
@@ -52,9 +53,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several readers.
 
     Whatever may be large becomes a Parquet table, which is compressed, lets readers skip columns and
-    has a measured size. A checkpoint is quicker for what is known to be small.
+    has a measured size. A checkpoint is quicker for what is known to be tiny.
     """
-    return checkpoint(df) if is_small(df) else _scratch_table(df)
+    return checkpoint(df) if estimated_bytes(df) < _BYTES_WORTH_A_TABLE else _scratch_table(df)
 
 
 def measured(df: DataFrame) -> DataFrame:

@@ -29,10 +29,11 @@ def encoding_table_upsert(spark: SparkSession, input_dir: str, output_dir: str |
     ddl = "user_id bigint, n_rows bigint, n_clicks bigint, last_day date"
     stored = BatchTable(spark, out.state("user_clicks"), ddl, ["user_id"])
     labelled = read_impressions(spark, input_dir).dropna(subset="click").withColumn("last_day", F.to_date("date_time"))
-    daily = materialize(aggregate(labelled, ["last_day", "user_id"], {"n_rows": F.count("*"), "n_clicks": F.sum("click")}))
-    merge = {"n_rows": F.sum("n_rows"), "n_clicks": F.sum("n_clicks"), "last_day": F.max("last_day")}
+    counts = {"n_rows": F.count("*"), "n_clicks": F.sum("click")}
+    daily = materialize(aggregate(labelled, ["last_day", "user_id"], counts))
+    totals = {"n_rows": F.sum("n_rows"), "n_clicks": F.sum("n_clicks"), "last_day": F.max("last_day")}
     for day in distinct_levels(daily, "last_day"):
-        stored.accumulate(day, daily.where(F.col("last_day") == day), merge)
+        stored.accumulate(day, daily.where(F.col("last_day") == day), totals)
 
     users = materialize(stored.read())
     prior = overall(users, F.sum("n_clicks") / F.sum("n_rows"))

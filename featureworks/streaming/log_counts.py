@@ -14,13 +14,20 @@ from featureworks.sources.outputs import JobOutput
 from featureworks.sources.workspace import materialize
 from featureworks.streaming.arrivals import process_arrivals
 
+_PRODUCT_DAYS = "product string, log_day date, n_actions bigint, n_interest bigint"
+_USER_PRODUCTS = """
+    user_id bigint, product string, n_visits bigint, n_interest bigint,
+    first_seen timestamp_ntz, last_seen timestamp_ntz"""
+_USERS = """
+    user_id bigint, n_visits bigint, n_interest bigint, n_products bigint, top_product string,
+    first_seen timestamp_ntz, last_seen timestamp_ntz"""
+
 
 def stream_product_interest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each product's daily actions, interest rate and share of the day current."""
     out = JobOutput(spark, output_dir)
     keys = ["product", "log_day"]
-    ddl = "product string, log_day date, n_actions bigint, n_interest bigint"
-    stored = BatchTable(spark, out.state("product_days"), ddl, keys)
+    stored = BatchTable(spark, out.state("product_days"), _PRODUCT_DAYS, keys)
 
     def add_batch(log: DataFrame, batch: int) -> None:
         actions = log.dropna(subset=["product", "user_action"]).withColumn("log_day", F.to_date("date_time"))
@@ -43,19 +50,13 @@ def stream_user_history(spark: SparkSession, input_dir: str, output_dir: str | N
     batch, the users that it touched are summed up again.
     """
     out = JobOutput(spark, output_dir)
-    counts, times = "n_visits bigint, n_interest bigint", "first_seen timestamp_ntz, last_seen timestamp_ntz"
-    pair = ["user_id", "product"]
-    pairs = BatchTable(spark, out.state("user_products"), f"user_id bigint, product string, {counts}, {times}", pair)
-    ddl = f"user_id bigint, {counts}, n_products bigint, top_product string, {times}"
-    users = BatchTable(spark, out.state("users"), ddl, ["user_id"])
-
     observed = {
         "n_visits": F.count("*"),
         "n_interest": F.count_if(F.col("user_action") == "interest"),
         "first_seen": F.min("date_time"),
         "last_seen": F.max("date_time"),
     }
-    merged = {
+    totals = {
         "n_visits": F.sum("n_visits"),
         "n_interest": F.sum("n_interest"),
         "first_seen": F.min("first_seen"),
@@ -63,11 +64,14 @@ def stream_user_history(spark: SparkSession, input_dir: str, output_dir: str | N
     }
     by_visits = F.when(F.col("product").isNotNull(), tuple_of([-F.col("n_visits"), "product"]))
     products = {"n_products": F.count("product"), "top_product": F.min_by("product", by_visits)}
+    pairs = BatchTable(spark, out.state("user_products"), _USER_PRODUCTS, ["user_id", "product"], merge=totals)
+    users = BatchTable(spark, out.state("users"), _USERS, ["user_id"])
 
     def add_batch(log: DataFrame, batch: int) -> None:
         visits = log.dropna(subset="user_id")
-        pairs.accumulate(batch, aggregate(visits, pair, observed), merged)
-        users.write(batch, aggregate(pairs.read(matching=visits.select("user_id")), ["user_id"], merged | products))
+        pairs.write(batch, aggregate(visits, ["user_id", "product"], observed))
+        touched = pairs.read(matching=visits.select("user_id"))
+        users.write(batch, aggregate(touched, ["user_id"], totals | products))
 
     process_arrivals(input_dir, "user_logs", out, add_batch)
     return users.read()
