@@ -17,7 +17,7 @@ def image_routing(spark: SparkSession, input_dir: str, output_dir: str | None =
     class_folder = F.concat(F.lit("images_"), known_category().cast("string"))
     folder = F.when(manifest == "train", class_folder).when(manifest == "test", "test")
     files = read_table(spark, input_dir, "image_files").dropna(subset="file_bytes")
-    routed = route_by_folder(files.select(*IDS, "file_bytes", folder.alias("folder")), out.path("images"))
+    routed = route_by_folder(files.select(*IDS, "file_bytes", folder.alias("folder")), out.state("images"))
     size, digest = F.length("file_bytes").cast("bigint"), F.sha2("file_bytes", 256)
     return routed.select(*IDS, "folder", size.alias("n_bytes"), digest.alias("sha256"))
 

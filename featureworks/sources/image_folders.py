@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureworks.sources import files
+
 
 def read_image_files(spark: SparkSession, path: str, pattern: str = "*.bmp") -> DataFrame:
     """Every matching file below ``path``: its name ``image``, its parent ``folder`` and ``file_bytes``.
@@ -18,11 +20,16 @@ def read_image_files(spark: SparkSession, path: str, pattern: str = "*.bmp") ->
     )
 
 
-def route_by_folder(files: DataFrame, path: str) -> DataFrame:
-    """Write rows under one new subfolder per non-null ``folder``, and return them as read back.
+def route_by_folder(images: DataFrame, path: str) -> DataFrame:
+    """Add rows to one subfolder per non-null ``folder``, and return all routed rows as read back.
 
-    Each task writes its own rows, so a large class needs no shuffle and burdens no single task. Names
-    and bytes go into Parquet files, because a file per image would swamp the file system's index.
+    An ``image`` that is there already is skipped, so a rerun only completes the folders. Each task writes
+    its own rows, so a large class needs no shuffle. Names and bytes go into Parquet files, because a file
+    per image would swamp the file system's index.
     """
-    files.where(F.col("folder").isNotNull()).write.partitionBy("folder").parquet(path)
-    return files.sparkSession.read.schema(files.schema).parquet(path)
+    reader = images.sparkSession.read.schema(images.schema)
+    missing = images.where(F.col("folder").isNotNull())
+    if files.child_names(images.sparkSession, path):
+        missing = missing.join(reader.parquet(path).select("image"), "image", "left_anti")
+    missing.write.mode("append").partitionBy("folder").parquet(path)
+    return reader.parquet(path)
