@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.dates import date_parts, hour_start
 from featureworks.functions.draws import random_fold
+from featureworks.functions.numbers import from_log_scale, log_scale
 from featureworks.models.features import FeatureSpace, rows_of, training_matrix
 from featureworks.models.learners import boosted_regressor, fit, predict
 from featureworks.models.search import CrossValidation, grid
@@ -67,8 +68,8 @@ def hourly_load_prediction(
 ) -> DataFrame:
     """Predict each product's log rows per hour over the last seven days from the weeks before.
 
-    The model sees the product's mean load and the hour's place in the calendar. Five folds choose the
-    number of boosting rounds.
+    The model sees the product's mean load and the hour's place in the calendar. It works on a log scale,
+    so that one burst of rows cannot dominate it. Five folds choose the number of boosting rounds.
     """
     out = JobOutput(spark, output_dir)
     log = read_table(spark, input_dir, "user_logs").withColumn("hour_start", hour_start("date_time"))
@@ -77,7 +78,7 @@ def hourly_load_prediction(
     roles = {"split": F.when(is_train, "train").otherwise("test"), "fold": F.when(is_train, random_fold(keys, 5))}
     hours = materialize(aggregate(log.dropna(subset="product"), keys, {"actual": F.count("*")}).withColumns(roles))
 
-    known_load = F.when(F.col("split") == "train", F.col("actual"))
+    known_load = F.when(F.col("split") == "train", log_scale("actual"))
     parts = date_parts("hour_start", ["year", "month", "day", "hour"])
     encoder = TargetEncoder.fit(hours, {"product_mean": "product"}, known_load, folds=5, smoothing=1)
     rows = encoder.transform(hours).withColumns(parts)
@@ -90,7 +91,7 @@ def hourly_load_prediction(
     out.report("rmse_per_round", tuning.record())
     out.report("feature_importance", feature_importance(model, space.names))
 
-    scored = out.scores(predict(model, matrix, "prediction"))
+    scored = out.scores(predict(model, matrix).withColumn("prediction", from_log_scale("score")))
     out.csv("predictions", rows_of(scored, "test").select(*keys, "prediction"))
     return scored.select(*keys, "actual", "split", "prediction")
 

@@ -15,13 +15,15 @@ from featureworks.sources.workspace import materialize
 def ingest_reservations(delivery: str, out: JobOutput) -> DataFrame:
     """Load the CSV files in ``delivery`` into a typed ``accepted`` table and a ``quarantine``.
 
-    Quarantined rows keep their raw dates and amount beside a ``status`` that names their first fault.
-    Returns the rows of both tables.
+    Quarantined rows keep their raw dates and amount beside a ``status`` that names their first fault;
+    a record that does not fit the schema is kept whole. Returns the rows of both tables.
     """
-    delivered = read_csv(out.spark, delivery, SCHEMAS["reservations"], free_text=True)
+    ddl = SCHEMAS["reservations"]
+    delivered = read_csv(out.spark, delivery, ddl, free_text=True, keep_empty_text=True, misfits="raw_record")
     dates = {name: parse_date(source, DATE_PATTERN, "yyyy-M-d") for name, source in DATES.items()}
     status = (
-        F.when(~all_present(DATES), "bad_date")
+        F.when(F.col("raw_record").isNotNull(), "malformed")
+        .when(~all_present(DATES), "bad_date")
         .when(F.col("checkout") < F.col("checkin"), "negative_stay")
         .when(F.col("checkin") < F.col("booking"), "negative_lead")
         .when(within("roomnights", 0).isNull(), "bad_roomnights")
@@ -29,7 +31,8 @@ def ingest_reservations(delivery: str, out: JobOutput) -> DataFrame:
     )
     checked = materialize(delivered.withColumns(dates).withColumn("status", status))
     is_ok = F.col("status") == "ok"
-    accepted = out.table("accepted", checked.where(is_ok).drop(*DATES.values()).withColumn(LABEL, finite(LABEL)))
+    sound = checked.where(is_ok).drop("raw_record", *DATES.values())
+    accepted = out.table("accepted", sound.withColumn(LABEL, finite(LABEL)))
     quarantined = out.table("quarantine", checked.where(~is_ok))
     columns = [*IDS, *DATES, "roomnights", finite(LABEL).alias(LABEL), "status"]
     return accepted.select(*columns).unionByName(quarantined.select(*columns))

@@ -1,5 +1,6 @@
 """Headered CSV files, quoted as in RFC 4180, with lists and other nested values as JSON cells."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,25 +32,35 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), sep: str =
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType | str | None = None,
+    ddl: str | None = None,
     *,
     sep: str = ",",
     free_text: bool = False,
     line_end: str = "\n",
+    keep_empty_text: bool = False,
+    misfits: str | None = None,
 ) -> DataFrame:
-    """Read CSV files; without a schema, types are inferred in an extra pass.
+    """Read CSV files with the columns ``ddl``; without it, types are inferred in an extra pass.
 
-    ``free_text`` allows line breaks inside quoted cells and keeps them exactly; records must then end
-    in ``line_end``. Such files cannot be split, so each is read by one task. A header or record that
-    does not fit the schema fails the read instead of turning into nulls.
+    ``free_text`` allows line breaks inside quoted cells and keeps them exactly; records must then end in
+    ``line_end``. Such files cannot be split, so each is read by one task. ``keep_empty_text`` tells a quoted
+    empty cell from a missing one. A record that does not fit the schema fails the read, unless ``misfits``
+    names a column to receive its raw text.
     """
     reader = spark.read.options(**_DIALECT, sep=sep, mode="FAILFAST", enforceSchema=False)
     if free_text:
         reader = reader.options(multiLine=True, lineSep=line_end)
-    if schema is None:
+    if keep_empty_text:
+        # The parser fills missing cells with this marker, and only cells that equal it become null.
+        reader = reader.option("nullValue", uuid.uuid4().hex)
+    if ddl is None:
         return reader.csv(path, inferSchema=True)
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    declared = StructType.fromDDL(ddl)
     nested = _nested_fields(declared)
-    flat = [StructField(field.name, StringType()) if field in nested else field for field in declared]
-    cells = reader.schema(StructType(flat)).csv(path)
+    flat = StructType([StructField(field.name, StringType()) if field in nested else field for field in declared])
+    if misfits:
+        reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=misfits)
+        flat.add(misfits, StringType())
+    cells = reader.schema(flat).csv(path)
     return cells.withColumns({field.name: F.from_json(col(field.name), field.dataType) for field in nested})

@@ -6,12 +6,15 @@ import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featureworks.cli import main
+from featureworks.plans.resorts.ingest import ingest_reservations
 from featureworks.sources import files
 from featureworks.sources.batch_table import BatchTable
 from featureworks.sources.csv_files import read_csv, write_csv
 from featureworks.sources.outputs import JobOutput, feature_checkpoint
+from featureworks.sources.tables import SCHEMAS
 from featureworks.sources.workspace import materialize, shared_folder
 from tests.frames import by_key, frame, values
 
@@ -39,6 +42,16 @@ def test_types_can_be_inferred_and_misfits_fail_the_read(spark, tmp_path):
             read_csv(spark, str(tmp_path), misfit, sep=";").collect()
 
 
+def test_a_malformed_reservation_is_quarantined_whole(spark, tmp_path):
+    # Made-up reservations; the second has a word for its number of room nights.
+    header = ",".join(StructType.fromDDL(SCHEMAS["reservations"]).names)
+    records = [f"{name},,,01/01/18,02/01/18,2018-1-3{',' * 10}{nights},," for name, nights in [("a", 1), ("b", "x")]]
+    (tmp_path / "in.csv").write_text("\n".join([header, *records, ""]))
+    result = ingest_reservations(str(tmp_path / "in.csv"), JobOutput(spark, str(tmp_path)))
+    assert by_key(result, "reservation_id", "status") == {"a": "ok", "b": "malformed"}
+    assert pd.read_parquet(tmp_path / "run-0001" / "quarantine").raw_record.tolist() == records[1:]
+
+
 def test_a_rerun_replaces_nothing(spark, tmp_path):
     for number in (1, 2):
         JobOutput(spark, str(tmp_path)).report("figures", {"run": number})
