@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from featureworks.catalog import all_jobs, summary, takes_output_dir
 from featureworks.sources.outputs import JobOutput
 
+# Recording the Python line behind every expression makes wide plans slow to build.
+SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def _option(text: str) -> tuple[str, Any]:
     name, separator, value = text.partition("=")
@@ -41,10 +44,11 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {summary(job)}")
         return
 
-    spark = SparkSession.builder.appName(arguments.job).config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName(arguments.job).config(map=SESSION_SETTINGS).getOrCreate()
     job, options = jobs[arguments.job], dict(arguments.options)
     if takes_output_dir(job):
         options["output_dir"] = arguments.output_dir
+    # Opened before the job writes anything, so that both choose the same new run folder.
     out = JobOutput(spark, arguments.output_dir)
     out.table("result", job(spark, arguments.input_dir, **options))
     print(out.run_folder)

@@ -129,8 +129,9 @@ def _uninformative_rows(matrix: DataFrame) -> DataFrame:
 
 
 def predict(model: Model, matrix: DataFrame, name: str = "score") -> DataFrame:
-    """Add a regressor's value, or a classifier's probability of class 1."""
-    value = vector_to_array(F.col("probability"))[1] if model.hasParam("probabilityCol") else F.col("prediction")
+    """Add a regressor's value, or a classifier's probability of class 1; null if it knows only one class."""
+    is_classifier = model.hasParam("probabilityCol")
+    value = F.get(vector_to_array(F.col("probability")), 1) if is_classifier else F.col("prediction")
     return model.transform(matrix).select(*cols(matrix.columns), value.alias(name))
 
 

@@ -8,7 +8,7 @@ from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from featureworks.functions.columns import all_of, col, cols
 from featureworks.sources import files
@@ -91,9 +91,8 @@ def _join(rows: DataFrame, fact: DataFrame, lookup: Lookup, values: list[Column]
     if hot is None:
         return rows.join(table, matches, how)
 
-    # Salting by input partition also parts identical rows, and a repeated task salts the same way.
     rows = _with_salts(rows, cols(lookup.keys), hot)
-    rows = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
+    rows = rows.withColumn("_salt", F.pmod(_scatter(fact, lookup.keys), "_salts").cast("int")).drop("_salts")
     typed_keys = [col(alias).try_cast(fact.schema[key].dataType) for key, alias in aliases.items()]
     table = _with_salts(table, typed_keys, hot)
     table = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
@@ -114,6 +113,15 @@ def _hot_keys(fact: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return small_table(fact.sparkSession, hot, "_hot_hash bigint, _salts int") if hot else None
 
 
+def _scatter(fact: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies among one key's rows, and comes out the same when a lost task is run again.
+
+    The first other plain column is usually an id. The input partition parts even identical rows.
+    """
+    others = [column.name for column in fact.drop(*keys).schema if isinstance(column.dataType, AtomicType)]
+    return F.xxhash64(F.spark_partition_id(), *cols(others[:1]))
+
+
 def _with_salts(df: DataFrame, keys: list[Column], hot: DataFrame) -> DataFrame:
     marked = df.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_hash"), "left")
     return marked.drop("_hot_hash").withColumn("_salts", F.coalesce("_salts", F.lit(1)))

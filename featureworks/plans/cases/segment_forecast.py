@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featureworks.functions.draws import random_holdouts
 from featureworks.models.calendar import calendar_matrix, predict_days
 from featureworks.models.learners import boosted_regressor, fit
 from featureworks.models.search import CrossValidation, grid
@@ -43,9 +42,9 @@ def _with_seasons(history: DataFrame, template: DataFrame, overrides: list[Overr
 def _with_tuned_trees(days: DataFrame) -> DataFrame:
     matrix = calendar_matrix(days, _KEYS)
     learner = partial(boosted_regressor, learning_rate=0.5, min_leaf_rows=3)
-    validation = CrossValidation(learner, matrix, random_holdouts(["ds"], count=2, share=0.2), "rmse")
-    best = validation.best(validation.run(grid(max_depth=[4, 5], rounds=[8, 12])))
-    model = fit(learner(**best.settings), matrix)
+    most_recent = F.col("days_ago") < horizon()
+    tuning = CrossValidation(learner, matrix, [most_recent], "rmse").tune(grid(max_depth=[3, 4], rounds=[10, 14]))
+    model = fit(tuning.estimator, matrix)
     return predict_days(model, matrix.where(F.col("y").isNull()), "yhat").select(*_DAY, "yhat")
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureworks.operators.aggregates import aggregate, trend_line
 from featureworks.operators.profiling import column_correlations, describe, profile_columns
-from featureworks.plans.loans.inputs import LABEL, MEASURES
+from featureworks.plans.loans.inputs import LABEL, MEASURES, applicant_age, read_labelled_loans
 from featureworks.sources.tables import read_table
 
 
@@ -24,4 +25,11 @@ def correlated_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     return column_correlations(read_table(spark, input_dir, "loans"), MEASURES)
 
 
-JOBS = [column_profile, numeric_summary, correlated_columns]
+def default_trend_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How each amount and count changes with the applicant's age, for sound and defaulted loans apart."""
+    loans = read_labelled_loans(spark, input_dir).withColumn("age", applicant_age())
+    cells = loans.unpivot([LABEL, "age"], MEASURES, "column_name", "value")
+    return aggregate(cells, ["column_name", LABEL], trend_line("age", "value"))
+
+
+JOBS = [column_profile, numeric_summary, correlated_columns, default_trend_lines]

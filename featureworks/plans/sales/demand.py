@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from featureworks.functions.draws import holdout_split, random_holdouts
 from featureworks.functions.numbers import from_log_scale, log_scale, ratio, relative_drop, to_counts
 from featureworks.models.features import FeatureSpace, is_labelled, rows_of, training_matrix
-from featureworks.models.learners import boosted_regressor, fit
+from featureworks.models.learners import boosted_regressor, fit, random_forest
 from featureworks.models.linear import cross_validated_line
 from featureworks.models.network import fit_neural_regressor
 from featureworks.models.search import CrossValidation, grid, random_grid, round_steps
@@ -71,6 +71,20 @@ def grid_search_trials(spark: SparkSession, input_dir: str, output_dir: str | No
     return small_table(spark, records, ddl)
 
 
+def forest_volume_trials(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The error of shallow and deep volume forests, and its spread over three random holdouts."""
+    numeric = [*PRICES, "avg_max_temp", "avg_population"]
+    volumes = materialize(read_volumes(spark, input_dir, *numeric, *_TYPES, "volume").dropna(subset="volume"))
+    matrix = training_matrix(volumes, IDS, FeatureSpace.fit(volumes, numeric, _TYPES).for_trees(), "volume")
+    holdouts = random_holdouts(IDS, count=3, share=0.2)
+    trials = CrossValidation(partial(random_forest, trees=20), matrix, holdouts, "rmse").run(grid(max_depth=[4, 8]))
+    records = [
+        {**trial.settings, "holdout_rmse": trial.results, "mean_rmse": trial.mean, "std_rmse": trial.deviation}
+        for trial in trials
+    ]
+    return small_table(spark, records, "max_depth int, holdout_rmse array<double>, mean_rmse double, std_rmse double")
+
+
 def price_demand_prediction(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rounds: int = 12
 ) -> DataFrame:
@@ -148,6 +162,7 @@ def volume_count_prediction(
 JOBS = [
     cross_validated_log_model,
     grid_search_trials,
+    forest_volume_trials,
     price_demand_prediction,
     outlet_volume_prediction,
     volume_count_prediction,

@@ -5,34 +5,69 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.columns import finite, named
 from featureworks.functions.dates import period_of
-from featureworks.operators.aggregates import group_lookup
-from featureworks.operators.joins import Lookup, enrich
+from featureworks.operators.aggregates import aggregate, group_lookup, overall
+from featureworks.operators.joins import Lookup, enrich, stack_splits
 from featureworks.sources.outputs import JobOutput
 from featureworks.sources.tables import read_table
 from featureworks.sources.workspace import spread
 
+# Each dimension's key, its name in the table that points to it, and the attributes that it contributes.
+_DIMENSIONS = {
+    "part": ("p_partkey", "sku", ["p_brand", "p_size"]),
+    "supplier": ("s_suppkey", "agency", ["s_nationkey"]),
+    "orders": ("o_orderkey", "l_orderkey", ["o_orderpriority", "o_custkey"]),
+    "customer": ("c_custkey", "o_custkey", ["c_mktsegment"]),
+}
 
-def star_join_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export each order line with its article, supplier, order and customer, and monthly volume totals."""
-    out = JobOutput(spark, output_dir)
-
-    def dimension(table: str, key: str, known_as: str, *attributes: str) -> DataFrame:
-        return read_table(spark, input_dir, table).select(F.col(key).alias(known_as), *attributes)
 
+def _read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     measures = {
         "agency": "l_suppkey",
         "sku": "l_partkey",
         "year_month": period_of("l_shipdate"),
         "volume": finite("l_quantity"),
     }
-    lines = read_table(spark, input_dir, "lineitem").select("l_orderkey", "l_linenumber", *named(measures))
-    orders = dimension("orders", "o_orderkey", "l_orderkey", "o_orderpriority", "o_custkey")
-    customers = dimension("customer", "c_custkey", "o_custkey", "c_mktsegment")
+    return read_table(spark, input_dir, "lineitem").select("l_orderkey", "l_linenumber", *named(measures))
+
+
+def _read_dimensions(spark: SparkSession, input_dir: str) -> dict[str, Lookup]:
+    return {
+        name: Lookup(read_table(spark, input_dir, name).select(F.col(key).alias(known_as), *attributes), [known_as])
+        for name, (key, known_as, attributes) in _DIMENSIONS.items()
+    }
+
+
+def dimension_key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each dimension of the sales table, the rows that it would leave blank or multiply."""
+    lines, dimensions = _read_lines(spark, input_dir), _read_dimensions(spark, input_dir)
+
+    def audit(name: str, dimension: Lookup) -> DataFrame:
+        (key,) = dimension.keys
+        uses = aggregate(dimensions["orders"].table if name == "customer" else lines, [key], {"n": F.count("*")})
+        known = dimension.table.select(key, F.lit(True).alias("known")).distinct()
+        faults = {
+            "n_rows": F.lit(True),
+            "null_keys": F.col(key).isNull(),
+            "unknown_keys": F.col(key).isNotNull() & F.col("known").isNull(),
+        }
+        counts = {fault: F.coalesce(F.sum(F.when(found, F.col("n"))), F.lit(0)) for fault, found in faults.items()}
+        repeated = overall(dimension.repeated_keys(), F.count("*"))
+        return aggregate(uses.join(known, key, "left"), [], counts).withColumn("repeated_keys", repeated)
+
+    audits = stack_splits({name: audit(name, dimension) for name, dimension in dimensions.items()}, tag="dimension")
+    return audits.select("dimension", "n_rows", "null_keys", "unknown_keys", "repeated_keys")
+
+
+def star_join_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export each order line with its article, supplier, order and customer, and monthly volume totals."""
+    out = JobOutput(spark, output_dir)
+    lines, dimensions = _read_lines(spark, input_dir), _read_dimensions(spark, input_dir)
+    orders = enrich(dimensions["orders"].table, dimensions["customer"]).drop("o_custkey")
     wide = enrich(
         spread(lines),
-        Lookup(dimension("part", "p_partkey", "sku", "p_brand", "p_size"), ["sku"]),
-        Lookup(dimension("supplier", "s_suppkey", "agency", "s_nationkey"), ["agency"]),
-        Lookup(enrich(orders, Lookup(customers, ["o_custkey"])).drop("o_custkey"), ["l_orderkey"]),
+        dimensions["part"],
+        dimensions["supplier"],
+        Lookup(orders, dimensions["orders"].keys),
         group_lookup(lines, ["year_month"], {"industry_volume": F.sum("volume")}),
         group_lookup(lines, ["agency", "year_month"], {"agency_volume": F.sum("volume")}),
     )
@@ -41,4 +76,4 @@ def star_join_export(spark: SparkSession, input_dir: str, output_dir: str | None
     return wide
 
 
-JOBS = [star_join_export]
+JOBS = [dimension_key_audit, star_join_export]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.tokens import letters_only, unpunctuated_pieces, words
+from featureworks.operators.aggregates import top_rows
 from featureworks.operators.joins import keep_matching
 from featureworks.operators.ordering import with_rank
 from featureworks.operators.text import (
@@ -41,6 +42,12 @@ def text_csv_round_trip(spark: SparkSession, input_dir: str, output_dir: str | N
     return checked
 
 
+def top_words(spark: SparkSession, input_dir: str, *, k: int = 50) -> DataFrame:
+    """The most frequent words of the corpus, as candidates for a stop list."""
+    counts = word_counts(spread(read_table(spark, input_dir, "documents")), words("text"))
+    return top_rows(counts, [-F.col("n_occurrences"), "token"], k)
+
+
 def lemma_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank the corpus's base forms by frequency, counting a plural with its singular where both occur."""
     documents = spread(read_table(spark, input_dir, "documents"), "doc_id")
@@ -66,4 +73,4 @@ def token_id_sequences(spark: SparkSession, input_dir: str, output_dir: str | No
     return encode_sequences(pieces.withColumn("token", letters_only("token")), kept, vocabulary, length=18)
 
 
-JOBS = [text_csv_round_trip, lemma_counts, token_id_sequences]
+JOBS = [text_csv_round_trip, top_words, lemma_counts, token_id_sequences]

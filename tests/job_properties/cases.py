@@ -68,6 +68,15 @@ def branch_seasonal_forecast(outcome: Outcome) -> None:
     outcome.exceeds("explained", explained.share.min(), 0.3, outcome.rows.y.count() >= 1000)
 
 
+def branch_event_effects(outcome: Outcome) -> None:
+    spans = f"(SELECT segment, branch_id, min(ds) AS opened, max(ds) AS closed FROM {_KNOWN} GROUP BY ALL)"
+    outcome.has_columns(f"SELECT segment, branch_id FROM {spans}")
+    has_month_end = "if(last_day(opened) <= closed, isfinite(month_end), month_end IS NULL)"
+    outcome.always(has_month_end, f"result NATURAL JOIN {spans}")
+    lifts = outcome.rows.month_end[outcome.rows.segment == 1].dropna()
+    outcome.exceeds("busier_at_month_end", (lifts > 0).mean(), 0.8, len(lifts) >= 15)
+
+
 def blended_case_forecast(outcome: Outcome) -> None:
     outcome.has_columns(f"""
         SELECT segment, branch_id, latest + unnest(generate_series(1, if(segment = 1, 87, 93)))::INT AS ds

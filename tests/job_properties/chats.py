@@ -77,6 +77,14 @@ def balanced_logistic_model(outcome: Outcome) -> None:
     outcome.exceeds("digits", -np.log10(error + 1e-16), 6, True)
 
 
+def neural_link_scores(outcome: Outcome) -> None:
+    outcome.has_columns(f"SELECT pair_id, labelled FROM {_CONTACTS}")
+    outcome.has_holdout(0.2)
+    outcome.always("score BETWEEN 0 AND 1")
+    valid = outcome.query(f"{_WITH_LABELS} AND split = 'valid'")
+    outcome.exceeds("auc", auc(valid.is_chat, valid.score), 0.62, len(valid) >= 2000)
+
+
 def forest_link_scores(outcome: Outcome) -> None:
     outcome.has_columns(f"SELECT pair_id, labelled FROM {_CONTACTS}")
     outcome.has_holdout(0.25)

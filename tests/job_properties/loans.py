@@ -81,6 +81,14 @@ def applicant_risk_screening(outcome: Outcome) -> None:
     outcome.exceeds("auc", auc(test.loan_default, test.score), 0.57, _enough(outcome))
 
 
+def stacked_default_scores(outcome: Outcome) -> None:
+    outcome.has_columns("SELECT loan_id FROM loans")
+    outcome.has_holdout(0.2, labelled=f"loan_id IN (SELECT loan_id FROM ({_WITH_LABELS}))")
+    outcome.always("COLUMNS('logistic|naive_bayes|forest|score') BETWEEN 0 AND 1")
+    valid = outcome.query(f"{_WITH_LABELS} AND split = 'valid'")
+    outcome.exceeds("auc", auc(valid.loan_default, valid.score), 0.6, _enough(outcome))
+
+
 def blended_risk_scoring(outcome: Outcome) -> None:
     outcome.has_columns(_EVERY_LOAN)
     outcome.has_columns("""

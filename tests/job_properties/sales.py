@@ -40,6 +40,15 @@ def grid_search_trials(outcome: Outcome) -> None:
     outcome.exceeds("gain", 1 - outcome.rows.mean_rmse.min() / deviation, 0.1, outcome.value(_KNOWN) >= 5000)
 
 
+def forest_volume_trials(outcome: Outcome) -> None:
+    assert sorted(outcome.rows.max_depth) == [4, 8]
+    outcome.has_columns("""
+        SELECT max_depth, list_avg(holdout_rmse) AS mean_rmse, list_stddev_pop(holdout_rmse) AS std_rmse
+        FROM result WHERE len(holdout_rmse) = 3""")
+    deviation = outcome.query(f"SELECT volume FROM {_VOLUMES}").volume.std()
+    outcome.exceeds("gain", 1 - outcome.rows.mean_rmse.max() / deviation, 0.2, outcome.value(_KNOWN) >= 5000)
+
+
 def price_demand_prediction(outcome: Outcome) -> None:
     outcome.has_columns(f"""
         SELECT agency, sku, year_month, coalesce(volume >= 0, false) AS labelled,

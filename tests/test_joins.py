@@ -3,8 +3,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from featureworks.catalog import all_jobs
 from featureworks.operators.joins import Lookup, attach_both_ends, enrich, keep_matching, stack_splits
+from featureworks.plans import equivalent_sql
 from tests.frames import by_key, frame, plan_of, values
+from tests.sql_check import assert_matches_sql
 
 
 @pytest.fixture
@@ -68,3 +71,9 @@ def test_repeated_keys_are_reported():
 def test_stacked_splits_fill_absent_columns_with_nulls():
     stacked = stack_splits({"train": frame("x int, y int", [(1, 5)]), "test": frame("x int", [2])})
     assert by_key(stacked, "split", "x", "y") == {"train": (1, 5), "test": (2, None)}
+
+
+@pytest.mark.parametrize("name", ["loan_count_encodings", "member_features", "naive_bayes_text", "pair_features"])
+def test_jobs_give_the_same_result_without_broadcasts(spark, small_dir, no_broadcasts, name):
+    job = all_jobs()[name]
+    assert_matches_sql(job(spark, small_dir).toArrow(), equivalent_sql(job), small_dir)
