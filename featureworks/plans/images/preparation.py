@@ -11,13 +11,16 @@ from featureworks.sources.tables import read_table
 
 
 def image_routing(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Copy training files to a folder per class and test files to another, and list what arrived."""
+    """Copy training files to a folder per class and test files to another, and list what arrived.
+
+    The folders lie under ``images`` in the output folder, and a rerun only adds what is missing.
+    """
     out = JobOutput(spark, output_dir)
     manifest = F.col("listed_in")
     class_folder = F.concat(F.lit("images_"), known_category().cast("string"))
     folder = F.when(manifest == "train", class_folder).when(manifest == "test", "test")
     files = read_table(spark, input_dir, "image_files").dropna(subset="file_bytes")
-    routed = route_by_folder(files.select(*IDS, "file_bytes", folder.alias("folder")), out.state("images"))
+    routed = route_by_folder(files.select(*IDS, "file_bytes", folder.alias("folder")), f"{out.root}/images")
     size, digest = F.length("file_bytes").cast("bigint"), F.sha2("file_bytes", 256)
     return routed.select(*IDS, "folder", size.alias("n_bytes"), digest.alias("sha256"))
 

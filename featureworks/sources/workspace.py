@@ -28,8 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _sql_settings(spark: SparkSession):
+    """The session's settings as Spark has parsed them, with units and fallbacks resolved."""
+    return spark._jsparkSession.sessionState().conf()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _sql_settings(spark).numShufflePartitions()
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -39,8 +44,7 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def is_small(df: DataFrame) -> bool:
     """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
+    return estimated_bytes(df) <= _sql_settings(df.sparkSession).autoBroadcastJoinThreshold()
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
