@@ -1,8 +1,9 @@
 """Attaching dimensions and fitted statistics to a fact table, however skewed its keys are."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Any, Literal
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
-from featureworks.functions.columns import all_of, col, cols
+from featureworks.functions.columns import col, cols
 from featureworks.sources import files
 from featureworks.sources.workspace import estimated_bytes, is_small, measured, shuffle_partitions, small_table
 
@@ -59,44 +60,64 @@ def enrich(
 ) -> DataFrame:
     """Add the value columns of each lookup to ``fact``; a name that is taken gets ``suffix``.
 
-    A lookup within the session's broadcast threshold is broadcast. For a larger one, a pass over the
-    fact's keys finds those that would overload a task, and only these are split over several tasks.
+    A lookup within the session's broadcast threshold is broadcast. Larger ones are joined first, while the
+    rows are still narrow, and those with the same keys share a shuffle. A pass over the fact's keys finds
+    the ones that would overload a task, and only these are split over several.
     """
-    result = fact
+    columns, defaults = fact.columns, {}
+    small, large_by_keys = [], defaultdict(list)
     for lookup in lookups:
-        names = {name: name + suffix if name in result.columns else name for name in lookup.values}
-        values = [col(name).alias(new_name) for name, new_name in names.items()]
-        wanted = cols([*result.columns, *names.values()])
-        if lookup.keys:
-            result = _join(result, fact, lookup, values, how).select(*wanted)
-        else:
-            only_row = lookup.table.select(F.struct(*values)).scalar()
-            result = result.withColumn("_row", only_row).select("*", "_row.*").select(*wanted)
-        defaults = {names[name]: F.lit(value) for name, value in lookup.defaults.items()}
-        result = result.withColumns({name: F.coalesce(col(name), value) for name, value in defaults.items()})
-    return result
-
-
-def _join(rows: DataFrame, fact: DataFrame, lookup: Lookup, values: list[Column], how: str) -> DataFrame:
-    """Join ``rows``, which is ``fact`` after any earlier lookups, to one more."""
+        names = {name: name + suffix if name in columns else name for name in lookup.values}
+        columns = [*columns, *names.values()]
+        defaults |= {names[name]: F.lit(value) for name, value in lookup.defaults.items()}
+        renamed = replace(lookup, table=lookup.table.withColumnsRenamed(names))
+        fits = not lookup.keys or is_small(renamed.table)
+        (small if fits else large_by_keys[tuple(lookup.keys)]).append(renamed)
+
+    rows = fact
+    for keys, large in large_by_keys.items():
+        rows = _shuffle_join(rows, fact, keys, large, how)
+    for lookup in small:
+        rows = _broadcast_join(rows, lookup, how)
+    filled = {name: F.coalesce(col(name), value).alias(name) for name, value in defaults.items()}
+    return rows.select(*[filled.get(name, col(name)) for name in columns])
+
+
+def _join(rows: DataFrame, lookup: Lookup, how: str) -> DataFrame:
     aliases = {key: f"_lookup_key{place}" for place, key in enumerate(lookup.keys)}
-    table = lookup.table.select(*[col(key).alias(alias) for key, alias in aliases.items()], *values)
-    matches = all_of(
+    matches = [
         col(key).eqNullSafe(col(alias)) if lookup.null_safe else col(key) == col(alias)
         for key, alias in aliases.items()
-    )
-    if is_small(table):
-        return rows.join(F.broadcast(table), matches, how)
-    hot = None if is_small(fact) else _hot_keys(fact, lookup.keys)
-    if hot is None:
-        return rows.join(table, matches, how)
-
-    rows = _with_salts(rows, cols(lookup.keys), hot)
-    rows = rows.withColumn("_salt", F.pmod(_scatter(fact, lookup.keys), "_salts").cast("int")).drop("_salts")
-    typed_keys = [col(alias).try_cast(fact.schema[key].dataType) for key, alias in aliases.items()]
-    table = _with_salts(table, typed_keys, hot)
-    table = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return rows.join(table, matches & (F.col("_salt") == F.col("_copy")), how)
+    ]
+    return rows.join(lookup.table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def _broadcast_join(rows: DataFrame, lookup: Lookup, how: str) -> DataFrame:
+    if lookup.keys:
+        return _join(rows, replace(lookup, table=F.broadcast(lookup.table)), how)
+    only_row = lookup.table.select(F.struct("*")).scalar()
+    return rows.withColumn("_row", only_row).select("*", "_row.*").drop("_row")
+
+
+def _shuffle_join(
+    rows: DataFrame, fact: DataFrame, keys: Sequence[str], lookups: Sequence[Lookup], how: str
+) -> DataFrame:
+    """Join ``rows``, which is ``fact`` after any earlier lookups, to more. Hot keys get a ``_salt``."""
+    hot = None if is_small(fact) else _hot_keys(fact, keys)
+    if hot is not None:
+        salt = F.pmod(_scatter(fact, keys), "_salts").cast("int")
+        rows = _with_salts(rows, cols(keys), hot).withColumn("_salt", salt).drop("_salts")
+        typed_keys = [col(key).try_cast(fact.schema[key].dataType) for key in keys]
+        lookups = [_copied_per_salt(lookup, typed_keys, hot) for lookup in lookups]
+    for lookup in lookups:
+        rows = _join(rows, lookup, how)
+    return rows
+
+
+def _copied_per_salt(lookup: Lookup, keys: list[Column], hot: DataFrame) -> Lookup:
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    table = _with_salts(lookup.table, keys, hot).withColumn("_salt", every_salt).drop("_salts")
+    return replace(lookup, table=table, keys=[*lookup.keys, "_salt"])
 
 
 def _hot_keys(fact: DataFrame, keys: Sequence[str]) -> DataFrame | None:

@@ -34,7 +34,10 @@ class OrderedRows:
 
     @classmethod
     def of(cls, df: DataFrame, order_by: Sequence[ColumnLike], by: Sequence[ColumnLike] = ()) -> "OrderedRows":
-        """Cut ``df`` into ranges. It is read several times, so materialize it if it is costly."""
+        """Cut ``df`` into ranges. It is read several times, so materialize it if it is costly.
+
+        Rows that tie share a range, so end the order with an id, or merge equal rows first.
+        """
         group = tuple_of(by or [F.lit(0)])
         key = F.struct(group.alias("group"), tuple_of(order_by).alias("order"))
         cuts, cut_count = _sample_cuts(df.select(key.alias("key")))

@@ -4,6 +4,7 @@ Splits whose sizes need only be right on average are plain columns; see ``functi
 A row with a null label belongs to no class.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -12,10 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import col, cols, named
-from featureworks.functions.draws import Seed, permuted, random_key, random_split
+from featureworks.functions.draws import Seed, permuted, random_key, random_split, uniform
 from featureworks.operators.aggregates import entity_features, group_lookup, overall
 from featureworks.operators.joins import Lookup, enrich
 from featureworks.operators.ordering import with_rank
+from featureworks.sources.workspace import materialize
+
+# A random count almost never strays further from its expectation. If it does, all rows are sorted.
+_BAND_DEVIATIONS = 6
 
 
 def class_sizes(df: DataFrame, label: str) -> Lookup:
@@ -87,12 +92,21 @@ def repeated_splits(df: DataFrame, ids: Sequence[str], repeats: int, shares: Map
 def mark_balanced(df: DataFrame, ids: Sequence[str], label: str, name: str, ratio: float = 1) -> DataFrame:
     """Undersample: mark all rows of class 1, and ``ratio`` times as many random rows of class 0.
 
-    Rows of neither class are left out.
+    The rows with the lowest random draws are taken. Chance decides only within a narrow band of draws, so
+    just that band is sorted.
     """
-    positives, negatives = df.where(col(label) == 1), df.where(col(label) == 0)
-    wanted = round(positives.count() * ratio)
-    ranked = with_rank(negatives, name, [random_key(ids, "undersample"), *ids])
-    return positives.withColumn(name, F.lit(True)).unionByName(ranked.withColumn(name, col(name) < wanted))
+    negatives, positives = class_counts(df, label)
+    wanted = round(positives * ratio)
+    draw, is_negative = uniform(ids, "undersample"), col(label).eqNullSafe(0)
+    for margin in (_BAND_DEVIATIONS * (math.sqrt(wanted) + 1), math.inf):
+        low, high = ((wanted + offset) / max(negatives, 1) for offset in (-margin, margin))
+        below, in_band = is_negative & (draw < low), is_negative & draw.between(low, high)
+        taken, undecided = df.agg(F.count_if(below), F.count_if(in_band)).first()
+        if taken <= min(wanted, negatives) <= taken + undecided:
+            break
+    band = with_rank(materialize(df.where(in_band)), name, [draw, *ids], start=taken)
+    decided = df.where(~in_band).withColumn(name, below | col(label).eqNullSafe(1))
+    return decided.unionByName(band.withColumn(name, col(name) < wanted))
 
 
 def shuffled_batches(df: DataFrame, ids: Sequence[str], batch_size: int, seed: Seed = "batches") -> DataFrame:

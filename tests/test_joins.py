@@ -48,6 +48,11 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, skewed, no_broadcasts):
     assert max(tasks.values()) < 12_000 / 4
 
 
+def test_lookups_with_the_same_keys_shuffle_the_fact_once(spark, skewed, no_broadcasts):
+    lookups = [Lookup(spark.range(99).select(F.col("id").alias("key"), F.col("id").alias(n)), ["key"]) for n in "ab"]
+    assert plan_of(enrich(skewed, *lookups)).count("Exchange hashpartitioning") == 1 + len(lookups)
+
+
 def test_a_large_lookup_is_not_broadcast(spark):
     large = spark.range(10**9).select(F.col("id").alias("key"), "id")
     assert "Broadcast" not in plan_of(enrich(frame("key bigint", [1]), Lookup(large, ["key"])))

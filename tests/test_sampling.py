@@ -33,8 +33,9 @@ def test_class_weights(labelled):
     assert weights == {1: (4.5, 8.0), 0: (0.5625, 1.0)}
 
 
-@pytest.mark.parametrize("ratio, negatives", [(2, 600), (100, 2400)])
-def test_undersampling_is_exact(labelled, ratio, negatives):
+@pytest.mark.parametrize("ratio, negatives, band", [(2, 600, 6), (100, 2400, 6), (0, 0, 6), (2, 600, 0)])
+def test_undersampling_is_exact_however_narrow_the_sorted_band(labelled, monkeypatch, ratio, negatives, band):
+    monkeypatch.setattr(sampling, "_BAND_DEVIATIONS", band)
     sample = sampling.mark_balanced(labelled, ["id"], "y", "kept", ratio).where("kept")
     assert sampling.class_counts(sample, "y") == (negatives, 300)
 
