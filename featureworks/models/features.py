@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import ColumnLike, col, cols, finite
-from featureworks.functions.numbers import clip
 from featureworks.operators.aggregates import value_counts
 from featureworks.operators.ordering import top_k_per_group
 from featureworks.operators.scaling import Scale, fit_scales
@@ -64,8 +63,8 @@ class FeatureSpace:
 
     def standardised(self) -> Column:
         """For networks and linear models: bounded z-scores, and an indicator per level."""
-        bounded = (clip(scale.standard, -_MAX_DEVIATIONS, _MAX_DEVIATIONS) for scale in self.scales.values())
-        values = [F.coalesce(number, F.lit(0.0)) for number in bounded]
+        scores = (F.coalesce(scale.standard, F.lit(0.0)) for scale in self.scales.values())
+        values = [F.least(F.greatest(z, F.lit(-_MAX_DEVIATIONS)), F.lit(_MAX_DEVIATIONS)) for z in scores]
         for name, levels in self.levels.items():
             values += [col(name).cast("string").eqNullSafe(level).cast("double") for level in levels]
         return feature_vector(F.array(*values), len(values))

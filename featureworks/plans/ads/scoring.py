@@ -10,7 +10,7 @@ from featureworks.models.learners import boosted_classifier, fit, neural_classif
 from featureworks.models.trees import feature_importance, importance_by_fold
 from featureworks.models.validation import fit_stopping_on, holdout_aucs, predict_unseen
 from featureworks.operators.aggregates import aggregate, group_lookup, value_shares
-from featureworks.operators.encoders import TargetEncoder
+from featureworks.operators.encoders import TargetEncoder, label_encoding
 from featureworks.operators.joins import enrich
 from featureworks.operators.metrics import log_loss, roc_auc
 from featureworks.operators.missing import fill_constants, fill_values
@@ -44,18 +44,23 @@ def ad_click_scoring(
     out = JobOutput(spark, output_dir)
     rows = shuffle_classes(read_impressions(spark, input_dir), IDS, "click")
     rows = materialize(rows.withColumn("fold", stratified_fold(5)))
-    ids, categories = ["user_id", "campaign_id"], ["product", "webpage_id", *CATEGORY_CODES]
-    means = {f"{name}_mean": name for name in ids + categories}
+    codes = ["user_id", "campaign_id", "webpage_id", *CATEGORY_CODES]
+    means = {f"{name}_mean": name for name in ["product", *codes]}
     encoder = TargetEncoder.fit(rows, means, "click", folds=5)
-    lookups = [product_interest(read_actions(spark, input_dir)), class_weights(rows, "click")]
+    lookups = [
+        product_interest(read_actions(spark, input_dir)),
+        label_encoding(rows, "product", "product_code"),
+        class_weights(rows, "click"),
+    ]
     rows = materialize(encoder.transform(rows, also=lookups))
 
+    # The codes enter as ordered numbers: with clicks so rare, splits into free subsets would fit noise.
     from_log = ["popularity", "interest_pct"]
-    space = FeatureSpace.fit(rows.dropna(subset="click"), [*from_log, *ids, *means], categories)
+    space = FeatureSpace.fit(rows.dropna(subset="click"), [*from_log, "product_code", *codes, *means])
     kept = [*from_log, "class_rank", "class_size"]
     matrix = training_matrix(rows, IDS, space.for_trees(), "click", classes=2, weight="balanced_weight", keep=kept)
     holdouts = stratified_holdouts(8, share=0.2)
-    learner = boosted_classifier(rounds=rounds, learning_rate=0.4, max_depth=2, min_leaf_share=0.03, feature_share=0.5)
+    learner = boosted_classifier(rounds=rounds, max_depth=2, min_leaf_share=0.1)
     models = fit_stopping_on(learner, matrix, holdouts, patience=8)
     out.report("holdout_auc", holdout_aucs(models, matrix, holdouts))
     out.report("feature_importance", importance_by_fold(models, space.names))
