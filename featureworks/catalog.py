@@ -26,5 +26,10 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
+def option_names(job: Job) -> set[str]:
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
+
+
 def takes_output_dir(job: Job) -> bool:
     return "output_dir" in inspect.signature(job).parameters

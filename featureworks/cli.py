@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from featureworks.catalog import all_jobs, summary, takes_output_dir
+from featureworks.catalog import all_jobs, option_names, summary, takes_output_dir
 from featureworks.sources.outputs import JobOutput
 
 # Recording the Python line behind every expression makes wide plans slow to build.
@@ -38,16 +38,19 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
-    arguments = _parser(list(jobs)).parse_args(argv)
+    parser = _parser(list(jobs))
+    arguments = parser.parse_args(argv)
     if arguments.command == "list":
         for name, job in jobs.items():
             print(f"{name}: {summary(job)}")
         return
 
-    spark = SparkSession.builder.appName(arguments.job).config(map=SESSION_SETTINGS).getOrCreate()
     job, options = jobs[arguments.job], dict(arguments.options)
+    if unknown := options.keys() - option_names(job):
+        parser.error(f"{arguments.job} has no option {min(unknown)}; it takes {sorted(option_names(job)) or 'none'}")
     if takes_output_dir(job):
         options["output_dir"] = arguments.output_dir
+    spark = SparkSession.builder.appName(arguments.job).config(map=SESSION_SETTINGS).getOrCreate()
     # Opened before the job writes anything, so that both choose the same new run folder.
     out = JobOutput(spark, arguments.output_dir)
     out.table("result", job(spark, arguments.input_dir, **options))

@@ -16,7 +16,7 @@ from featureworks.functions.numbers import flag, ratio
 from featureworks.models.features import is_labelled, rows_of
 from featureworks.models.learners import fit, predict
 from featureworks.models.trees import early_stopping
-from featureworks.operators.aggregates import distinct_levels
+from featureworks.operators.aggregates import distinct_levels, varies
 from featureworks.parallel import in_parallel
 
 _MAX_SEGMENT_MODELS = 1000
@@ -31,9 +31,10 @@ def held_out(matrix: DataFrame, holdout: Column) -> DataFrame:
 
 
 def model_auc(model: Model, rows: DataFrame) -> float | None:
-    """The exact AUC of a model's scores on labelled rows; ``None`` without rows."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
-    return None if rows.isEmpty() else evaluator.evaluate(predict(model, rows))
+    """The exact AUC of a model's scores on labelled rows; ``None`` unless both classes occur."""
+    if not rows.agg(varies("label")).first()[0]:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(predict(model, rows))
 
 
 def model_rmse(model: Model, rows: DataFrame) -> float | None:

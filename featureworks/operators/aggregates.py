@@ -97,7 +97,7 @@ def top_values(df: DataFrame, column: str, k: int) -> DataFrame:
 def distinct_levels(df: DataFrame, column: ColumnLike, at_most: int = 10_000) -> list[Any]:
     """The sorted non-null values of a column that must have few, since each gets a column, model or batch."""
     values = df.select(col(column).alias("level")).where(F.col("level").isNotNull()).distinct()
-    levels = [row.level for row in values.orderBy("level").take(at_most + 1)]
+    levels = sorted(row.level for row in values.take(at_most + 1))
     if len(levels) > at_most:
         raise ValueError(f"{column} has more than {at_most} values, too many to treat one by one")
     return levels

@@ -121,16 +121,17 @@ def _copied_per_salt(lookup: Lookup, keys: list[Column], hot: DataFrame) -> Look
 
 
 def _hot_keys(fact: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hash of each hot key and the number of pieces to split it into: a few rows per partition.
+    """The hash of each hot key and the number of pieces to split it into.
 
-    A sample is enough, since the choice only balances the join and cannot change its result.
+    A hot key fills more than one of the fact's equal pieces, so there are fewer of them than pieces. A sample
+    is enough, since the choice only balances the join and cannot change its result.
     """
     pieces = math.ceil(shuffle_partitions(fact.sparkSession) / _PARTITION_SHARE_PER_KEY)
     share = min(max(_SAMPLED_BYTES / max(estimated_bytes(fact), 1), _LEAST_SAMPLED_SHARE), 1.0)
-    hashes = fact.sample(share, seed=0).select(F.xxhash64(*cols(keys)).alias("hash"))
-    counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count"), "hash").take(pieces + 1))
-    piece_rows = math.ceil(counts.pop(None, 0) / pieces)
-    hot = [{"_hot_hash": key, "_salts": math.ceil(n / piece_rows)} for key, n in counts.items() if n > piece_rows]
+    hashes = fact.sample(share, seed=0).select(F.xxhash64(*cols(keys)).alias("_hot_hash"))
+    counts = hashes.groupBy("_hot_hash").count()
+    salts = F.ceil(F.col("count") * pieces / counts.agg(F.sum("count")).scalar())
+    hot = [row.asDict() for row in counts.withColumn("_salts", salts).where("_salts > 1").collect()]
     return small_table(fact.sparkSession, hot, "_hot_hash bigint, _salts int") if hot else None
 
 

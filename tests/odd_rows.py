@@ -13,8 +13,9 @@ from featureworks.sources.tables import SCHEMAS, table_path
 
 _DATES = ["29/02/00", "29/02/01", "31/12/68", "01/01/69", "1/02/18", "01/02/18\n", " 01/02/18", "٠١/٠٢/١٨"]
 _DATES += ["2018-2-3", "2018-002-3", "0000-1-1", "1500-2-28", "2018-2-30", "", 'a "quoted", text', None]
-_TEXTS = [None, "", " \t\r\n", '"', 'a,"b"\\', "cr\ronly", "crlf\r\nend\r\n", "﻿#mark", "nul\0byte", "\\N"]
-_TEXTS += ["cats cat catss its it", "don't 42 é a\x0bb a b 😀", "null", '""', "  padded  ", "word " * 30_000]
+_TEXTS = [None, "", " \t\r\n", '"', 'a,"b"\\', "cr\ronly", "crlf\r\nend\r\n", "\ufeff#mark", "nul\0byte", "\\N"]
+_TEXTS += ["cats cat catss its it", "don't 42 é a\x0bb a\u00a0b 😀", "null", '""', "  padded  ", "word " * 30_000]
+_PRODUCTS = ["", "😀", "\uffff"]
 _WORD_CLASSES = "JJ JJ NN NN DT DT JJ NN JJ VB DT NNS JJ DT NN JJ".split()
 
 
@@ -33,7 +34,7 @@ _SKIPPED_HOUR = datetime(2023, 3, 12, 2, 30)
 
 ODD_ROWS = {
     "user_logs": [
-        *[{"date_time": _SKIPPED_HOUR, "user_id": -1, "product": name, "user_action": ""} for name in ["", "😀", "￿"]],
+        *[{"date_time": _SKIPPED_HOUR, "user_id": -1, "product": name, "user_action": ""} for name in _PRODUCTS],
         *[{"date_time": datetime(2023, 4, 20), "user_id": -1, "product": "P0001", "user_action": "view"}] * 900,
         {"date_time": _SKIPPED_HOUR},
     ],
@@ -44,7 +45,7 @@ ODD_ROWS = {
     ]
     + [{"session_id": 2**62, "date_time": _SKIPPED_HOUR}],
     "campaigns": [
-        {"campaign_id": -1, "communication_type": "", "topics": "::home:Home:a.b`c", "subject": "x² 😀é"},
+        {"campaign_id": -1, "communication_type": "", "topics": "::home:Home:a.b`c", "subject": "x²\u00a0😀e\u0301"},
         {"campaign_id": -2},
     ],
     "loans": [

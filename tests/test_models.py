@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.draws import random_fold, uniform
 from featureworks.kernels import network
-from featureworks.models import learners, linear
+from featureworks.models import learners, linear, trees
 from featureworks.models.bayes_search import bayes_search, propose
 from featureworks.models.clusters import assign_clusters, fit_centres
 from featureworks.models.features import FeatureSpace, label_column, training_matrix
@@ -69,6 +69,22 @@ def test_stopping_waits_for_patience_and_prefers_the_earliest():
     assert stopping_point([3, 2, 2, 2.5, 1], patience=3) == (5, None)
 
 
+def test_the_budget_grows_only_while_the_loss_is_falling(matrix, monkeypatch):
+    budgets = []
+
+    def recording_fit(estimator, rows):
+        budgets.append(estimator.getMaxIter())
+        return learners.fit(estimator, rows)
+
+    monkeypatch.setattr(trees, "_USUAL_SUM_OF_STEPS", 0.1)
+    monkeypatch.setattr(trees, "fit", recording_fit)
+    learner, rows = learners.boosted_regressor(rounds=9, max_depth=1), matrix.dropna()
+    assert trees.early_stopping(learner, rows, rows, patience=1).best_round == 9
+    stopped = trees.early_stopping(learner, rows, rows.withColumn("label", -F.col("label")), patience=1)
+    assert stopped.model.getNumTrees == 1
+    assert budgets == [2, 4, 9, 2]
+
+
 def test_a_folds_own_labels_never_reach_its_predictions(matrix):
     marked = matrix.withColumn("label", F.col("label") * 0 + F.col("fold") * 10)
     holdouts = fold_holdouts(2)
@@ -121,15 +137,15 @@ def test_every_family_gets_one_try_even_without_a_budget(classes):
 
 def test_a_forest_ranks_a_class_that_is_nowhere_the_majority(matrix):
     rare = matrix.dropna().withColumn("label", ((F.col("label") > 1) & (F.col("id") % 4 == 1)).cast("double"))
-    assert model_auc(learners.fit(learners.random_forest(5, max_depth=2, feature_share=1), rare), rare) > 0.8
+    forest = learners.fit(learners.random_forest(5, max_depth=2, feature_share=1), rare)
+    assert model_auc(forest, rare) > 0.8
+    assert model_auc(forest, rare.where("label = 0")) is None
 
 
 def test_each_segment_is_modelled_alone():
     df = frame("s int, y int", [(1, 1), (1, 3), (2, 9)])
-    assert by_key(per_segment(df, "s", lambda rows: rows.agg(F.max("s").alias("s"), F.avg("y"))), "s", "avg(y)") == {
-        1: 2,
-        2: 9,
-    }
+    means = per_segment(df, "s", lambda rows: rows.agg(F.max("s").alias("s"), F.avg("y").alias("mean")))
+    assert by_key(means, "s", "mean") == {1: 2, 2: 9}
 
 
 def test_network_gradients_match_finite_differences():

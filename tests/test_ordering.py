@@ -45,7 +45,7 @@ def test_one_large_group_is_ranked_by_many_tasks(spark):
 
 
 def test_text_is_ranked_by_code_point_with_nulls_first():
-    ordered = [None, "", " ", "B", "a", "é", "￿", "😀"]
+    ordered = [None, "", " ", "B", "a", "é", "\uffff", "😀"]
     ranked = with_rank(frame("t string", reversed(ordered)), "r", ["t"], start=1)
     assert by_key(ranked, "r", "t") == dict(enumerate(ordered, start=1))
 

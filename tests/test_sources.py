@@ -118,3 +118,9 @@ def test_the_command_line_lists_and_runs_jobs(small_dir, tmp_path, capsys):
     run = Path(capsys.readouterr().out.strip())
     exported = pd.concat(map(pd.read_csv, (run / "blends").glob("*.csv")))
     assert sorted(exported.policy_id) == sorted(pd.read_parquet(run / "result").policy_id)
+
+
+def test_the_command_line_refuses_an_unknown_option(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "loan_default_scoring", "in", "out", "trees=3"])
+    assert "no option trees; it takes ['rounds']" in capsys.readouterr().err
