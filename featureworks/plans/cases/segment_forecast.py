@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featureworks.models.calendar import calendar_matrix, predict_days
 from featureworks.models.learners import boosted_regressor, fit
-from featureworks.models.search import CrossValidation, grid
+from featureworks.models.search import CrossValidation, grid, round_steps
 from featureworks.models.validation import per_segment
 from featureworks.operators.aggregates import aggregate, entity_features
 from featureworks.operators.forecasting import Override, apply_overrides, seasonal_forecast
@@ -39,16 +39,17 @@ def _with_seasons(history: DataFrame, template: DataFrame, overrides: list[Overr
     return apply_overrides(fitted.join(template, _DAY), _KEYS, "yhat", overrides).select(*_DAY, "yhat")
 
 
-def _with_tuned_trees(days: DataFrame) -> DataFrame:
+def _with_tuned_trees(days: DataFrame, rounds: int) -> DataFrame:
     matrix = calendar_matrix(days, _KEYS)
     learner = partial(boosted_regressor, learning_rate=0.5, min_leaf_rows=3)
     most_recent = F.col("days_ago") < horizon()
-    tuning = CrossValidation(learner, matrix, [most_recent], "rmse").tune(grid(max_depth=[3, 4], rounds=[10, 14]))
+    candidates = grid(max_depth=[3, 4], rounds=round_steps(rounds, 3))
+    tuning = CrossValidation(learner, matrix, [most_recent], "rmse").tune(candidates)
     model = fit(tuning.estimator, matrix)
     return predict_days(model, matrix.where(F.col("y").isNull()), "yhat").select(*_DAY, "yhat")
 
 
-def _forecast(totals: DataFrame, overrides: list[Override]) -> DataFrame:
+def _forecast(totals: DataFrame, overrides: list[Override], rounds: int) -> DataFrame:
     """Fill the template of each segment's days after ``last_day`` from the days up to it.
 
     A segment without any such history is forecast as 0.
@@ -56,13 +57,15 @@ def _forecast(totals: DataFrame, overrides: list[Override]) -> DataFrame:
     history = totals.where(F.col("ds") <= F.col("last_day"))
     template = future_days(totals.select("segment", "last_day").distinct(), horizon()).drop("last_day")
     days = history.unionByName(template, allowMissingColumns=True).select(*_DAY, "y")
-    by_trees = per_segment(days.where(~in_segment_1()), "segment", _with_tuned_trees)
+    by_trees = per_segment(days.where(~in_segment_1()), "segment", partial(_with_tuned_trees, rounds=rounds))
     by_seasons = _with_seasons(history.where(in_segment_1()), template, overrides)
     filled = template.join(by_seasons.unionByName(by_trees), _DAY, "left")
     return filled.select(*_DAY, F.coalesce("yhat", F.lit(0.0)).alias("prediction"))
 
 
-def daily_case_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_case_forecast(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rounds: int = 14
+) -> DataFrame:
     """Forecast each segment's total, and backtest the same models on its last reported days.
 
     Segment 1 gets a seasonal model and the planning overrides; every other segment gets its own tuned
@@ -75,7 +78,7 @@ def daily_case_forecast(spark: SparkSession, input_dir: str, output_dir: str | N
         "backtest": (totals.withColumn("last_day", F.date_sub("last_day", horizon())), []),
         "forecast": (totals, planning_overrides()),
     }
-    results = in_parallel(lambda run: _forecast(*run), runs.values())
+    results = in_parallel(lambda run: _forecast(*run, rounds), runs.values())
     rows = stack_splits(dict(zip(runs, results)), tag="kind").join(totals, _DAY, "left")
     rows = out.table("forecast", rows.select(*_DAY, "kind", F.col("y").alias("actual"), "prediction"))
 
