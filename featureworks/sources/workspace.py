@@ -11,6 +11,7 @@ from featureworks.sources.files import OwnFolder
 
 _BYTES_PER_BUSY_CORE = 16 << 20
 _BYTES_WORTH_A_TABLE = 1 << 20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _folder_lock = threading.Lock()
 
 
@@ -59,7 +60,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Whatever may be large becomes a Parquet table, which is compressed, lets readers skip columns and
     has a measured size. A checkpoint is quicker for what is known to be tiny.
     """
-    return checkpoint(df) if estimated_bytes(df) < _BYTES_WORTH_A_TABLE else _scratch_table(df)
+    return checkpoint(df) if estimated_bytes(df) < _BYTES_WORTH_A_TABLE else stored(df)
 
 
 def measured(df: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def measured(df: DataFrame) -> DataFrame:
     The optimizer takes an aggregate to be about as large as its input. Writing it out shows its real
     size, which often spares the other side of a join its shuffle.
     """
-    return df if is_small(df) else _scratch_table(df)
+    return df if is_small(df) else stored(df)
 
 
 def spread(df: DataFrame, *unique_key: str) -> DataFrame:
@@ -90,8 +91,36 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _scratch_table(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in the shared folder, which is removed when the application ends."""
     folder = OwnFolder(df.sparkSession, shared_folder(df.sparkSession), "scratch")
     table = write_table(df, folder.path)
     folder.remove_at_exit()
     return table
+
+
+class Scratch:
+    """Room in the shared folder for tables that are needed only until the ``with`` block ends.
+
+    Inside the block Spark also drops a query's shuffle files as soon as it has finished, so a chain of steps
+    takes the disk of its largest step and not of all together.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
+
+    def __enter__(self) -> "Scratch":
+        self._earlier_cleanup = self._spark.conf.get(_SHUFFLE_CLEANUP)
+        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._spark.conf.set(_SHUFFLE_CLEANUP, self._earlier_cleanup)
+        self._folder.remove()
+
+    def new_path(self) -> str:
+        return OwnFolder(self._spark, self._folder.path, "table").path
+
+    def table(self, df: DataFrame) -> DataFrame:
+        return write_table(df, self.new_path())
