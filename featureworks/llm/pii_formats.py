@@ -143,7 +143,7 @@ def _invent_number(value: str, random: Random, attempt: int) -> str:
 
 _ASSIGNED_SECRET = r"""(?ix) (?: passw(?:or)?d | secret | token | (?:api|access|secret|private)[_-]?key )
     ["']? [ \t]* (?: [=:] [ \t]* (?: "([^"\s]{4,})" | '([^'\s]{4,})' )
-                   | (?: = | [=:] [ \t]* (?=[^\s0-9]*[0-9]) ) ([^\s"'&,;(]{3,}[^\s"'&,;().]) (?![\w(]) )"""
+                   | (?: = | [=:] [ \t]* (?=[^\s0-9]{0,64}[0-9]) ) ([^\s"'&,;(]{3,}[^\s"'&,;().]) (?![\w(]) )"""
 _PHONE = r"""(?ax) (?<![\w+]) (?:
       \+ (?: \d{1,3}[ .-] | [17] | \d\d ) ( (?: \(\d{1,4}\)[ .-]? )? \d{1,12} (?: [ .-]\d{2,8} ){0,4} )
     | ( \(\d{3}\)[ ]?\d{3}[ .-]\d{4} | \d{3}-\d{3}-\d{4} | \d{3}\.\d{3}\.\d{4} ) ) (?!\w)"""
