@@ -62,8 +62,7 @@ class LineStore:
 
     def unseen(self, lines: DataFrame, number: int) -> DataFrame:
         """Each ``line_hash`` that no batch before ``number`` had, with the smallest ``doc_id`` that holds it."""
-        firsts = lines.groupBy("line_hash").agg(F.min("doc_id").alias("doc_id"))
-        firsts = firsts.repartition(self._buckets, "line_hash")
+        firsts = self._by_hash(lines)
         for run in self.runs(number - 1):
             firsts = firsts.join(self._read(run).hint("merge"), "line_hash", "anti")
         return firsts
@@ -78,9 +77,14 @@ class LineStore:
             files.write_json(self._spark, self._state_path(number), {"buckets": self._buckets, "runs": runs})
         return lines.join(self._read(own), ["line_hash", "doc_id"], "anti")
 
+    def _by_hash(self, lines: DataFrame) -> DataFrame:
+        """Each hash once, with a partition per bucket. Rows that come from runs need no shuffle for this."""
+        owned = lines.groupBy("line_hash").agg(F.min("doc_id").alias("doc_id"))
+        return owned.repartition(self._buckets, "line_hash")
+
     def _compacted(self, runs: list[Run]) -> list[Run]:
         while len(peers := [run for run in runs if run.level == runs[-1].level]) >= self._runs_per_level:
-            merged = reduce(DataFrame.union, map(self._read, peers)).repartition(self._buckets, "line_hash")
+            merged = self._by_hash(reduce(DataFrame.union, map(self._read, peers)))
             runs = [*runs[: -len(peers)], self._write(merged, runs[-1].level + 1)]
         return runs
 
@@ -135,7 +139,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4) -> DataF
     lines from each other. Rows without an id neither lose lines nor take any. An empty table stays empty.
     """
     spark = docs.sparkSession
-    cuts = sorted(set(docs.approxQuantile("doc_id", [step / batches for step in range(1, batches)], 0.01)))
+    cuts = sorted(set(docs.approxQuantile("doc_id", [step / batches for step in range(batches)], 0.01)[1:]))
     batch = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < F.col("doc_id")))
     hashed = _hashed_lines(docs, min_chars).withColumn("batch", batch)
     with Scratch(spark) as scratch:
