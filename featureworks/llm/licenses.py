@@ -16,7 +16,7 @@ from featureworks.operators.joins import Lookup, enrich
 from featureworks.sources.workspace import Scratch, stored
 
 # Every template holds one of these, so a passage without any is not compared.
-CUES = ("licens", "licenc", "rights reserved", "hereby granted", "redistribut", "public domain", "cc by", "cc0")
+CUES = ("licens", "licenc", "reserved", "hereby", "redistribut", "unencumbered", "cc by", "cc0")
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
 _BLANK_LINE = r"\n[ \t\r#*/;%-]*\n"
