@@ -53,6 +53,11 @@ class Words:
         coded = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
         return cls(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(offsets, text_offsets))
 
+    def in_order(self) -> "Words":
+        """The same words with ``distinct`` sorted."""
+        order = pc.sort_indices(self.distinct).to_numpy()
+        return Words(self.distinct.take(order), np.argsort(order).astype(np.int32)[self.codes], self.bounds)
+
     def by_text(self) -> Iterator[np.ndarray]:
         """The codes of each text's words."""
         return (self.codes[first:end] for first, end in pairwise(self.bounds))

@@ -7,37 +7,53 @@ are integers, so equal paths tie exactly.
 """
 
 import heapq
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import count
 
 # A piece that ends at some position: the score of the best path that ends with it, its start, and its ids.
 Arrival = tuple[int, int, tuple[int, ...]]
 
-_NO_PREFIX = ()
+_BEGINNING: list[Arrival] = [(0, 0, ())]
+_ENDS_NO_PIECE = ()
 
 
 class PieceLattice:
     """``pieces`` maps each text to its id and score. A character that is none is spelt with ``byte_ids``."""
 
     def __init__(self, pieces: Mapping[str, tuple[int, int]], byte_ids: Sequence[int], spelling_score: int):
-        prefixes = {piece[:length]: None for piece in pieces for length in range(1, len(piece))}
-        self._entries = prefixes | {piece: (score, (number,)) for piece, (number, score) in pieces.items()}
+        endings = {piece[start:]: None for piece in pieces for start in range(1, len(piece))}
+        self._entries = endings | {piece: (score, (number,)) for piece, (number, score) in pieces.items()}
         self._byte_ids, self._spelling_score = byte_ids, spelling_score
 
-    def best_path(self, word: str) -> tuple[int, list[int], float]:
-        """The score and ids of a word's best path, and by how much the second best falls short of it."""
-        arrivals = self._forward([word])
-        end, backward, margin = len(word), [], float("inf")
-        while end:
-            *worse, (score, end, ids) = arrivals[end]
-            backward += ids[::-1]
-            if worse and score - worse[-1][0] < margin:
-                margin = score - worse[-1][0]
-        return arrivals[-1][-1][0], backward[::-1], margin
+    def best_of_each(self, words: Iterable[str]) -> Iterator[tuple[int, list[int], float]]:
+        """The score and ids of each word's best path, and by how much its second best falls short.
+
+        A word takes over the forward pass of the one before as far as they agree, so sorted words go fastest.
+        """
+        arrivals, earlier = [_BEGINNING], ""
+        for word in words:
+            shared = 0
+            for own, other in zip(word, earlier):
+                if own != other:
+                    break
+                shared += 1
+            del arrivals[shared + 1 :]
+            self._go_forward(arrivals, word, origin=0)
+            earlier, end, backward, margin = word, len(word), [], math.inf
+            while end:
+                rivals = arrivals[end]
+                score, end, ids = rivals[-1]
+                backward += ids[::-1]
+                if len(rivals) > 1 and score - rivals[-2][0] < margin:
+                    margin = score - rivals[-2][0]
+            yield arrivals[-1][-1][0], backward[::-1], margin
 
     def best_paths(self, words: Sequence[str]) -> Iterator[tuple[int, list[list[int]]]]:
         """All paths through the words in a row, best first: each with its score and the ids of every word."""
-        arrivals = self._forward(words)
+        arrivals = [_BEGINNING]
+        for word in words:
+            self._go_forward(arrivals, word, origin=len(arrivals) - 1)
         word_at = [place for place, word in enumerate(words) for _ in word]
         # Among equal estimates the path nearest the beginning goes first, so ties never widen the search.
         frontier, serial = [(-arrivals[-1][-1][0], len(word_at), 0, None)], count(1)
@@ -54,24 +70,19 @@ class PieceLattice:
                 by_word[word_at[start]] += ids
             yield -negated, by_word
 
-    def _forward(self, words: Sequence[str]) -> list[list[Arrival]]:
-        """The pieces that end at each position, the best last. No piece spans two words."""
+    def _go_forward(self, arrivals: list[list[Arrival]], word: str, origin: int) -> None:
+        """Add the pieces that end at each further position of a word that begins at ``origin``, the best last."""
         find = self._entries.get
-        arrivals = [[(0, 0, ())]]
-        for word in words:
-            origin, ends = len(arrivals) - 1, len(word) + 1
-            arrivals += [[] for _ in word]
-            for first, character in enumerate(word):
-                start = origin + first
-                arrivals[start].sort()
-                reached = arrivals[start][-1][0]
-                if not find(character):
-                    spelt = tuple(self._byte_ids[byte] for byte in character.encode(errors="surrogateescape"))
-                    arrivals[start + 1].append((reached + self._spelling_score, start, spelt))
-                for end in range(first + 1, ends):
-                    if entry := find(word[first:end], _NO_PREFIX):
-                        arrivals[origin + end].append((reached + entry[0], start, entry[1]))
-                    elif entry is not None:
-                        break
-        arrivals[-1].sort()
-        return arrivals
+        for end in range(len(arrivals) - origin, len(word) + 1):
+            rivals, first = [], end - 1
+            entry = find(word[first]) or self._spelt(word[first])
+            while entry != _ENDS_NO_PIECE:
+                if entry:
+                    rivals.append((arrivals[origin + first][-1][0] + entry[0], origin + first, entry[1]))
+                first -= 1
+                entry = find(word[first:end], _ENDS_NO_PIECE) if first >= 0 else _ENDS_NO_PIECE
+            rivals.sort()
+            arrivals.append(rivals)
+
+    def _spelt(self, character: str) -> tuple[int, tuple[int, ...]]:
+        return self._spelling_score, tuple(self._byte_ids[byte] for byte in character.encode(errors="surrogateescape"))

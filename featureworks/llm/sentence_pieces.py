@@ -54,10 +54,9 @@ class PieceModel:
 
     def segment(self, texts: list[bytes], n: int) -> Iterator[list[tuple[float, np.ndarray]]]:
         """For each text, the log probability and ids of its ``n`` best segmentations."""
-        words = Words.of([text and b" " + text for text in texts], _starts_word)
+        words = Words.of([text and b" " + text for text in texts], _starts_word).in_order()
         scores, ids, lengths, margins = array("q"), array("i"), array("i"), array("d")
-        for word in words.distinct:
-            score, own, margin = self.lattice.best_path(_spelling(word))
+        for score, own, margin in self.lattice.best_of_each(map(_spelling, words.distinct)):
             scores.append(score)
             ids.extend(own)
             lengths.append(len(own))
