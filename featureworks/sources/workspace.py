@@ -1,13 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import threading
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from featureworks.sources.files import OwnFolder
+from featureworks.sources.files import OwnFolder, child_names
 
 _BYTES_PER_BUSY_CORE = 16 << 20
 _BYTES_WORTH_A_TABLE = 1 << 20
@@ -24,6 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="featureworks-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -99,24 +103,37 @@ def stored(df: DataFrame) -> DataFrame:
     return table
 
 
+def stored_apart(df: DataFrame, column: str, numbers: Sequence[int]) -> list[DataFrame]:
+    """Like ``stored`` in one pass, with a table of its own for the rows that have each of the numbers in a column."""
+    spark = df.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark), "scratch")
+    df.write.partitionBy(column).parquet(folder.path)
+    folder.remove_at_exit()
+    written, rest = child_names(spark, folder.path), df.drop(column)
+    reader, names = spark.read.schema(rest.schema), (f"{column}={number}" for number in numbers)
+    return [reader.parquet(f"{folder.path}/{name}") if name in written else rest.limit(0) for name in names]
+
+
 class Scratch:
     """Room in the shared folder for tables that are needed only until the ``with`` block ends.
 
-    Inside the block Spark also drops a query's shuffle files as soon as it has finished, so a chain of steps
-    takes the disk of its largest step and not of all together.
+    With ``release_shuffles``, the whole session meanwhile drops a query's shuffle files as soon as it has finished, so
+    a chain of steps takes the disk of its largest step and not of all together.
     """
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, release_shuffles: bool = False):
+        self._spark, self._switches_cleanup = spark, release_shuffles
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
 
     def __enter__(self) -> "Scratch":
-        self._earlier_cleanup = self._spark.conf.get(_SHUFFLE_CLEANUP)
-        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        self._switches_cleanup &= self._spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+        if self._switches_cleanup:
+            self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
         return self
 
     def __exit__(self, *_) -> None:
-        self._spark.conf.set(_SHUFFLE_CLEANUP, self._earlier_cleanup)
+        if self._switches_cleanup:
+            self._spark.conf.set(_SHUFFLE_CLEANUP, "false")
         self._folder.remove()
 
     def new_path(self) -> str:
