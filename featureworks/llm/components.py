@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     downward = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    with Scratch(edges.sparkSession) as scratch:
+    with Scratch(edges.sparkSession, release_shuffles=True) as scratch:
         links = scratch.table(downward.distinct())
         while not _are_stars(links):
             links = scratch.table(_small_star(scratch.table(_large_star(links))))

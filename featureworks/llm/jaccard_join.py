@@ -46,7 +46,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_byt
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be at least 1, and percent from 1 to 100")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").dropna(subset="doc_id")
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession, release_shuffles=True) as scratch:
         sets = scratch.table(_signed_sets(texts, width, percent, block_bytes))
         first_copies = scratch.table(sets.dropna(subset="digest").groupBy("digest").agg(F.min("doc_id").alias("first")))
         distinct_sets = scratch.table(sets.join(first_copies.select(F.col("first").alias("doc_id")), "doc_id", "semi"))

@@ -42,7 +42,7 @@ def scan_licenses(
     """
     key = [F.xxhash64("path").alias("path_hash"), F.xxhash64("text").alias("text_hash")]
     keyed = files.select("doc_id", "path", "text", *key)
-    with Scratch(files.sparkSession) as scratch:
+    with Scratch(files.sparkSession, release_shuffles=True) as scratch:
         weights = scratch.table(_template_weights(files.sparkSession, templates))
         passages = scratch.table(keyed.select("doc_id", "path", *_FILE_KEY, _passages(cues).alias("passages")))
         best = scratch.table(_best_matches(passages, weights, len(templates), min_similarity))

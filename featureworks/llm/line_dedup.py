@@ -46,7 +46,7 @@ class LineStore:
 
     def dedup_batch(self, docs: DataFrame, number: int, min_chars: int = 10) -> DataFrame:
         """Like ``dedup_lines`` for batch ``number``, counted from 0: lines of any earlier batch go as well."""
-        with Scratch(self._spark) as scratch:
+        with Scratch(self._spark, release_shuffles=True) as scratch:
             lines = scratch.table(_hashed_lines(docs, min_chars))
             dropped = stored(_by_text(self.repeated_lines(lines, number)))
         self._remove_compacted_runs(number)
@@ -142,7 +142,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4) -> DataF
     cuts = sorted(set(docs.approxQuantile("doc_id", [step / batches for step in range(batches)], 0.01)[1:]))
     batch = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < F.col("doc_id")))
     hashed = _hashed_lines(docs, min_chars).withColumn("batch", batch)
-    with Scratch(spark) as scratch:
+    with Scratch(spark, release_shuffles=True) as scratch:
         path, store = scratch.new_path(), LineStore(spark, scratch.new_path())
         hashed.write.partitionBy("batch").parquet(path)
         lines = spark.read.schema(hashed.schema).parquet(path)

@@ -63,7 +63,7 @@ def replace_pii(docs: DataFrame, key: bytes | None = None, names: NameBook | Non
     names = names or NameBook()
     texts = docs.select(*row_key(), F.col("text").alias("text"))
     schema = "id_hash long, text_hash long, start int, kind string, value string"
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession, release_shuffles=True) as scratch:
         mentions = scratch.table(texts.mapInArrow(lambda batches: _detect(batches, names), schema))
         entities = scratch.table(mentions.select(*_ENTITY).distinct())
         key = key or _key_of(entities)

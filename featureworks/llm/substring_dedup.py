@@ -47,7 +47,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 200, crowd: int = 40
     if window < 2 * SYMBOL_BYTES:
         raise ValueError(f"window must be at least {2 * SYMBOL_BYTES} bytes")
     texts = docs.select(*row_key(), F.col("text").alias("text")).where(F.octet_length("text") >= window)
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession, release_shuffles=True) as scratch:
         places = _places_of_shared_anchors(texts, window, scratch)
         fragments = scratch.table(_distinct_fragments(places, texts))
         repeats = Lookup(scratch.table(_repeats(fragments, window, crowd, scratch)), _FRAGMENT_KEY)

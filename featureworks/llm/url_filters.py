@@ -48,7 +48,7 @@ def filter_urls(
     targets = declared_targets(F.col("html"), url)
     if customary_redirects:
         targets = F.array_append(targets, plain_spelling(url))
-    with Scratch(pages.sparkSession) as scratch:
+    with Scratch(pages.sparkSession, release_shuffles=True) as scratch:
         located = scratch.table(pages.select("page_id", url, *_location(url), targets.alias("targets")))
         links = located.select(url.alias("source"), F.explode("targets").alias("target"))
         if redirects is not None:
