@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegralType
 from featureworks.functions.columns import ColumnLike, all_present, col, cols, named, tuple_of
 from featureworks.functions.numbers import flag, ratio
 from featureworks.operators.joins import Lookup, enrich
-from featureworks.sources.workspace import measured
+from featureworks.sources.workspace import measured, stored_apart
 
 
 def aggregate(df: DataFrame, keys: Sequence[ColumnLike], aggregates: Mapping[str, Column]) -> DataFrame:
@@ -22,6 +22,18 @@ def aggregate(df: DataFrame, keys: Sequence[ColumnLike], aggregates: Mapping[str
     return df.groupBy(*cols(keys)).agg(*named(aggregates))
 
 
+def aggregate_each(
+    df: DataFrame, key_sets: Sequence[Sequence[str]], aggregates: Mapping[str, Column]
+) -> list[DataFrame]:
+    """``aggregate`` for each of several different sets of keys, from one scan. Each result has its measured size."""
+    keys = list(dict.fromkeys(key for key_set in key_sets for key in key_set))
+    grouped = df.groupingSets([cols(key_set) for key_set in key_sets], *cols(keys))
+    # A grouping id has a bit for each key that a set leaves out.
+    ids = [sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in key_set) for key_set in key_sets]
+    parts = stored_apart(grouped.agg(F.grouping_id().alias("key_set"), *named(aggregates)), "key_set", ids)
+    return [part.select(*cols([*key_set, *aggregates])) for part, key_set in zip(parts, key_sets)]
+
+
 def group_lookup(
     df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], null_safe: bool = False
 ) -> Lookup:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.columns import ColumnLike, all_present, col, cols, named
 from featureworks.functions.numbers import ratio
-from featureworks.operators.aggregates import aggregate, group_lookup, overall
+from featureworks.operators.aggregates import aggregate, aggregate_each, group_lookup, overall
 from featureworks.operators.joins import Lookup, enrich
 from featureworks.operators.ordering import with_rank
 from featureworks.parallel import in_parallel
@@ -32,6 +32,10 @@ def label_decoding(encoding: Lookup, name: str) -> Lookup:
     return Lookup(encoding.table.withColumnRenamed(column, name), encoding.values)
 
 
+def key_counts(df: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[DataFrame]:
+    return aggregate_each(df, key_sets, {"_rows": F.count("*")})
+
+
 def count_encoding(
     df: DataFrame,
     keys: Sequence[str],
@@ -42,16 +46,19 @@ def count_encoding(
     rank: str | None = None,
     rarest_first: bool = False,
     null_safe: bool = False,
+    counted: DataFrame | None = None,
 ) -> Lookup:
     """Encode a key by how often it occurs. Each keyword names an output column that is wanted.
 
     ``count`` is the number of rows, ``frequency`` their share of all rows (null keys included) and
     ``relative`` their ratio to the largest count. ``rank`` is 0 for the most frequent key, ties going
     to the smaller; ``rarest_first`` reverses it. Null is encoded as a value only if ``null_safe``.
+    To encode several keys from one scan, pass each one's table of ``key_counts`` as ``counted``.
     """
     rows = F.col("_rows")
-    everything = aggregate(df, keys, {"_rows": F.count("*")})
-    everything = materialize(everything) if rank else measured(everything)
+    everything = counted
+    if everything is None:
+        everything = (materialize if rank else measured)(aggregate(df, keys, {"_rows": F.count("*")}))
     counts = everything if null_safe else everything.where(all_present(keys))
     available = [
         (count, rows),
@@ -94,18 +101,19 @@ class TargetEncoder:
         smoothing: float = 5,
         fold: ColumnLike = "fold",
     ) -> "TargetEncoder":
-        """Fit on the rows that have a target and a fold. ``columns`` maps output to input names."""
-        y, train = col(target), df.where(all_present([target, fold]))
-        prior = train.agg(F.avg(y)).first()[0]
-
-        def smoothed(known: Column) -> Column:
-            pull = smoothing * F.lit(prior).cast("double")
-            return ratio(F.sum(known) + pull, F.count(known) + smoothing)
-
-        without_fold = [smoothed(F.when(col(fold) != number, y)) for number in range(folds)]
-        means = F.struct(smoothed(y).alias("all_folds"), F.array(*without_fold).alias("without_fold"))
-        fitted = in_parallel(lambda name: group_lookup(train, [columns[name]], {name: means}), columns)
-        return cls(dict(zip(columns, fitted)), prior)
+        """Fit in one scan of the rows that have a target and a fold. ``columns`` maps output to input names."""
+        y, keys = col(target), list(dict.fromkeys(columns.values()))
+        subsets = [y, *[F.when(col(fold) != number, y) for number in range(folds)]]
+        totals = {name: F.array(*map(total, subsets)) for name, total in {"_sums": F.sum, "_counts": F.count}.items()}
+        whole, *by_key = aggregate_each(df.where(all_present([target, fold])), [[], *([key] for key in keys)], totals)
+        prior = next((row["_sums"][0] / row["_counts"][0] for row in whole.collect()), None)
+
+        pull = smoothing * F.lit(prior).cast("double")
+        means = F.zip_with("_sums", "_counts", lambda total, count: ratio(total + pull, count + smoothing))
+        encoded = F.struct(means[0].alias("all_folds"), F.slice(means, 2, folds).alias("without_fold"))
+        tables = {key: table.where(col(key).isNotNull()) for key, table in zip(keys, by_key)}
+        encodings = {name: tables[key].select(col(key), encoded.alias(name)) for name, key in columns.items()}
+        return cls({name: Lookup(table, [columns[name]]) for name, table in encodings.items()}, prior)
 
     def transform(self, df: DataFrame, fold: ColumnLike | None = "fold", also: Sequence[Lookup] = ()) -> DataFrame:
         """Add the encodings, and ``also`` other lookups. Pass ``fold=None`` to treat no row as a training row."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.columns import finite
 from featureworks.functions.numbers import edges_below, pick
-from featureworks.operators.quantiles import exact_quantiles, finite_values
+from featureworks.operators.quantiles import exact_quantiles
 
 
 @dataclass(frozen=True)
@@ -71,10 +71,10 @@ def equal_edges(lowest: float, highest: float, count: int) -> list[float]:
 
 
 def fit_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
-    statistics = [statistic("value") for statistic in (F.avg, F.stddev_pop, F.min, F.max)]
-    per_column = finite_values(df, columns).groupBy("column").agg(*statistics)
-    found = {row.column: row[1:] for row in per_column.collect()}
-    return {name: Scale(name, *found.get(place, [None] * 4)) for place, name in enumerate(columns)}
+    """The scales of all columns from one aggregate."""
+    statistics = [F.avg, F.stddev_pop, F.min, F.max]
+    wanted = [F.array(*[statistic(finite(name).cast("double")) for statistic in statistics]) for name in columns]
+    return {name: Scale(name, *found) for name, found in zip(columns, df.agg(*wanted).first())} if columns else {}
 
 
 def quantile_bins(df: DataFrame, columns: Sequence[str], count: int) -> dict[str, Bins]:

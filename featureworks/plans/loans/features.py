@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from featureworks.functions.columns import named, total
 from featureworks.functions.numbers import flag
 from featureworks.models import linear
-from featureworks.operators.encoders import count_encoding
+from featureworks.operators.encoders import count_encoding, key_counts
 from featureworks.operators.joins import Lookup, enrich
 from featureworks.operators.missing import (
     fill_constants,
@@ -64,14 +64,17 @@ def applicant_forward_fill(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def id_count_encodings(loans: DataFrame) -> list[Lookup]:
     """Frequency, relative count and rank of postal areas and employees, and frequencies of two pairs."""
+    keys = {name: [f"{name}_id"] for name in ["pincode", "employee"]}
+    keys |= {name: [f"{name}_id", "employee_id"] for name in ["branch", "supplier"]}
+    counted = dict(zip(keys, key_counts(loans, list(keys.values()))))
 
     def single(name: str) -> Lookup:
         outputs = {"frequency": f"{name}_frequency", "relative": f"{name}_count", "rank": f"{name}_rank"}
-        return count_encoding(loans, [f"{name}_id"], **outputs)
+        return count_encoding(loans, keys[name], **outputs, counted=counted[name])
 
     def with_employee(name: str) -> Lookup:
-        keys = [f"{name}_id", "employee_id"]
-        return count_encoding(loans, keys, frequency=f"{name}_employee_frequency", null_safe=True)
+        frequency = f"{name}_employee_frequency"
+        return count_encoding(loans, keys[name], frequency=frequency, null_safe=True, counted=counted[name])
 
     return in_parallel(single, ["pincode", "employee"]) + in_parallel(with_employee, ["branch", "supplier"])
 
