@@ -13,7 +13,7 @@ from featureworks.functions.columns import ColumnLike, col
 from featureworks.functions.numbers import flag
 
 DAYS_PER_YEAR = 365.2425
-FRIDAY = 4
+FRIDAY, SUNDAY = 4, 6
 
 # What each field of a pattern may look like. Spark alone would also take signs and extra digits.
 _FIELD_SHAPES = {4: "(?!0000)[0-9]{4}", 2: "[0-9]{2}", 1: "[0-9]{1,2}"}

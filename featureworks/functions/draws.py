@@ -53,6 +53,11 @@ def random_holdouts(ids: Sequence[ColumnLike], count: int, share: float) -> list
     return [uniform(ids, f"holdout {number}") < share for number in range(count)]
 
 
+def stopping_rows(ids: Sequence[ColumnLike]) -> Column:
+    """A fifth of the rows, drawn apart from every other split, on which a learner can see when to stop."""
+    return uniform(ids, "stopping") < 0.2
+
+
 def permuted(rank: ColumnLike, size: ColumnLike, which: Column, count: int, seed: Seed) -> Column:
     """Map the ranks ``0 .. size - 1`` onto themselves by number ``which`` of ``count`` permutations.
 

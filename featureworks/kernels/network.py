@@ -7,7 +7,7 @@ import numpy as np
 
 
 def initial_weights(sizes: Sequence[int], seed: int) -> np.ndarray:
-    """All layers' weights as one vector, so that Spark can average it position by position."""
+    """All layers' weights as one vector, so that Spark can add up gradients position by position."""
     random = np.random.default_rng(seed)
     layers = [random.normal(0, inputs**-0.5, (inputs + 1) * outputs) for inputs, outputs in pairwise(sizes)]
     return np.concatenate(layers)
@@ -32,24 +32,11 @@ def outputs(weights: np.ndarray, sizes: Sequence[int], x: np.ndarray) -> np.ndar
 
 
 def gradient(weights: np.ndarray, sizes: Sequence[int], x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The gradient of half the mean squared error."""
+    """The gradient of half the summed squared error."""
     layers = _layers(weights, sizes)
     *inputs, output = _activations(layers, x)
-    error, parts = (output - y[:, None]) / len(y), []
+    error, parts = output - y[:, None], []
     for layer, below in zip(reversed(layers), reversed(inputs)):
         parts += [error.sum(axis=0), (below.T @ error).ravel()]
         error = (error @ layer[:-1].T) * (below > 0)
     return np.concatenate(parts[::-1])
-
-
-def descend(
-    weights: np.ndarray, sizes: Sequence[int], x: np.ndarray, y: np.ndarray, step: float, l2: float, rows: int
-) -> np.ndarray:
-    """The weights after a step with momentum for each mini-batch of ``rows``."""
-    velocity = np.zeros_like(weights)
-    for start in range(0, len(y), rows):
-        slope = gradient(weights, sizes, x[start : start + rows], y[start : start + rows]) + l2 * weights
-        # Limiting the gradient's length keeps an outlier from throwing the weights off.
-        velocity = 0.9 * velocity - step * slope / max(np.linalg.norm(slope), 1.0)
-        weights = weights + velocity
-    return weights

@@ -6,22 +6,24 @@ A training matrix has the vector ``features``, a ``label`` that is null on rows
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from featureworks.functions.columns import ColumnLike, col, cols, finite
-from featureworks.operators.aggregates import value_counts
-from featureworks.operators.ordering import top_k_per_group
+from featureworks.functions.columns import ColumnLike, col, cols, finite, named, within
+from featureworks.operators.encoders import label_encoding
+from featureworks.operators.joins import Lookup, enrich
 from featureworks.operators.scaling import Scale, fit_scales
+from featureworks.parallel import in_parallel
 from featureworks.sources import files
 from featureworks.sources.workspace import checkpoint, spread
 
-# With the code for all other values, this many levels fill the 32 bins that trees use by default.
-_MAX_LEVELS = 31
-_MIN_ROWS_PER_LEVEL = 5
-_MAX_DEVIATIONS = 5.0
+# A ``FeatureSpace`` holds its levels in the plan, so it refuses more than this. An ``IndicatorSpace`` has no limit.
+_LEVELS_IN_A_PLAN = 10_000
 
 
 def feature_vector(values: ColumnLike, width: int, levels: Mapping[int, int] | None = None) -> Column:
@@ -31,6 +33,26 @@ def feature_vector(values: ColumnLike, width: int, levels: Mapping[int, int] | N
     return array_to_vector(col(values).cast("array<double>")).alias("features", metadata={"ml_attr": attributes})
 
 
+def sparse_vector(numbers: Sequence[Column], indicators: Sequence[Column], width: int) -> Column:
+    """The column ``features``: the numbers, then a 1 at each of the ascending positions that is not null."""
+    places = F.array_compact(F.array(*indicators).cast("array<int>"))
+    parts = {
+        "type": F.lit(0),
+        "size": F.lit(width),
+        "indices": F.concat(F.lit(list(range(len(numbers)))), places),
+        "values": F.concat(F.array(*numbers), F.array_repeat(F.lit(1.0), F.size(places))),
+    }
+    # Parsing is the only built-in way to make a sparse vector without a description of every position in the plan.
+    parsed = F.from_json(F.to_json(F.struct(F.struct(*named(parts)).alias("v"))), StructType().add("v", VectorUDT()))
+    return parsed["v"].alias("features", metadata={"ml_attr": {"num_attrs": width}})
+
+
+def most_codes(matrix: DataFrame) -> int:
+    """The number of codes of the widest category among the features; 0 if there is none."""
+    categories = matrix.schema["features"].metadata["ml_attr"].get("attrs", {}).get("nominal", [])
+    return max((category["num_vals"] for category in categories), default=0)
+
+
 def feature_count(matrix: DataFrame) -> int:
     return matrix.schema["features"].metadata["ml_attr"]["num_attrs"]
 
@@ -39,8 +61,8 @@ def feature_count(matrix: DataFrame) -> int:
 class FeatureSpace:
     """Fitted state that gives any row a complete vector, so that no row is dropped for a missing value.
 
-    A missing number takes its column's mean. A category's frequent values have codes from 1, and rare,
-    unseen and null values share 0; encode an id with many values by count or target instead.
+    A missing number takes its column's mean. Every value of a category, however rare, has a code from 1. Null is
+    0, and the code after the last stands for values that training did not see.
     """
 
     scales: Mapping[str, Scale]
@@ -48,7 +70,7 @@ class FeatureSpace:
 
     @classmethod
     def fit(cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()) -> "FeatureSpace":
-        return cls(fit_scales(train, numeric), _frequent_levels(train, categorical) if categorical else {})
+        return cls(fit_scales(train, numeric), _levels(train, categorical) if categorical else {})
 
     @property
     def names(self) -> list[str]:
@@ -58,16 +80,17 @@ class FeatureSpace:
     def for_trees(self) -> Column:
         numbers = [F.coalesce(finite(name), F.lit(scale.mean or 0.0)) for name, scale in self.scales.items()]
         counts = enumerate(map(len, self.levels.values()), start=len(numbers))
-        levels = {position: count + 1 for position, count in counts if count}
+        levels = {position: count + 2 for position, count in counts}
         return feature_vector(F.array(*numbers, *map(self._code, self.levels)), len(self.names), levels)
 
     def standardised(self) -> Column:
-        """For networks and linear models: bounded z-scores, and an indicator per level."""
-        scores = (F.coalesce(scale.standard, F.lit(0.0)) for scale in self.scales.values())
-        values = [F.least(F.greatest(z, F.lit(-_MAX_DEVIATIONS)), F.lit(_MAX_DEVIATIONS)) for z in scores]
+        """For networks and linear models: z-scores, and a sparse indicator per level."""
+        numbers, indicators = _z_scores(self.scales), []
+        width = len(numbers)
         for name, levels in self.levels.items():
-            values += [col(name).cast("string").eqNullSafe(level).cast("double") for level in levels]
-        return feature_vector(F.array(*values), len(values))
+            indicators.append(within(self._code(name), 1, len(levels)) + (width - 1))
+            width += len(levels)
+        return sparse_vector(numbers, indicators, width) if indicators else feature_vector(F.array(*numbers), width)
 
     def save(self, spark: SparkSession, path: str) -> None:
         scales = [vars(scale) for scale in self.scales.values()]
@@ -80,14 +103,41 @@ class FeatureSpace:
 
     def _code(self, name: str) -> Column:
         known = F.lit(self.levels[name]).cast("array<string>")
-        return F.coalesce(F.array_position(known, col(name).cast("string")), F.lit(0))
+        position = F.nullif(F.array_position(known, col(name).cast("string")), F.lit(0))
+        return F.when(col(name).isNull(), 0).otherwise(F.coalesce(position, F.lit(len(self.levels[name]) + 1)))
+
+
+@dataclass(frozen=True)
+class IndicatorSpace:
+    """Like ``FeatureSpace.standardised`` for ids with any number of values, which stay in distributed tables."""
+
+    scales: Mapping[str, Scale]
+    codes: Sequence[Lookup]
+    sizes: Sequence[int]
+
+    @classmethod
+    def fit(cls, train: DataFrame, numeric: Sequence[str], ids: Sequence[str]) -> "IndicatorSpace":
+        codes = in_parallel(lambda name: label_encoding(train, name, f"_{name}_code"), ids)
+        return cls(fit_scales(train, numeric), codes, in_parallel(lambda lookup: lookup.table.count(), codes))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add ``features``, and as ``known_levels`` the number of indicators set. Null and unseen ids set none."""
+        firsts = accumulate(self.sizes, initial=len(self.scales))
+        indicators = [within(lookup.values[0], 0) + first for lookup, first in zip(self.codes, firsts)]
+        features = sparse_vector(_z_scores(self.scales), indicators, len(self.scales) + sum(self.sizes))
+        known_levels = F.size(F.array_compact(F.array(*indicators))).alias("known_levels")
+        return enrich(df, *self.codes).select(*cols(df.columns), features, known_levels)
+
+
+def _z_scores(scales: Mapping[str, Scale]) -> list[Column]:
+    return [F.coalesce(scale.standard, F.lit(0.0)) for scale in scales.values()]
 
 
-def _frequent_levels(train: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def _levels(train: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     texts = F.array(*[col(name).cast("string") for name in columns])
-    counts = value_counts(train.select(F.posexplode(texts).alias("column", "level")), "level", ["column"])
-    common = counts.where(F.col("n") >= _MIN_ROWS_PER_LEVEL)
-    found = top_k_per_group(common, ["column"], [-F.col("n"), "level"], _MAX_LEVELS).collect()
+    found = train.select(F.posexplode(texts).alias("column", "level")).dropna().distinct().take(_LEVELS_IN_A_PLAN + 1)
+    if len(found) > _LEVELS_IN_A_PLAN:
+        raise ValueError(f"{columns} have over {_LEVELS_IN_A_PLAN} values; use an IndicatorSpace or a TargetEncoder")
     return {name: sorted(row.level for row in found if row.column == n) for n, name in enumerate(columns)}
 
 

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections import deque
 from collections.abc import Sequence
 from typing import Any, Literal
 
@@ -19,18 +20,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import cols
-from featureworks.models.features import feature_count, feature_vector, label_column
+from featureworks.models.boosting import BLOCK_ROUNDS, Booster, boost_in_blocks
+from featureworks.models.features import feature_count, feature_vector, label_column, most_codes
 from featureworks.sources.workspace import shared_folder
 
 _log = logging.getLogger(__name__)
 _SEED = 17
 
+# Backstops far beyond where patience or a tolerance ends a fit. Reaching one is reported.
+MAX_ROUNDS = 4000
+MAX_STEPS = 10_000
+
 
 def _tree_settings(
     max_depth: int = 4,
     leaves: int | None = None,
     min_leaf_rows: int = 20,
-    min_leaf_share: float = 0.0,
     row_share: float = 1.0,
     feature_share: float = 1.0,
     bins: int = 32,
@@ -40,7 +45,6 @@ def _tree_settings(
     return {
         "maxDepth": round(math.log2(leaves)) if leaves else max_depth,
         "minInstancesPerNode": min_leaf_rows,
-        "minWeightFractionPerNode": min_leaf_share,
         "subsamplingRate": row_share,
         "featureSubsetStrategy": "all" if feature_share == 1 else str(feature_share),
         "maxBins": bins,
@@ -49,7 +53,7 @@ def _tree_settings(
     }
 
 
-def _boosting_settings(rounds: int = 20, learning_rate: float = 0.3, **trees: Any) -> dict[str, Any]:
+def _boosting_settings(rounds: int = MAX_ROUNDS, learning_rate: float = 0.3, **trees: Any) -> dict[str, Any]:
     # MLlib's gradients are twice the usual ones. It also takes its first tree at full weight.
     return {"maxIter": rounds, "stepSize": learning_rate / 2, **_tree_settings(**trees)}
 
@@ -57,8 +61,8 @@ def _boosting_settings(rounds: int = 20, learning_rate: float = 0.3, **trees: An
 def boosted_classifier(**settings: Any) -> GBTClassifier:
     """Boosted trees for a 0/1 label.
 
-    The settings are ``rounds``, ``learning_rate``, ``max_depth`` or ``leaves``, ``min_leaf_rows``,
-    ``min_leaf_share``, ``row_share``, ``feature_share``, ``bins`` and ``seed``. Any other is an error.
+    The settings are ``rounds``, ``learning_rate``, ``max_depth`` or ``leaves``, ``min_leaf_rows``, ``row_share``,
+    ``feature_share``, ``bins`` and ``seed``. Any other is an error. Leave ``rounds`` out for early stopping.
     """
     return GBTClassifier(**_boosting_settings(**settings))
 
@@ -87,17 +91,20 @@ def entropy_forest(trees: int, feature_share: float = 0.5, **settings: Any) -> R
     return RandomForestClassifier(numTrees=trees, bootstrap=False, impurity="entropy", **tree)
 
 
-def logistic_regression(penalty: float, steps: int = 100, tolerance: float = 1e-6) -> LogisticRegression:
-    """Minimises the weighted mean log loss plus ``penalty`` times half the squared coefficients."""
+def logistic_regression(penalty: float, tolerance: float = 1e-6, standardise: bool = False) -> LogisticRegression:
+    """Minimises the weighted mean log loss plus ``penalty`` times half the squared coefficients.
+
+    With ``standardise``, these are the coefficients of standardised features, which are found in far fewer steps.
+    """
     return LogisticRegression(
-        regParam=penalty, maxIter=steps, tol=tolerance, standardization=False, weightCol="row_weight"
+        regParam=penalty, maxIter=MAX_STEPS, tol=tolerance, standardization=standardise, weightCol="row_weight"
     )
 
 
 def neural_classifier(
-    inputs: int, hidden: Sequence[int], steps: int, classes: int = 2
+    inputs: int, hidden: Sequence[int], classes: int = 2, steps: int = 12
 ) -> MultilayerPerceptronClassifier:
-    """A dense network with sigmoid hidden layers. Few ``steps`` keep it from overfitting."""
+    """A dense network with sigmoid hidden layers. ``stopping.fit_network`` trains it ``steps`` at a time."""
     return MultilayerPerceptronClassifier(layers=[inputs, *hidden, classes], maxIter=steps, seed=_SEED)
 
 
@@ -105,17 +112,33 @@ def gaussian_naive_bayes() -> NaiveBayes:
     return NaiveBayes(modelType="gaussian", weightCol="row_weight")
 
 
-def fit(estimator: Estimator, matrix: DataFrame) -> Model:
-    """Fit on the labelled rows of a training matrix.
+def fit(estimator: Estimator, matrix: DataFrame, block_rounds: int = BLOCK_ROUNDS) -> Model:
+    """Fit on the labelled rows of a training matrix. Boosting runs in the same blocks as when it is stopped early.
 
-    Without any, as in a fold of a tiny table, the model knows nothing: it predicts 0, or equal chances.
+    Without labelled rows, as in a fold of a tiny table, the model knows nothing: it predicts 0, or equal chances.
     """
+    estimator, train = ready_to_fit(estimator, matrix)
+    if isinstance(estimator, Booster):
+        return deque(boost_in_blocks(estimator, train, block_rounds), maxlen=1).pop()
+    model = estimator.fit(train)
+    if estimator.hasParam("tol") and model._java_obj.summary().totalIterations() >= MAX_STEPS:
+        _log.warning("%s has not converged after %d steps", type(estimator).__name__, MAX_STEPS)
+    return model
+
+
+def ready_to_fit(estimator: Estimator, matrix: DataFrame) -> tuple[Estimator, DataFrame]:
+    """A copy of the estimator, with as many bins as the widest category has codes, and the rows for it."""
     shared_folder(matrix.sparkSession)
     train = matrix.where(F.col("label").isNotNull()).select("features", "label", "row_weight")
-    if train.isEmpty():
+    codes = most_codes(matrix) if estimator.hasParam("maxBins") else 0
+    rows = len(train.select().take(max(codes, 1)))
+    if not rows:
         _log.warning("no labelled rows for %s; its predictions will be constant", type(estimator).__name__)
         train = _uninformative_rows(matrix)
-    return estimator.copy().fit(train)
+    elif rows < codes:
+        # MLlib refuses a category with more codes than there are rows, so those few rows see the codes as numbers.
+        train = train.withMetadata("features", {"ml_attr": {"num_attrs": feature_count(matrix)}})
+    return estimator.copy({estimator.maxBins: max(estimator.getMaxBins(), codes)} if codes else {}), train
 
 
 def _uninformative_rows(matrix: DataFrame) -> DataFrame:

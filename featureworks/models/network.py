@@ -1,8 +1,8 @@
 """A neural regressor, which MLlib lacks.
 
-In each pass every task continues from the shared weights on its own rows, and Spark averages the results
-(McDonald, Hall and Mann, "Distributed Training Strategies for the Structured Perceptron", 2010). Only
-weights leave a task.
+A pass adds up the gradients of all rows: each task sums its own and Spark sums the tasks', so the result does not
+depend on how the rows are partitioned. The weights then take one resilient step, which suits gradients of a whole table
+(Riedmiller and Braun, "A Direct Adaptive Method for Faster Backpropagation Learning", 1993).
 """
 
 from collections.abc import Sequence
@@ -14,8 +14,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.kernels.network import descend, initial_weights, outputs
+from featureworks.kernels.network import gradient, initial_weights, outputs
 from featureworks.models.features import feature_count, is_labelled
+from featureworks.models.stopping import Patience
+
+_FIRST_STEP, _STEP_GROWTH, _STEP_DECAY, _LARGEST_STEP = 0.02, 1.2, 0.5, 1.0
 
 
 @dataclass(frozen=True)
@@ -42,57 +45,62 @@ def fit_neural_regressor(
     matrix: DataFrame,
     holdout: Column,
     hidden: Sequence[int] = (32, 16),
-    passes: int = 8,
-    step: float = 0.03,
+    patience: Patience = Patience(6, min_gain=0.01),
     l2: float = 1e-4,
-    batch_rows: int = 64,
     seed: int = 0,
 ) -> tuple[NeuralRegressor, list[dict]]:
-    """Train on the labelled rows outside ``holdout``, with squared loss and a falling step size.
+    """Train on the labelled rows outside ``holdout``, with squared loss, until the loss on it stops falling.
 
-    Also returns ``train_mse`` and ``valid_mse`` after each ``pass_no``.
+    Returns the best network, and ``train_mse`` and ``valid_mse`` after each ``pass_no`` from 0. Without held-out rows
+    the training loss decides.
     """
     labelled = matrix.where(is_labelled())
     mean, deviation = labelled.where(~holdout).agg(F.avg("label"), F.stddev_pop("label")).first()
     sizes = [feature_count(matrix), *hidden, 1]
-    model = NeuralRegressor(sizes, initial_weights(sizes, seed), mean or 0.0, deviation or 1.0)
+    models = [NeuralRegressor(sizes, initial_weights(sizes, seed), mean or 0.0, deviation or 1.0)]
     examples = labelled.select(
         vector_to_array(F.col("features")).alias("x"),
-        ((F.col("label") - model.label_mean) / model.label_scale).alias("y"),
+        ((F.col("label") - models[0].label_mean) / models[0].label_scale).alias("y"),
         holdout.alias("held_out"),
     )
-    losses = []
-    # A pass measures the weights that it starts from, so a last one with a step of 0 measures the result.
-    for done in range(passes + 1):
-        model, measured = _one_pass(examples, model, step * (1 - done / passes), l2, batch_rows)
-        losses.append({"pass_no": done, **measured})
-    return model, losses[1:]
-
-
-def _one_pass(
-    examples: DataFrame, model: NeuralRegressor, step: float, l2: float, batch_rows: int
-) -> tuple[NeuralRegressor, dict[str, float | None]]:
-    shared, sizes = model.weights, model.sizes
-
-    def train(batches):
-        weights, rows, squares = shared, np.zeros(2), np.zeros(2)
+    records, losses, steps, last_direction = [], [], _FIRST_STEP, 0
+    while True:
+        slope, measured = _one_pass(examples, models[-1])
+        records.append({"pass_no": len(records), **measured})
+        losses.append(measured["valid_mse"] or measured["train_mse"] or 0.0)
+        best, stop = patience.stopping_point(losses)
+        if stop:
+            return models[best - 1], records
+        direction = np.sign(slope + l2 * models[-1].weights)
+        agreement = direction * last_direction
+        change = np.select([agreement > 0, agreement < 0], [_STEP_GROWTH, _STEP_DECAY], 1)
+        steps = np.minimum(steps * change, _LARGEST_STEP)
+        last_direction = np.where(agreement < 0, 0, direction)
+        models.append(replace(models[-1], weights=models[-1].weights - steps * last_direction))
+
+
+def _one_pass(examples: DataFrame, model: NeuralRegressor) -> tuple[np.ndarray, dict[str, float | None]]:
+    """The mean gradient over the training rows, and the losses."""
+    weights, sizes = model.weights, model.sizes
+
+    def add_up(batches):
+        slope, rows, squares = np.zeros_like(weights), np.zeros(2), np.zeros(2)
         for batch in batches:
             x = batch["x"].flatten().to_numpy().reshape(-1, sizes[0])
             y, held_out = batch["y"].to_numpy(), batch["held_out"].to_numpy(zero_copy_only=False)
             rows += np.bincount(held_out, minlength=2)
-            squares += np.bincount(held_out, (outputs(shared, sizes, x) - y) ** 2, minlength=2)
-            if step:
-                weights = descend(weights, sizes, x[~held_out], y[~held_out], step, l2, batch_rows)
-        sums = np.concatenate([rows, squares, weights * rows[0]])
+            squares += np.bincount(held_out, (outputs(weights, sizes, x) - y) ** 2, minlength=2)
+            slope += gradient(weights, sizes, x[~held_out], y[~held_out])
+        sums = np.concatenate([rows, squares, slope])
         yield pa.record_batch({"position": np.arange(len(sums)), "value": sums})
 
-    parts = examples.mapInArrow(train, "position bigint, value double")
-    sums = np.zeros(4 + len(shared))
+    parts = examples.mapInArrow(add_up, "position bigint, value double")
+    sums = np.zeros(4 + len(weights))
     for position, value in parts.groupBy("position").sum("value").collect():
         sums[position] = value
-    rows, squares, weighted = np.split(sums, [2, 4])
+    rows, squares, slope = np.split(sums, [2, 4])
     losses = {
         name: float(square / count) * model.label_scale**2 if count else None
         for name, square, count in zip(["train_mse", "valid_mse"], squares, rows)
     }
-    return replace(model, weights=weighted / rows[0]) if rows[0] else model, losses
+    return slope / max(rows[0], 1), losses

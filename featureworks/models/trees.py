@@ -1,35 +1,28 @@
-"""Loss curves, early stopping and feature importance of tree ensembles."""
+"""Looking inside tree ensembles: results after each round, single trees' leaves, and feature importance."""
 
 import math
-import re
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from featureworks.models.learners import fit
+from featureworks.functions.columns import cols
+from featureworks.functions.numbers import unweighted
+from featureworks.models.boosting import BoostedModel
+from featureworks.parallel import in_parallel
+from featureworks.sources.workspace import Scratch
 
-BoostedModel = GBTClassificationModel | GBTRegressionModel
-
-# Boosting seldom ends before its step sizes add up to this.
-_USUAL_SUM_OF_STEPS = 5
-_BUDGET_GROWTH = 2
-
-
-def first_rounds(model: BoostedModel, rounds: int) -> BoostedModel:
-    """The model as it was after ``rounds``, without training again.
-
-    Only the JVM class has a public constructor that takes a list of trees.
-    """
-    if rounds >= model.getNumTrees:
-        return model
-    whole = model._java_obj
-    constructor = getattr(SparkSession.active()._jvm, whole.getClass().getName())
-    return type(model)(constructor(model.uid, whole.trees()[:rounds], whole.treeWeights()[:rounds]))
+_NODES = """
+    treeID int,
+    nodeData struct<
+        id: int, prediction: double, impurityStats: array<double>, leftChild: int, split: struct<featureIndex: int>>"""
 
 
 def loss_curve(model: BoostedModel, rows: DataFrame) -> list[float]:
@@ -37,68 +30,67 @@ def loss_curve(model: BoostedModel, rows: DataFrame) -> list[float]:
     if rows.isEmpty():
         return []
     if isinstance(model, GBTRegressionModel):
-        return [math.sqrt(loss) for loss in model.evaluateEachIteration(rows, "squared")]
-    return [loss / 2 for loss in model.evaluateEachIteration(rows)]
-
-
-def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, int | None]:
-    """The best round, counted from 1, and the first that lies ``patience`` after the best so far."""
-    best = 1
-    for number, loss in enumerate(losses, start=1):
-        if loss < losses[best - 1]:
-            best = number
-        if number - best >= patience:
-            return best, number
-    return best, None
-
-
-@dataclass(frozen=True)
-class StoppedFit:
-    """The ``model`` as of ``best_round``, and the validation loss of each round until training stopped."""
-
-    model: BoostedModel
-    best_round: int
-    valid_losses: list[float]
-    _longest: BoostedModel
-
-    def curve(self, train: DataFrame, loss: str) -> list[dict]:
-        """A record per round with ``round_no``, ``train_<loss>``, ``valid_<loss>`` and ``is_best``."""
-        losses = enumerate(zip(loss_curve(self._longest, train), self.valid_losses), start=1)
-        return [
-            {"round_no": n, f"train_{loss}": seen, f"valid_{loss}": unseen, "is_best": n == self.best_round}
-            for n, (seen, unseen) in losses
-        ]
-
-
-def early_stopping(
-    estimator: GBTClassifier | GBTRegressor, train: DataFrame, valid: DataFrame, patience: int
-) -> StoppedFit:
-    """Boost until ``patience`` rounds bring no gain on ``valid``, or the estimator's rounds are used up.
-
-    MLlib has no patience and cannot continue a fit. It is given a short budget first and a longer one
-    only if the loss is still falling; with the same seed, the longer fit repeats the shorter one's trees.
-    """
-    limit = estimator.getMaxIter()
-    budget = math.ceil(_USUAL_SUM_OF_STEPS / estimator.getStepSize()) + patience
-    while True:
-        if budget * _BUDGET_GROWTH > limit:
-            budget = limit
-        model = fit(estimator.copy({estimator.maxIter: budget}), train)
-        losses = loss_curve(model, valid)
-        if not losses:
-            return StoppedFit(model, budget, [], model)
-        best, stop = stopping_point(losses, patience)
-        if stop or budget == limit:
-            return StoppedFit(first_rounds(model, best), best, losses[:stop], model)
-        budget *= _BUDGET_GROWTH
+        return [math.sqrt(loss) for loss in _weighted(model).evaluateEachIteration(rows, "squared")]
+    return [loss / 2 for loss in _weighted(model).evaluateEachIteration(rows)]
+
+
+def _weighted(model: BoostedModel) -> BoostedModel:
+    """A model that was put together from trees does not know which column weighed its rows."""
+    return model.copy({model.weightCol: "row_weight"})
+
+
+def scores_by_round(model: BoostedModel, rows: DataFrame, after: int = 0) -> DataFrame:
+    """Each row's ``label`` and ``score``, the weighted sum of the trees so far, for each ``round_no`` past ``after``."""
+    with_leaves, values, first_leaf = _leaves(model, rows, F.col("prediction"))
+    weights = np.array(model.treeWeights)
+
+    @F.arrow_udf("array<double>")
+    def running_sums(leaves: pa.Array) -> pa.Array:
+        reached = leaves.flatten().to_numpy().astype(np.intp).reshape(-1, len(weights)) + first_leaf
+        sums = np.cumsum(values[reached] * weights, axis=1)[:, after:]
+        return pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * sums.shape[1], sums.ravel())
+
+    staged = with_leaves.select("label", F.posexplode_outer(running_sums("leaves")).alias("step", "score"))
+    return staged.select("label", (F.col("step") + after + 1).alias("round_no"), "score")
+
+
+def predict_unweighted(forest: RandomForestClassificationModel, matrix: DataFrame, positive_weight: float) -> DataFrame:
+    """Add ``score``: the trees' mean probability of class 1, each without the weight that the class had in training."""
+    negatives, positives = (F.coalesce(F.get("impurityStats", number), F.lit(0.0)) for number in range(2))
+    share = unweighted(positives / (positives + negatives), positive_weight)
+    with_leaves, values, first_leaf = _leaves(forest, matrix, share)
+
+    @F.arrow_udf("double")
+    def mean_share(leaves: pa.Array) -> pa.Array:
+        reached = leaves.flatten().to_numpy().astype(np.intp).reshape(-1, len(first_leaf)) + first_leaf
+        return pa.array(values[reached].mean(axis=1))
+
+    return with_leaves.select(*cols(matrix.columns), mean_share("leaves").alias("score"))
+
+
+def _leaves(model: Model, rows: DataFrame, value: Column) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The rows with the ``leaves`` that they reach, a value for every leaf, and where each tree's leaves begin."""
+    with Scratch(rows.sparkSession) as scratch:
+        leaves = _node_table(model, scratch).where("leftChild < 0").select("treeID", "id", value.alias("value"))
+        leaves = leaves.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    reached = model.transform(rows, {model.leafCol: "leaves"}).withColumn("leaves", vector_to_array(F.col("leaves")))
+    return reached, leaves["value"].to_numpy(), np.unique(leaves["treeID"].to_numpy(), return_index=True)[1]
+
+
+def _node_table(model: Model, scratch: Scratch) -> DataFrame:
+    """A row per node of an ensemble, as MLlib saves it."""
+    path = scratch.new_path()
+    model.save(path)
+    return SparkSession.active().read.schema(_NODES).parquet(f"{path}/data").select("treeID", "nodeData.*")
 
 
 def feature_importance(model: Model, names: Sequence[str]) -> list[dict]:
     """Each ``feature``'s ``n_splits`` and ``gain_share`` in a tree ensemble, by descending gain."""
     gains = dict(enumerate(model.featureImportances.toArray().tolist()))
-    splits = Counter(map(int, re.findall(r"If \(feature (\d+)", model.toDebugString)))
+    with Scratch(SparkSession.active()) as scratch:
+        splits = dict(_node_table(model, scratch).groupBy("split.featureIndex").count().collect())
     records = [
-        {"feature": name, "n_splits": splits[position], "gain_share": gains.get(position, 0.0)}
+        {"feature": name, "n_splits": splits.get(position, 0), "gain_share": gains.get(position, 0.0)}
         for position, name in enumerate(names)
     ]
     return sorted(records, key=lambda record: -record["gain_share"])
@@ -106,11 +98,8 @@ def feature_importance(model: Model, names: Sequence[str]) -> list[dict]:
 
 def importance_by_fold(models: Sequence[Model], names: Sequence[str]) -> list[dict]:
     """``feature_importance`` per ``fold``, with ``mean_gain_share`` over the folds and the ``place`` by it."""
-    records = [
-        {"fold": fold, **record}
-        for fold, model in enumerate(models)
-        for record in feature_importance(model, names)
-    ]
+    by_fold = in_parallel(lambda model: feature_importance(model, names), models)
+    records = [{"fold": fold, **record} for fold, own in enumerate(by_fold) for record in own]
     means = Counter()
     for record in records:
         means[record["feature"]] += record["gain_share"] / len(models)

@@ -1,15 +1,13 @@
 """How well a campaign suits a user."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.categories import multi_hot, tag_count, tags
 from featureworks.functions.draws import random_fold
 from featureworks.models.features import FeatureSpace, training_matrix
-from featureworks.models.learners import boosted_regressor, fit, predict
-from featureworks.models.search import CrossValidation, grid
+from featureworks.models.learners import boosted_regressor, predict
+from featureworks.models.stopping import stop_then_refit
 from featureworks.models.trees import feature_importance
 from featureworks.models.validation import fold_holdouts
 from featureworks.operators.aggregates import aggregate, distinct_levels, mean_of_others
@@ -34,9 +32,7 @@ def _campaign_traits(campaigns: DataFrame) -> Lookup:
     return Lookup(campaigns.select("campaign_id", _TYPE, *counts, topic_count, *numbered), ["campaign_id"])
 
 
-def user_campaign_rating(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rounds: int = 12
-) -> DataFrame:
+def user_campaign_rating(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict each user's click rate on a campaign from their record on others and the campaign's traits.
 
     Five folds choose the number of boosting rounds before the final fit.
@@ -52,10 +48,9 @@ def user_campaign_rating(
     space = FeatureSpace.fit(rows.dropna(subset="click_rate"), numeric, [_TYPE])
     kept = ["shows", "click_rate", "user_rate", "user_shows"]
     matrix = training_matrix(rows, _KEYS, space.for_trees(), "click_rate", keep=[*kept, "fold"])
-    learner = partial(boosted_regressor, learning_rate=0.25, max_depth=3, min_leaf_rows=50)
-    tuning = CrossValidation(learner, matrix, fold_holdouts(5), "rmse").tune(grid(rounds=range(1, rounds + 1)))
-    model = fit(tuning.estimator, matrix)
-    out.report("rmse_per_round", tuning.record())
+    learner = boosted_regressor(max_depth=3, min_leaf_rows=50)
+    model, stopped = stop_then_refit(learner, matrix, fold_holdouts(5))
+    out.report("rmse_per_round", stopped.record())
     out.report("feature_importance", feature_importance(model, space.names))
 
     scored = out.scores(predict(model, matrix, "prediction"))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.functions.draws import holdout_split, random_fold
+from featureworks.functions.draws import holdout_split, random_fold, stopping_rows
 from featureworks.functions.numbers import threshold
 from featureworks.models.features import FeatureSpace, is_labelled, label_column, rows_of, training_matrix
 from featureworks.models.learners import boosted_classifier, fit, neural_classifier, predict, random_forest
+from featureworks.models.stopping import fit_network
 from featureworks.models.trees import feature_importance, importance_by_fold
 from featureworks.models.validation import fit_stopping_on, holdout_aucs, predict_unseen
 from featureworks.operators.aggregates import aggregate, group_lookup, value_shares
@@ -34,9 +35,7 @@ from featureworks.sources.outputs import JobOutput
 from featureworks.sources.workspace import materialize
 
 
-def ad_click_scoring(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rounds: int = 16
-) -> DataFrame:
+def ad_click_scoring(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Click probabilities from eight bagged boosting models on log statistics and target encodings.
 
     A row's score comes only from the models that did not train on it.
@@ -60,8 +59,9 @@ def ad_click_scoring(
     kept = [*from_log, "class_rank", "class_size"]
     matrix = training_matrix(rows, IDS, space.for_trees(), "click", classes=2, weight="balanced_weight", keep=kept)
     holdouts = stratified_holdouts(8, share=0.2)
-    learner = boosted_classifier(rounds=rounds, max_depth=2, min_leaf_share=0.1)
-    models = fit_stopping_on(learner, matrix, holdouts, patience=8)
+    fits = fit_stopping_on(boosted_classifier(max_depth=2, min_leaf_rows=300), matrix, holdouts)
+    models = [stopped.models[0] for stopped in fits]
+    out.report("stopping", [stopped.record() for stopped in fits])
     out.report("holdout_auc", holdout_aucs(models, matrix, holdouts))
     out.report("feature_importance", importance_by_fold(models, space.names))
 
@@ -90,7 +90,7 @@ def ad_click_forest(spark: SparkSession, input_dir: str, output_dir: str | None
     train = materialize(encoder.transform(train))
     space = FeatureSpace.fit(train, ["hour_of_day", *means], categories)
     matrix = training_matrix(train, IDS, space.for_trees(), "click", weight=positive_weight("click", 14), costly=True)
-    model = fit(random_forest(trees=30, max_depth=6, min_leaf_share=0.005, feature_share=0.3), matrix)
+    model = fit(random_forest(trees=30, max_depth=6, min_leaf_rows=200, feature_share=0.3), matrix)
     out.report("feature_importance", feature_importance(model, space.names))
 
     kept = ["hour_of_day", "split"]
@@ -122,7 +122,7 @@ def campaign_click_scoring(spark: SparkSession, input_dir: str, output_dir: str
     space = FeatureSpace.fit(rows_of(rows, "train"), list(sources))
     kept = ["interest_scaled", "links_scaled", "split"]
     matrix = training_matrix(rows, IDS, space.standardised(), "click", classes=2, keep=kept)
-    model = fit(neural_classifier(len(sources), hidden=[4], steps=25), rows_of(matrix, "train"))
+    model = fit_network(neural_classifier(len(sources), hidden=[4]), rows_of(matrix, "train"), stopping_rows(IDS))
 
     scored = out.scores(predict(model, matrix))
     out.report("loss", aggregate(scored.where(is_labelled()), ["split"], {"log_loss": log_loss("label", "score")}))

@@ -5,19 +5,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featureworks.functions.columns import finite
 from featureworks.models.calendar import calendar_matrix, predict_days
 from featureworks.models.learners import boosted_regressor, fit
-from featureworks.models.search import CrossValidation, grid, round_steps
+from featureworks.models.search import CrossValidation, grid
+from featureworks.models.stopping import Patience
 from featureworks.models.validation import per_segment
-from featureworks.operators.aggregates import aggregate, entity_features
+from featureworks.operators.aggregates import aggregate, entity_features, group_lookup
 from featureworks.operators.forecasting import Override, apply_overrides, seasonal_forecast
-from featureworks.operators.joins import stack_splits
+from featureworks.operators.joins import enrich, stack_splits
 from featureworks.operators.metrics import percentage_error
 from featureworks.operators.series import daily_totals, future_days, spline_gaps
 from featureworks.parallel import in_parallel
 from featureworks.plans.cases.inputs import (
     horizon,
     in_segment_1,
+    is_recent,
     national_day_effect,
     planning_overrides,
     read_reports,
@@ -39,33 +42,32 @@ def _with_seasons(history: DataFrame, template: DataFrame, overrides: list[Overr
     return apply_overrides(fitted.join(template, _DAY), _KEYS, "yhat", overrides).select(*_DAY, "yhat")
 
 
-def _with_tuned_trees(days: DataFrame, rounds: int) -> DataFrame:
+def _with_tuned_trees(days: DataFrame) -> DataFrame:
     matrix = calendar_matrix(days, _KEYS)
-    learner = partial(boosted_regressor, learning_rate=0.5, min_leaf_rows=3)
-    most_recent = F.col("days_ago") < horizon()
-    candidates = grid(max_depth=[3, 4], rounds=round_steps(rounds, 3))
-    tuning = CrossValidation(learner, matrix, [most_recent], "rmse").tune(candidates)
+    learner = partial(boosted_regressor, min_leaf_rows=3)
+    tuning = CrossValidation(learner, matrix, [is_recent()], "rmse", Patience()).tune(grid(max_depth=[3, 4]))
     model = fit(tuning.estimator, matrix)
     return predict_days(model, matrix.where(F.col("y").isNull()), "yhat").select(*_DAY, "yhat")
 
 
-def _forecast(totals: DataFrame, overrides: list[Override], rounds: int) -> DataFrame:
+def _forecast(totals: DataFrame, overrides: list[Override]) -> DataFrame:
     """Fill the template of each segment's days after ``last_day`` from the days up to it.
 
-    A segment without any such history is forecast as 0.
+    A segment without any such history is forecast as 0. Any other day that stays empty fails the job.
     """
     history = totals.where(F.col("ds") <= F.col("last_day"))
     template = future_days(totals.select("segment", "last_day").distinct(), horizon()).drop("last_day")
     days = history.unionByName(template, allowMissingColumns=True).select(*_DAY, "y")
-    by_trees = per_segment(days.where(~in_segment_1()), "segment", partial(_with_tuned_trees, rounds=rounds))
+    by_trees = per_segment(days.where(~in_segment_1()), "segment", _with_tuned_trees)
     by_seasons = _with_seasons(history.where(in_segment_1()), template, overrides)
     filled = template.join(by_seasons.unionByName(by_trees), _DAY, "left")
-    return filled.select(*_DAY, F.coalesce("yhat", F.lit(0.0)).alias("prediction"))
+    filled = enrich(filled, group_lookup(history, _KEYS, {"known_days": F.count("*")}))
+    failure = F.raise_error(F.concat_ws(" ", F.lit("no forecast for segment"), "segment", F.lit("on"), "ds"))
+    fallback = F.when(F.col("known_days").isNull(), 0.0).otherwise(failure)
+    return filled.select(*_DAY, F.coalesce(finite("yhat"), fallback).alias("prediction"))
 
 
-def daily_case_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rounds: int = 14
-) -> DataFrame:
+def daily_case_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast each segment's total, and backtest the same models on its last reported days.
 
     Segment 1 gets a seasonal model and the planning overrides; every other segment gets its own tuned
@@ -78,7 +80,7 @@ def daily_case_forecast(
         "backtest": (totals.withColumn("last_day", F.date_sub("last_day", horizon())), []),
         "forecast": (totals, planning_overrides()),
     }
-    results = in_parallel(lambda run: _forecast(*run, rounds), runs.values())
+    results = in_parallel(lambda run: _forecast(*run), runs.values())
     rows = stack_splits(dict(zip(runs, results)), tag="kind").join(totals, _DAY, "left")
     rows = out.table("forecast", rows.select(*_DAY, "kind", F.col("y").alias("actual"), "prediction"))
 

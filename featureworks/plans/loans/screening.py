@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.functions.draws import random_split
+from featureworks.functions.draws import random_split, stopping_rows
 from featureworks.functions.numbers import ratio, threshold
 from featureworks.models.features import FeatureSpace, feature_count, rows_of, training_matrix
-from featureworks.models.learners import boosted_classifier, fit, neural_classifier, predict
+from featureworks.models.learners import boosted_classifier, neural_classifier, predict
+from featureworks.models.stopping import fit_network, stop_then_refit
 from featureworks.operators.aggregates import aggregate, overall
 from featureworks.operators.metrics import accuracy, confusion_matrix, roc_auc
 from featureworks.operators.ordering import forward_fill
@@ -27,7 +28,8 @@ def holdout_accuracy_baseline(spark: SparkSession, input_dir: str, output_dir: s
     loans = loans.withColumn("split", random_split(IDS, {"test": 0.33, "train": 0.67}))
     features = FeatureSpace.fit(rows_of(loans, "train"), columns).for_trees()
     matrix = training_matrix(loans, IDS, features, "actual", classes=2, keep=["actual", "split"])
-    model = fit(boosted_classifier(), rows_of(matrix, "train"))
+    model, stopped = stop_then_refit(boosted_classifier(), rows_of(matrix, "train"), [stopping_rows(IDS)])
+    out.report("stopping", stopped.record())
 
     scored = out.scores(predict(model, matrix).withColumn("predicted", threshold("score")))
     test_accuracy = overall(rows_of(scored, "test"), accuracy("actual", "predicted"))
@@ -56,7 +58,8 @@ def applicant_risk_screening(spark: SparkSession, input_dir: str, output_dir: st
 
     features = FeatureSpace.fit(rows_of(rows, "train"), numeric, categories).standardised()
     matrix = training_matrix(rows, IDS, features, LABEL, classes=2, keep=[LABEL, "emi_to_income", "split"])
-    model = fit(neural_classifier(feature_count(matrix), hidden=[6], steps=15), rows_of(matrix, "train"))
+    network = neural_classifier(feature_count(matrix), hidden=[6])
+    model = fit_network(network, rows_of(matrix, "train"), stopping_rows(IDS))
     scored = out.scores(predict(model, matrix).withColumn("flagged", threshold("score")))
     out.report("test_confusion", confusion_matrix(rows_of(scored, "test"), LABEL, "flagged"))
     out.report("test_auc", roc_auc(rows_of(scored, "test"), LABEL, "score"))

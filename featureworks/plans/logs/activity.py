@@ -1,16 +1,13 @@
 """Popularity, audience sizes, recommendations and load, all from the action log."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.dates import date_parts, hour_start
 from featureworks.functions.draws import random_fold
-from featureworks.functions.numbers import from_log_scale, log_scale
 from featureworks.models.features import FeatureSpace, rows_of, training_matrix
-from featureworks.models.learners import boosted_regressor, fit, predict
-from featureworks.models.search import CrossValidation, grid
+from featureworks.models.learners import boosted_regressor, predict
+from featureworks.models.stopping import stop_then_refit
 from featureworks.models.trees import feature_importance
 from featureworks.models.validation import fold_holdouts
 from featureworks.operators.aggregates import aggregate, overall, top_rows
@@ -63,13 +60,11 @@ def product_recommendations(spark: SparkSession, input_dir: str, output_dir: str
     return lists
 
 
-def hourly_load_prediction(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rounds: int = 9
-) -> DataFrame:
+def hourly_load_prediction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict each product's log rows per hour over the last seven days from the weeks before.
 
-    The model sees the product's mean load and the hour's place in the calendar. It works on a log scale,
-    so that one burst of rows cannot dominate it. Five folds choose the number of boosting rounds.
+    The model sees the product's mean load and the hour's place in the calendar. Five folds choose the number of
+    boosting rounds.
     """
     out = JobOutput(spark, output_dir)
     log = read_table(spark, input_dir, "user_logs").withColumn("hour_start", hour_start("date_time"))
@@ -78,20 +73,18 @@ def hourly_load_prediction(
     roles = {"split": F.when(is_train, "train").otherwise("test"), "fold": F.when(is_train, random_fold(keys, 5))}
     hours = materialize(aggregate(log.dropna(subset="product"), keys, {"actual": F.count("*")}).withColumns(roles))
 
-    known_load = F.when(F.col("split") == "train", log_scale("actual"))
+    known_load = F.when(F.col("split") == "train", F.col("actual"))
     parts = date_parts("hour_start", ["year", "month", "day", "hour"])
     encoder = TargetEncoder.fit(hours, {"product_mean": "product"}, known_load, folds=5, smoothing=1)
     rows = encoder.transform(hours).withColumns(parts)
     space = FeatureSpace.fit(rows_of(rows, "train"), ["product_mean", *parts])
     matrix = training_matrix(rows, keys, space.for_trees(), known_load, keep=["actual", "split", "fold"])
 
-    learner = partial(boosted_regressor, learning_rate=0.6, bins=128)
-    tuning = CrossValidation(learner, matrix, fold_holdouts(5), "rmse").tune(grid(rounds=range(1, rounds + 1)))
-    model = fit(tuning.estimator, matrix)
-    out.report("rmse_per_round", tuning.record())
+    model, stopped = stop_then_refit(boosted_regressor(min_leaf_rows=100, bins=128), matrix, fold_holdouts(5))
+    out.report("rmse_per_round", stopped.record())
     out.report("feature_importance", feature_importance(model, space.names))
 
-    scored = out.scores(predict(model, matrix).withColumn("prediction", from_log_scale("score")))
+    scored = out.scores(predict(model, matrix, "prediction"))
     out.csv("predictions", rows_of(scored, "test").select(*keys, "prediction"))
     return scored.select(*keys, "actual", "split", "prediction")
 

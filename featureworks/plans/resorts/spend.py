@@ -8,7 +8,8 @@ from featureworks.functions.draws import holdout_split
 from featureworks.models.features import FeatureSpace, rows_of, training_matrix
 from featureworks.models.learners import boosted_regressor, predict
 from featureworks.models.linear import least_squares, moments
-from featureworks.models.trees import early_stopping, feature_importance
+from featureworks.models.stopping import Patience, early_stopping
+from featureworks.models.trees import feature_importance
 from featureworks.operators.joins import enrich
 from featureworks.plans.resorts.features import category_spend, member_history
 from featureworks.plans.resorts.inputs import CODES, IDS, LABEL, read_stays
@@ -45,19 +46,17 @@ def early_stopping_curve(spark: SparkSession, input_dir: str, output_dir: str |
     matrix = training_matrix(stays, IDS, space.for_trees(), LABEL, keep=["split"])
     train, valid = rows_of(matrix, "train"), rows_of(matrix, "valid")
     learner = boosted_regressor(rounds=250, learning_rate=0.08, max_depth=2)
-    stopped = early_stopping(learner, train, valid, patience=20)
-    out.model("best/model", stopped.model)
+    stopped = early_stopping(learner, [(train, valid)], Patience(20, min_gain=0))
+    out.model("best/model", stopped.models[0])
     space.save(spark, out.path("best/features.json"))
     ddl = "round_no int, train_rmse double, valid_rmse double, is_best boolean"
-    return small_table(spark, stopped.curve(train, "rmse"), ddl)
+    return small_table(spark, stopped.against_training(train, "rmse"), ddl)
 
 
-def resort_spend_prediction(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rounds: int = 30
-) -> DataFrame:
+def resort_spend_prediction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict spend from a stay's dates, its member's history and its categories, with early stopping."""
     out = JobOutput(spark, output_dir)
-    stays = materialize(_split_stays(spark, input_dir))
+    stays = _split_stays(spark, input_dir)
     calendar = date_parts("checkin", CALENDAR_PARTS, prefix="checkin_")
     rows = enrich(stays, member_history(stays), *category_spend(rows_of(stays, "train")))
     rows = rows.withColumnRenamed("visits", "member_visits")
@@ -70,11 +69,11 @@ def resort_spend_prediction(
     kept = ["labelled", *reported, "split"]
     matrix = training_matrix(rows, IDS, space.for_trees(), LABEL, keep=kept)
     train, valid = rows_of(matrix, "train"), rows_of(matrix, "valid")
-    stopped = early_stopping(boosted_regressor(rounds=rounds, max_depth=3), train, valid, patience=8)
-    out.report("rmse_per_round", stopped.curve(train, "rmse"))
-    out.report("feature_importance", feature_importance(stopped.model, space.names))
+    stopped = early_stopping(boosted_regressor(max_depth=3, min_leaf_rows=50), [(train, valid)])
+    out.report("rmse_per_round", stopped.against_training(train, "rmse"))
+    out.report("feature_importance", feature_importance(stopped.models[0], space.names))
 
-    scored = out.scores(predict(stopped.model, matrix, "prediction"))
+    scored = out.scores(predict(stopped.models[0], matrix, "prediction"))
     out.csv("predictions", rows_of(scored, "test").select(*IDS, "prediction"))
     return scored.select(*IDS, *kept, "prediction")
 

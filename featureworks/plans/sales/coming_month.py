@@ -10,7 +10,8 @@ from featureworks.functions.dates import next_period, period_month, period_year
 from featureworks.functions.numbers import clip, flag
 from featureworks.models.features import FeatureSpace, rows_of, training_matrix
 from featureworks.models.learners import boosted_regressor
-from featureworks.models.search import CrossValidation, grid, round_steps
+from featureworks.models.search import CrossValidation, grid
+from featureworks.models.stopping import Patience
 from featureworks.models.trees import feature_importance
 from featureworks.models.validation import check_then_refit, fold_holdouts
 from featureworks.operators.aggregates import aggregate, group_lookup
@@ -59,9 +60,7 @@ def _rows_to_forecast(volumes: DataFrame) -> DataFrame:
     return enrich(volumes.select(*PAIR).distinct(), *means).withColumn("year_month", target)
 
 
-def monthly_volume_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rounds: int = 9
-) -> DataFrame:
+def monthly_volume_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast the coming month's volume per outlet and article with tuned boosted trees."""
     out = JobOutput(spark, output_dir)
     inputs = [*PRICES, "avg_max_temp", "avg_population", "industry_volume"]
@@ -72,9 +71,9 @@ def monthly_volume_forecast(
 
     space = FeatureSpace.fit(rows_of(rows, "train"), ["agency_mean", "sku_mean", *inputs])
     matrix = training_matrix(rows, IDS, space.for_trees(), "volume", keep=["avg_max_temp", "price", "split", "fold"])
-    learner = partial(boosted_regressor, learning_rate=0.6, bins=64)
-    candidates = grid(max_depth=[4, 5], rounds=round_steps(rounds, 3))
-    tuning = CrossValidation(learner, rows_of(matrix, "train"), fold_holdouts(4), "rmse").tune(candidates)
+    learner = partial(boosted_regressor, bins=64)
+    validation = CrossValidation(learner, rows_of(matrix, "train"), fold_holdouts(4), "rmse", Patience())
+    tuning = validation.tune(grid(max_depth=[4, 5]))
     out.report("tuning", tuning.record())
 
     scored, model = check_then_refit(tuning.estimator, matrix)

@@ -11,7 +11,8 @@ from featureworks.models.features import FeatureSpace, is_labelled, rows_of, tra
 from featureworks.models.learners import boosted_regressor, fit, random_forest
 from featureworks.models.linear import cross_validated_line
 from featureworks.models.network import fit_neural_regressor
-from featureworks.models.search import CrossValidation, grid, random_grid, round_steps
+from featureworks.models.search import CrossValidation, grid, random_grid
+from featureworks.models.stopping import SCREENING
 from featureworks.models.trees import importance_by_fold
 from featureworks.models.validation import check_then_refit, fit_stopping_on, fold_holdouts, predict_unseen
 from featureworks.operators.aggregates import aggregate
@@ -85,9 +86,7 @@ def forest_volume_trials(spark: SparkSession, input_dir: str) -> DataFrame:
     return small_table(spark, records, "max_depth int, holdout_rmse array<double>, mean_rmse double, std_rmse double")
 
 
-def price_demand_prediction(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rounds: int = 12
-) -> DataFrame:
+def price_demand_prediction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict demand from prices, discounts and categories with ten bagged models on a log scale."""
     out = JobOutput(spark, output_dir)
     discount = relative_drop("price", "net_price")
@@ -104,8 +103,9 @@ def price_demand_prediction(
     kept = ["discount", "price_range"]
     matrix = training_matrix(rows, IDS, space.for_trees(), log_scale("volume"), keep=kept)
     holdouts = random_holdouts(IDS, count=10, share=0.2)
-    learner = boosted_regressor(rounds=rounds, learning_rate=0.7, max_depth=3)
-    models = fit_stopping_on(learner, matrix, holdouts, patience=3)
+    fits = fit_stopping_on(boosted_regressor(), matrix, holdouts)
+    models = [stopped.models[0] for stopped in fits]
+    out.report("stopping", [stopped.record() for stopped in fits])
     out.report("feature_importance", importance_by_fold(models, space.names))
 
     scored = out.scores(predict_unseen(models, matrix, holdouts).withColumn("prediction", from_log_scale("score")))
@@ -133,9 +133,7 @@ def outlet_volume_prediction(spark: SparkSession, input_dir: str, output_dir: st
     return scored.select(*IDS, is_labelled(), *kept, "prediction")
 
 
-def volume_count_prediction(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rounds: int = 8
-) -> DataFrame:
+def volume_count_prediction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict whole units sold with the best of ten random settings, checked on a holdout and refitted."""
     out = JobOutput(spark, output_dir)
     ratios = {"promotion_share": ratio("promotions", "price"), "people_per_price": ratio("avg_population", "net_price")}
@@ -148,8 +146,9 @@ def volume_count_prediction(
     kept = [*ratios, "type_frequency"]
     space = FeatureSpace.fit(rows_of(rows, "train"), [*kept, "agency_mean", "price", "avg_population"], _TYPES)
     matrix = training_matrix(rows, IDS, space.for_trees(), "volume", keep=[*kept, "split", "fold"])
-    candidates = random_grid(10, learning_rate=[0.5, 0.8], max_depth=[3, 4], rounds=round_steps(rounds, 4))
-    tuning = CrossValidation(boosted_regressor, rows_of(matrix, "train"), fold_holdouts(8), "rmse").tune(candidates)
+    candidates = random_grid(10, learning_rate=[0.25, 0.3], max_depth=[3, 4], min_leaf_rows=[20, 50, 100])
+    validation = CrossValidation(boosted_regressor, rows_of(matrix, "train"), fold_holdouts(8), "rmse", SCREENING)
+    tuning = validation.tune(candidates)
     out.report("tuning", tuning.record())
 
     scored, _ = check_then_refit(tuning.estimator, matrix, "raw_prediction")
