@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import binary_label, named, total
-from featureworks.functions.draws import holdout_split
+from featureworks.functions.draws import holdout_split, stopping_rows
 from featureworks.functions.numbers import flag, threshold
 from featureworks.models.features import FeatureSpace, is_labelled, rows_of, training_matrix
 from featureworks.models.learners import boosted_regressor, fit, predict, random_forest
 from featureworks.models.linear import least_squares, moments
+from featureworks.models.stopping import stop_then_refit
 from featureworks.operators.aggregates import aggregate
 from featureworks.operators.ensembles import blend, rescale_by_max, side_by_side
 from featureworks.operators.metrics import roc_auc
@@ -52,16 +53,16 @@ def submission_fill(spark: SparkSession, input_dir: str, output_dir: str | None
     deliveries = read_deliveries(spark, input_dir)
     ddl = "policy_id bigint, line_no bigint, score double, filled_by string"
     submission = BatchTable(spark, out.state("submission"), ddl, keys=IDS)
-    if not submission.has("template"):
+    if not submission.has(0):
         unlabelled = aggregate(deliveries, IDS, {"labels": F.count("renewal")}).where("labels = 0")
         lines = with_rank(materialize(unlabelled), "line_no", IDS, start=1)
-        submission.write("template", lines.withColumns({"score": F.lit(None), "filled_by": F.lit("missing")}))
+        submission.write(0, lines.withColumns({"score": F.lit(None), "filled_by": F.lit("missing")}))
 
     template = submission.read().select(*IDS, "line_no")
-    for model in ["m2", "m1"]:
+    for number, model in enumerate(["m2", "m1"], start=1):
         usable = deliveries.where((F.col("model_name") == model) & usable_score().isNotNull())
         batch = usable.select(*IDS, "score", F.col("model_name").alias("filled_by")).distinct()
-        submission.write(model, template.join(batch, IDS))
+        submission.write(number, template.join(batch, IDS))
 
     filled = out.table("lines", submission.read())
     out.report("ids_without_score", filled.where(F.col("score").isNull()).select(*IDS))
@@ -84,8 +85,11 @@ def stacked_renewal_scores(spark: SparkSession, input_dir: str, output_dir: str
     policies = policies.withColumn("ridge", F.coalesce(ridge.prediction, F.lit(0.5)))
 
     matrix = training_matrix(policies, IDS, space.for_trees(), "renewal", keep=[*derived, "ridge"])
-    learners = [random_forest(trees=100, max_depth=7, min_leaf_share=0.01), boosted_regressor(max_depth=2)]
-    forest, boosted = in_parallel(lambda learner: fit(learner, rows_of(matrix, "train")), learners)
+    learners = [
+        lambda train: fit(random_forest(trees=100, max_depth=7, min_leaf_rows=50), train),
+        lambda train: stop_then_refit(boosted_regressor(max_depth=2), train, [stopping_rows(IDS)])[0],
+    ]
+    forest, boosted = in_parallel(lambda learn: learn(rows_of(matrix, "train")), learners)
     members = ["forest", "ridge", "boosted"]
     scored = predict(boosted, predict(forest, matrix, "forest"), "boosted")
     scored = out.scores(scored.withColumn("score", total(map(F.col, members)) / len(members)))

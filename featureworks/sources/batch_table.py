@@ -1,4 +1,4 @@
-"""A stored table that takes named batches of rows, each exactly once."""
+"""A stored table that takes batches of rows, each exactly once."""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,21 +8,34 @@ from pyspark.sql.types import StructType
 
 from featureworks.functions.columns import col, cols
 from featureworks.operators.aggregates import aggregate
-from featureworks.operators.joins import keep_matching
+from featureworks.operators.joins import Lookup, enrich
 from featureworks.sources import files
-from featureworks.sources.workspace import small_table
+from featureworks.sources.workspace import Scratch, small_table
 
-_VERSION = "_version"
+# Batches ascend: by number, or by a list that is compared from left to right.
+Batch = int | list[int | str]
+
+_VERSION, _PARTITION = "_version", "part"
+
+
+def by_hash(key: str, partitions: int) -> str:
+    return f"pmod(hash({key}), {partitions})"
+
+
+def by_week(day: str) -> str:
+    return f"unix_date({day}) div 7"
 
 
 class BatchTable:
     """Parquet folders plus a log that says which of them make up the table.
 
-    A batch writes only its own rows, and counts once its log entry exists: a stop in between leaves the
-    table as it was, and a batch that is delivered again is skipped. Without ``keys``, rows are appended.
-    With them, a key's newest row replaces older ones, unless ``merge`` gives aggregates that combine them.
-    A keyed table is compacted whenever it has more than ``max_folders`` folders. There must be one writer
-    at a time.
+    A batch writes only its own rows, and counts once its log entry exists: a stop in between leaves the table as it
+    was, and a batch that is delivered again is skipped. Without ``keys``, rows are appended. With them, a key's newest
+    row replaces older ones, unless ``merge`` gives aggregates that combine them.
+
+    ``partition`` is SQL for a number that the keys determine; looking up some keys reads only their partitions. When a
+    level has ``folders_per_level`` folders they are compacted into one of the next, so old rows are seldom rewritten
+    and a log entry stays short however many batches there were. There must be one writer at a time.
     """
 
     def __init__(
@@ -32,64 +45,92 @@ class BatchTable:
         ddl: str,
         keys: Sequence[str] = (),
         merge: Mapping[str, Column] | None = None,
-        max_folders: int = 16,
+        partition: str = "0",
+        folders_per_level: int = 10,
     ):
-        self._spark, self._path, self._keys, self._max_folders = spark, path, list(keys), max_folders
+        self._spark, self._path, self._keys = spark, path, list(keys)
+        self._partition, self._folders_per_level = F.expr(partition).alias(_PARTITION), folders_per_level
         self._schema = StructType.fromDDL(ddl)
         self._stored_ddl = f"{ddl}, {_VERSION} bigint"
         self._merge = merge or {name: F.max_by(col(name), _VERSION) for name in self._schema.names if name not in keys}
         self._made: list[files.OwnFolder] = []
-        self._log = {"version": 0, "batches": [], "folders": []}
+        layout = {"columns": self._schema.simpleString(), "keys": self._keys, "partition": partition}
+        self._log = {"version": 0, "batch": None, "layout": layout, "folders": {}}
         if entries := files.child_names(spark, f"{path}/log"):
             self._log = files.read_json(spark, f"{path}/log/{entries[-1]}")
+        if self._log.get("layout") != layout:
+            raise ValueError(f"{path} holds a table with another layout: {self._log.get('layout')}")
 
-    def has(self, batch: object) -> bool:
-        return str(batch) in self._log["batches"]
+    def has(self, batch: Batch) -> bool:
+        return self._log["batch"] is not None and batch <= self._log["batch"]
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those whose keys occur in ``matching``, which holds some key columns."""
-        rows = self._stored_rows()
-        if matching is not None:
-            rows = keep_matching(rows, matching, matching.columns, null_safe=True)
-        if self._keys and len(self._log["folders"]) > 1:
+        """The current rows; only those whose keys occur in ``matching``, which holds the keys of ``partition``."""
+        folders = list(self._log["folders"])
+        if matching is None:
+            rows = self._rows_in(folders)
+        else:
+            touched = {f"{_PARTITION}={number}" for (number,) in matching.select(self._partition).distinct().collect()}
+            wanted = Lookup(matching.distinct(), matching.columns, null_safe=True)
+            rows = enrich(self._rows_in(folders, touched), wanted, how="inner")
+        if self._keys and len(folders) > 1:
             rows = aggregate(rows, self._keys, self._merge)
         return rows.select(*cols(self._schema.names))
 
-    def write(self, batch: object, rows: DataFrame) -> None:
+    def write(self, batch: Batch, rows: DataFrame) -> None:
         """Store a batch, which holds each key at most once."""
-        if self.has(batch):
-            return
-        self._commit(rows, self._log["folders"], [*self._log["batches"], str(batch)])
-        if self._keys and len(self._log["folders"]) > self._max_folders:
+        if not self.has(batch):
+            self._remove_replaced_folders()
+            self._commit(batch, rows, level=0)
             self._compact()
 
-    def accumulate(self, batch: object, changes: DataFrame, totals: Mapping[str, Column]) -> None:
+    def accumulate(self, batch: Batch, changes: DataFrame, totals: Mapping[str, Column]) -> None:
         """Replace each changed key's row by the ``totals`` of that row and its changes."""
         if self.has(batch):
             return
-        if self._log["folders"]:
-            changes = changes.unionByName(self.read(matching=changes.select(*cols(self._keys))))
-        self.write(batch, aggregate(changes, self._keys, totals))
+        with Scratch(self._spark) as scratch:
+            if self._log["folders"]:
+                changes = scratch.table(changes)
+                changes = changes.unionByName(self.read(matching=changes.select(*cols(self._keys))))
+            self.write(batch, aggregate(changes, self._keys, totals))
 
-    def _stored_rows(self) -> DataFrame:
-        if not self._log["folders"]:
+    def _rows_in(self, folders: Sequence[str], partitions: set[str] | None = None) -> DataFrame:
+        paths = [
+            f"{self._path}/{folder}/{name}"
+            for folder in folders
+            for name in files.child_names(self._spark, f"{self._path}/{folder}")
+            if partitions is None or name in partitions
+        ]
+        if not paths:
             return small_table(self._spark, [], self._stored_ddl)
-        folders = [f"{self._path}/{name}" for name in self._log["folders"]]
-        return self._spark.read.schema(self._stored_ddl).parquet(*folders)
+        return self._spark.read.schema(self._stored_ddl).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, kept_folders: list[str], batches: list[str]) -> None:
+    def _commit(self, batch: Batch, rows: DataFrame, level: int) -> None:
+        """Add a folder. One above level 0 takes the place of those on the level below."""
         version = self._log["version"] + 1
         folder = files.OwnFolder(self._spark, self._path, "rows")
-        typed = [col(field.name).cast(field.dataType).alias(field.name) for field in self._schema]
-        rows.select(*typed, F.lit(version).cast("bigint").alias(_VERSION)).write.parquet(folder.path)
-        entry = {"version": version, "batches": batches, "folders": [*kept_folders, folder.name]}
+        typed = rows.select(*[col(field.name).cast(field.dataType).alias(field.name) for field in self._schema])
+        marked = typed.select("*", F.lit(version).cast("bigint").alias(_VERSION), self._partition)
+        marked.write.partitionBy(_PARTITION).parquet(folder.path)
+        staying = {name: own for name, own in self._log["folders"].items() if own != level - 1}
+        entry = self._log | {"version": version, "batch": batch, "folders": staying | {folder.name: level}}
         files.write_json(self._spark, f"{self._path}/log/{version:012d}.json", entry)
         self._log = entry
         self._made.append(folder)
 
     def _compact(self) -> None:
-        # Folders are removed one compaction after they left the table, so that running readers can finish.
+        """The lowest level holds the newest rows, so the folder that replaces it may take the newest version."""
+        while True:
+            level = min(self._log["folders"].values())
+            peers = [name for name, own in self._log["folders"].items() if own == level]
+            if len(peers) < max(self._folders_per_level, 2):
+                return
+            rows = self._rows_in(peers)
+            merged = aggregate(rows, self._keys, self._merge) if self._keys else rows
+            self._commit(self._log["batch"], merged, level + 1)
+
+    def _remove_replaced_folders(self) -> None:
+        """A folder is removed one batch after it left the table, so that running readers can finish."""
         for folder in [made for made in self._made if made.name not in self._log["folders"]]:
             folder.remove()
             self._made.remove(folder)
-        self._commit(self.read(), [], self._log["batches"])

@@ -31,9 +31,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
+def total_bytes(spark: SparkSession, folder: str) -> int:
     system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getFileCount()
+    return system.getContentSummary(location).getLength()
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in a path once it is absolute."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

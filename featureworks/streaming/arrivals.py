@@ -6,36 +6,41 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from featureworks.sources import files
-from featureworks.sources.outputs import JobOutput, write_once
+from featureworks.sources.outputs import JobOutput
 from featureworks.sources.tables import SCHEMAS, read_table, table_path
 
-# A backlog is worked off in about this many batches, so that a stop loses only part of the work.
-_BACKLOG_BATCHES = 3
+_BATCH_BYTES = 64 << 30
 
 
-def process_arrivals(input_dir: str, name: str, out: JobOutput, handle: Callable[[DataFrame, int], None]) -> None:
+def process_arrivals(
+    input_dir: str, name: str, out: JobOutput, handle: Callable[[DataFrame, int], None], least_batches: int = 3
+) -> None:
     """Hand each batch of the table's files that is new since the last run to ``handle``, then return.
 
-    After a stop, the last batch is handed over again under the same number.
+    A batch is one file, or as many as fit ``spark.featureworks.batchBytes`` (64 GB). A smaller table is still read in
+    ``least_batches``, so that a stop loses only part of the work. After a stop, the last batch is handed over again
+    under the same number.
     """
     spark = out.spark
-    folder = _arrival_folder(input_dir, name, out)
-    files_per_batch = max(files.count_files(spark, folder) // _BACKLOG_BATCHES, 1)
-    stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    folder = table_path(input_dir, name)
+    if not files.is_folder(spark, folder):
+        folder = _deliver_new_rows(read_table(spark, input_dir, name), out.state("arrivals"), least_batches)
+    most_bytes = int(spark.conf.get("spark.featureworks.batchBytes", str(_BATCH_BYTES)))
+    batch_bytes = min(files.total_bytes(spark, folder) // least_batches + 1, most_bytes)
+    stream = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # By default, a file whose timestamp is a week behind the newest would be ignored.
     writer = stream.option("maxFileAge", "36500d").parquet(folder).writeStream.foreachBatch(handle)
     query = writer.option("checkpointLocation", out.state("progress")).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def _arrival_folder(input_dir: str, name: str, out: JobOutput) -> str:
-    """The table's own folder. A stream cannot follow a single file, so one is first cut into several."""
-    path = table_path(input_dir, name)
-    if files.is_folder(out.spark, path):
-        return path
-
-    def cut(folder: str) -> None:
-        table = read_table(out.spark, input_dir, name)
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / _BACKLOG_BATCHES)).parquet(folder)
-
-    return write_once(out.spark, out.state("arrivals"), cut)
+def _deliver_new_rows(table: DataFrame, folder: str, parts: int) -> str:
+    """A stream cannot follow a single file, so the rows that one has gained are added to a folder in several parts."""
+    spark = table.sparkSession
+    if files.child_names(spark, folder):
+        delivered = spark.read.schema(table.schema).parquet(folder)
+        if not delivered.exceptAll(table).isEmpty():
+            raise ValueError("the input has lost rows that are already counted; use a new output folder")
+        table = table.exceptAll(delivered)
+    table.write.mode("append").option("maxRecordsPerFile", math.ceil(table.count() / parts)).parquet(folder)
+    return folder

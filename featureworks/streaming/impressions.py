@@ -11,30 +11,37 @@ from featureworks.models.learners import fit, logistic_regression, predict
 from featureworks.operators.aggregates import aggregate, distinct_levels, overall
 from featureworks.operators.encoders import TargetEncoder
 from featureworks.plans.ads.inputs import CLICK_MEANS, IDS, read_impressions
-from featureworks.sources.batch_table import BatchTable
+from featureworks.sources.batch_table import BatchTable, by_hash
 from featureworks.sources.outputs import JobOutput, write_once
-from featureworks.sources.workspace import materialize
+from featureworks.sources.workspace import Scratch, materialize
 from featureworks.streaming.arrivals import process_arrivals
 
 _SMOOTHING = 5
 
 
-def encoding_table_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def encoding_table_upsert(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, partitions: int = 4
+) -> DataFrame:
     """Merge each day of labelled impressions into stored click statistics per user, oldest day first.
 
-    A day that an earlier run into the same output folder has merged is skipped. Only counts are stored;
-    the smoothed mean and the frequency depend on the totals, and are worked out when the table is read.
+    A batch is one day of the files that are new since the last run into the same output folder, so late rows of a
+    merged day are added and no row counts twice. Only counts are stored; the smoothed mean and the frequency depend on
+    the totals, and are worked out when the table is read.
     """
     out = JobOutput(spark, output_dir)
     ddl = "user_id bigint, n_rows bigint, n_clicks bigint, last_day date"
-    stored = BatchTable(spark, out.state("user_clicks"), ddl, ["user_id"])
-    labelled = read_impressions(spark, input_dir).dropna(subset="click").withColumn("last_day", F.to_date("date_time"))
-    counts = {"n_rows": F.count("*"), "n_clicks": F.sum("click")}
-    daily = materialize(aggregate(labelled, ["last_day", "user_id"], counts))
+    stored = BatchTable(spark, out.state("user_clicks"), ddl, ["user_id"], partition=by_hash("user_id", partitions))
+    counts = {"n_rows": F.count("*"), "n_clicks": F.sum("is_click")}
     totals = {"n_rows": F.sum("n_rows"), "n_clicks": F.sum("n_clicks"), "last_day": F.max("last_day")}
-    for day in distinct_levels(daily, "last_day"):
-        stored.accumulate(day, daily.where(F.col("last_day") == day), totals)
 
+    def merge_days(arrived: DataFrame, delivery: int) -> None:
+        labelled = arrived.where(binary_label("is_click").isNotNull())
+        with Scratch(spark) as scratch:
+            daily = scratch.table(aggregate(labelled, [F.to_date("date_time").alias("last_day"), "user_id"], counts))
+            for day in distinct_levels(daily, "last_day"):
+                stored.accumulate([delivery, day.isoformat()], daily.where(F.col("last_day") == day), totals)
+
+    process_arrivals(input_dir, "ad_impressions", out, merge_days, least_batches=1)
     users = materialize(stored.read())
     prior = overall(users, F.sum("n_clicks") / F.sum("n_rows"))
     rates = {

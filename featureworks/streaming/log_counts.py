@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.columns import tuple_of
 from featureworks.operators.aggregates import aggregate, entity_features
-from featureworks.sources.batch_table import BatchTable
+from featureworks.sources.batch_table import BatchTable, by_hash, by_week
 from featureworks.sources.outputs import JobOutput
-from featureworks.sources.workspace import materialize
+from featureworks.sources.workspace import Scratch, materialize
 from featureworks.streaming.arrivals import process_arrivals
 
 _PRODUCT_DAYS = "product string, log_day date, n_actions bigint, n_interest bigint"
@@ -27,7 +27,7 @@ def stream_product_interest(spark: SparkSession, input_dir: str, output_dir: str
     """Keep each product's daily actions, interest rate and share of the day current."""
     out = JobOutput(spark, output_dir)
     keys = ["product", "log_day"]
-    stored = BatchTable(spark, out.state("product_days"), _PRODUCT_DAYS, keys)
+    stored = BatchTable(spark, out.state("product_days"), _PRODUCT_DAYS, keys, partition=by_week("log_day"))
 
     def add_batch(log: DataFrame, batch: int) -> None:
         actions = log.dropna(subset=["product", "user_action"]).withColumn("log_day", F.to_date("date_time"))
@@ -43,11 +43,13 @@ def stream_product_interest(spark: SparkSession, input_dir: str, output_dir: str
     return days.withColumns(rates).drop("day_actions")
 
 
-def stream_user_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_user_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, partitions: int = 8
+) -> DataFrame:
     """Keep each user's visits, distinct and favourite products, and first and last activity current.
 
     State is a row per user and product, so no user's history has to fit into one record. After each
-    batch, the users that it touched are summed up again.
+    batch, the users that it touched are summed up again from those of the ``partitions`` that hold them.
     """
     out = JobOutput(spark, output_dir)
     observed = {
@@ -64,14 +66,16 @@ def stream_user_history(spark: SparkSession, input_dir: str, output_dir: str | N
     }
     by_visits = F.when(F.col("product").isNotNull(), tuple_of([-F.col("n_visits"), "product"]))
     products = {"n_products": F.count("product"), "top_product": F.min_by("product", by_visits)}
-    pairs = BatchTable(spark, out.state("user_products"), _USER_PRODUCTS, ["user_id", "product"], merge=totals)
-    users = BatchTable(spark, out.state("users"), _USERS, ["user_id"])
+    keys, partition = ["user_id", "product"], by_hash("user_id", partitions)
+    pairs = BatchTable(spark, out.state("user_products"), _USER_PRODUCTS, keys, totals, partition)
+    users = BatchTable(spark, out.state("users"), _USERS, ["user_id"], partition=partition)
 
     def add_batch(log: DataFrame, batch: int) -> None:
-        visits = log.dropna(subset="user_id")
-        pairs.write(batch, aggregate(visits, ["user_id", "product"], observed))
-        touched = pairs.read(matching=visits.select("user_id"))
-        users.write(batch, aggregate(touched, ["user_id"], totals | products))
+        with Scratch(spark) as scratch:
+            visits = scratch.table(aggregate(log.dropna(subset="user_id"), keys, observed))
+            pairs.write(batch, visits)
+            touched = pairs.read(matching=visits.select("user_id"))
+            users.write(batch, aggregate(touched, ["user_id"], totals | products))
 
     process_arrivals(input_dir, "user_logs", out, add_batch)
     return users.read()
