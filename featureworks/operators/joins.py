@@ -7,6 +7,7 @@ from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Any, Literal
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
@@ -19,6 +20,8 @@ from featureworks.sources.workspace import estimated_bytes, is_small, measured,
 _PARTITION_SHARE_PER_KEY = 0.25
 _SAMPLED_BYTES = 4 << 20
 _LEAST_SAMPLED_SHARE = 0.01
+# A Bloom filter has at most this many 64-bit words, 16 MB.
+_BLOOM_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -155,6 +158,23 @@ def keep_matching(df: DataFrame, other: DataFrame, keys: Sequence[str], null_saf
     return enrich(df, Lookup(known, keys, null_safe=null_safe), how="inner")
 
 
+def may_match(other: DataFrame, key: str) -> Column:
+    """A Bloom filter: true for each key of ``other``, and for few others while it has under some ten million.
+
+    It lets a scan shed most of the wide rows that a later join on the key, of the same type, would drop.
+    """
+    words = min(other.count() // 2 + 1, _BLOOM_WORDS)
+    hashed = F.xxhash64(col(key))
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(words)).cast("int")
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, 6 * n) % 64) for n in range(3)]
+    mask = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
+    found = other.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("mask")).toArrow()
+    table = np.zeros(words, np.int64)
+    table[found["word"].to_numpy()] = found["mask"].to_numpy()
+    masks = small_table(other.sparkSession, [{"masks": table}], "masks array<bigint>").scalar()
+    return F.get(masks, word).bitwiseAND(mask) == mask
+
+
 def attach_both_ends(edges: DataFrame, nodes: DataFrame, node_id: str, ends: Mapping[str, str]) -> DataFrame:
     """Add node attributes for each end of an edge; ``ends`` maps an edge column to its suffix.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from featureworks.functions.columns import ColumnLike, col, cols, named, tuple_of
-from featureworks.sources.workspace import shuffle_partitions
+from featureworks.sources.workspace import checkpoint, shuffle_partitions
 
 _RANGES_PER_PARTITION = 4
 _MAX_RANGES = 20_000
@@ -31,12 +31,16 @@ class OrderedRows:
     _frame: DataFrame
     _order_by: list[Column]
     _by: list[Column]
+    _chained: bool
 
     @classmethod
-    def of(cls, df: DataFrame, order_by: Sequence[ColumnLike], by: Sequence[ColumnLike] = ()) -> "OrderedRows":
+    def of(
+        cls, df: DataFrame, order_by: Sequence[ColumnLike], by: Sequence[ColumnLike] = (), chained: bool = False
+    ) -> "OrderedRows":
         """Cut ``df`` into ranges. It is read several times, so materialize it if it is costly.
 
-        Rows that tie share a range, so end the order with an id, or merge equal rows first.
+        Rows that tie share a range, so end the order with an id, or merge equal rows first. Say that it is
+        ``chained`` if several steps will follow.
         """
         group = tuple_of(by or [F.lit(0)])
         key = F.struct(group.alias("group"), tuple_of(order_by).alias("order"))
@@ -44,7 +48,7 @@ class OrderedRows:
         ranged = _with_range(df, key, cuts, cut_count)
         lower, upper = F.get(cuts, F.col(_RANGE) - 1), F.get(cuts, F.col(_RANGE))
         reaches_cut = (lower["group"] == group) | (upper["group"] == group)
-        return cls(ranged.withColumn(_CUT_GROUP, F.when(reaches_cut, group)), cols(order_by), cols(by))
+        return cls(ranged.withColumn(_CUT_GROUP, F.when(reaches_cut, group)), cols(order_by), cols(by), chained)
 
     @property
     def rows(self) -> DataFrame:
@@ -81,7 +85,9 @@ class OrderedRows:
         direction: Callable[[ColumnLike], Column],
     ) -> "OrderedRows":
         passed = (Window.unboundedPreceding, -1)
-        in_range = Window.partitionBy(*self._by, _RANGE).orderBy(*map(direction, self._order_by))
+        # With the cut group among its keys, a later step's carries need this window only for the few rows at the cuts.
+        keys = [*self._by, _RANGE, _CUT_GROUP] if self._chained else [*self._by, _RANGE]
+        in_range = Window.partitionBy(*keys).orderBy(*map(direction, self._order_by))
         across = Window.partitionBy(_CUT_GROUP).orderBy(direction(_RANGE)).rowsBetween(*passed)
         slots = {name: f"_carried{place}" for place, name in enumerate(values)}
 
@@ -91,6 +97,8 @@ class OrderedRows:
             .agg(*[summarise(col(values[name])).alias(slot) for name, slot in slots.items()])
             .withColumns({slot: accumulate(F.col(slot)).over(across) for slot in slots.values()})
         )
+        # Unless they are kept, a further step would compute them, and all steps before, a second time.
+        carries = checkpoint(carries) if self._chained else carries
         inside = {name: accumulate(col(values[name])).over(in_range.rowsBetween(*passed)) for name in slots}
         scanned = (
             self._frame.withColumns(inside)

@@ -52,7 +52,7 @@ def chunk_noun_phrases(tokens: DataFrame, pos: str, order_by: Sequence[str], by:
     word_class, place = col(pos), F.col("_place")
     anchor = F.when(~word_class.eqNullSafe("JJ"), F.struct(word_class.alias("pos"), place.alias("place")))
     rows = (
-        OrderedRows.of(tokens, order_by, by)
+        OrderedRows.of(tokens, order_by, by, chained=True)
         .sum_before({"_place": F.lit(1)})
         .previous({"_left": anchor})
         .following({"_right": anchor})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.tokens import letters_only, unpunctuated_pieces, words
 from featureworks.operators.aggregates import top_rows
-from featureworks.operators.joins import keep_matching
+from featureworks.operators.joins import may_match
 from featureworks.operators.ordering import with_rank
 from featureworks.operators.text import (
     build_vocabulary,
@@ -63,14 +63,15 @@ def token_id_sequences(spark: SparkSession, input_dir: str, output_dir: str | No
     """
     out = JobOutput(spark, output_dir)
     documents = spread(read_table(spark, input_dir, "documents"), "doc_id")
-    documents = documents.select("doc_id", unpunctuated_pieces("text").alias("pieces"))
-    training = keep_matching(documents, read_table(spark, input_dir, "labels"), ["doc_id"])
-    seen = token_rows(training, [], "pieces").select("token").distinct().withColumn("token", letters_only("token"))
+    labels, pieces = read_table(spark, input_dir, "labels"), unpunctuated_pieces("text")
+    training = documents.where(may_match(labels, "doc_id")).join(labels, "doc_id", "semi")
+    seen = token_rows(training, [], pieces).select("token").distinct().withColumn("token", letters_only("token"))
     vocabulary = out.table("vocabulary", build_vocabulary(seen, [_PLACEHOLDER, *_STOP_WORDS], skip=40))
 
-    kept = ["doc_id", "n_tokens"]
-    pieces = token_rows(documents.withColumn("n_tokens", F.array_size("pieces")), kept, "pieces")
-    return encode_sequences(pieces.withColumn("token", letters_only("token")), kept, vocabulary, length=18)
+    kept, length = ["doc_id", "n_tokens"], 18
+    counted = documents.withColumn("pieces", pieces).withColumn("n_tokens", F.array_size("pieces"))
+    leading = token_rows(counted, kept, F.transform(F.slice("pieces", 1, length), letters_only))
+    return encode_sequences(leading, kept, vocabulary, length)
 
 
 JOBS = [text_csv_round_trip, top_words, lemma_counts, token_id_sequences]
