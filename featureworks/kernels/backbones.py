@@ -1,30 +1,6 @@
-"""Frozen networks that turn one normalised image tensor into a feature vector."""
+"""A frozen network that turns a stack of image tensors into feature vectors."""
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
-
-from featureworks.kernels.pixels import grid_means
-
-
-class FilterBank:
-    """One layer of fixed random filters, rectified and pooled; needs no model file.
-
-    Such features are known to work well without training (Saxe et al., "On Random Weights and
-    Unsupervised Feature Learning", 2011).
-    """
-
-    def __init__(self, filters: int = 32, size: int = 5, stride: int = 2, cells: int = 3, seed: int = 0):
-        weights = np.random.default_rng(seed).normal(size=(filters, 3, size, size)) / size
-        # Half of the filters ignore plain colour, and so respond to edges only.
-        weights[::2] -= weights[::2].mean(axis=(2, 3), keepdims=True)
-        self._weights = weights.reshape(filters, -1).T
-        self._size, self._stride, self._cells = size, stride, cells
-
-    def __call__(self, tensor: np.ndarray) -> np.ndarray:
-        patches = sliding_window_view(tensor, (self._size, self._size), axis=(0, 1))
-        patches = patches[:: self._stride, :: self._stride]
-        responses = patches.reshape(*patches.shape[:2], -1) @ self._weights
-        return grid_means(np.abs(responses), self._cells).ravel()
 
 
 class OnnxBackbone:
@@ -36,12 +12,15 @@ class OnnxBackbone:
     def __init__(self, model: bytes):
         self._model, self._session = model, None
 
-    def __call__(self, tensor: np.ndarray) -> np.ndarray:
+    def __getstate__(self) -> dict:
+        return vars(self) | {"_session": None}
+
+    def __call__(self, tensors: np.ndarray) -> np.ndarray:
         if self._session is None:
             import onnxruntime
 
             options = onnxruntime.SessionOptions()
             options.intra_op_num_threads = 1
             self._session = onnxruntime.InferenceSession(self._model, options, ["CPUExecutionProvider"])
-        batch = tensor.transpose(2, 0, 1)[None].astype(np.float32)
-        return self._session.run(None, {self._session.get_inputs()[0].name: batch})[0].ravel()
+        batch = np.ascontiguousarray(tensors.transpose(0, 3, 1, 2), np.float32)
+        return self._session.run(None, {self._session.get_inputs()[0].name: batch})[0].reshape(len(batch), -1)

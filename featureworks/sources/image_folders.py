@@ -1,23 +1,36 @@
 """Image files in folders: loading loose files, and sorting a table of files into a folder per class."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.sources import files
+from featureworks.sources.workspace import small_table
 
 
-def read_image_files(spark: SparkSession, path: str, pattern: str = "*.bmp") -> DataFrame:
-    """Every matching file below ``path``: its name ``image``, its parent ``folder`` and ``file_bytes``.
+def read_image_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """Every matching file below ``path``: its name ``image``, its ``folder`` from there, and ``file_bytes``.
 
-    Labels come from the folder's name, or from a manifest through ``enrich``.
+    Spark passes over names that begin with a dot or an underscore, and file systems refuse some characters. Such names
+    can be written with percent escapes, which are decoded.
     """
     found = spark.read.load(path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    parts = F.split("path", "/")
-    return found.select(
-        F.element_at(parts, -1).alias("image"),
-        F.element_at(parts, -2).alias("folder"),
-        F.col("content").alias("file_bytes"),
-    )
+    filled = found.select(_names_in(F.col("_metadata.file_path")), F.col("content").alias("file_bytes"))
+    # A scan skips empty files. They are in the listing, which Spark holds in any case.
+    listed = small_table(spark, [{"uri": uri} for uri in found.inputFiles()], "uri string")
+    empty = listed.select(_names_in(F.col("uri"))).join(filled, "names", "anti").withColumn("file_bytes", F.lit(b""))
+    above = files.depth(spark, path)
+    name = F.element_at("names", -1)
+    folder = F.array_join(F.slice("names", above + 1, F.size("names") - above - 1), "/")
+    image = F.coalesce(_unescaped(name), name)
+    return filled.unionByName(empty).select(image.alias("image"), folder.alias("folder"), "file_bytes")
+
+
+def _names_in(uri: Column) -> Column:
+    return F.split(_unescaped(F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?/", "")), "/").alias("names")
+
+
+def _unescaped(text: Column) -> Column:
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def route_by_folder(images: DataFrame, path: str) -> DataFrame:

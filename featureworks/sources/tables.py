@@ -42,6 +42,7 @@ SCHEMAS = {
         token_id bigint, doc_id bigint, sent_id bigint, word string, pos_label string,
         tag_label string""",
     "image_files": "image string, listed_in string, category int, file_bytes binary",
+    "image_network": "network_id bigint, model_bytes binary",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
