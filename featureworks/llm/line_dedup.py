@@ -20,6 +20,7 @@ from featureworks.llm.rows import computed_once, unwrapped, wrapped
 from featureworks.sources import files
 from featureworks.sources.workspace import Scratch, shuffle_partitions, stored
 
+_RUN = "line_hash binary, doc_id bigint"
 _TEXT_KEY = ["doc_id", "text_hash"]
 
 
@@ -62,7 +63,8 @@ class LineStore:
 
     def unseen(self, lines: DataFrame, number: int) -> DataFrame:
         """Each ``line_hash`` that no batch before ``number`` had, with the smallest ``doc_id`` that holds it."""
-        firsts = self._by_hash(lines)
+        firsts = lines.groupBy("line_hash").agg(F.min("doc_id").alias("doc_id"))
+        firsts = firsts.repartition(self._buckets, "line_hash")
         for run in self.runs(number - 1):
             firsts = firsts.join(self._read(run).hint("merge"), "line_hash", "anti")
         return firsts
@@ -77,14 +79,11 @@ class LineStore:
             files.write_json(self._spark, self._state_path(number), {"buckets": self._buckets, "runs": runs})
         return lines.join(self._read(own), ["line_hash", "doc_id"], "anti")
 
-    def _by_hash(self, lines: DataFrame) -> DataFrame:
-        """Each hash once, with a partition per bucket. Rows that come from runs need no shuffle for this."""
-        owned = lines.groupBy("line_hash").agg(F.min("doc_id").alias("doc_id"))
-        return owned.repartition(self._buckets, "line_hash")
-
     def _compacted(self, runs: list[Run]) -> list[Run]:
         while len(peers := [run for run in runs if run.level == runs[-1].level]) >= self._runs_per_level:
-            merged = self._by_hash(reduce(DataFrame.union, map(self._read, peers)))
+            # Read as plain files: a union of bucketed tables would be written with a file per run and bucket.
+            hashes = self._spark.read.schema(_RUN).parquet(*[f"{self._folder}/{run.name}" for run in peers])
+            merged = hashes.repartition(self._buckets, "line_hash")
             runs = [*runs[: -len(peers)], self._write(merged, runs[-1].level + 1)]
         return runs
 
@@ -106,7 +105,7 @@ class LineStore:
         location = f"{self._folder}/{run.name}".replace("\\", "\\\\").replace("'", "\\'")
         with self._table_name() as table:
             self._spark.sql(
-                f"CREATE TABLE {table} (line_hash binary, doc_id bigint) USING parquet CLUSTERED BY (line_hash) "
+                f"CREATE TABLE {table} ({_RUN}) USING parquet CLUSTERED BY (line_hash) "
                 f"SORTED BY (line_hash) INTO {self._buckets} BUCKETS LOCATION '{location}'"
             )
             return self._spark.table(table)
