@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from featureworks.cli import SESSION_SETTINGS
 from featureworks.functions.columns import cols, named
+from featureworks.llm.expressions import WORD
 from featureworks.llm.jaccard_join import drop_near_duplicates
 from featureworks.llm.jobs import END_OF_DOCUMENT_ID, packing_tokenizer, surrogate_key
 from featureworks.llm.line_dedup import dedup_lines
@@ -31,8 +32,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataF
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Leave each long line only in its first document. Every row stays, even if nothing of its text does."""
-    return _with_new_text(docs, dedup_lines)
+    """Leave each long line only in its first document. A row goes only if that takes its last word."""
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(WORD)
+    return _with_new_text(docs, lambda texts: dedup_lines(texts).where(~emptied))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
