@@ -32,7 +32,7 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("job", choices=job_names, metavar="job")
     run.add_argument("input_dir")
     run.add_argument("output_dir")
-    run.add_argument("options", nargs="*", type=_option, metavar="NAME=VALUE", help="such as rounds=200")
+    run.add_argument("options", nargs="*", type=_option, metavar="NAME=VALUE", help="such as k=100")
     return parser
 
 

@@ -23,7 +23,7 @@ _TREE_SETTINGS = ["stepSize", "maxDepth", "maxBins", "minInstancesPerNode", "sub
 
 
 def boost_in_blocks(estimator: Booster, train: DataFrame, block_rounds: int = BLOCK_ROUNDS) -> Iterator[BoostedModel]:
-    """Ever longer models, up to the estimator's rounds. A block has at least half as many rounds as all before it."""
+    """Ever longer models, up to the estimator's rounds: first ``block_rounds``, then each time half as many more."""
     limit = estimator.getMaxIter()
     first = {estimator.maxIter: min(block_rounds, limit), estimator.stepSize: _first_step(estimator, train)}
     model = estimator.copy(first).fit(train)
@@ -31,7 +31,7 @@ def boost_in_blocks(estimator: Booster, train: DataFrame, block_rounds: int = BL
     settings = {name: estimator.getOrDefault(name) for name in _TREE_SETTINGS}
     settings["lossType"] = estimator.getLossType() if isinstance(estimator, GBTRegressor) else "squared"
     while (done := model.getNumTrees) < limit:
-        rounds = min(max(block_rounds, done // 2), limit - done)
+        rounds = min(max(done // 2, 1), limit - done)
         block = GBTRegressor(maxIter=rounds, seed=estimator.getSeed() + done, weightCol="row_weight", **settings)
         fitted = block.fit(_still_to_learn(model, train))
         earlier, later = model._java_obj, fitted._java_obj

@@ -47,10 +47,6 @@ class Patience:
         return best, None
 
 
-# For searches over many settings, which would otherwise spend most of their time on the last fraction of a percent.
-SCREENING = Patience(3, min_gain=0.01)
-
-
 @dataclass(frozen=True)
 class StoppedFits:
     """A model per split as of their common ``best_round``, and each split's result for every round until they stopped.

@@ -40,7 +40,7 @@ def _weighted(model: BoostedModel) -> BoostedModel:
 
 
 def scores_by_round(model: BoostedModel, rows: DataFrame, after: int = 0) -> DataFrame:
-    """Each row's ``label`` and ``score``, the weighted sum of the trees so far, for each ``round_no`` past ``after``."""
+    """Each row's ``label`` and ``score``, the weighted sum of the trees so far, per ``round_no`` past ``after``."""
     with_leaves, values, first_leaf = _leaves(model, rows, F.col("prediction"))
     weights = np.array(model.treeWeights)
 

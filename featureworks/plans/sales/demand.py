@@ -12,7 +12,7 @@ from featureworks.models.learners import boosted_regressor, fit, random_forest
 from featureworks.models.linear import cross_validated_line
 from featureworks.models.network import fit_neural_regressor
 from featureworks.models.search import CrossValidation, grid, random_grid
-from featureworks.models.stopping import SCREENING
+from featureworks.models.stopping import Patience
 from featureworks.models.trees import importance_by_fold
 from featureworks.models.validation import check_then_refit, fit_stopping_on, fold_holdouts, predict_unseen
 from featureworks.operators.aggregates import aggregate
@@ -133,8 +133,13 @@ def outlet_volume_prediction(spark: SparkSession, input_dir: str, output_dir: st
     return scored.select(*IDS, is_labelled(), *kept, "prediction")
 
 
-def volume_count_prediction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict whole units sold with the best of ten random settings, checked on a holdout and refitted."""
+def volume_count_prediction(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, min_gain: float = 0.01
+) -> DataFrame:
+    """Predict whole units sold with the best of ten random settings, checked on a holdout and refitted.
+
+    A setting boosts until three rounds lower its folds' RMSE by less than the share ``min_gain``.
+    """
     out = JobOutput(spark, output_dir)
     ratios = {"promotion_share": ratio("promotions", "price"), "people_per_price": ratio("avg_population", "net_price")}
     volumes = read_volumes(spark, input_dir, *PRICES, *_TYPES, "avg_population", "volume")
@@ -147,8 +152,8 @@ def volume_count_prediction(spark: SparkSession, input_dir: str, output_dir: str
     space = FeatureSpace.fit(rows_of(rows, "train"), [*kept, "agency_mean", "price", "avg_population"], _TYPES)
     matrix = training_matrix(rows, IDS, space.for_trees(), "volume", keep=[*kept, "split", "fold"])
     candidates = random_grid(10, learning_rate=[0.25, 0.3], max_depth=[3, 4], min_leaf_rows=[20, 50, 100])
-    validation = CrossValidation(boosted_regressor, rows_of(matrix, "train"), fold_holdouts(8), "rmse", SCREENING)
-    tuning = validation.tune(candidates)
+    train, patience = rows_of(matrix, "train"), Patience(3, min_gain)
+    tuning = CrossValidation(boosted_regressor, train, fold_holdouts(8), "rmse", patience).tune(candidates)
     out.report("tuning", tuning.record())
 
     scored, _ = check_then_refit(tuning.estimator, matrix, "raw_prediction")
