@@ -6,6 +6,12 @@ from pyspark.sql import SparkSession
 from tests.odd_rows import write_tables_with_odd_rows
 
 
+def tables_of_size(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     session = (
@@ -14,7 +20,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving shows up any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
@@ -26,14 +34,19 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return tables_of_size("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return tables_of_size("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """Tables that are large enough to learn from, with hand-made odd rows added."""
     folder = tmp_path_factory.mktemp("tables")
-    write_tables_with_odd_rows(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), folder)
+    write_tables_with_odd_rows(tables_of_size("sf0.01"), folder)
     return str(folder)
 
 

@@ -1,9 +1,11 @@
 """What must hold for the result of each job that SQL cannot state.
 
 Each check is named after its job. It compares the exact columns with SQL or a brute-force computation,
-and measures the learned ones on held-out rows once there are enough of them to tell.
+and measures the learned ones on held-out rows, of which there must be enough to tell.
 """
 
+from pathlib import Path
+
 import pyarrow as pa
 
 from tests.job_properties import ads, cases, chats, images, loans, policies, resorts, sales, texts
@@ -12,9 +14,9 @@ from tests.job_properties.outcome import Outcome
 _MODULES = [ads, cases, chats, images, loans, policies, resorts, sales, texts]
 
 
-def check_properties(job: str, result: pa.Table, input_dir: str) -> dict[str, float]:
+def check_properties(job: str, result: pa.Table, input_dir: str, run: Path | None = None) -> dict[str, float]:
     """Run the job's check and return the quality figures that it measured."""
     (check,) = [getattr(module, job) for module in _MODULES if hasattr(module, job)]
-    outcome = Outcome(result, input_dir)
+    outcome = Outcome(result, input_dir, run)
     check(outcome)
     return outcome.figures

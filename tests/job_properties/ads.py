@@ -1,3 +1,5 @@
+import pytest
+
 from tests.job_properties.outcome import Outcome, auc
 
 _WITH_CLICKS = "SELECT * FROM result JOIN ad_impressions USING (session_id) WHERE labelled"
@@ -32,6 +34,7 @@ def ad_click_forest(outcome: Outcome) -> None:
         assert (members.split == "valid").sum() == round(len(members) / 5)
     valid = rows[rows.split == "valid"]
     outcome.exceeds("auc", auc(valid.is_click, valid.score), 0.56, len(rows) >= 40_000)
+    assert outcome.report("valid_auc")[0]["auc"] == pytest.approx(auc(valid.is_click, valid.score))
 
 
 def campaign_click_scoring(outcome: Outcome) -> None:
@@ -91,6 +94,21 @@ def hourly_load_prediction(outcome: Outcome) -> None:
     outcome.always("isfinite(prediction)")
     correlation = outcome.value("SELECT coalesce(corr(actual, prediction), 0) FROM result WHERE split = 'test'")
     outcome.exceeds("correlation", correlation, 0.3, (outcome.rows.split == "train").sum() >= 30_000)
+    in_counts = outcome.value("SELECT sqrt(avg((actual - prediction) ** 2)) FROM result WHERE split = 'train'")
+    bias = outcome.value("SELECT avg(prediction) / avg(actual) - 1 FROM result WHERE split = 'train'")
+    reported = outcome.report("rmse_per_round")
+    pooled = (sum(rmse**2 for rmse in reported["best_per_split"]) / 5) ** 0.5
+    assert pooled == pytest.approx(in_counts, rel=0.05) and abs(bias) < 0.01
+
+
+def send_time_click_rates(outcome: Outcome) -> None:
+    outcome.has_columns("""
+        SELECT coalesce(communication_type, 'unknown') AS communication_type,
+            (isodow(date_time) - 1)::INT AS day_of_week, hour(date_time)::INT AS hour_of_day, count(*) AS sends,
+            count(*) FILTER (has_label(is_click)) AS labelled_sends,
+            avg(is_click) FILTER (has_label(is_click)) AS click_rate,
+            date_trunc('minute', min(date_time)) AS first_sent, date_trunc('minute', max(date_time)) AS last_sent
+        FROM ad_impressions LEFT JOIN campaigns USING (campaign_id) GROUP BY 1, 2, 3""")
 
 
 def approximate_log_profile(outcome: Outcome) -> None:

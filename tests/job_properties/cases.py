@@ -111,3 +111,38 @@ def daily_case_forecast(outcome: Outcome) -> None:
     outcome.always("isfinite(prediction)")
     errors = outcome.query("SELECT avg(abs(prediction / nullif(actual, 0) - 1)) AS e FROM result GROUP BY segment")
     outcome.exceeds("accuracy", 1 - errors.e.max(), 0.82, outcome.value(_BRANCHES) >= 20)
+
+    # Without the Friday lift, a month end is its factor times its block's mean before that day was changed.
+    days = outcome.query("""
+        SELECT prediction / if(isodow(ds) = 5, 1.1, 1) AS value FROM result
+        WHERE segment = 1 AND kind = 'forecast' ORDER BY ds""").value.to_numpy()
+    for month_end, block in {25: slice(0, 30), 56: slice(30, 60)}.items():
+        others = (days[block].sum() - days[month_end]) / 29
+        assert abs(days[month_end] / others - 1.3) < 0.05
+    history = outcome.query("""
+        SELECT sum(case_count) AS y FROM daily_cases
+        WHERE segment = 1 AND isfinite(case_count) GROUP BY application_date""").y
+    assert abs(days[85] / np.mean([*history, *days]) - 1.3) < 0.03
+
+
+def holiday_calendar_forecast(outcome: Outcome) -> None:
+    outcome.has_columns(f"""
+        SELECT *, [name FOR name IN [
+            if(ds IN ('2017-09-30', '2018-10-19', '2019-10-08'), 'first', NULL),
+            if(strftime(ds, '%m-%d') IN ('01-26', '08-15', '10-02'), 'national', NULL),
+            if(ds BETWEEN '2017-09-21' AND '2017-09-30' OR ds BETWEEN '2018-10-09' AND '2018-10-18'
+                OR ds BETWEEN '2019-09-29' AND '2019-10-08', 'season', NULL),
+            if(ds IN ('2017-08-25', '2018-09-13', '2019-09-02'), 'second', NULL)
+        ] IF name IS NOT NULL] AS holidays
+        FROM (
+            SELECT segment, branch_id, max(ds) + unnest(generate_series(1, 87))::INT AS ds
+            FROM {_KNOWN} GROUP BY 1, 2 HAVING count(*) > 1)""")
+    outcome.has_columns("""
+        SELECT segment, branch_id, ds, if(isodow(ds) = 5, 1.1, 1) * if(
+            row_number() OVER days = 86, 0.7 * lead(baseline + holiday_effect) OVER days, baseline + holiday_effect
+        ) AS forecast
+        FROM result WINDOW days AS (PARTITION BY segment, branch_id ORDER BY ds)""")
+    outcome.always("isfinite(baseline + holiday_effect) AND (len(holidays) > 0 OR holiday_effect = 0)")
+    for event, sign in {"national": -1, "second": 1}.items():
+        effect = outcome.value(f"SELECT avg(holiday_effect) FROM result WHERE segment = 1 AND '{event}' IN holidays")
+        outcome.exceeds(event, sign * effect, 0, outcome.value(_BRANCHES) >= 20)

@@ -84,3 +84,19 @@ def image_transfer_learning(outcome: Outcome) -> None:
 
 def kernel_svm_classes(outcome: Outcome) -> None:
     _check_classes(outcome, "margins", valid_share=0.15, bar=0.5)
+
+
+def image_folder_ingest(outcome: Outcome) -> None:
+    outcome.has_columns("""
+        SELECT image, if(listed_in = 'test', 'test', 'train/images_' || category) AS folder,
+            octet_length(file_bytes) AS n_bytes,
+            if(folder = 'test', NULL, dense_rank() OVER (PARTITION BY listed_in ORDER BY folder) - 1)::INT
+                AS class_index
+        FROM image_files
+        WHERE file_bytes IS NOT NULL AND (listed_in = 'test' OR listed_in = 'train' AND category BETWEEN 1 AND 5)""")
+    outcome.always("readable OR coalesce(width, height, brightness) IS NULL")
+    files = _readable(outcome)
+    assert (outcome.rows.readable == outcome.rows.image.isin(files.index)).all()
+    for row in outcome.rows[outcome.rows.readable].itertuples():
+        pixels = files.decoded[row.image]
+        assert (row.height, row.width) == pixels.shape[:2] and abs(row.brightness - pixels.mean() / 255) < 1e-12

@@ -1,6 +1,7 @@
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 
 from tests.job_properties.outcome import Outcome, assert_share, auc
 
@@ -159,3 +160,32 @@ def model_leaderboard(outcome: Outcome) -> None:
     leader = outcome.rows[outcome.rows.place == 1].iloc[0]
     outcome.exceeds("valid_auc", leader.valid_auc, 0.58, _enough(outcome))
     outcome.exceeds("test_auc", leader.test_auc, 0.58, _enough(outcome))
+
+
+def cross_validated_stopping(outcome: Outcome) -> None:
+    rounds = outcome.rows.sort_values("round_no", ignore_index=True)
+    assert rounds.round_no.tolist() == list(range(1, len(rounds) + 1))
+    assert rounds.index[rounds.is_best].tolist() == [rounds.mean_auc.idxmax()] == [len(rounds) - 31]
+    outcome.always(f"""
+        n = {_LABELLED} AND len(fold_auc) = 4
+        AND abs(mean_auc - list_avg(fold_auc)) + abs(std_auc - list_stddev_pop(fold_auc)) < 1e-12""")
+    outcome.exceeds("auc", rounds.mean_auc.max(), max(0.65, rounds.mean_auc[0]), _enough(outcome))
+    assert rounds.mean_auc.max() < 0.8
+    assert len(pd.read_parquet(outcome.run / "best/model/treesMetadata")) == len(rounds) - 30
+
+
+def wide_category_default_model(outcome: Outcome) -> None:
+    """At the minimum each coefficient equals the summed residual times its feature, which gives back the scores."""
+    ids = ["branch_id", "supplier_id", "manufacturer_id", "state_id", "pincode_id", "employee_id"]
+    known = [f"({name} IS NOT NULL AND bool_or(labelled) OVER (PARTITION BY {name}))::INT" for name in ids]
+    outcome.has_columns(f"""
+        SELECT loan_id, has_label(loan_default) AS labelled, {" + ".join(known)} AS known_levels FROM loans""")
+    rows = outcome.query("SELECT * FROM result JOIN loans USING (loan_id)").replace([np.inf, -np.inf], np.nan)
+    residual = (rows.loan_default - rows.score).where(rows.labelled, 0)
+    numbers = rows[["ltv", "bureau_score", "overdue_accounts", "inquiries"]]
+    z = ((numbers - numbers[rows.labelled].mean()) / numbers[rows.labelled].std(ddof=0)).fillna(0)
+    effects = sum(residual.groupby(rows[name]).transform("sum").fillna(0) for name in ids)
+    unexplained = np.log(rows.score / (1 - rows.score)) - effects
+    coefficients, (misfit,), *_ = np.linalg.lstsq(z.assign(intercept=1), unexplained)
+    assert abs(residual.sum()) < 1e-2 and (misfit / len(rows)) ** 0.5 < 1e-2
+    np.testing.assert_allclose(coefficients[:-1], residual @ z, atol=1e-2)

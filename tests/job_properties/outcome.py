@@ -1,17 +1,19 @@
 """A job's result beside its input, with the measures that the checks share."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from tests.job_files import read_report
 from tests.sql_check import assert_same_table, connect
 
 
 class Outcome:
-    def __init__(self, result: pa.Table, input_dir: str):
-        self.table, self.rows = result, result.to_pandas()
+    def __init__(self, result: pa.Table, input_dir: str, run: Path | None):
+        self.table, self.rows, self.run = result, result.to_pandas(), run
         self.figures: dict[str, float] = {}
         self._database = connect(input_dir)
         self._database.register("result", result)
@@ -21,6 +23,9 @@ class Outcome:
     def query(self, sql: str) -> pd.DataFrame:
         return self._database.sql(sql).to_arrow_table().to_pandas()
 
+    def report(self, name: str) -> list | dict:
+        return read_report(self.run, name)
+
     def value(self, sql: str):
         return self._database.sql(sql).fetchall()[0][0]
 
@@ -40,7 +45,8 @@ class Outcome:
 
     def exceeds(self, name: str, figure: float, bar: float, enough_rows: bool) -> None:
         self.figures[name] = round(float(figure), 3)
-        assert figure > bar or not enough_rows, f"{name} is {figure}, not above {bar}"
+        assert enough_rows, f"too few rows to judge {name}"
+        assert figure > bar, f"{name} is {figure}, not above {bar}"
 
 
 def assert_share(chosen: pd.Series, share: float) -> None:

@@ -54,3 +54,7 @@ def resort_spend_prediction(outcome: Outcome) -> None:
     outcome.always("isfinite(prediction)")
     valid = outcome.query("SELECT * FROM result JOIN reservations USING (reservation_id) WHERE split = 'valid'")
     outcome.exceeds("r2", r2(valid.amount_spent, valid.prediction), 0.15, outcome.value(_LABELLED) >= 1500)
+    *_, last = curve = outcome.report("rmse_per_round")
+    (best,) = [entry for entry in curve if entry["is_best"]]
+    assert best is not last
+    assert abs(best["valid_rmse"] - ((valid.amount_spent - valid.prediction) ** 2).mean() ** 0.5) < 1e-9

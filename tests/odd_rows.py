@@ -4,9 +4,12 @@ import struct
 from datetime import date, datetime
 from math import inf, nan
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.csv
 import pyarrow.parquet as pq
 
 from featureworks.sources.tables import SCHEMAS, table_path
@@ -117,3 +120,20 @@ def write_tables_with_odd_rows(source_dir: str, target_dir: Path) -> None:
         table = pq.read_table(table_path(source_dir, name))
         odd = pa.Table.from_pylist(ODD_ROWS.get(name, []), table.schema)
         pq.write_table(pa.concat_tables([table, odd]), table_path(str(target_dir), name))
+    _write_mailing_log(pq.read_table(table_path(str(target_dir), "ad_impressions")), target_dir / "mailing_log")
+    _write_loose_files(pq.read_table(table_path(str(target_dir), "image_files")), target_dir / "image_folders")
+
+
+def _write_mailing_log(impressions: pa.Table, folder: Path) -> None:
+    folder.mkdir()
+    log = impressions.set_column(1, "send_date", pc.strftime(impressions["date_time"], "%d-%m-%Y %H:%M"))
+    pyarrow.csv.write_csv(log, folder / "log.csv")
+
+
+def _write_loose_files(images: pa.Table, tree: Path) -> None:
+    for file in images.filter(pc.is_valid(images["file_bytes"])).to_pylist():
+        in_class = file["listed_in"] == "train" and file["category"] in range(1, 6)
+        if in_class or file["listed_in"] == "test":
+            folder = tree / (f"train/images_{file['category']}" if in_class else "test")
+            folder.mkdir(parents=True, exist_ok=True)
+            (folder / quote(file["image"], safe=" ").replace("..", "%2E.")).write_bytes(file["file_bytes"])

@@ -90,3 +90,17 @@ def test_row_statistics_skip_nulls():
 def test_too_many_levels_are_refused_rather_than_cut(spark):
     with pytest.raises(ValueError, match="more than 3"):
         distinct_levels(spark.range(4), F.col("id"), at_most=3)
+
+
+def test_target_encodings_of_many_columns_take_one_scan(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    records = [(n % 3, str(n % 4), None, n % 2, n % 5) for n in range(40)]
+    rows, columns = frame("a int, b string, c int, y int, fold int", records), {f"{key}_mean": key for key in "abc"}
+    encoder = TargetEncoder.fit(rows.mapInArrow(counting, rows.schema), columns, "y", folds=5)
+    assert len(encoder.transform(rows).collect()) == scanned.value == 40

@@ -3,8 +3,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureworks.kernels.backbones import OnnxBackbone
-from featureworks.kernels.pixels import decode_bitmap, grid_means, warp
-from featureworks.operators.images import TensorFormat, colour_grid, embed_images, with_sizes
+from featureworks.kernels.pixels import decode_bitmaps, grid_means, warp
+from featureworks.operators.images import TensorFormat, colour_grid, embed_images, map_images, with_sizes
 from featureworks.sources.image_folders import read_image_files, route_by_folder
 from tests.frames import by_key, frame, values
 from tests.odd_rows import bitmap
@@ -14,40 +14,56 @@ UNCHANGED = {"crop_share": 1, "crop_x": 0, "crop_y": 0, "angle": 0, "shear": 0,
 
 
 @pytest.mark.parametrize("width", [1, 2, 3, 4])
-@pytest.mark.parametrize("top_down", [False, True])
-def test_bitmaps_decode_with_any_padding_and_row_order(width, top_down):
-    np.testing.assert_array_equal(decode_bitmap(bitmap(PICTURE[:, :width], top_down)), PICTURE[:, :width])
+def test_bitmaps_decode_together_with_any_padding_and_row_order(width):
+    pictures = [PICTURE[:, :width], PICTURE[::-1, -width:]]
+    first, second = bitmap(pictures[0]) + b"tail", bitmap(pictures[1], top_down=True)
+    stack = decode_bitmaps(np.frombuffer(first + second, np.uint8), np.array([0, len(first)]), width, 6)
+    np.testing.assert_array_equal(stack, pictures)
 
 
 def test_warps_that_move_whole_pixels():
-    np.testing.assert_array_equal(warp(PICTURE, 6, **UNCHANGED), PICTURE)
-    np.testing.assert_array_equal(warp(PICTURE, 6, **UNCHANGED | {"flipped": True}), PICTURE[:, ::-1])
-    np.testing.assert_array_equal(warp(PICTURE, 6, **UNCHANGED | {"angle": 90}), np.rot90(PICTURE))
-    corner = UNCHANGED | {"crop_share": 0.25, "crop_x": 1, "crop_y": -1}
-    np.testing.assert_array_equal(warp(PICTURE, 3, **corner), PICTURE[:3, 3:])
+    def warped(size: int, **changes) -> np.ndarray:
+        draws = {name: np.array([value]) for name, value in (UNCHANGED | changes).items()}
+        return warp(np.stack([255 - PICTURE, PICTURE]), size, np.array([1]), **draws)[0]
+
+    np.testing.assert_array_equal(warped(6), PICTURE)
+    np.testing.assert_array_equal(warped(6, flipped=True), PICTURE[:, ::-1])
+    np.testing.assert_array_equal(warped(6, angle=90), np.rot90(PICTURE))
+    np.testing.assert_array_equal(warped(3, crop_share=0.25, crop_x=1, crop_y=-1), PICTURE[:3, 3:])
+
+
+def test_pictures_of_one_size_are_decoded_as_one_stack_for_all_their_copies():
+    files = [(str(n), bitmap(PICTURE[: 1 + n % 2])) for n in range(5)]
+    images = with_sizes(frame("image string, file_bytes binary", files).coalesce(1))
+    copies = F.array(F.struct(F.lit(1).alias("copy_no")), F.struct(F.lit(2).alias("copy_no")))
+    found = map_images(images, lambda stack, pictures, copy_no: [copy_no * 0 + len(stack)], "stacked int", copies)
+    expected = [(str(n), copy_no, 3 - n % 2) for n in range(5) for copy_no in (1, 2)]
+    assert sorted(map(tuple, found.select("image", "copy_no", "stacked").collect())) == expected
 
 
 def test_a_cut_pixel_counts_by_its_area():
-    means = grid_means(np.array([[[0.0], [3.0], [6.0]]]), 2)
+    means = grid_means(np.array([[[[0.0], [3.0], [6.0]]]]), 2)[0]
     np.testing.assert_allclose(means[:, :, 0], [[1, 5], [1, 5]])
 
 
-def test_damaged_files_give_nulls_instead_of_errors():
+def test_damaged_files_are_marked_and_left_out_instead_of_raising():
     # Files that are damaged on purpose: cut off, and with a header that claims an enormous size.
     whole = bitmap(PICTURE)
     files = [("whole", whole), ("cut", whole[:-1]), ("huge", whole[:18] + b"\xff\xff\xff\x7f" * 2 + whole[26:])]
     images = with_sizes(frame("image string, file_bytes binary", [*files, ("none", None)]))
     found = by_key(colour_grid(images, cells=1), "image", "colours")
     assert found.pop("whole") == pytest.approx(PICTURE.mean(axis=(0, 1)) / 255)
-    assert found == dict.fromkeys(["cut", "huge", "none"])
+    assert not found and values(images.where("NOT readable"), "image") == ["cut", "huge", "none"]
 
 
 def test_loose_files_are_labelled_by_their_folder_and_routed_unchanged(spark, tmp_path):
     for folder in ("cats", "dogs"):
         (tmp_path / "in" / folder).mkdir(parents=True)
         (tmp_path / "in" / folder / f"{folder} 1+1.bmp").write_bytes(folder.encode())
+    (tmp_path / "in/dogs/%5Fempty").touch()
     routed = route_by_folder(read_image_files(spark, str(tmp_path / "in")), str(tmp_path / "out"))
     found = by_key(routed, "image", "folder", "file_bytes")
+    assert found.pop("_empty") == ("dogs", b"")
     assert found == {"cats 1+1.bmp": ("cats", b"cats"), "dogs 1+1.bmp": ("dogs", b"dogs")}
 
 
@@ -72,5 +88,5 @@ def test_an_onnx_network_runs_inside_tasks():
     images = with_sizes(frame("image string, file_bytes binary", [("a", bitmap(PICTURE))]))
     layout = TensorFormat(size=6, crop=6, mean=(0, 0, 0), deviation=(1, 1, 1))
     backbone = OnnxBackbone(_channel_mean_network())
-    embedded = embed_images(images.withColumn("copy_no", F.lit(0)), ["image"], backbone, layout)
+    embedded = embed_images(images, ["image"], backbone, layout)
     assert values(embedded, "embedding") == [pytest.approx(PICTURE.mean(axis=(0, 1)) / 255)]

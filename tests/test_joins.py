@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureworks.catalog import all_jobs
-from featureworks.operators.joins import Lookup, attach_both_ends, enrich, keep_matching, stack_splits
+from featureworks.operators.joins import Lookup, attach_both_ends, enrich, keep_matching, may_match, stack_splits
+from featureworks.parallel import in_parallel
 from featureworks.plans import equivalent_sql
 from tests.frames import by_key, frame, plan_of, values
 from tests.sql_check import assert_matches_sql
@@ -78,7 +79,13 @@ def test_stacked_splits_fill_absent_columns_with_nulls():
     assert by_key(stacked, "split", "x", "y") == {"train": (1, 5), "test": (2, None)}
 
 
-@pytest.mark.parametrize("name", ["loan_count_encodings", "member_features", "naive_bayes_text", "pair_features"])
-def test_jobs_give_the_same_result_without_broadcasts(spark, small_dir, no_broadcasts, name):
-    job = all_jobs()[name]
-    assert_matches_sql(job(spark, small_dir).toArrow(), equivalent_sql(job), small_dir)
+def test_every_job_with_sql_gives_the_same_result_without_broadcasts(spark, small_dir, no_broadcasts):
+    jobs = [job for job in all_jobs().values() if equivalent_sql(job)]
+    for job, result in zip(jobs, in_parallel(lambda job: job(spark, small_dir).toArrow(), jobs)):
+        assert_matches_sql(result, equivalent_sql(job), small_dir)
+
+
+def test_a_bloom_filter_passes_all_of_its_keys_and_few_others(spark):
+    passed = values(spark.range(20_000).where(may_match(spark.range(0, 20_000, 10), "id")), "id")
+    assert set(range(0, 20_000, 10)) <= set(passed) and len(passed) < 2200
+    assert spark.range(9).where(may_match(spark.range(0), "id")).isEmpty()

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.draws import random_fold, uniform
 from featureworks.kernels import network
-from featureworks.models import learners, linear, trees
+from featureworks.models import boosting, learners, linear
 from featureworks.models.bayes_search import bayes_search, propose
+from featureworks.models.boosting import first_rounds
 from featureworks.models.clusters import assign_clusters, fit_centres
 from featureworks.models.features import FeatureSpace, label_column, training_matrix
 from featureworks.models.network import fit_neural_regressor
 from featureworks.models.search import CrossValidation, grid, leaderboard
-from featureworks.models.trees import feature_importance, first_rounds, stopping_point
+from featureworks.models.stopping import Patience, early_stopping, splits_of
+from featureworks.models.trees import feature_importance, loss_curve, predict_unweighted
 from featureworks.models.validation import fit_without, fold_holdouts, model_auc, per_segment, predict_unseen
 from tests.frames import by_key, frame, values
 
@@ -36,9 +38,21 @@ def test_any_row_gets_a_complete_vector_from_a_saved_space(spark, tmp_path):
     train = frame("x double, c string", [(1.0, "a"), (3.0, "b")] * 5 + [(None, "rare")])
     FeatureSpace.fit(train, ["x"], ["c"]).save(spark, str(tmp_path / "space.json"))
     space = FeatureSpace.load(spark, str(tmp_path / "space.json"))
-    new = frame("x double, c string", [(None, "b"), (float("inf"), "rare"), (99.0, None)])
-    assert [list(vector) for vector in values(new, space.for_trees())] == [[2, 2], [2, 0], [99, 0]]
-    assert [list(vector) for vector in values(new, space.standardised())] == [[0, 0, 1], [0, 0, 0], [5, 0, 0]]
+    new = frame("x double, c string", [(None, "b"), (float("inf"), "rare"), (99.0, None), (2.0, "unseen")])
+    assert [list(vector) for vector in values(new, space.for_trees())] == [[2, 2], [2, 3], [99, 0], [2, 4]]
+    standardised = [vector.toArray().tolist() for vector in values(new, space.standardised())]
+    assert standardised == [[0, 0, 1, 0], [0, 0, 0, 1], [97, 0, 0, 0], [0, 0, 0, 0]]
+
+
+def test_a_signal_in_the_fortieth_commonest_level_is_learnt_even_from_few_rows():
+    levels = [level for level in range(1, 51) for _ in range(70 - level)]
+    df = frame("id int, c int, y int", [(n, level, int(level == 40)) for n, level in enumerate(levels)])
+    space = FeatureSpace.fit(df, [], ["c"])
+    stump = learners.boosted_regressor(rounds=1, max_depth=1)
+    for features, learner in [(space.standardised(), learners.logistic_regression(1e-5)), (space.for_trees(), stump)]:
+        rows = training_matrix(df, ["id"], features, "y", keep=["c"])
+        assert set(values(learners.predict(learners.fit(learner, rows), rows).where("score > 0.5"), "c")) == {40}
+    assert learners.fit(stump, rows.limit(5)).getNumTrees == 1
 
 
 def test_settings_that_mllib_lacks_are_refused():
@@ -65,24 +79,49 @@ def test_the_first_rounds_equal_a_shorter_fit_and_can_be_saved(matrix, tmp_path)
 
 
 def test_stopping_waits_for_patience_and_prefers_the_earliest():
-    assert stopping_point([3, 2, 2, 2.5, 1], patience=2) == (2, 4)
-    assert stopping_point([3, 2, 2, 2.5, 1], patience=3) == (5, None)
+    assert Patience(2, min_gain=0).stopping_point([3, 2, 2, 2.5, 1]) == (2, 4)
+    assert Patience(3, min_gain=0).stopping_point([3, 2, 2, 2.5, 1]) == (5, None)
+    assert Patience(2, min_gain=0.1).stopping_point([3, 2, 1.9, 1.85, 1]) == (2, 4)
+
+
+def test_boosting_keeps_its_trees_and_goes_on_only_while_the_loss_is_falling(matrix, monkeypatch):
+    continued, still_to_learn = [], boosting._still_to_learn
+
+    def recording(model, train):
+        continued.append(model.getNumTrees)
+        return still_to_learn(model, train)
 
+    monkeypatch.setattr(boosting, "_still_to_learn", recording)
+    learner, rows = learners.boosted_regressor(rounds=20, max_depth=1), matrix.dropna()
+    falling = early_stopping(learner, [(rows, rows)], Patience(1, min_gain=0))
+    assert (falling.best_round, falling.ran_out, continued) == (20, True, [16])
+    rising = early_stopping(learner, [(rows, rows.withColumn("label", -F.col("label")))], Patience(1))
+    assert (rising.models[0].getNumTrees, rising.ran_out, continued) == (1, False, [16])
 
-def test_the_budget_grows_only_while_the_loss_is_falling(matrix, monkeypatch):
-    budgets = []
 
-    def recording_fit(estimator, rows):
-        budgets.append(estimator.getMaxIter())
-        return learners.fit(estimator, rows)
+def test_a_classifier_keeps_gaining_from_block_to_block(matrix):
+    chance = F.col("label") / 2 > uniform(["id"], "outcome")
+    rows = matrix.dropna().select("features", "row_weight", "fold", label_column(chance, classes=2))
+    learner = learners.boosted_classifier(rounds=6, max_depth=1)
+    losses = loss_curve(learners.fit(learner, rows, block_rounds=2), rows)
+    assert len(losses) == 6 and losses == sorted(set(losses), reverse=True)
 
-    monkeypatch.setattr(trees, "_USUAL_SUM_OF_STEPS", 0.1)
-    monkeypatch.setattr(trees, "fit", recording_fit)
-    learner, rows = learners.boosted_regressor(rounds=9, max_depth=1), matrix.dropna()
-    assert trees.early_stopping(learner, rows, rows, patience=1).best_round == 9
-    stopped = trees.early_stopping(learner, rows, rows.withColumn("label", -F.col("label")), patience=1)
-    assert stopped.model.getNumTrees == 1
-    assert budgets == [2, 4, 9, 2]
+    splits = splits_of(rows, fold_holdouts(2))
+    stopped = early_stopping(learner, splits, metric="auc")
+    exact = [model_auc(model, valid) for model, (_, valid) in zip(stopped.models, splits)]
+    assert stopped.record()["best_per_split"] == pytest.approx(exact)
+
+
+def test_entropy_trees_grow_with_the_data_and_their_unweighted_chances_are_averaged(matrix):
+    chance = F.col("label") / 8 > uniform(["id"], "outcome")
+    rows = matrix.dropna().select("id", "features", label_column(chance, classes=2))
+    rows = rows.withColumn("row_weight", 1 + 8 * F.col("label"))
+    learner = learners.entropy_forest(trees=3, max_depth=12)
+    small, forest = learners.fit(learner, rows.where("id < 400")), learners.fit(learner, rows)
+    assert forest.totalNumNodes > 3 * small.totalNumNodes
+    for row in predict_unweighted(forest, rows, positive_weight=9).take(5):
+        weights = np.array([tree.predictRaw(row.features) for tree in forest.trees]) / [1, 9]
+        assert row.score == pytest.approx((weights[:, 1] / weights.sum(axis=1)).mean())
 
 
 def test_a_folds_own_labels_never_reach_its_predictions(matrix):
@@ -115,21 +154,26 @@ def test_guided_proposals_close_in_on_a_peak():
     assert max(merits[6:]) > max(-0.005, *merits[:6])
 
 
-def test_a_stopped_search_continues_without_repeating_trials(matrix, tmp_path):
-    built = []
+def test_a_stopped_search_continues_unless_its_rows_or_learner_have_changed(matrix, tmp_path):
+    def search(rows, rounds: int, guided_trials: int) -> list:
+        learner = partial(learners.boosted_regressor, rounds=rounds, max_depth=1)
+        validation = CrossValidation(learner, rows, fold_holdouts(1), "rmse")
+        return bayes_search(validation, {"row_share": (0.5, 1.0)}, 2, guided_trials, str(tmp_path))
 
-    def learner(**settings):
-        built.append(settings)
-        return learners.boosted_regressor(rounds=1, max_depth=1, **settings)
+    def stored() -> dict:
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/trial-*")}
 
-    validation = CrossValidation(learner, matrix, fold_holdouts(1), "rmse")
-    search = partial(bayes_search, validation, {"row_share": (0.5, 1.0)}, 2, folder=str(tmp_path))
-    before = search(guided_trials=1)
-    assert search(guided_trials=2)[:3] == before and len(built) == 4
+    before, first_files = search(matrix, 1, guided_trials=1), stored()
+    assert search(matrix, 1, guided_trials=2)[:3] == before
+    assert len(stored()) == 4 and first_files.items() < stored().items()
+    search(matrix, 2, guided_trials=0)
+    search(matrix.where("id > 1"), 1, guided_trials=0)
+    assert len(stored()) == 8
 
 
 def test_every_family_gets_one_try_even_without_a_budget(classes):
-    families = {"forest": [learners.random_forest(5, feature_share=1)] * 3, "bayes": [learners.gaussian_naive_bayes()]}
+    forest, bayes = learners.random_forest(5, feature_share=1), learners.gaussian_naive_bayes()
+    families = {"forest": [partial(learners.fit, forest)] * 3, "bayes": [partial(learners.fit, bayes)]}
     ranking = leaderboard(families, classes, classes, max_models=10, max_seconds=0)
     assert [entry.tried for entry in ranking] == [1, 1]
     assert ranking[0].valid_auc >= ranking[1].valid_auc > 0.95
@@ -153,17 +197,21 @@ def test_network_gradients_match_finite_differences():
     weights, x, y = network.initial_weights(sizes, 0), random.normal(size=(9, 3)), random.normal(size=9)
 
     def loss(at: np.ndarray) -> float:
-        return np.mean((network.outputs(at, sizes, x) - y) ** 2) / 2
+        return np.sum((network.outputs(at, sizes, x) - y) ** 2) / 2
 
     expected = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
     np.testing.assert_allclose(network.gradient(weights, sizes, x, y), expected, atol=1e-6)
 
 
-def test_a_network_averaged_over_tasks_learns_a_bend(matrix):
-    model, losses = fit_neural_regressor(matrix.repartition(4), F.col("fold") == 0, passes=4, batch_rows=16)
-    error = matrix.where("fold = 0").select((model.prediction - F.col("label")).alias("e")).agg(F.avg(F.col("e") ** 2))
-    assert losses[-1]["valid_mse"] == pytest.approx(error.first()[0])
-    assert losses[-1]["valid_mse"] < 0.01
+def test_a_network_learns_a_bend_alike_in_any_number_of_partitions(matrix):
+    holdout = F.col("fold") == 0
+    model, losses = fit_neural_regressor(matrix.coalesce(1), holdout, patience=Patience(6, min_gain=0.3))
+    _, spread_out = fit_neural_regressor(matrix.repartition(32).checkpoint(), holdout, patience=Patience(5, min_gain=1))
+    valid_losses = [entry["valid_mse"] for entry in losses]
+    assert [entry["valid_mse"] for entry in spread_out] == pytest.approx(valid_losses[:6])
+    error = matrix.where(holdout).select((model.prediction - F.col("label")).alias("e")).agg(F.avg(F.col("e") ** 2))
+    assert valid_losses[-7] == pytest.approx(error.first()[0])
+    assert valid_losses[-7] < 0.01
 
 
 def test_a_line_is_null_unless_it_is_unique():

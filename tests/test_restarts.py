@@ -40,24 +40,37 @@ def test_a_stopped_job_resumes_without_loss_or_repeats(spark, small_dir, tmp_pat
     assert_matches_sql(job(spark, small_dir, str(tmp_path)).toArrow(), equivalent_sql(job), small_dir)
 
 
-def test_a_stopped_scoring_stream_scores_each_row_once(spark, small_dir, tmp_path, stop_at_second_commit):
+def test_a_stopped_scoring_stream_scores_each_row_once(spark, odd_dir, tmp_path, stop_at_second_commit):
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        stream_impression_scoring(spark, small_dir, str(tmp_path))
-    result = stream_impression_scoring(spark, small_dir, str(tmp_path))
-    check_properties("stream_impression_scoring", result.toArrow(), small_dir)
+        stream_impression_scoring(spark, odd_dir, str(tmp_path))
+    result = stream_impression_scoring(spark, odd_dir, str(tmp_path))
+    check_properties("stream_impression_scoring", result.toArrow(), odd_dir)
     assert len(list((tmp_path / "state" / "click_model").glob("attempt-*"))) == 1
 
 
-def test_a_rerun_takes_in_files_that_arrived_since_however_old(spark, small_dir, tmp_path):
-    log = pq.read_table(table_path(small_dir, "user_logs"))
-    landing = Path(table_path(str(tmp_path), "user_logs"))
+@pytest.mark.parametrize(
+    ("job", "name"), [(stream_product_interest, "user_logs"), (encoding_table_upsert, "ad_impressions")]
+)
+def test_a_rerun_takes_in_files_that_arrived_since_however_old(spark, small_dir, tmp_path, job, name):
+    rows = pq.read_table(table_path(small_dir, name))
+    landing = Path(table_path(str(tmp_path), name))
     landing.mkdir()
-    pq.write_table(log[3000:], landing / "recent.parquet")
-    stream_product_interest(spark, str(tmp_path), str(tmp_path / "out"))
-    pq.write_table(log[:3000], landing / "late.parquet")
+    pq.write_table(rows[1::2], landing / "recent.parquet")
+    job(spark, str(tmp_path), str(tmp_path / "out"))
+    pq.write_table(rows[::2], landing / "late.parquet")
     os.utime(landing / "late.parquet", (1e9, 1e9))
-    result = stream_product_interest(spark, str(tmp_path), str(tmp_path / "out"))
-    assert_matches_sql(result.toArrow(), equivalent_sql(stream_product_interest), str(tmp_path))
+    assert_matches_sql(job(spark, str(tmp_path), str(tmp_path / "out")).toArrow(), equivalent_sql(job), str(tmp_path))
+
+
+def test_a_single_file_may_grow_between_runs_but_not_shrink(spark, small_dir, tmp_path):
+    log, input_dir = pq.read_table(table_path(small_dir, "user_logs")), str(tmp_path)
+    for rows in (log[:3000], log, log):
+        pq.write_table(rows, table_path(input_dir, "user_logs"))
+        result = stream_product_interest(spark, input_dir, str(tmp_path / "out"))
+        assert_matches_sql(result.toArrow(), equivalent_sql(stream_product_interest), input_dir)
+    pq.write_table(log[1:], table_path(input_dir, "user_logs"))
+    with pytest.raises(ValueError, match="lost rows"):
+        stream_product_interest(spark, input_dir, str(tmp_path / "out"))
 
 
 def test_routing_twice_lists_each_file_once(spark, small_dir, tmp_path):

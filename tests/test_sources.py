@@ -84,7 +84,7 @@ def _counts(spark, folder: Path, **settings) -> BatchTable:
 
 def test_a_batch_counts_once_across_repeats_and_restarts(spark, tmp_path):
     ones = frame("k string, n bigint", [("a", 1), (None, 1)])
-    for batch in ("monday", "tuesday", "monday"):
+    for batch in ([0, "2024-01-01"], [0, "2024-01-02"], [0, "2024-01-01"]):
         _counts(spark, tmp_path).accumulate(batch, ones, {"n": F.sum("n")})
     assert by_key(_counts(spark, tmp_path).read(), "k", "n") == {"a": 2, None: 2}
 
@@ -101,14 +101,33 @@ def test_a_batch_that_stops_before_its_log_entry_leaves_no_trace(spark, tmp_path
 
 
 def test_compaction_keeps_the_totals_and_spares_folders_of_earlier_runs(spark, tmp_path):
-    ones, settings = frame("k string, n bigint", [("a", 1)]), {"merge": {"n": F.sum("n")}, "max_folders": 1}
-    _counts(spark, tmp_path, **settings).write("earlier run", ones)
+    ones, settings = frame("k string, n bigint", [("a", 1)]), {"merge": {"n": F.sum("n")}, "folders_per_level": 2}
+    _counts(spark, tmp_path, **settings).write(0, ones)
     (earlier,) = tmp_path.glob("rows-*")
     table = _counts(spark, tmp_path, **settings)
-    for batch in range(3):
+    for batch in range(1, 5):
         table.write(batch, ones)
-    assert values(table.read(), "n") == [4]
-    assert earlier.exists() and len(list(tmp_path.glob("rows-*"))) == 4
+    assert values(table.read(), "n") == [5]
+    assert earlier.exists() and len(list(tmp_path.glob("rows-*"))) == 3
+    assert sorted(files.read_json(spark, str(max((tmp_path / "log").glob("0*"))))["folders"].values()) == [0, 2]
+
+
+def test_the_newest_row_wins_and_appended_rows_all_stay_through_compactions(spark, tmp_path):
+    keyed = _counts(spark, tmp_path / "keyed", folders_per_level=2)
+    appended = BatchTable(spark, str(tmp_path / "appended"), "k string, n bigint", folders_per_level=2)
+    for batch in range(6):
+        for table in (keyed, appended):
+            table.write(batch, frame("k string, n bigint", [("a", -batch)]))
+    assert values(keyed.read(), "n") == [-5] and sorted(values(appended.read(), "n")) == list(range(-5, 1))
+
+
+def test_a_lookup_reads_only_the_partitions_of_its_keys_and_the_layout_cannot_change(spark, tmp_path):
+    table = _counts(spark, tmp_path, partition="length(k)")
+    table.write(0, frame("k string, n bigint", [("a", 1), ("bb", 2), ("cc", 3), ("ddd", 4)]))
+    found = table.read(matching=frame("k string", ["bb"]))
+    assert values(found, "n") == [2] and all("/part=2/" in path for path in found.inputFiles())
+    with pytest.raises(ValueError, match="another layout"):
+        _counts(spark, tmp_path)
 
 
 def test_the_command_line_lists_and_runs_jobs(small_dir, tmp_path, capsys):
@@ -122,5 +141,5 @@ def test_the_command_line_lists_and_runs_jobs(small_dir, tmp_path, capsys):
 
 def test_the_command_line_refuses_an_unknown_option(capsys):
     with pytest.raises(SystemExit):
-        main(["run", "loan_default_scoring", "in", "out", "trees=3"])
-    assert "no option trees; it takes ['rounds']" in capsys.readouterr().err
+        main(["run", "top_words", "in", "out", "trees=3"])
+    assert "no option trees; it takes ['k']" in capsys.readouterr().err
