@@ -50,7 +50,7 @@ def scores_by_round(model: BoostedModel, rows: DataFrame, after: int = 0) -> Dat
         sums = np.cumsum(values[reached] * weights, axis=1)[:, after:]
         return pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * sums.shape[1], sums.ravel())
 
-    staged = with_leaves.select("label", F.posexplode_outer(running_sums("leaves")).alias("step", "score"))
+    staged = with_leaves.select("label", F.posexplode(running_sums("leaves")).alias("step", "score"))
     return staged.select("label", (F.col("step") + after + 1).alias("round_no"), "score")
 
 

@@ -106,7 +106,7 @@ class TargetEncoder:
         subsets = [y, *[F.when(col(fold) != number, y) for number in range(folds)]]
         totals = {name: F.array(*map(total, subsets)) for name, total in {"_sums": F.sum, "_counts": F.count}.items()}
         whole, *by_key = aggregate_each(df.where(all_present([target, fold])), [[], *([key] for key in keys)], totals)
-        prior = next((row["_sums"][0] / row["_counts"][0] for row in whole.collect()), None)
+        prior = next((sums[0] / counts[0] for sums, counts in whole.collect() if counts[0]), None)
 
         pull = smoothing * F.lit(prior).cast("double")
         means = F.zip_with("_sums", "_counts", lambda total, count: ratio(total + pull, count + smoothing))
