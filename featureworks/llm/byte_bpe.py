@@ -2,21 +2,27 @@
 
 import json
 import os
+import string
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from featureworks.llm.batches import SPACE, Words, concatenated, offsets_of
 from featureworks.sources import files
 
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 100
+_NOTHING = pa.scalar(b"", pa.large_binary())
 _LAST_WHITE_SPACE = 0x3000
 _MAY_END_WHITE_SPACE = np.isin(
     np.arange(256), [chr(code).encode()[-1] for code in range(_LAST_WHITE_SPACE + 1) if chr(code).isspace()]
 )
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def load_byte_bpe(spark: SparkSession, path: str) -> "ByteBpe":
@@ -39,15 +45,18 @@ class ByteBpe:
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """The ids of each text. Bytes that are not UTF-8 count as replacement characters."""
         tokenizer, token_bytes = self._load()
-        words = Words.of(texts, _starts_word)
-        ids, word_bytes = array("I"), array("q")
-        for first in range(0, len(words.distinct), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words.distinct.slice(first, _WORDS_PER_CALL).to_pylist()]
-            word_bytes.extend([len(word.encode()) for word in some])
-            ids.extend(tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids)
+        words = Words.of([text.decode(errors="replace").encode() for text in texts], _starts_word)
+        spelt = pc.binary_join(pa.ListArray.from_arrays([0, len(words.distinct)], words.distinct), _NOTHING)[0].as_py()
+        starts = offsets_of(pc.binary_length(words.distinct).to_numpy())
+        # The tokenizer is faster on running text, so words are parted only where it would not part them itself.
+        parted = ~np.append(_starts_word(np.frombuffer(spelt, np.uint8)), False)[starts]
+        parted[::_WORDS_PER_CALL] = True
+        ids = array("I")
+        for start, end in pairwise(starts[parted].tolist()):
+            ids.extend(tokenizer.encode_batch_fast([spelt[start:end].decode()], add_special_tokens=False)[0].ids)
         ids = np.asarray(ids)
         # Every token stands for a known number of bytes, which shows where the ids of each word begin.
-        offsets = np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(word_bytes))
+        offsets = np.searchsorted(offsets_of(token_bytes[ids]), starts)
         return (concatenated(ids, offsets, codes)[0] for codes in words.by_text())
 
     def _load(self) -> tuple[Tokenizer, np.ndarray]:
@@ -66,15 +75,23 @@ class ByteBpe:
 def _keeps_words_apart(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    spanning = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
-    return plain and not spanning and settings["normalizer"] is None
+    return plain and settings["normalizer"] is None and all(map(_lies_in_one_word, settings["added_tokens"]))
+
+
+def _lies_in_one_word(token: dict) -> bool:
+    cuts = _starts_word(np.frombuffer(token["content"].encode(), np.uint8))
+    return not (cuts.any() or token["lstrip"] or token["rstrip"] or token["single_word"])
 
 
 def _starts_word(data: np.ndarray) -> np.ndarray:
-    """The tokenizer always starts anew at a space that follows anything but white space.
+    """The tokenizer always starts anew where white space begins, and at a comma or full stop after a letter.
 
     A byte that could be the last of a white-space character, ASCII or not, is taken to be one.
     """
-    starts = data == SPACE
-    starts[1:] &= ~_MAY_END_WHITE_SPACE[data[:-1]]
+    starts = np.zeros(len(data), bool)
+    before, own = data[:-1], data[1:]
+    places = np.flatnonzero((own == SPACE) | (own == ord("\n")))
+    starts[places + 1] = ~_MAY_END_WHITE_SPACE[before[places]]
+    places = np.flatnonzero((own == ord(",")) | (own == ord(".")))
+    starts[places + 1] = _IS_LETTER[before[places]]
     return starts
