@@ -9,7 +9,7 @@ from featureworks.operators.aggregates import aggregate, group_lookup, overall
 from featureworks.operators.joins import Lookup, enrich, stack_splits
 from featureworks.sources.outputs import JobOutput
 from featureworks.sources.tables import read_table
-from featureworks.sources.workspace import spread
+from featureworks.sources.workspace import materialize, spread
 
 # Each dimension's key, its name in the table that points to it, and the attributes that it contributes.
 _DIMENSIONS = {
@@ -63,13 +63,14 @@ def star_join_export(spark: SparkSession, input_dir: str, output_dir: str | None
     out = JobOutput(spark, output_dir)
     lines, dimensions = _read_lines(spark, input_dir), _read_dimensions(spark, input_dir)
     orders = enrich(dimensions["orders"].table, dimensions["customer"]).drop("o_custkey")
+    by_agency = materialize(aggregate(lines, ["agency", "year_month"], {"agency_volume": F.sum("volume")}))
     wide = enrich(
         spread(lines),
         dimensions["part"],
         dimensions["supplier"],
         Lookup(orders, dimensions["orders"].keys),
-        group_lookup(lines, ["year_month"], {"industry_volume": F.sum("volume")}),
-        group_lookup(lines, ["agency", "year_month"], {"agency_volume": F.sum("volume")}),
+        group_lookup(by_agency, ["year_month"], {"industry_volume": F.sum("agency_volume")}),
+        Lookup(by_agency, ["agency", "year_month"]),
     )
     wide = out.table("sales", wide)
     out.csv("export", wide)
