@@ -2,7 +2,7 @@
 
 import math
 import statistics
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Literal
@@ -30,11 +30,12 @@ class Patience:
 
     rounds: int = 5
     min_gain: float = 0.002
+    first_block: int = BLOCK_ROUNDS
 
     @property
     def block_rounds(self) -> int:
         """How many boosting rounds to train before the first look at their losses."""
-        return max(BLOCK_ROUNDS, 3 * self.rounds)
+        return max(self.first_block, 3 * self.rounds)
 
     def stopping_point(self, losses: Sequence[float]) -> tuple[int, int | None]:
         """The best round, counted from 1, and the round at which patience runs out, if it does."""
@@ -52,18 +53,26 @@ class StoppedFits:
     """A model per split as of their common ``best_round``, and each split's result for every round until they stopped.
 
     A split that has no rows to judge by has an empty curve. ``ran_out`` says that the limit on rounds came first.
+    Fits that have not ``ended`` were still gaining after their latest block.
     """
 
     best_round: int
     curves: list[list[float]]
     ran_out: bool
     _longest: list[BoostedModel]
+    ended: bool = True
+
+    @property
+    def best_mean(self) -> float:
+        return _means(self.curves)[self.best_round - 1]
 
     @property
     def models(self) -> list[BoostedModel]:
         return [first_rounds(model, self.best_round) for model in self._longest]
 
     def record(self) -> dict:
+        if not self.ended:
+            return {"left_after_round": len(means := _means(self.curves)), "mean_per_round": means}
         return {
             "best_round": self.best_round,
             "best_per_split": [curve[self.best_round - 1] for curve in self.curves if curve],
@@ -95,20 +104,28 @@ def early_stopping(
 
     If no split has rows to judge by, all rounds of the first block count.
     """
+    return next(fits for fits in fits_by_block(estimator, splits, patience, metric) if fits.ended)
+
+
+def fits_by_block(
+    estimator: Booster, splits: Sequence[Split], patience: Patience, metric: Literal["loss", "auc"] = "loss"
+) -> Iterator[StoppedFits]:
+    """The state of ``early_stopping`` after each block of rounds. A block is trained only when it is asked for."""
     prepared = in_parallel(lambda split: ready_to_fit(estimator, split[0]), splits)
     runs, curves = [boost_in_blocks(*own, patience.block_rounds) for own in prepared], [[] for _ in splits]
-    while True:
+    ended = False
+    while not ended:
         models = in_parallel(next, runs)
         if metric == "auc":
             curves = _with_new_aucs(curves, models, splits)
         else:
             curves = in_parallel(lambda number: loss_curve(models[number], splits[number][1]), range(len(splits)))
         rounds, means = models[0].getNumTrees, _means(curves)
-        if not means:
-            return StoppedFits(rounds, curves, False, models)
-        best, stop = patience.stopping_point([-mean for mean in means] if metric == "auc" else means)
-        if stop or rounds == estimator.getMaxIter():
-            return StoppedFits(best, [curve[:stop] for curve in curves], not stop, models)
+        losses = [-mean for mean in means] if metric == "auc" else means
+        best, stop = patience.stopping_point(losses) if losses else (rounds, rounds)
+        ran_out = not stop and rounds == estimator.getMaxIter()
+        ended = ran_out or stop is not None
+        yield StoppedFits(best, [curve[:stop] for curve in curves], ran_out, models, ended)
 
 
 def stop_then_refit(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.columns import col, cols, total
 from featureworks.functions.numbers import flag, ratio
+from featureworks.models.boosting import BLOCK_ROUNDS
 from featureworks.models.features import is_labelled, rows_of
 from featureworks.models.learners import fit, predict
 from featureworks.models.stopping import StoppedFits, early_stopping, splits_of
@@ -72,12 +73,14 @@ def predict_unseen(
     return rows.select(*cols(matrix.columns), n_models.alias("n_models"), ratio(summed, n_models).alias(name))
 
 
-def check_then_refit(estimator: Estimator, matrix: DataFrame, name: str = "score") -> tuple[DataFrame, Model]:
+def check_then_refit(
+    estimator: Estimator, matrix: DataFrame, name: str = "score", block_rounds: int = BLOCK_ROUNDS
+) -> tuple[DataFrame, Model]:
     """Score ``train`` and ``valid`` rows with a model of the former, and ``test`` rows with one of both.
 
     Also returns that final model.
     """
-    checked, final = in_parallel(lambda rows: fit(estimator, rows), [rows_of(matrix, "train"), matrix])
+    checked, final = in_parallel(lambda rows: fit(estimator, rows, block_rounds), [rows_of(matrix, "train"), matrix])
     labelled = predict(checked, rows_of(matrix, "train", "valid"), name)
     return labelled.unionByName(predict(final, rows_of(matrix, "test"), name)), final
 

@@ -146,6 +146,16 @@ def test_candidates_that_differ_in_rounds_share_one_fit(matrix):
     assert trials[0].results == pytest.approx(validation.run([{"rounds": 1}])[0].results)
 
 
+def test_a_race_finds_the_winner_of_a_full_search_with_fewer_rounds(matrix):
+    learner, patience = partial(learners.boosted_regressor, rounds=6), Patience(1, first_block=3)
+    validation = CrossValidation(learner, matrix, fold_holdouts(2), "rmse", patience)
+    candidates = grid(max_depth=[1, 3, 2])
+    raced, full = validation.race(candidates).record(), validation.tune(candidates).record()
+    assert raced["best"] == full["best"] and raced["best"]["settings"] == {"max_depth": 3, "rounds": 6}
+    assert [trial.get("left_after_round") for trial in raced["trials"]] == [3, None, 3]
+    assert validation.race(candidates[:2], thinning=1).record()["trials"] == full["trials"][:2]
+
+
 def test_guided_proposals_close_in_on_a_peak():
     bounds, tried, merits = {"a": (0.0, 1.0), "b": (0, 50)}, [], []
     for number in range(20):
