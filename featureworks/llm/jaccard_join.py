@@ -1,17 +1,18 @@
-"""Groups of near-duplicate documents from an exact Jaccard join on word shingles.
+"""Groups of near-duplicate documents, or their links, from an exact Jaccard join on word shingles.
 
 1. All shingles of all documents are counted, which orders them from rare to frequent.
 2. Each document yields the signatures of its prefix (see ``signatures``). Documents with equal sets go on as one.
 3. The holders of a signature are verified against one of them, its pivot. That joins a group of near copies with
    work in proportion to its size.
 4. Holders that are still outside their pivot's component are verified against the other holders, so no link that
-   would change a component is missed. Pairs within a component are never formed.
+   would change a component is missed. Pairs within a component are formed only by ``jaccard_links``.
 """
 
 import math
 from collections import defaultdict
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,19 @@ from xxhash import xxh3_128_digest
 from featureworks.llm.batches import offsets_of, utf8_bytes
 from featureworks.llm.components import connected_components, with_component
 from featureworks.llm.rows import text_volume, unwrapped, wrapped
-from featureworks.llm.signatures import are_similar, prefix_signatures, shingle_set
+from featureworks.llm.signatures import overlap, prefix_signatures, shingle_set
 from featureworks.operators.joins import Lookup, enrich
 from featureworks.sources.workspace import Scratch, shuffle_partitions, stored
 
 # The holders of a signature are dealt into parts with about this many shingles, or this many holders at most.
 _PART_SHINGLES = 500_000
 _PART_HOLDERS = 500
+_ENDS = ["left", "right"]
+
+
+class Links(NamedTuple):
+    pairs: DataFrame
+    members: DataFrame
 
 
 def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_bytes: int = 8 << 20) -> DataFrame:
@@ -43,26 +50,61 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_byt
     are no document. An empty table gives no rows. A task holds ``block_bytes`` of text, or one longer text, and about
     twelve times that in arrays; larger blocks make fewer and fuller shuffle records.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be at least 1, and percent from 1 to 100")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").dropna(subset="doc_id")
     with Scratch(docs.sparkSession, release_shuffles=True) as scratch:
-        sets = scratch.table(_signed_sets(texts, width, percent, block_bytes))
-        first_copies = scratch.table(sets.dropna(subset="digest").groupBy("digest").agg(F.min("doc_id").alias("first")))
-        distinct_sets = scratch.table(sets.join(first_copies.select(F.col("first").alias("doc_id")), "doc_id", "semi"))
-        components = _components(distinct_sets, percent, scratch)
-        members = enrich(sets.select("doc_id", "n_shingles", "digest"), Lookup(first_copies, ["digest"]))
-        members = members.withColumn("same_set_as", F.coalesce("first", "doc_id"))
-        grouped = with_component(members, "same_set_as", components, "component_id")
+        sets, members = _distinct_sets(docs, width, percent, block_bytes, scratch)
+        grouped = with_component(members, "same_set_as", _components(sets, percent, scratch), "component_id")
         return stored(grouped.select("doc_id", "n_shingles", "component_id", "same_set_as"))
 
 
+def jaccard_links(docs: DataFrame, width: int = 5, percent: int = 80, block_bytes: int = 8 << 20) -> Links:
+    """Every link behind ``jaccard_groups``, for auditing a threshold or for clustering by another rule.
+
+    ``members`` has a row per ``doc_id`` with ``n_shingles``, ``same_set_as`` and ``n_links``, the number of other
+    documents that it is linked with, copies included. ``pairs`` has each link between two different sets once: their
+    smallest ids ``left`` and ``right``, in ascending order, with ``n_shared`` and ``n_union``.
+
+    Odd rows are treated as in ``jaccard_groups``. Equal sets cost nothing, however many, but the links among near
+    copies grow with the square of their number. Tasks stay bounded; still, ask for groups where these are enough.
+    """
+    with Scratch(docs.sparkSession, release_shuffles=True) as scratch:
+        sets, members = _distinct_sets(docs, width, percent, block_bytes, scratch)
+        holders, members = scratch.table(_holders(sets, percent, scratch)), scratch.table(members)
+        unjoined = holders.withColumns({"component": F.col("doc_id"), "pivot_component": F.col("pivot_id")})
+        candidates = _pairs_with_pivots(holders).union(_pairs_across_components(unjoined))
+        candidates = scratch.table(candidates.groupBy(*_ENDS).agg(F.min("tile").alias("tile")))
+        pairs = stored(_verified(candidates, sets, percent))
+        counts = Lookup(scratch.table(_link_counts(pairs, members, scratch)), ["same_set_as"])
+        return Links(pairs, stored(enrich(members, counts)))
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of each group's smallest id, unchanged, and any rows without an id."""
     later = jaccard_groups(docs, width, percent).where("doc_id != component_id").select("doc_id")
     return unwrapped(wrapped(docs, F.col("doc_id")).join(later, "doc_id", "anti"), {})
 
 
+def _distinct_sets(
+    docs: DataFrame, width: int, percent: int, block_bytes: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Each set that can have a partner, under its smallest id; and each document with that id as ``same_set_as``."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be at least 1, and percent from 1 to 100")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").dropna(subset="doc_id")
+    sets = scratch.table(_signed_sets(texts, width, percent, block_bytes))
+    first_copies = scratch.table(sets.dropna(subset="digest").groupBy("digest").agg(F.min("doc_id").alias("first")))
+    distinct = scratch.table(sets.join(first_copies.select(F.col("first").alias("doc_id")), "doc_id", "semi"))
+    members = enrich(sets.select("doc_id", "n_shingles", "digest"), Lookup(first_copies, ["digest"]))
+    return distinct, members.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("same_set_as"))
+
+
+def _link_counts(pairs: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per ``same_set_as``, the documents of that set and of all sets linked with it, less the one that asks."""
+    copies = scratch.table(members.groupBy("same_set_as").agg(F.count("*").alias("copies")))
+    both_ways = pairs.select(*_ENDS).union(pairs.select(*reversed(_ENDS))).toDF("same_set_as", "partner")
+    partners = enrich(both_ways, Lookup(copies.toDF("partner", "copies"), ["partner"])).drop("partner")
+    return copies.union(partners).groupBy("same_set_as").agg((F.sum("copies") - 1).alias("n_links"))
+
+
 def _signed_sets(texts: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
     """Each document's size and, if it can have a partner at all, its set, the set's digest and its signatures.
 
@@ -143,13 +185,14 @@ def _sign_block(block: pa.Table, answers: pa.Table, width: int, percent: int) ->
 
 def _components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     holders = scratch.table(_holders(sets, percent, scratch))
-    around_pivots = connected_components(_verified(scratch.table(_pairs_with_pivots(holders)), sets, percent))
+    with_pivots = _verified(scratch.table(_pairs_with_pivots(holders)), sets, percent)
+    around_pivots = connected_components(with_pivots.select(*_ENDS))
     placed = with_component(holders, "doc_id", around_pivots, "component")
     placed = scratch.table(with_component(placed, "pivot_id", around_pivots, "pivot_component"))
     across = scratch.table(_pairs_across_components(placed))
     if across.isEmpty():
         return around_pivots
-    return connected_components(around_pivots.union(_verified(across, sets, percent)))
+    return connected_components(around_pivots.union(_verified(across, sets, percent).select(*_ENDS)))
 
 
 def _holders(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
@@ -201,15 +244,17 @@ def _in_tiles(meetings: DataFrame, other_id: str, parts: list[str]) -> DataFrame
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are linked. A set is sent once to each of its tiles, not once for each of its pairs."""
+    """The linked pairs with their overlap. A set is sent once to each of its tiles, not once for each of its pairs."""
 
     def verify(own_pairs: pa.Table, own_sets: pa.Table) -> pa.Table:
         arrays = (np.frombuffer(shingles, np.uint64) for shingles in utf8_bytes(own_sets["shingles"]))
         set_of = dict(zip(own_sets["doc_id"].to_pylist(), arrays))
         ends = zip(own_pairs["left"].to_pylist(), own_pairs["right"].to_pylist())
-        linked = [are_similar(set_of[left], set_of[right], percent) for left, right in ends]
-        return own_pairs.select(["left", "right"]).filter(np.array(linked))
+        shared, union = np.array([overlap(set_of[left], set_of[right]) for left, right in ends], np.int64).T
+        compared = own_pairs.select(_ENDS).append_column("n_shared", [shared]).append_column("n_union", [union])
+        return compared.filter(100 * shared >= percent * union)
 
     needed = pairs.select(F.col("tile").alias("needed_in"), F.explode(F.array("left", "right")).alias("doc_id"))
     delivered = needed.distinct().join(sets.select("doc_id", "shingles"), "doc_id").groupBy("needed_in")
-    return pairs.groupBy("tile").cogroup(delivered).applyInArrow(verify, "left bigint, right bigint")
+    tiles = pairs.groupBy("tile").cogroup(delivered)
+    return tiles.applyInArrow(verify, "left long, right long, n_shared long, n_union long")

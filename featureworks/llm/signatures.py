@@ -34,10 +34,10 @@ def _shingles(text: bytes, width: int) -> np.ndarray:
     return hashes
 
 
-def are_similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
-    """Whether two shingle sets share at least ``percent`` of their union."""
+def overlap(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
+    """The sizes of the intersection and of the union of two shingle sets."""
     shared = np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right)
-    return 100 * shared >= percent * (len(left) + len(right) - shared)
+    return shared, len(left) + len(right) - shared
 
 
 def prefix_signatures(shingles: np.ndarray, levels: np.ndarray, percent: int) -> dict[int, int]:

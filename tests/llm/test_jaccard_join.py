@@ -1,5 +1,6 @@
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -7,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from featureworks.llm import jaccard_join
-from featureworks.llm.jaccard_join import drop_near_duplicates, jaccard_groups
-from featureworks.llm.signatures import are_similar, prefix_signatures
+from featureworks.llm.jaccard_join import drop_near_duplicates, jaccard_groups, jaccard_links
+from featureworks.llm.signatures import overlap, prefix_signatures
 from tests.frames import by_key
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -23,7 +24,7 @@ from tests.llm.corpus import (
 from tests.llm.test_components import smallest_reachable
 
 
-def compared_pair_by_pair(texts: dict[int, str | None], width: int, percent: int) -> dict:
+def sets_and_links(texts: dict[int, str | None], width: int, percent: int) -> tuple[dict, list]:
     sets = {}
     for doc_id, text in texts.items():
         words = words_of(lower_ascii(text or ""))
@@ -33,6 +34,11 @@ def compared_pair_by_pair(texts: dict[int, str | None], width: int, percent: int
         for a, b in combinations(sets, 2)
         if (shared := len(sets[a] & sets[b])) and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared)
     ]
+    return sets, links
+
+
+def compared_pair_by_pair(texts: dict[int, str | None], width: int, percent: int) -> dict:
+    sets, links = sets_and_links(texts, width, percent)
     roots = smallest_reachable(links)
     return {doc_id: (len(own), roots.get(doc_id, doc_id)) for doc_id, own in sets.items()}
 
@@ -46,7 +52,7 @@ def test_sets_at_the_threshold_share_a_signature_that_admits_their_overlap(share
     level = np.append(draw.choice(list(levels), shared), draw.choice([0, *levels], spare))
     side = np.append(np.zeros(shared), draw.choice([1, 2], spare, p=draw.dirichlet([0.5, 0.5])))
     left, right = (prefix_signatures(tokens[side != other], level[side != other], percent) for other in (1, 2))
-    assert are_similar(np.sort(tokens[side != 1]), np.sort(tokens[side != 2]), percent)
+    assert overlap(np.sort(tokens[side != 1]), np.sort(tokens[side != 2])) == (shared, shared + spare)
     assert max(min(left[signature], right[signature]) for signature in left.keys() & right.keys()) >= shared
 
 
@@ -81,6 +87,25 @@ def test_groups_match_a_comparison_of_all_pairs(width, percent, no_broadcasts, m
     assert by_key(found, "doc_id", "n_shingles", "component_id") == compared_pair_by_pair(numbered, width, percent)
 
 
+def test_links_and_their_counts_match_a_comparison_of_all_pairs(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_PART_HOLDERS", 7)
+    draw = random.Random(7)
+    original = prose(draw, 80)
+    texts = [*ODD_TEXTS, *[edited(draw, original, draw.randrange(4)) for _ in range(50)]]
+    texts += [prose(draw, draw.randrange(1, 12), vocabulary=2) for _ in range(60)]
+    numbered = dict(enumerate(texts + texts[::2]))
+    sets, links = sets_and_links(numbered, width=3, percent=75)
+    first = {doc_id: min(other for other in sets if sets[other] == own) for doc_id, own in sets.items() if own}
+    between_firsts = [(a, b) for a, b in links if (first[a], first[b]) == (a, b)]
+    different = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in between_firsts]
+    counts = Counter(chain.from_iterable(links))
+
+    docs = with_clashing_columns(documents([*numbered.items(), (20, numbered[20]), (None, original)]))
+    pairs, members = jaccard_links(docs, width=3, percent=75)
+    assert sorted(map(tuple, pairs.collect())) == sorted(different) and len(different) > 100
+    assert by_key(members, "doc_id", "same_set_as", "n_links") == {n: (first.get(n, n), counts[n]) for n in sets}
+
+
 def test_a_large_group_of_near_copies_is_joined_without_comparing_all_its_pairs(monkeypatch):
     verified, verify = [], jaccard_join._verified
 
@@ -106,4 +131,5 @@ def test_the_first_of_each_group_stays_with_its_repeats_and_rows_without_id():
 
 def test_tables_without_rows_or_without_words():
     assert jaccard_groups(documents([])).count() == 0
+    assert all(table.isEmpty() for table in jaccard_links(documents([])))
     assert by_key(jaccard_groups(documents([(1, None), (2, " ")])), "doc_id", "component_id") == {1: 1, 2: 2}
