@@ -32,6 +32,7 @@ _GENDERED_ENDING = regex.compile("(?:[оеё]ва?|ина?|ск(?:ий|ая)|[ο
 _WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+(?:-\p{Lu}[\p{L}\p{M}]+)*"
 _CAPITALISED = regex.compile(rf"\b{_WORD}\b")
 _NEXT_WORD = regex.compile(rf"(?: \p{{Lu}}\.)* (?:(?:van|von|de|der|del|da|di) ){{0,2}}({_WORD})\b")
+_FOLLOWING_NAMES = 2
 _ATTEMPTS_FROM_LIST = 3
 _ATTEMPTS_PER_LENGTH = 4
 
@@ -51,19 +52,25 @@ class NameBook:
             self._alike[gender, script_of(name[0])].append(name)
 
     def find(self, text: str) -> Iterator[tuple[str, int, int]]:
-        """The kind, start and end of each name. Once known as a name, a word is one throughout its text."""
+        """The kind, start and end of each name. Once known as a name, a word is one throughout its text.
+
+        Two capitalised words may follow a title or given name, so that a given or middle name that is not listed does
+        not hide the surname after it. Such a name is itself treated like a surname.
+        """
         words = [word.lower() for word in _CAPITALISED.findall(text)]
         if self._titles.isdisjoint(words) and self._gender.keys().isdisjoint(words):
             return
         found = list(_CAPITALISED.finditer(text))
         kinds = {}
         for word, match in zip(words, found):
-            if word in self._titles:
-                following = _NEXT_WORD.match(text, match.end() + text.startswith(".", match.end()))
-            else:
-                following = word in self._gender and _NEXT_WORD.match(text, match.end())
-            if following and (name := following[1].lower()) != word and name not in self._titles:
-                kinds[name] = "given_name" if name in self._gender else "surname"
+            if word not in self._titles and word not in self._gender:
+                continue
+            end = match.end() + (word in self._titles and text.startswith(".", match.end()))
+            for _ in range(_FOLLOWING_NAMES):
+                following = _NEXT_WORD.match(text, end)
+                if not following or (name := following[1].lower()) == word or name in self._titles:
+                    break
+                kinds[name], end = "given_name" if name in self._gender else "surname", following.end()
                 if word in self._gender:
                     kinds[word] = "given_name"
         yield from ((kinds[word], *match.span()) for word, match in zip(words, found) if word in kinds)
