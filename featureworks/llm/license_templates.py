@@ -1,7 +1,7 @@
 """The wordings that licence scans look for by default.
 
-These are the customary one-line notices of common licences and their standard headers or opening grants, under their
-SPDX identifiers. To recognise whole licence texts as well, or other licences, pass a longer list of the same shape.
+These are the customary one-line notices of common licences, their standard headers or opening grants, and the titles of
+their full texts, under their SPDX identifiers. To recognise other licences, pass a longer list of the same shape.
 """
 
 PROPRIETARY = "LicenseRef-Proprietary"
@@ -24,7 +24,16 @@ _NAMES = {
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
 }
-_NOTICES = ["{}", "Licensed under the {}", "Released under the {}", "This work is licensed under the {}"]
+_NOTICES = [
+    "{}",
+    "Licensed under the {}",
+    "Released under the {}",
+    "Distributed under the {}",
+    "This work is licensed under the {}",
+]
+_SPDX_TAG = "SPDX-License-Identifier: {}"
+# What may follow the version of a GNU licence.
+_VERSION_RANGES = ["only", "or later"]
 
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your
@@ -60,8 +69,31 @@ _HEADERS = {
     PROPRIETARY: "All rights reserved.",
 }
 
+# How full licence texts begin. Without the appendix, which projects often cut, only the title tells versions apart.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+}
+
 TEMPLATES: list[tuple[str, str]] = [
     *((license_id, form.format(name)) for license_id, names in _NAMES.items() for name in names for form in _NOTICES),
-    *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES),
+    *((license_id, _SPDX_TAG.format(license_id)) for license_id in _NAMES),
+    *(
+        (license_id, f"{wording} {versions}")
+        for license_id, names in _NAMES.items()
+        if "GPL" in license_id
+        for wording in [*names, _SPDX_TAG.format(license_id)]
+        for versions in _VERSION_RANGES
+    ),
     *_HEADERS.items(),
+    *_TITLES.items(),
 ]

@@ -40,6 +40,19 @@ def test_every_template_holds_a_cue():
     assert all(any(cue in wording.lower() for cue in CUES) for _, wording in TEMPLATES)
 
 
+def test_the_title_of_a_licence_file_decides_its_version():
+    titles = {
+        "GPL-3.0": "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007",
+        "GPL-2.0": "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991",
+        "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999",
+        "Apache-2.0": "Apache License\n   Version 2.0, January 2004\n   https://www.apache.org/licenses/",
+    }
+    files = [(f"{name}/COPYING", f"{title}\n\nThe terms of this License follow.") for name, title in titles.items()]
+    files += [(f"{name}/src/main.c", "int main;") for name in titles]
+    found = by_key(scan_licenses(file_table(files)), "path", "license")
+    assert found == {path: path.split("/")[0] for path, _ in files}
+
+
 def test_notices_get_their_licence_and_the_cosine_computed_by_hand():
     notices = {
         MIT: "MIT",
