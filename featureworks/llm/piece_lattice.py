@@ -8,23 +8,24 @@ are integers, so equal paths tie exactly.
 
 import heapq
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import count
 
+Ids = tuple[int, ...]
 # A piece that ends at some position: the score of the best path that ends with it, its start, and its ids.
-Arrival = tuple[int, int, tuple[int, ...]]
+Arrival = tuple[int, int, Ids]
 
 _BEGINNING: list[Arrival] = [(0, 0, ())]
 _ENDS_NO_PIECE = ()
 
 
 class PieceLattice:
-    """``pieces`` maps each text to its id and score. A character that is none is spelt with ``byte_ids``."""
+    """``pieces`` maps each text to its id and score. ``spell`` gives the ids of a character that is none."""
 
-    def __init__(self, pieces: Mapping[str, tuple[int, int]], byte_ids: Sequence[int], spelling_score: int):
+    def __init__(self, pieces: Mapping[str, tuple[int, int]], spell: Callable[[str], Ids], spelling_score: int):
         endings = {piece[start:]: None for piece in pieces for start in range(1, len(piece))}
         self._entries = endings | {piece: (score, (number,)) for piece, (number, score) in pieces.items()}
-        self._byte_ids, self._spelling_score = byte_ids, spelling_score
+        self._spell, self._spelling_score = spell, spelling_score
 
     def best_of_each(self, words: Iterable[str]) -> Iterator[tuple[int, list[int], float]]:
         """The score and ids of each word's best path, and by how much its second best falls short.
@@ -75,7 +76,7 @@ class PieceLattice:
         find = self._entries.get
         for end in range(len(arrivals) - origin, len(word) + 1):
             rivals, first = [], end - 1
-            entry = find(word[first]) or self._spelt(word[first])
+            entry = find(word[first]) or (self._spelling_score, self._spell(word[first]))
             while entry != _ENDS_NO_PIECE:
                 if entry:
                     rivals.append((arrivals[origin + first][-1][0] + entry[0], origin + first, entry[1]))
@@ -83,6 +84,3 @@ class PieceLattice:
                 entry = find(word[first:end], _ENDS_NO_PIECE) if first >= 0 else _ENDS_NO_PIECE
             rivals.sort()
             arrivals.append(rivals)
-
-    def _spelt(self, character: str) -> tuple[int, tuple[int, ...]]:
-        return self._spelling_score, tuple(self._byte_ids[byte] for byte in character.encode(errors="surrogateescape"))

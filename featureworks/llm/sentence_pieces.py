@@ -7,7 +7,8 @@ own second-best path loses least, so the A* search of ``piece_lattice`` runs ove
 
 import math
 from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -25,25 +26,45 @@ from featureworks.sources import files
 # Scores are rounded to this many steps per unit of log probability.
 SCORE_STEPS = 1 << 20
 _SPACE_MARK = "▁"
+_UNKNOWN_SURFACE = " ⁇ ".encode()
 _SPELLING_PENALTY = 10.0
 _SLICE_BYTES = 32 << 20
 _IDS_PER_BATCH = 1 << 20
 
 
+def _with_leading_space(text: bytes) -> bytes:
+    return text and b" " + text
+
+
+def _normalised(model: SentencePieceProcessor, text: bytes) -> bytes:
+    return model.normalize(text.decode(errors="replace")).replace(_SPACE_MARK, " ").encode()
+
+
 class PieceModel:
     """A vocabulary: ``pieces`` maps texts, with plain spaces, to their ids and log probabilities.
 
-    ``byte_ids`` are the ids of the 256 bytes. A text is read with one space before it and is otherwise left as it is.
+    A character that is no piece is spelt with ``byte_ids``, the ids of the 256 bytes. A vocabulary without them writes
+    one ``unknown_id`` for each run of such characters. ``prepare`` turns a text into what is segmented; by default it
+    puts one space before it and changes nothing else.
     """
 
-    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: Sequence[int]):
-        if len(byte_ids) != 256 or any(" " in piece.lstrip(" ") for piece in pieces):
-            raise ValueError("expected a vocabulary with byte fallback whose pieces do not span words")
+    def __init__(
+        self,
+        pieces: dict[str, tuple[int, float]],
+        byte_ids: Sequence[int] = (),
+        unknown_id: int | None = None,
+        prepare: Callable[[bytes], bytes] = _with_leading_space,
+    ):
+        if len(byte_ids) != (256 if unknown_id is None else 0):
+            raise ValueError("expected either the ids of all 256 bytes or an id for unknown characters")
+        if any(" " in piece.lstrip(" ") for piece in pieces):
+            raise ValueError("expected a vocabulary whose pieces do not span words")
+        self._byte_ids, self._unknown_id, self._prepare = byte_ids, unknown_id, prepare
         scored = {piece: (number, round(score * SCORE_STEPS)) for piece, (number, score) in pieces.items()}
         spelling = min(score for _, score in scored.values()) - round(_SPELLING_PENALTY * SCORE_STEPS)
-        self.lattice = PieceLattice(scored, byte_ids, spelling)
+        self.lattice = PieceLattice(scored, self._spell, spelling)
         surfaces = {number: piece.encode() for piece, (number, _) in pieces.items()}
-        surfaces |= {number: bytes([byte]) for byte, number in enumerate(byte_ids)}
+        surfaces |= {number: bytes([byte]) for byte, number in enumerate(byte_ids)} or {unknown_id: _UNKNOWN_SURFACE}
         self._surfaces = pa.array([surfaces.get(number, b"") for number in range(max(surfaces) + 1)], pa.binary())
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -54,7 +75,7 @@ class PieceModel:
 
     def segment(self, texts: list[bytes], n: int) -> Iterator[list[tuple[float, np.ndarray]]]:
         """For each text, the log probability and ids of its ``n`` best segmentations."""
-        words = Words.of([text and b" " + text for text in texts], _starts_word).in_order()
+        words = Words.of(list(map(self._prepare, texts)), _starts_word).in_order()
         scores, ids, lengths, margins = array("q"), array("i"), array("i"), array("d")
         for score, own, margin in self.lattice.best_of_each(map(_spelling, words.distinct)):
             scores.append(score)
@@ -72,9 +93,20 @@ class PieceModel:
             found = []
             for score, by_word in islice(paths, n):
                 parts[1::2] = by_word
-                found.append(((settled_score + score) / SCORE_STEPS, np.concatenate(parts, dtype=np.int32)))
+                found.append(((settled_score + score) / SCORE_STEPS, self._joined(parts)))
             yield found
 
+    def _spell(self, character: str) -> tuple[int, ...]:
+        if self._unknown_id is not None:
+            return (self._unknown_id,)
+        return tuple(self._byte_ids[byte] for byte in character.encode(errors="surrogateescape"))
+
+    def _joined(self, parts: list[Sequence[int]]) -> np.ndarray:
+        ids = np.concatenate(parts, dtype=np.int32)
+        if self._unknown_id is None:
+            return ids
+        return ids[(ids != self._unknown_id) | (np.diff(ids, prepend=-1) != 0)]
+
 
 def _starts_word(data: np.ndarray) -> np.ndarray:
     starts = data == SPACE
@@ -86,11 +118,14 @@ def _spelling(word: pa.Scalar) -> str:
     return word.as_py().decode(errors="surrogateescape")
 
 
-def load_piece_model(spark: SparkSession, path: str) -> PieceModel:
-    """Read a SentencePiece model file with byte fallback from any file system that Spark can reach.
+def load_piece_model(spark: SparkSession, path: str, normalise: bool = False) -> PieceModel:
+    """Read a SentencePiece model file from any file system that Spark can reach.
 
     A unigram model's scores are log probabilities already. A BPE model has only the order of its merges, from which
     Zipf's law makes them; its best path can then differ from the result of merging greedily.
+
+    With ``normalise``, texts first pass through the model's own rules for characters and white space. A model that was
+    trained with such rules needs that, but its ids then decode to the normalised text and not to the original.
     """
     model = SentencePieceProcessor(model_proto=files.read_bytes(spark, path))
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
@@ -101,8 +136,9 @@ def load_piece_model(spark: SparkSession, path: str) -> PieceModel:
         harmonic = math.fsum(1 / rank for rank in ranks)
         scores = [-math.log(rank * harmonic) for rank in ranks]
     texts = [model.id_to_piece(number).replace(_SPACE_MARK, " ") for number in numbers]
-    byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-    return PieceModel(dict(zip(texts, zip(numbers, scores))), list(filter(model.is_byte, byte_ids)))
+    byte_ids = list(filter(model.is_byte, (model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256))))
+    prepare = partial(_normalised, model) if normalise else _with_leading_space
+    return PieceModel(dict(zip(texts, zip(numbers, scores))), byte_ids, None if byte_ids else model.unk_id(), prepare)
 
 
 def encode_n_best(docs: DataFrame, model: PieceModel, n: int) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import struct
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -45,8 +46,8 @@ def test_a_very_long_word_with_countless_ties_takes_no_wide_search():
     assert [score for score, _ in found] == [-50_002] * 3
 
 
-def unigram_model_file(scores: dict[str, float]) -> bytes:
-    """A SentencePiece model with byte fallback and no normalisation, in protocol buffer encoding."""
+def unigram_model_file(byte_fallback: bool, squeezes_spaces: bool) -> bytes:
+    """The made-up vocabulary, with its ties broken, as a SentencePiece model in protocol buffer encoding."""
 
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
@@ -54,18 +55,23 @@ def unigram_model_file(scores: dict[str, float]) -> bytes:
     def piece(text: str, score: float, kind: int) -> bytes:
         return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
 
-    pieces = [piece("<unk>", 0, 2), *(piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
-    pieces += [piece(text.replace(" ", "▁"), score, 1) for text, score in scores.items()]
-    return b"".join(pieces) + field(2, b"\x98\x02\x01") + field(3, field(1, b"identity") + b"\x20\x00")
+    draw = random.Random(0)
+    pieces = [piece("<unk>", 0, 2), *(piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256) if byte_fallback)]
+    pieces += [piece(text.replace(" ", "▁"), score - draw.random(), 1) for text, score in SCORES.items()]
+    training, normalising = bytes([0x98, 0x02, byte_fallback]), field(1, b"identity") + bytes([0x20, squeezes_spaces])
+    return b"".join(pieces) + field(2, training) + field(3, normalising)
 
 
-def test_a_unigram_model_gives_the_same_list_as_the_sentencepiece_library(spark, tmp_path):
-    draw = random.Random(0)
+@pytest.mark.parametrize(("byte_fallback", "normalise"), [(True, False), (False, True)])
+def test_a_unigram_model_gives_the_same_lists_as_the_sentencepiece_library(spark, tmp_path, byte_fallback, normalise):
     path = tmp_path / "unigram.model"
-    path.write_bytes(unigram_model_file({piece: score - draw.random() for piece, score in SCORES.items()}))
-    (found,) = load_piece_model(spark, str(path)).segment(["aba  b é".encode()], 6)
-    expected = SentencePieceProcessor(model_file=str(path)).nbest_encode_as_ids("aba  b é", 6)
-    assert [ids.tolist() for _, ids in found] == expected
+    path.write_bytes(unigram_model_file(byte_fallback, squeezes_spaces=normalise))
+    model, library = load_piece_model(spark, str(path), normalise), SentencePieceProcessor(model_file=str(path))
+    texts = ["aba  b é", " abéécb ", "ab"]
+    rows = encode_n_best(documents(enumerate(texts)), model, 6).withColumn("text", decoded(F.col("ids"), model))
+    found = [(row.doc_id, row.ids, row.text, row.lossless) for row in rows.orderBy("doc_id", "rank").collect()]
+    listed = [(n, ids) for n, text in enumerate(texts) for ids in library.nbest_encode_as_ids(text, 6)]
+    assert found == [(n, ids, library.decode(ids), library.decode(ids) == texts[n]) for n, ids in listed]
 
 
 def test_odd_and_long_texts_come_back_exactly_from_every_segmentation(spark):
