@@ -2,7 +2,8 @@
 
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import pairwise
 from random import Random
 
 import regex
@@ -32,6 +33,7 @@ _GENDERED_ENDING = regex.compile("(?:[оеё]ва?|ина?|ск(?:ий|ая)|[ο
 _WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+(?:-\p{Lu}[\p{L}\p{M}]+)*"
 _CAPITALISED = regex.compile(rf"\b{_WORD}\b")
 _NEXT_WORD = regex.compile(rf"(?: \p{{Lu}}\.)* (?:(?:van|von|de|der|del|da|di) ){{0,2}}({_WORD})\b")
+_MAILBOX_PART = regex.compile(r"\p{L}{2,}")
 _FOLLOWING_NAMES = 2
 _ATTEMPTS_FROM_LIST = 3
 _ATTEMPTS_PER_LENGTH = 4
@@ -51,26 +53,31 @@ class NameBook:
         for name, gender in sorted(self._gender.items()):
             self._alike[gender, script_of(name[0])].append(name)
 
-    def find(self, text: str) -> Iterator[tuple[str, int, int]]:
+    def find(self, text: str, mailboxes: Iterable[str] = ()) -> Iterator[tuple[str, int, int]]:
         """The kind, start and end of each name. Once known as a name, a word is one throughout its text.
 
         Two capitalised words may follow a title or given name, so that a given or middle name that is not listed does
-        not hide the surname after it. Such a name is itself treated like a surname.
+        not hide the surname after it. Such a name is itself treated like a surname. So are two capitalised words in a
+        row that one of the text's lower-case ``mailboxes`` spells out, in either order.
         """
+        spelt_out = {frozenset(pair) for mailbox in mailboxes for pair in pairwise(_MAILBOX_PART.findall(mailbox))}
         words = [word.lower() for word in _CAPITALISED.findall(text)]
-        if self._titles.isdisjoint(words) and self._gender.keys().isdisjoint(words):
+        if not spelt_out and self._titles.isdisjoint(words) and self._gender.keys().isdisjoint(words):
             return
         found = list(_CAPITALISED.finditer(text))
         kinds = {}
         for word, match in zip(words, found):
             if word not in self._titles and word not in self._gender:
+                following = spelt_out and _NEXT_WORD.match(text, match.end())
+                if following and (pair := {word, following[1].lower()}) in spelt_out:
+                    kinds |= {name: self._kind_of(name) for name in pair}
                 continue
             end = match.end() + (word in self._titles and text.startswith(".", match.end()))
             for _ in range(_FOLLOWING_NAMES):
                 following = _NEXT_WORD.match(text, end)
                 if not following or (name := following[1].lower()) == word or name in self._titles:
                     break
-                kinds[name], end = "given_name" if name in self._gender else "surname", following.end()
+                kinds[name], end = self._kind_of(name), following.end()
                 if word in self._gender:
                     kinds[word] = "given_name"
         yield from ((kinds[word], *match.span()) for word, match in zip(words, found) if word in kinds)
@@ -88,6 +95,9 @@ class NameBook:
             parts.append(_syllables(part, random, max((len(part) - len(ending)) // 2 + 1, 3), attempt)[:-1] + ending)
         return "-".join(parts)
 
+    def _kind_of(self, name: str) -> str:
+        return "given_name" if name in self._gender else "surname"
+
 
 def _syllables(like: str, random: Random, count: int, attempt: int) -> str:
     consonants, vowels = _SOUNDS.get(script_of(like[0]), _SOUNDS["LATIN"])

@@ -44,17 +44,17 @@ def find_mentions(text: str, names: NameBook) -> list[Mention]:
             found = [Mention(start, end, kind, value) for start, end in spans if (value := form.value(text[start:end]))]
             text = _spliced(text, found, ["\n" * (mention.end - mention.start) for mention in found])
             mentions += found
-    mentions += [Mention(start, end, kind, text[start:end].lower()) for kind, start, end in names.find(text)]
-    return sorted(mentions)
+    people = names.find(text, [mention.value.partition("@")[0] for mention in mentions if mention.kind == "email"])
+    return sorted(mentions + [Mention(start, end, kind, text[start:end].lower()) for kind, start, end in people])
 
 
 def replace_pii(docs: DataFrame, key: bytes | None = None, names: NameBook | None = None) -> DataFrame:
     """Every row with surrogates in its ``text``, and ``replaced``: their kinds and character spans in the new text.
 
-    Names, e-mail and IP addresses, phone, card, account and social security numbers, passwords and access keys are
-    replaced. A surrogate keeps the gender, script, layout and valid check digits of its original. All mentions of an
-    entity get the same one, in any document and however they are spelt; different entities get different ones; and none
-    is a real value of its kind found in the corpus. Where two want the same surrogate, the smaller value has it.
+    Names, e-mail, IP and hardware addresses, phone, card, account and social security numbers, passwords, tokens and
+    keys are replaced. A surrogate keeps the gender, script, layout and valid check digits of its original. All mentions
+    of an entity get the same one, in any document and however they are spelt; different entities get different ones;
+    and none is a real value of its kind found in the corpus. Where two want the same one, the smaller value has it.
 
     Keep ``key`` secret. Without one, a digest of all entities serves, which only those who hold the original corpus can
     compute, provided that it has many; surrogates then change with the corpus. Texts without entities, null and empty

@@ -100,6 +100,11 @@ def _invent_ipv6(value: str, random: Random, attempt: int) -> str:
     return re.sub("[0-9a-f]+", group, value)
 
 
+def _invent_mac_address(value: str, random: Random, attempt: int) -> str:
+    """A locally administered address, which no maker gives to a device."""
+    return f"{random.randrange(64) * 4 + 2:02x}{random.getrandbits(40):010x}"
+
+
 def luhn_digit(digits: str) -> str:
     """The check digit that completes a card number."""
     doubled = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(digits)))
@@ -144,6 +149,9 @@ def _invent_number(value: str, random: Random, attempt: int) -> str:
 _ASSIGNED_SECRET = r"""(?ix) (?: passw(?:or)?d | secret | token | (?:api|access|secret|private)[_-]?key )
     ["']? [ \t]* (?: [=:] [ \t]* (?: "([^"\s]{4,})" | '([^'\s]{4,})' )
                    | (?: = | [=:] [ \t]* (?=[^\s0-9]{0,64}[0-9]) ) ([^\s"'&,;(]{3,}[^\s"'&,;().]) (?![\w(]) )"""
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----\s+([A-Za-z0-9+/=]{16,}(?:\r?\n[A-Za-z0-9+/=]+)*)"
+_BEARER_TOKEN = r"(?a)\b[Bb]earer (?=[^\s0-9]{0,64}[0-9])([\w.~+/-]{15,}[\w~+/-])"
+_URL_PASSWORD = r"://[^\s:/@]{0,64}:([^\s/@]{1,128})@"
 _PHONE = r"""(?ax) (?<![\w+]) (?:
       \+ (?: \d{1,3}[ .-] | [17] | \d\d ) ( (?: \(\d{1,4}\)[ .-]? )? \d{1,12} (?: [ .-]\d{2,8} ){0,4} )
     | ( \(\d{3}\)[ ]?\d{3}[ .-]\d{4} | \d{3}-\d{3}-\d{4} | \d{3}\.\d{3}\.\d{4} ) ) (?!\w)"""
@@ -152,9 +160,12 @@ _CARD = r"""(?ax) (?<!\w) (?<!\d\.)
 
 # In order of precedence: what one format has claimed is hidden from the later ones.
 FORMATS = {
+    "private_key": Format(("PRIVATE KEY",), re.compile(_PRIVATE_KEY), _bare, _scrambled, _laid_out_like),
     "access_key": Format(
         _KEY_PREFIXES, re.compile(rf"(?a)(?<![\w-])(?:{'|'.join(_KEY_PREFIXES)})([\w-]{{16,}})"), str, _invent_secret
     ),
+    "bearer_token": Format(("Bearer ", "bearer "), re.compile(_BEARER_TOKEN), str, _invent_secret),
+    "url_password": Format(("@",), re.compile(_URL_PASSWORD), str, _invent_secret),
     "secret": Format(("=", ":"), re.compile(_ASSIGNED_SECRET), str, _invent_secret),
     "email": Format(
         ("@",),
@@ -166,6 +177,13 @@ FORMATS = {
     "ipv4": Format(
         _DIGITS, re.compile(r"(?a)(?<!\w)(?<!\d\.)(\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)"), _ip_address, _invent_ipv4
     ),
+    "mac_address": Format(
+        (":", "-"),
+        re.compile(r"(?ai)(?<![\w:-])([0-9a-f]{2}(?:(?::[0-9a-f]{2}){5}|(?:-[0-9a-f]{2}){5}))(?![:-]?\w)"),
+        lambda mention: _bare(mention).lower(),
+        _invent_mac_address,
+        lambda surrogate, mention: _laid_out_like(surrogate.upper() if mention.isupper() else surrogate, mention),
+    ),
     "ipv6": Format(
         (":",),
         re.compile(r"(?ai)(?<![\w:])([23f][0-9a-f]{3}(?::[0-9a-f]{0,4}){1,6}:[0-9a-f]{1,4})(?!\w)"),
