@@ -53,9 +53,9 @@ class Words:
         coded = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
         return cls(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(offsets, text_offsets))
 
-    def in_order(self) -> "Words":
-        """The same words with ``distinct`` sorted."""
-        order = pc.sort_indices(self.distinct).to_numpy()
+    def by_length(self) -> "Words":
+        """The same words with the shortest first in ``distinct``."""
+        order = pc.sort_indices(pc.binary_length(self.distinct)).to_numpy()
         return Words(self.distinct.take(order), np.argsort(order).astype(np.int32)[self.codes], self.bounds)
 
     def by_text(self) -> Iterator[np.ndarray]:
@@ -63,6 +63,15 @@ class Words:
         return (self.codes[first:end] for first, end in pairwise(self.bounds))
 
 
+def highest(scores: np.ndarray, count: int) -> np.ndarray:
+    """The places of the ``count`` highest scores, best first and ties in order, without sorting the rest."""
+    chosen = np.arange(min(len(scores), count))
+    if len(scores) > count:
+        bar = np.partition(scores, -count)[-count]
+        chosen = np.concatenate([np.flatnonzero(scores > bar), np.flatnonzero(scores == bar)])[:count]
+    return chosen[np.lexsort((-chosen, scores[chosen]))[::-1]]
+
+
 def concatenated(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ``chosen`` parts of ``values`` one after another, and their offsets in that result."""
     starts = offsets[chosen]

@@ -3,13 +3,20 @@
 A forward Viterbi pass gives every position the score of the best path that reaches it. A backward A* search uses that
 score as its estimate of the way still to go; being exact, it yields whole paths strictly from the best down (Nagata,
 "A Stochastic Japanese Morphological Analyzer Using a Forward-DP Backward-A* N-Best Search Algorithm", 1994). Scores
-are integers, so equal paths tie exactly.
+are integers, so equal paths tie exactly. Where only the best path of each is wanted, many words go through the forward
+pass side by side, a position at a time.
 """
 
 import heapq
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import count
+from itertools import chain, count, groupby, islice
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+
+from featureworks.llm.batches import offsets_of
 
 Ids = tuple[int, ...]
 # A piece that ends at some position: the score of the best path that ends with it, its start, and its ids.
@@ -17,6 +24,20 @@ Arrival = tuple[int, int, Ids]
 
 _BEGINNING: list[Arrival] = [(0, 0, ())]
 _ENDS_NO_PIECE = ()
+_NO_ID = -1
+_CODE_POINT_BITS = 21
+_WORDS_SIDE_BY_SIDE = 1 << 14
+# Longer words are too few to share the cost of a step per position.
+_LONGEST_SIDE_BY_SIDE = 128
+
+
+class BestPaths(NamedTuple):
+    """Per word: its best score, by how much the second best falls short, and how many of the ``ids`` are its own."""
+
+    scores: np.ndarray
+    margins: np.ndarray
+    lengths: np.ndarray
+    ids: np.ndarray
 
 
 class PieceLattice:
@@ -26,29 +47,19 @@ class PieceLattice:
         endings = {piece[start:]: None for piece in pieces for start in range(1, len(piece))}
         self._entries = endings | {piece: (score, (number,)) for piece, (number, score) in pieces.items()}
         self._spell, self._spelling_score = spell, spelling_score
+        # The same endings as a trie that reads backward. Node 0 is its root and also stands for a dead end.
+        nodes = {ending: node for node, ending in enumerate(["", *self._entries])}
+        self._steps = pd.Index([nodes[ending[1:]] << _CODE_POINT_BITS | ord(ending[0]) for ending in self._entries])
+        ids, scores = zip(*(pieces.get(ending, (_NO_ID, -math.inf)) for ending in nodes))
+        self._node_ids, self._node_scores = np.array(ids, np.int32), np.array(scores)
 
-    def best_of_each(self, words: Iterable[str]) -> Iterator[tuple[int, list[int], float]]:
-        """The score and ids of each word's best path, and by how much its second best falls short.
-
-        A word takes over the forward pass of the one before as far as they agree, so sorted words go fastest.
-        """
-        arrivals, earlier = [_BEGINNING], ""
-        for word in words:
-            shared = 0
-            for own, other in zip(word, earlier):
-                if own != other:
-                    break
-                shared += 1
-            del arrivals[shared + 1 :]
-            self._go_forward(arrivals, word, origin=0)
-            earlier, end, backward, margin = word, len(word), [], math.inf
-            while end:
-                rivals = arrivals[end]
-                score, end, ids = rivals[-1]
-                backward += ids[::-1]
-                if len(rivals) > 1 and score - rivals[-2][0] < margin:
-                    margin = score - rivals[-2][0]
-            yield arrivals[-1][-1][0], backward[::-1], margin
+    def best_of_each(self, words: Iterable[str]) -> BestPaths:
+        """The best path of every word. Words that come in the order of their lengths go fastest."""
+        found = [self._best_side_by_side([])]
+        for is_long, run in groupby(words, lambda word: len(word) > _LONGEST_SIDE_BY_SIDE):
+            while some := list(islice(run, _WORDS_SIDE_BY_SIDE)):
+                found += map(self._best_alone, some) if is_long else [self._best_side_by_side(some)]
+        return BestPaths(*map(np.concatenate, zip(*found)))
 
     def best_paths(self, words: Sequence[str]) -> Iterator[tuple[int, list[list[int]]]]:
         """All paths through the words in a row, best first: each with its score and the ids of every word."""
@@ -71,6 +82,55 @@ class PieceLattice:
                 by_word[word_at[start]] += ids
             yield -negated, by_word
 
+    def _best_alone(self, word: str) -> BestPaths:
+        paths = self.best_paths([word])
+        (score, (ids,)), (second, _) = next(paths), next(paths, (-math.inf, None))
+        return BestPaths(np.array([score]), np.array([score - second]), np.array([len(ids)]), np.array(ids, np.int32))
+
+    def _best_side_by_side(self, words: list[str]) -> BestPaths:
+        """The words lie end to end, each after a spare position that is its origin."""
+        codes = np.frombuffer("\0".join(["", *words]).encode("utf-32-le", "surrogatepass"), "<u4")
+        bounds = offsets_of([len(word) + 1 for word in words])
+        origins, ends = bounds[:-1], bounds[1:] - 1
+        best, second, spans, last_ids = self._go_forward_side_by_side(codes, origins, ends - origins)
+
+        on_path, places = np.zeros(len(codes), bool), ends
+        while len(places := places[spans[places] > 0]):
+            on_path[places] = True
+            places = places - spans[places]
+        margins = np.minimum.reduceat(np.where(on_path, best - second, np.inf), origins)
+
+        id_counts, spelt = on_path.astype(np.int64), on_path & (last_ids == _NO_ID)
+        spellings = [self._spell(chr(code)) for code in codes[spelt].tolist()]
+        id_counts[spelt] = [len(spelling) for spelling in spellings]
+        ids = np.repeat(last_ids, id_counts)
+        ids[ids == _NO_ID] = list(chain.from_iterable(spellings))
+        return BestPaths(best[ends].astype(np.int64), margins, np.add.reduceat(id_counts, origins), ids)
+
+    def _go_forward_side_by_side(
+        self, codes: np.ndarray, origins: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Per position: the scores of its best and second-best arrival, and the span and id of the best one's piece."""
+        best, second = np.full((2, len(codes)), -np.inf)
+        spans, last_ids = np.zeros((2, len(codes)), np.int32)
+        best[origins] = 0
+        for position in range(1, lengths.max(initial=0) + 1):
+            ends = origins[lengths >= position] + position
+            nodes, span = np.zeros_like(ends), 1
+            while len(ends) and span <= position:
+                nodes = self._steps.get_indexer(nodes << _CODE_POINT_BITS | codes[ends - span + 1]) + 1
+                scores = self._node_scores[nodes]
+                if span == 1:
+                    scores[np.isinf(scores)] = self._spelling_score
+                held, reached = best[ends], best[ends - span] + scores
+                second[ends] = np.maximum(second[ends], np.minimum(held, reached))
+                better = np.flatnonzero(reached > held)
+                won = ends[better]
+                best[won], spans[won], last_ids[won] = reached[better], span, self._node_ids[nodes[better]]
+                alive = np.flatnonzero(nodes)
+                ends, nodes, span = ends[alive], nodes[alive], span + 1
+        return best, second, spans, last_ids
+
     def _go_forward(self, arrivals: list[list[Arrival]], word: str, origin: int) -> None:
         """Add the pieces that end at each further position of a word that begins at ``origin``, the best last."""
         find = self._entries.get

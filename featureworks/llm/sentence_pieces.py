@@ -6,20 +6,18 @@ own second-best path loses least, so the A* search of ``piece_lattice`` runs ove
 """
 
 import math
-from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from featureworks.llm.batches import SPACE, Words, concatenated, in_slices, offsets_of, utf8_bytes
+from featureworks.llm.batches import SPACE, Words, concatenated, highest, in_slices, offsets_of, utf8_bytes
 from featureworks.llm.piece_lattice import PieceLattice
 from featureworks.sources import files
 
@@ -70,23 +68,18 @@ class PieceModel:
     def decode(self, ids: np.ndarray) -> bytes:
         """The UTF-8 text of some ids. Control ids and ids outside the vocabulary stand for nothing."""
         surfaces = self._surfaces.take(ids[(ids >= 0) & (ids < len(self._surfaces))])
-        text = pc.binary_join(pa.ListArray.from_arrays([0, len(surfaces)], surfaces), b"")[0].as_py()
-        return text.removeprefix(b" ")
+        _, ends, data = surfaces.buffers()
+        return data[: np.frombuffer(ends, np.int32)[len(surfaces)]].to_pybytes().removeprefix(b" ")
 
     def segment(self, texts: list[bytes], n: int) -> Iterator[list[tuple[float, np.ndarray]]]:
         """For each text, the log probability and ids of its ``n`` best segmentations."""
-        words = Words.of(list(map(self._prepare, texts)), _starts_word).in_order()
-        scores, ids, lengths, margins = array("q"), array("i"), array("i"), array("d")
-        for score, own, margin in self.lattice.best_of_each(map(_spelling, words.distinct)):
-            scores.append(score)
-            ids.extend(own)
-            lengths.append(len(own))
-            margins.append(margin)
-        scores, ids, offsets, margins = np.asarray(scores), np.asarray(ids), offsets_of(lengths), np.asarray(margins)
+        words = Words.of(list(map(self._prepare, texts)), _starts_word).by_length()
+        scores, margins, lengths, ids = self.lattice.best_of_each(map(_spelling, words.distinct))
+        offsets = offsets_of(lengths)
 
         for codes in words.by_text():
             best, starts = concatenated(ids, offsets, codes)
-            open_words = np.sort(np.argsort(margins[codes], kind="stable")[: n - 1])
+            open_words = np.sort(highest(-margins[codes], n - 1))
             settled_score = int(scores[codes].sum() - scores[codes[open_words]].sum())
             parts = np.split(best, np.column_stack([starts[open_words], starts[open_words + 1]]).ravel())
             paths = self.lattice.best_paths([_spelling(words.distinct[code]) for code in codes[open_words].tolist()])

@@ -19,6 +19,7 @@ from pyspark.sql.group import GroupedData
 from pyspark.sql.types import IntegralType
 
 from featureworks.functions.columns import finite
+from featureworks.llm.batches import highest
 from featureworks.llm.expressions import let
 from featureworks.llm.rows import computed_once
 from featureworks.operators.ordering import top_k_per_group
@@ -104,7 +105,7 @@ def _search(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.T
             if term in postings:
                 rows, posted = postings[term]
                 scores[rows] += weight * posted
-        best = _highest(scores, k + skip_own_id)
+        best = highest(scores, k + skip_own_id)
         best = best[ids[best] != query_id][:k] if skip_own_id else best
         query_ids += [query_id] * len(best)
         best_ids += ids[best].tolist()
@@ -140,12 +141,3 @@ def _postings(shard: pa.Table) -> Postings:
         else:
             postings[term] = rows[own], weights[own]
     return postings
-
-
-def _highest(scores: np.ndarray, count: int) -> np.ndarray:
-    """The places of the ``count`` highest scores, best first and ties in order, without sorting the rest."""
-    chosen = np.arange(len(scores))
-    if len(scores) > count:
-        bar = np.partition(scores, -count)[-count]
-        chosen = np.concatenate([np.flatnonzero(scores > bar), np.flatnonzero(scores == bar)])[:count]
-    return chosen[np.lexsort((-chosen, scores[chosen]))[::-1]]

@@ -1,6 +1,9 @@
+import math
 import random
 import struct
+from itertools import islice
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,6 +44,15 @@ def test_the_n_best_are_the_best_of_all_segmentations(texts, n):
         assert all(score_of[tuple(ids)] == score and TINY.decode(ids) == text.encode() for score, ids in found)
 
 
+def test_the_forward_pass_of_many_words_agrees_with_the_search_of_each():
+    draw = random.Random(0)
+    words = ["".join(draw.choices("aabcé😀", k=length)) for length in [0, 1, 2, 5, 9, 128, 129, 300] * 5]
+    best = TINY.lattice.best_of_each(words)
+    for word, score, margin, ids in zip(words, best.scores, best.margins, np.split(best.ids, best.lengths.cumsum())):
+        first, second, *_ = [found for found, _ in islice(TINY.lattice.best_paths([word]), 2)] + [-math.inf]
+        assert (score, margin, TINY.decode(ids)) == (first, first - second, word.encode())
+
+
 def test_a_very_long_word_with_countless_ties_takes_no_wide_search():
     (found,) = TINY.segment([b"a" * 50_000], 3)
     assert [score for score, _ in found] == [-50_002] * 3
