@@ -1,13 +1,15 @@
 """Exact top-k search by inner product, with exhaustive term-at-a-time accumulation.
 
 Queries are dealt into blocks and candidates into shards, and a task takes one block with one shard. It inverts the
-shard into a posting list per term. A query then scatters the weighted postings of each of its terms into a dense array
-with a score per candidate, and a partition of that array selects the best. Spark merges the best of all shards.
-Neither side is broadcast or collected, and only ``k`` scores per query and shard leave a task.
+shard, a segment at a time, into a posting list per term. A query then scatters the weighted postings of each of its
+terms into a dense array with a score per candidate, and a partition of that array selects the best. The task merges the
+best of its segments, and Spark those of all shards. Neither side is broadcast or collected, and only ``k`` scores per
+query and shard leave a task.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -19,13 +21,17 @@ from pyspark.sql.group import GroupedData
 from pyspark.sql.types import IntegralType
 
 from featureworks.functions.columns import finite
-from featureworks.llm.batches import highest
+from featureworks.llm.batches import highest, offsets_of
 from featureworks.llm.expressions import let
 from featureworks.llm.rows import computed_once
 from featureworks.operators.ordering import top_k_per_group
+from featureworks.sources.workspace import shuffle_partitions
 
 Postings = dict[int, tuple[np.ndarray | slice, np.ndarray]]
 
+# The postings of so many terms stay in the processor's cache while all queries of a block pass over them.
+_SEGMENT_TERMS = 1 << 19
+
 
 def quantised_terms(embeddings: DataFrame, scale: int) -> DataFrame:
     """Each ``vec_id`` with its ``embedding`` as a sparse row of the non-zero values of ``floor(scale * x)``.
@@ -48,7 +54,8 @@ def top_k_inner_products(
     k: int,
     skip_own_id: bool = False,
     block_terms: int = 1 << 20,
-    shard_terms: int = 1 << 19,
+    shard_terms: int = 1 << 22,
+    segment_terms: int = _SEGMENT_TERMS,
 ) -> DataFrame:
     """Per ``query_id``, the ``rank``, ``vec_id`` and ``score`` of its ``k`` best candidates; all, if there are fewer.
 
@@ -59,15 +66,19 @@ def top_k_inner_products(
 
     Rows with a null anywhere or a non-finite weight take no part. Of several rows with one id a single one does, chosen
     by its content. If either side is empty, so is the result. A task holds about ``block_terms`` terms of queries and
-    ``shard_terms`` of candidates; each candidate is sent to every block, so make blocks as large as memory allows.
+    ``shard_terms`` of candidates; each row is sent to every part of the other side, so make both as large as memory
+    allows. While tasks would stay idle, shards shrink down to ``segment_terms``, the terms that are inverted at a time.
     """
     whole = all(isinstance(side.schema["weights"].dataType.elementType, IntegralType) for side in (queries, candidates))
     score_type = "bigint" if whole else "double"
     queries, candidates = _usable(queries, score_type), _usable(candidates, score_type)
-    parts = {"block": _part_count(queries, block_terms), "shard": _part_count(candidates, shard_terms)}
+    blocks, terms = math.ceil(_term_count(queries) / block_terms), _term_count(candidates)
+    even_share = terms * blocks / shuffle_partitions(queries.sparkSession)
+    parts = {"block": blocks, "shard": math.ceil(terms / min(max(even_share, segment_terms), shard_terms))}
     tiles = _dealt(queries, "block", "shard", parts).cogroup(_dealt(candidates, "shard", "block", parts))
     best = tiles.applyInArrow(
-        lambda block, shard: _search(block, shard, k, skip_own_id), f"query_id long, vec_id long, score {score_type}"
+        lambda block, shard: _search(block, shard, k, skip_own_id, segment_terms),
+        f"query_id long, vec_id long, score {score_type}",
     )
     # The complement reverses the order of integers and, unlike the negative, cannot overflow.
     descending = F.bitwise_not("score") if whole else -F.col("score")
@@ -82,9 +93,9 @@ def _usable(vectors: DataFrame, score_type: str) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & complete & (F.size("terms") == F.size("weights")))
 
 
-def _part_count(vectors: DataFrame, terms_per_part: int) -> int:
-    terms = vectors.agg(F.sum(F.size("terms") + 1)).first()[0]
-    return math.ceil((terms or 1) / terms_per_part)
+def _term_count(vectors: DataFrame) -> int:
+    """A row counts for one term more than it has, so that empty vectors take room too."""
+    return vectors.agg(F.sum(F.size("terms") + 1)).first()[0] or 1
 
 
 def _dealt(vectors: DataFrame, own: str, other: str, parts: dict[str, int]) -> GroupedData:
@@ -94,10 +105,23 @@ def _dealt(vectors: DataFrame, own: str, other: str, parts: dict[str, int]) -> G
     return vectors.withColumns(placed).withColumn(other, everywhere).groupBy("block", "shard")
 
 
-def _search(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
+def _search(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool, segment_terms: int) -> pa.Table:
     block, shard = _one_row_per_id(block), _one_row_per_id(shard)
-    ids, postings = shard["vec_id"].to_numpy(), _postings(shard)
-    score_type = shard["weights"].type.value_type
+    starts = offsets_of(pc.list_value_length(shard["terms"]).to_numpy() + 1)[:-1]
+    bounds = [0, *(np.flatnonzero(np.diff(starts // segment_terms)) + 1), len(shard)]
+    found = (_search_segment(block, shard[first:end], k, skip_own_id) for first, end in pairwise(bounds))
+    return reduce(lambda best, more: _best_per_query(pa.concat_tables([best, more]), k), found)
+
+
+def _best_per_query(found: pa.Table, k: int) -> pa.Table:
+    ordered = found.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+    query_ids = ordered["query_id"].to_numpy()
+    return ordered.filter(np.arange(len(query_ids)) - np.searchsorted(query_ids, query_ids) < k)
+
+
+def _search_segment(block: pa.Table, segment: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
+    ids, postings = segment["vec_id"].to_numpy(), _postings(segment)
+    score_type = segment["weights"].type.value_type
     query_ids, best_ids, best_scores = [], [], []
     for query_id, terms, weights in _rows(block):
         scores = np.zeros(len(ids), score_type.to_pandas_dtype())
@@ -125,17 +149,17 @@ def _rows(vectors: pa.Table) -> Iterator[tuple[int, list, list]]:
         yield tuple(value.as_py() for value in row)
 
 
-def _postings(shard: pa.Table) -> Postings:
+def _postings(segment: pa.Table) -> Postings:
     """The rows and weights of each term. A term that most rows have keeps a weight for all, which adds up faster."""
-    terms, weights = (pc.list_flatten(shard[name]).to_numpy() for name in ("terms", "weights"))
-    rows = np.repeat(np.arange(len(shard)), pc.list_value_length(shard["terms"]).to_numpy())
+    terms, weights = (pc.list_flatten(segment[name]).to_numpy() for name in ("terms", "weights"))
+    rows = np.repeat(np.arange(len(segment)), pc.list_value_length(segment["terms"]).to_numpy())
     order = np.argsort(terms, kind="stable")
     distinct, starts = np.unique(terms[order], return_index=True)
     postings = {}
     for term, (start, end) in zip(distinct.tolist(), pairwise([*starts, len(order)])):
         own = order[start:end]
-        if 2 * len(own) > len(shard):
-            dense = np.zeros(len(shard), weights.dtype)
+        if 2 * len(own) > len(segment):
+            dense = np.zeros(len(segment), weights.dtype)
             dense[rows[own]] = weights[own]
             postings[term] = slice(None), dense
         else:

@@ -32,7 +32,8 @@ def test_many_blocks_and_shards_find_what_scoring_every_pair_finds(kind, unit, s
     rows = [(n, list(own), list(own.values())) for n, own in vectors.items()]
     odd = [(None, [1], [unit]), (900, None, None), (910, [1], [None]), (920, [None], [unit]), (930, [1, 2], [unit])]
     table = with_clashing_columns(frame(f"vec_id int, terms array<int>, weights array<{kind}>", rows + rows[:90] + odd))
-    found = top_k_inner_products(table.where("vec_id % 10 = 0"), table, 5, skip_own_id, block_terms=60, shard_terms=200)
+    sizes = {"block_terms": 60, "shard_terms": 200, "segment_terms": 40}
+    found = top_k_inner_products(table.where("vec_id % 10 = 0"), table, 5, skip_own_id, **sizes)
     queries = {n: own for n, own in vectors.items() if n % 10 == 0}
     assert sorted(map(tuple, found.collect())) == scored_one_by_one(queries, vectors, 5, skip_own_id)
     assert "Broadcast" not in plan_of(found) and "Cartesian" not in plan_of(found)
