@@ -2,9 +2,11 @@
 
 Passages that speak of licensing are compared with templates by the cosine of sparse TF-IDF vectors of words and word
 pairs: a join on the term and a sum. Licences are inherited by joining each directory's ancestors to the directories
-that hold a licence file. All of it is DataFrame operations, and of the texts only those passages are shuffled.
+that hold a licence file. All of it is DataFrame operations, and of the texts only those passages and the words around
+their cues are shuffled.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +22,7 @@ CUES = ("licens", "licenc", "reserved", "hereby", "redistribut", "unencumbered",
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
 _BLANK_LINE = r"\n[ \t\r#*/;%-]*\n"
+_SENTENCE_END = r"(?<=[.!?])\s+"
 _FILE_KEY = ["path_hash", "text_hash"]
 
 
@@ -31,9 +34,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``path`` with its ``license``, the ``similarity`` of the match and ``declared_in``.
 
-    ``templates`` are pairs of a licence and a wording. The whole text is searched: each line and each paragraph with
-    one of the lower-case ``cues`` is a passage, and so is all of a licence file (LICENSE, COPYING and the like). The
-    most similar template wins, ties by licence name; reserving all rights counts only where nothing is granted.
+    ``templates`` are pairs of a licence and a wording. The whole text is searched: each line, sentence and paragraph
+    with one of the lower-case ``cues`` is a passage, and so is all of a licence file (LICENSE, COPYING and the like).
+    To find notices amid other words, each template is also compared with every window of its own length around a cue.
+
+    A licence that both a passage and a window show comes first, with the passage's similarity. Then the most similar
+    wins, ties by licence name; reserving all rights counts only where nothing is granted.
 
     A file without a match inherits from the nearest directory above it that holds a licence file, and ``declared_in``
     is then that file. One that is not recognised passes on a null licence, not that of a directory further up. Null
@@ -44,9 +50,12 @@ def scan_licenses(
     keyed = files.select("doc_id", "path", "text", *key)
     with Scratch(files.sparkSession, release_shuffles=True) as scratch:
         weights = scratch.table(_template_weights(files.sparkSession, templates))
-        passages = scratch.table(keyed.select("doc_id", "path", *_FILE_KEY, _passages(cues).alias("passages")))
-        best = scratch.table(_best_matches(passages, weights, len(templates), min_similarity))
-        own = enrich(passages.drop("passages"), Lookup(best, _FILE_KEY)).drop(*_FILE_KEY)
+        longest = weights.select(F.inline("postings")).agg(F.max("length")).first()[0] or 1
+        parts = {"passages": _passages(cues), "surroundings": _surroundings(cues, longest - 1)}
+        excerpts = scratch.table(keyed.withColumns(parts).drop("text"))
+        scoring = (excerpts, weights, len(templates), min_similarity)
+        best = scratch.table(_best_matches(_passage_matches(*scoring), _window_matches(*scoring, scratch)))
+        own = enrich(excerpts.drop(*parts), Lookup(best, _FILE_KEY)).drop(*_FILE_KEY)
         own = stored(own.withColumn("directory", F.regexp_extract("path", "(?s)^(.*/)", 1)))
     found = enrich(own, Lookup(stored(_inherited(own)), ["directory"]))
     declared = F.when(F.col("license").isNotNull(), _declaration()).otherwise(F.col("inherited"))
@@ -57,10 +66,39 @@ def _passages(cues: Sequence[str]) -> Column:
     def has_cue(text: Column) -> Column:
         return let(F.lower(text), lambda lowered: F.exists(F.lit(list(cues)), lambda cue: lowered.contains(cue)))
 
+    def with_sentences(part: Column) -> Column:
+        return F.array_prepend(F.filter(F.split(part, _SENTENCE_END), has_cue), part)
+
     text = F.col("text")
     whole = F.when(F.col("path").rlike(_LICENSE_FILE), F.array(text)).otherwise(F.array())
     parts = F.filter(F.concat(lines_of(text), F.split(text, _BLANK_LINE), whole), has_cue)
-    return F.when(has_cue(text), F.array_distinct(parts))
+    return F.when(has_cue(text), F.array_distinct(F.flatten(F.transform(parts, with_sentences))))
+
+
+def _surroundings(cues: Sequence[str], reach: int) -> Column:
+    """For each word with a cue, the ``nearby`` words up to ``reach`` on either side, and its index ``cue_at`` there."""
+    spelled = [re.findall(r"[^\W_]+", cue.replace("licenc", "licens")) for cue in cues]
+    any_cue = "|".join(sorted({r"[^\p{L}\p{N}]+".join(words) for words in spelled if words})) or "(?!)"
+
+    def around(words: Column, at: Column) -> Column:
+        before = F.least(at, F.lit(reach))
+        nearby = F.array_join(F.slice(words, at - before + 1, before + 1 + reach), " ")
+        return F.struct(nearby.alias("nearby"), before.alias("cue_at"))
+
+    def around_cues(words: Column) -> Column:
+        marked = F.split(F.regexp_replace(F.array_join(words, " "), f"(?={any_cue})", "!"), " ")
+        places = F.array_compact(F.transform(marked, lambda word, at: F.when(word.contains("!"), at)))
+        return F.array_distinct(F.transform(places, lambda at: around(words, at)))
+
+    return F.when(_folded("text").rlike(any_cue), let(_words("text"), around_cues))
+
+
+def _folded(text: str) -> Column:
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+
+
+def _words(text: str) -> Column:
+    return matches(_folded(text), r"[\p{L}\p{N}]+")
 
 
 def _term_counts(texts: DataFrame, text: str) -> DataFrame:
@@ -78,8 +116,7 @@ def _term_counts(texts: DataFrame, text: str) -> DataFrame:
         count = lasts[number] - F.coalesce(F.get(lasts, number - 1), F.lit(-1))
         return F.struct(terms[lasts[number]].alias("term"), (1 + F.log(count)).alias("tf"))
 
-    words = matches(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), r"[\p{L}\p{N}]+")
-    return texts.select(*texts.drop(text).columns, F.inline(let(let(words, with_pairs), counted)))
+    return texts.select(*texts.drop(text).columns, F.inline(let(let(_words(text), with_pairs), counted)))
 
 
 def _rarity(holders: Column, templates: int) -> Column:
@@ -88,21 +125,32 @@ def _rarity(holders: Column, templates: int) -> Column:
 
 
 def _template_weights(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per ``term``, its ``idf`` and its ``postings``: its weight in the unit vector of each template that has it."""
+    """Per ``term``, its ``idf`` and its ``postings``: its weight in the unit vector of each template that has it.
+
+    A posting also gives the template's ``length`` in words and the ``magnitude`` of its vector before scaling.
+    """
     licenses, wordings = ([template[part] for template in templates] for part in range(2))
     listed = F.arrays_zip(*[F.lit(values).cast("array<string>") for values in (licenses, wordings)])
     rows = spark.range(1, numPartitions=1).select(F.posexplode(listed)).select("pos", "col.*")
-    terms = _term_counts(rows.toDF("template", "license", "wording"), "wording")
+    rows = rows.toDF("template", "license", "wording").withColumn("length", F.size(_words("wording")))
+    terms = _term_counts(rows, "wording")
     terms = terms.withColumn("idf", _rarity(F.count("*").over(Window.partitionBy("term")), len(templates)))
     weight = F.col("tf") * F.col("idf")
-    terms = terms.withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
-    return terms.groupBy("term", "idf").agg(F.collect_list(F.struct("template", "license", "weight")).alias("postings"))
+    terms = terms.withColumn("magnitude", F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
+    posting = F.struct("template", "license", "length", "magnitude", (weight / F.col("magnitude")).alias("weight"))
+    return terms.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
+
 
+def _digest(*columns: str) -> Column:
+    return F.unhex(F.sha2(F.concat_ws(" ", *columns), 256))
 
-def _best_matches(files: DataFrame, weights: DataFrame, templates: int, min_similarity: float) -> DataFrame:
-    """The ``license`` and ``similarity`` of each file that has a match. A notice is scored once for all its files."""
-    uses = files.select(*_FILE_KEY, F.explode("passages").alias("passage"))
-    uses = uses.withColumn("digest", F.unhex(F.sha2("passage", 256)))
+
+def _similar_templates(uses: DataFrame, weights: DataFrame, templates: int, min_similarity: float) -> DataFrame:
+    """The templates that each ``passage`` matches, by its ``digest``. A notice is scored once for all its uses.
+
+    ``explained`` is what subtracting the template takes off the squared length of the passage's vector: the weight of
+    the template's wording that is there, less that of the wording that is missing.
+    """
     terms = _term_counts(uses.select("digest", "passage").distinct(), "passage")
     # The weights come from the caller's list of templates, which does not grow with the files.
     terms = terms.join(F.broadcast(weights), "term", "left")
@@ -118,18 +166,71 @@ def _best_matches(files: DataFrame, weights: DataFrame, templates: int, min_simi
     products = hopeful.select("digest", "norm", F.inline("known")).join(F.broadcast(weights), "term")
     products = products.select("digest", "norm", "own", F.inline("postings"))
     cosine = F.round(F.sum(F.col("own") * F.col("weight") / F.col("norm")), 6)
-    scored = products.groupBy("digest", "template", "license").agg(cosine.alias("similarity"))
-    by_passage = _preferred(scored.where(F.col("similarity") >= min_similarity), ["digest"])
-    return _preferred(enrich(uses.drop("passage"), Lookup(by_passage, ["digest"]), how="inner"), _FILE_KEY)
+    magnitude = F.max("magnitude")
+    explained = F.round(magnitude * (2 * F.sum(F.col("own") * F.col("weight")) - magnitude), 6)
+    pairs = products.groupBy("digest", "template", "license", "length")
+    scored = pairs.agg(cosine.alias("similarity"), explained.alias("explained"))
+    return scored.where(F.col("similarity") >= min_similarity)
+
+
+def _passage_matches(files: DataFrame, weights: DataFrame, templates: int, min_similarity: float) -> DataFrame:
+    """Each ``license`` that a passage of a file matches, with its ``similarity``."""
+    uses = files.select(*_FILE_KEY, F.explode("passages").alias("passage")).withColumn("digest", _digest("passage"))
+    scored = _highest(_similar_templates(uses, weights, templates, min_similarity), ["digest"], "similarity")
+    return uses.join(scored, "digest").select(*_FILE_KEY, "license", "similarity")
+
+
+def _window_matches(
+    files: DataFrame, weights: DataFrame, templates: int, min_similarity: float, scratch: Scratch
+) -> DataFrame:
+    """The ``license`` and ``similarity`` of the notice at each cue of a file.
+
+    Of the templates that match there, the one that explains most wins. The most similar may be a mere part of the
+    notice, as the two-clause BSD conditions are of the three-clause ones.
+    """
+    uses = files.select(*_FILE_KEY, F.inline("surroundings")).withColumn("place", _digest("cue_at", "nearby"))
+    windows = scratch.table(_windows(uses.select("place", "nearby", "cue_at").distinct(), weights, min_similarity))
+    windows = windows.withColumn("digest", _digest("passage"))
+    scored = windows.join(_similar_templates(windows, weights, templates, min_similarity), ["digest", "length"])
+    by_place = _preferred(_highest(scored, ["place"], "similarity", "explained"), ["place"], "explained")
+    return enrich(uses.select(*_FILE_KEY, "place"), Lookup(by_place, ["place"]), how="inner").drop("place")
+
+
+def _windows(places: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
+    """Every ``passage`` of ``length`` words that holds a ``place``'s cue, for each template that could match there."""
+    shared = _term_counts(places.select("place", "nearby"), "nearby").join(F.broadcast(weights), "term")
+    pairs = shared.select("place", F.inline("postings")).groupBy("place", "template", "length")
+    # No window's cosine exceeds the share of a template's length that lies in terms near the cue.
+    bounds = pairs.agg(F.round(F.sqrt(F.sum(F.col("weight") ** 2)), 6).alias("bound"))
+    lengths = bounds.where(F.col("bound") >= min_similarity).select("place", "length").distinct()
+    hopeful = places.join(lengths, "place").withColumn("words", F.split("nearby", " "))
+    at, length = F.col("cue_at"), F.col("length")
+    first, last = (F.greatest(start, F.lit(0)) for start in (at - length + 1, F.least(at, F.size("words") - length)))
+    windows = F.transform(F.sequence(first, last), lambda start: F.array_join(F.slice("words", start + 1, length), " "))
+    return hopeful.select("place", "length", F.explode(windows).alias("passage"))
+
+
+def _best_matches(by_passage: DataFrame, by_window: DataFrame) -> DataFrame:
+    """The ``license`` and ``similarity`` of each file that has a match."""
+    found = by_passage.withColumnRenamed("similarity", "of_passage").unionByName(
+        by_window.withColumnRenamed("similarity", "of_window"), allowMissingColumns=True
+    )
+    both_ways = (F.col("of_passage").isNotNull() & F.col("of_window").isNotNull()).cast("int")
+    merits = {"similarity": F.coalesce("of_passage", "of_window"), "both_ways": both_ways}
+    return _preferred(_highest(found, _FILE_KEY, "of_passage", "of_window").withColumns(merits), _FILE_KEY, "both_ways")
+
+
+def _highest(scored: DataFrame, keys: list[str], *scores: str) -> DataFrame:
+    return scored.groupBy(*keys, "license").agg(*[F.max(score).alias(score) for score in scores])
 
 
-def _preference() -> Column:
+def _preference(*merits: str) -> Column:
     name = F.col("license")
-    return F.struct(name.isNull(), name == PROPRIETARY, -F.col("similarity"), name)
+    return F.struct(name.isNull(), name == PROPRIETARY, *[-F.col(merit) for merit in (*merits, "similarity")], name)
 
 
-def _preferred(scored: DataFrame, keys: list[str]) -> DataFrame:
-    best = F.min_by(F.struct("license", "similarity"), _preference())
+def _preferred(scored: DataFrame, keys: list[str], merit: str) -> DataFrame:
+    best = F.min_by(F.struct("license", "similarity"), _preference(merit))
     return scored.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")
 
 

@@ -81,6 +81,45 @@ def test_wrapped_headers_are_found_and_mere_talk_of_licences_is_not():
     assert [found[n] for n in range(len(texts))] == [name for name, _ in headers] + [None] * (1 + len(ODD_TEXTS))
 
 
+def test_notices_are_found_beside_a_copyright_holder_or_in_running_prose():
+    lines = {
+        "Copyright (c) 2020 Acme Inc. All rights reserved.": PROPRIETARY,
+        "Copyright 2020 Jane Doe. Released under the MIT License.": "MIT",
+        "Licensed under the MIT License. See LICENSE in the project root for license information.": "MIT",
+        "All rights reserved.\nAcme has since had it released under the MIT License for anyone to use": "MIT",
+        "Photos by Jane Doe (CC-BY-NC 4.0) taken at the harbour": "CC-BY-NC-4.0",
+        "This work is licensed under the\nApache License, Version 2.0 as agreed with Acme last spring": "Apache-2.0",
+        "We reserved a table, and all rights of way were licensed under the old bridge act": None,
+        "Acme says this work is licensed under the Harbour License and nothing else": None,
+    }
+    reworded = "Licensed under the Apache License."
+    files = [(None, line) for line in [*lines, f"Copyright 2020 Jane Doe. {reworded} Ask Acme for details."]]
+    found = by_key(scan_licenses(file_table(files)), "doc_id", "license", "similarity")
+    assert [found[n] for n in range(len(lines))] == [(name, name and 1.0) for name in lines.values()]
+    assert found[len(lines)] == ("Apache-2.0", pytest.approx(best_cosine(reworded)[1], abs=1e-6))
+
+
+def test_every_template_is_found_in_the_middle_of_a_long_line(no_broadcasts):
+    filler = " ".join(re.findall(r"\w+", prose(random.Random(1), 150)))
+    files = [(None, " ".join([filler, *re.findall(r"\w+", wording), filler])) for _, wording in TEMPLATES]
+    found = by_key(scan_licenses(file_table(files)), "doc_id", "license", "similarity")
+    assert [found[n] for n in range(len(files))] == [(name, 1.0) for name, _ in TEMPLATES]
+
+
+def test_a_header_outweighs_a_part_of_it_and_a_passing_mention():
+    two, three = (" ".join(text.split()) for name, text in TEMPLATES if text.startswith("Redistribution"))
+    three = three.replace("the copyright holder", "Acme")
+    disclaimer = 'This software is provided by the copyright holders and contributors "as is", without warranty. ' * 3
+    texts = {
+        three: "BSD-3-Clause",
+        three.replace(". ", ".\n\n") + f"\n\n{disclaimer}": "BSD-3-Clause",
+        f"{two} {disclaimer}": "BSD-2-Clause",
+        f"{three}\n\nThe icons that Jane Doe drew come with the MIT License instead.": "BSD-3-Clause",
+    }
+    found = by_key(scan_licenses(file_table((None, text) for text in texts)), "doc_id", "license")
+    assert [found[n] for n in range(len(texts))] == list(texts.values())
+
+
 def test_the_nearest_licence_file_is_inherited(no_broadcasts):
     expected = {
         ("a/LICENSE", MIT): ("MIT", "a/LICENSE"),
