@@ -134,12 +134,17 @@ def outlet_volume_prediction(spark: SparkSession, input_dir: str, output_dir: st
 
 
 def volume_count_prediction(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, min_gain: float = 0.01, thinning: int = 3
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    min_gain: float = Patience.min_gain,
+    thinning: int = 1,
 ) -> DataFrame:
     """Predict whole units sold with the best of ten random settings, checked on a holdout and refitted.
 
-    A setting boosts until three rounds lower its folds' RMSE by less than the share ``min_gain``. The settings race:
-    after each block of rounds the best one in ``thinning`` goes on, and with 1 they all do.
+    Every setting boosts until five rounds lower its folds' RMSE by less than the share ``min_gain``. A ``thinning``
+    above 1 lets only the best one in so many go on after each block, which is faster but can miss a slow starter.
     """
     out = JobOutput(spark, output_dir)
     ratios = {"promotion_share": ratio("promotions", "price"), "people_per_price": ratio("avg_population", "net_price")}
@@ -153,7 +158,7 @@ def volume_count_prediction(
     space = FeatureSpace.fit(rows_of(rows, "train"), [*kept, "agency_mean", "price", "avg_population"], _TYPES)
     matrix = training_matrix(rows, IDS, space.for_trees(), "volume", keep=[*kept, "split", "fold"])
     candidates = random_grid(10, learning_rate=[0.25, 0.3], max_depth=[3, 4], min_leaf_rows=[20, 50, 100])
-    train, patience = rows_of(matrix, "train"), Patience(3, min_gain, first_block=9)
+    train, patience = rows_of(matrix, "train"), Patience(min_gain=min_gain)
     tuning = CrossValidation(boosted_regressor, train, fold_holdouts(8), "rmse", patience).race(candidates, thinning)
     out.report("tuning", tuning.record())
 

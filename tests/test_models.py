@@ -14,10 +14,12 @@ from featureworks.models.clusters import assign_clusters, fit_centres
 from featureworks.models.features import FeatureSpace, label_column, training_matrix
 from featureworks.models.network import fit_neural_regressor
 from featureworks.models.search import CrossValidation, grid, leaderboard
-from featureworks.models.stopping import Patience, early_stopping, splits_of
+from featureworks.models.stopping import Patience, StoppedFits, early_stopping, splits_of
 from featureworks.models.trees import feature_importance, loss_curve, predict_unweighted
 from featureworks.models.validation import fit_without, fold_holdouts, model_auc, per_segment, predict_unseen
+from featureworks.plans.sales.demand import volume_count_prediction
 from tests.frames import by_key, frame, values
+from tests.job_files import read_report
 
 
 @pytest.fixture(scope="module")
@@ -156,6 +158,23 @@ def test_a_race_finds_the_winner_of_a_full_search_with_fewer_rounds(matrix):
     assert validation.race(candidates[:2], thinning=1).record()["trials"] == full["trials"][:2]
 
 
+def test_the_volume_search_lets_a_slow_starter_win(spark, small_dir, tmp_path, monkeypatch):
+    # Losses made up for the test: the last setting trails after the first block and overtakes by 0.3% a tree.
+    quick, slow = [100 * 0.99 ** min(n, 15) for n in range(64)], [91 * 0.997 ** min(n, 24) for n in range(64)]
+    curves = iter([quick] * 9 + [slow])
+
+    def blocks(curve, patience):
+        for trees in range(patience.block_rounds, len(curve), 8):
+            best, stop = patience.stopping_point(curve[:trees])
+            yield StoppedFits(best, [curve[: stop or trees]], False, [], ended=stop is not None)
+
+    monkeypatch.setattr("featureworks.models.search.fits_by_block", lambda *given: blocks(next(curves), given[-1]))
+    volume_count_prediction(spark, small_dir, str(tmp_path))
+    tuning = read_report(tmp_path / "run-0001", "tuning")
+    assert [trial.get("best_round") for trial in tuning["trials"]] == [16] * 9 + [25]
+    assert tuning["best"] == tuning["trials"][-1]
+
+
 def test_guided_proposals_close_in_on_a_peak():
     bounds, tried, merits = {"a": (0.0, 1.0), "b": (0, 50)}, [], []
     for number in range(20):
