@@ -124,6 +124,7 @@ class Scratch:
     def __init__(self, spark: SparkSession, release_shuffles: bool = False):
         self._spark, self._switches_cleanup = spark, release_shuffles
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
+        self._tables: dict[DataFrame, OwnFolder] = {}
 
     def __enter__(self) -> "Scratch":
         self._switches_cleanup &= self._spark.conf.get(_SHUFFLE_CLEANUP) == "false"
@@ -139,5 +140,16 @@ class Scratch:
     def new_path(self) -> str:
         return OwnFolder(self._spark, self._folder.path, "table").path
 
-    def table(self, df: DataFrame) -> DataFrame:
-        return write_table(df, self.new_path())
+    def table(self, df: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Write ``df`` and return it as read back. The table that it is ``replacing`` is then released."""
+        folder = OwnFolder(self._spark, self._folder.path, "table")
+        table = write_table(df, folder.path)
+        self._tables[table] = folder
+        self.release(replacing)
+        return table
+
+    def release(self, *tables: DataFrame | None) -> None:
+        """Free the room of tables before the block ends. Any that ``table`` did not return are left alone."""
+        for table in tables:
+            if folder := self._tables.pop(table, None):
+                folder.remove()
