@@ -1,78 +1,130 @@
-"""Boosting that can be continued.
+"""Boosting that can be continued, and boosting under Huber's loss.
 
-MLlib trains a fixed number of rounds and cannot resume. A long run is therefore made of blocks: each further block is
-an MLlib regressor of what the trees so far still get wrong, and its trees are appended to theirs. As in any MLlib fit,
-a block's first tree has full weight. Only the JVM model classes have a public constructor that takes a list of trees.
+MLlib trains a fixed number of rounds, cannot resume, and gives the first tree of every fit full weight. A run therefore
+begins with one MLlib fit and goes on with single MLlib trees. Each learns the gradient that a longer fit would have
+given it, and is appended at the same learning rate. Only the JVM model classes have a public constructor that takes a
+list of trees.
 """
 
-from collections.abc import Iterator
+from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureworks.functions.numbers import sigmoid
+from featureworks.sources.workspace import Scratch
+
 Booster = GBTClassifier | GBTRegressor
 BoostedModel = GBTClassificationModel | GBTRegressionModel
+_WeightedTrees = list[tuple[JavaObject, float]]
 
-BLOCK_ROUNDS = 16
-# Keeps a row that is predicted surely and wrongly from asking for an enormous step.
-_LEAST_CURVATURE = 0.01
+# The rows are stored with their running margin once this many trees have been added since the last time.
+_TREES_PER_STORED_MARGIN = 24
+# A quantile's rank is off by at most one part in this many, whatever the number of rows.
+_QUANTILE_ACCURACY = 10_000
 _TREE_SETTINGS = ["stepSize", "maxDepth", "maxBins", "minInstancesPerNode", "subsamplingRate", "featureSubsetStrategy"]
 
 
-def boost_in_blocks(estimator: Booster, train: DataFrame, block_rounds: int = BLOCK_ROUNDS) -> Iterator[BoostedModel]:
-    """Ever longer models, up to the estimator's rounds: first ``block_rounds``, then each time half as many more."""
-    limit = estimator.getMaxIter()
-    first = {estimator.maxIter: min(block_rounds, limit), estimator.stepSize: _first_step(estimator, train)}
-    model = estimator.copy(first).fit(train)
-    yield model
-    settings = {name: estimator.getOrDefault(name) for name in _TREE_SETTINGS}
-    settings["lossType"] = estimator.getLossType() if isinstance(estimator, GBTRegressor) else "squared"
-    while (done := model.getNumTrees) < limit:
-        rounds = min(max(done // 2, 1), limit - done)
-        block = GBTRegressor(maxIter=rounds, seed=estimator.getSeed() + done, weightCol="row_weight", **settings)
-        fitted = block.fit(_still_to_learn(model, train))
-        earlier, later = model._java_obj, fitted._java_obj
-        trees, weights = _joined(earlier.trees(), later.trees()), _joined(earlier.treeWeights(), later.treeWeights())
-        yield (model := _with_trees(model, trees, weights))
+class HuberRegressor(GBTRegressor):
+    """Boosted trees under Huber's loss, which is squared up to a threshold and linear beyond it.
+
+    The threshold of each round is the ``quantile`` of the absolute residuals (Friedman, "Greedy Function
+    Approximation", 2001). Rows beyond it are weighed down in proportion, which makes a least-squares tree a step
+    towards the Huber minimum. The model starts from the median label and is an ordinary ``GBTRegressionModel``.
+    """
+
+    def __init__(self, quantile: float, **settings: Any):
+        if not 0 < quantile <= 1:
+            raise ValueError(f"the quantile must be above 0 and at most 1, not {quantile}")
+        super().__init__(**settings)
+        self.quantile = quantile
+
+    def _fit(self, dataset: DataFrame) -> GBTRegressionModel:
+        with Scratch(dataset.sparkSession) as scratch:
+            return BoostingRun(self, dataset, scratch).grow_to(self.getMaxIter())
+
+
+class BoostingRun:
+    """A fit on rows of ``features``, ``label`` and ``row_weight`` that can be made longer while ``scratch`` lasts."""
+
+    def __init__(self, estimator: Booster, train: DataFrame, scratch: Scratch):
+        self._estimator, self._scratch = estimator, scratch
+        self._settings = {name: estimator.getOrDefault(name) for name in _TREE_SETTINGS}
+        self._rows, self._trees_in_margin = train.withColumn("margin", F.lit(0.0)), 0
+        self._trees: _WeightedTrees = []
+
+    def grow_to(self, rounds: int) -> BoostedModel:
+        """The model after ``rounds``, of which only those not yet trained cost anything."""
+        if not self._trees:
+            self._trees = _trees_of(self._first_fit(rounds))
+        while len(self._trees) < rounds:
+            rows = self._with_margin()
+            ((tree, _),) = _trees_of(self._next_tree(rows, *self._still_to_learn(rows)))
+            self._trees.append((tree, self._estimator.getStepSize()))
+        is_classifier = isinstance(self._estimator, GBTClassifier)
+        return _model_of(self._trees[:rounds], GBTClassificationModel if is_classifier else GBTRegressionModel)
+
+    def _first_fit(self, rounds: int) -> BoostedModel:
+        estimator = self._estimator
+        if not isinstance(estimator, HuberRegressor):
+            return estimator.copy({estimator.maxIter: rounds}).fit(self._rows)
+        rows = self._rows.withColumn("margin", F.lit(_quantile(self._rows, F.col("label"), 0.5)))
+        gradient, weight = self._still_to_learn(rows)
+        # The first tree has full weight, so it holds the median as well as its own step.
+        return self._next_tree(rows, F.col("margin") + estimator.getStepSize() * gradient, weight)
+
+    def _next_tree(self, rows: DataFrame, label: Column, weight: Column) -> GBTRegressionModel:
+        seed = self._estimator.getSeed() + len(self._trees)
+        tree = GBTRegressor(maxIter=1, seed=seed, weightCol="row_weight", **self._settings)
+        return tree.fit(rows.select("features", label.alias("label"), weight.alias("row_weight")))
+
+    def _with_margin(self) -> DataFrame:
+        """The rows with the weighted sum of all trees so far, of which only the latest are evaluated."""
+        latest = self._trees[self._trees_in_margin :]
+        rows = _model_of(latest, GBTRegressionModel).transform(self._rows)
+        rows = rows.selectExpr("features", "label", "row_weight", "margin + prediction AS margin")
+        if len(latest) < _TREES_PER_STORED_MARGIN:
+            return rows
+        self._rows, self._trees_in_margin = self._scratch.table(rows, replacing=self._rows), len(self._trees)
+        return self._rows
+
+    def _still_to_learn(self, rows: DataFrame) -> tuple[Column, Column]:
+        """The negative gradient on MLlib's scale, where a classifier's margin is half the log odds, and its weight."""
+        residual, weight = F.col("label") - F.col("margin"), F.col("row_weight")
+        if isinstance(self._estimator, GBTClassifier):
+            return 4 * (F.col("label") - sigmoid(2 * F.col("margin"))), weight
+        if self._estimator.getLossType() == "absolute":
+            return F.when(residual < 0, -1.0).otherwise(1.0), weight
+        if isinstance(self._estimator, HuberRegressor):
+            size = F.abs(residual)
+            threshold = _quantile(rows, size, self._estimator.quantile)
+            weight = F.when(size > threshold, weight * threshold / size).otherwise(weight)
+        return 2 * residual, weight
 
 
 def first_rounds(model: BoostedModel, rounds: int) -> BoostedModel:
     """The model as it was after ``rounds``, without training again."""
     if rounds >= model.getNumTrees:
         return model
-    return _with_trees(model, model._java_obj.trees()[:rounds], model._java_obj.treeWeights()[:rounds])
-
-
-def _first_step(estimator: Booster, train: DataFrame) -> float:
-    """MLlib's classifier takes Newton's step only if the classes weigh the same; a rare class needs a longer one."""
-    if isinstance(estimator, GBTRegressor):
-        return estimator.getStepSize()
-    share = train.agg(F.sum(F.col("label") * F.col("row_weight")) / F.sum("row_weight")).first()[0]
-    return min(estimator.getStepSize() / (4 * max(share * (1 - share), _LEAST_CURVATURE)), 1.0)
+    return _model_of(_trees_of(model)[:rounds], type(model))
 
 
-def _still_to_learn(model: BoostedModel, train: DataFrame) -> DataFrame:
-    """A regressor's residuals, or the weighted Newton steps of a classifier, whose trees give half the log odds."""
-    if isinstance(model, GBTRegressionModel):
-        step, weight = F.col("label") - F.col("prediction"), F.col("row_weight")
-    else:
-        p = vector_to_array(F.col("probability"))[1]
-        curvature = F.greatest(p * (1 - p), F.lit(_LEAST_CURVATURE))
-        step, weight = (F.col("label") - p) / curvature / 2, F.col("row_weight") * curvature
-    return model.transform(train).select("features", step.alias("label"), weight.alias("row_weight"))
+def _quantile(rows: DataFrame, value: Column, share: float) -> float:
+    return rows.select(value.alias("value")).approxQuantile("value", [share], 1 / _QUANTILE_ACCURACY)[0]
 
 
-def _joined(first, second):
-    java = SparkSession.active()._jvm.java
-    both = java.lang.reflect.Array.newInstance(first.getClass().getComponentType(), len(first) + len(second))
-    java.lang.System.arraycopy(first, 0, both, 0, len(first))
-    java.lang.System.arraycopy(second, 0, both, len(first), len(second))
-    return both
+def _trees_of(model: BoostedModel) -> _WeightedTrees:
+    return list(zip(model._java_obj.trees(), model.treeWeights))
 
 
-def _with_trees(like: BoostedModel, trees, weights) -> BoostedModel:
-    constructor = getattr(SparkSession.active()._jvm, like._java_obj.getClass().getName())
-    return type(like)(constructor(like.uid, trees, weights))
+def _model_of(weighted: _WeightedTrees, kind: type[BoostedModel]) -> BoostedModel:
+    gateway = SparkSession.active().sparkContext._gateway
+    tree_class = getattr(gateway.jvm, "org.apache.spark.ml.regression.DecisionTreeRegressionModel")
+    trees, weights = (gateway.new_array(element, len(weighted)) for element in (tree_class, gateway.jvm.double))
+    for place, (tree, weight) in enumerate(weighted):
+        trees[place], weights[place] = tree, weight
+    constructor = getattr(gateway.jvm, f"{kind.__module__}.{kind.__name__}".replace("pyspark", "org.apache.spark"))
+    return kind(constructor(kind.__name__, trees, weights))

@@ -26,11 +26,16 @@ from featureworks.sources.workspace import checkpoint, spread
 _LEVELS_IN_A_PLAN = 10_000
 
 
+def feature_metadata(width: int, levels: Mapping[int, int] | None = None) -> dict:
+    """How MLlib is told a vector's width, and by ``levels`` how many category codes some of its positions have."""
+    nominal = [{"idx": position, "num_vals": count} for position, count in (levels or {}).items()]
+    return {"ml_attr": {"num_attrs": width} | ({"attrs": {"nominal": nominal}} if nominal else {})}
+
+
 def feature_vector(values: ColumnLike, width: int, levels: Mapping[int, int] | None = None) -> Column:
     """An array as the column ``features``. ``levels`` tells trees which positions hold category codes."""
-    nominal = [{"idx": position, "num_vals": count} for position, count in (levels or {}).items()]
-    attributes = {"num_attrs": width} | ({"attrs": {"nominal": nominal}} if nominal else {})
-    return array_to_vector(col(values).cast("array<double>")).alias("features", metadata={"ml_attr": attributes})
+    vector = array_to_vector(col(values).cast("array<double>"))
+    return vector.alias("features", metadata=feature_metadata(width, levels))
 
 
 def sparse_vector(numbers: Sequence[Column], indicators: Sequence[Column], width: int) -> Column:
@@ -44,13 +49,13 @@ def sparse_vector(numbers: Sequence[Column], indicators: Sequence[Column], width
     }
     # Parsing is the only built-in way to make a sparse vector without a description of every position in the plan.
     parsed = F.from_json(F.to_json(F.struct(F.struct(*named(parts)).alias("v"))), StructType().add("v", VectorUDT()))
-    return parsed["v"].alias("features", metadata={"ml_attr": {"num_attrs": width}})
+    return parsed["v"].alias("features", metadata=feature_metadata(width))
 
 
-def most_codes(matrix: DataFrame) -> int:
-    """The number of codes of the widest category among the features; 0 if there is none."""
+def category_sizes(matrix: DataFrame) -> dict[int, int]:
+    """The number of codes of each category among the features, by its position."""
     categories = matrix.schema["features"].metadata["ml_attr"].get("attrs", {}).get("nominal", [])
-    return max((category["num_vals"] for category in categories), default=0)
+    return {category["idx"]: category["num_vals"] for category in categories}
 
 
 def feature_count(matrix: DataFrame) -> int:

@@ -2,7 +2,6 @@
 
 import logging
 import math
-from collections import deque
 from collections.abc import Sequence
 from typing import Any, Literal
 
@@ -20,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import cols
-from featureworks.models.boosting import BLOCK_ROUNDS, Booster, boost_in_blocks
-from featureworks.models.features import feature_count, feature_vector, label_column, most_codes
+from featureworks.models.boosting import HuberRegressor
+from featureworks.models.features import category_sizes, feature_count, feature_metadata, feature_vector, label_column
 from featureworks.sources.workspace import shared_folder
 
 _log = logging.getLogger(__name__)
 _SEED = 17
+_USUAL_RATE = 0.3
 
 # Backstops far beyond where patience or a tolerance ends a fit. Reaching one is reported.
 MAX_ROUNDS = 4000
@@ -53,23 +53,35 @@ def _tree_settings(
     }
 
 
-def _boosting_settings(rounds: int = MAX_ROUNDS, learning_rate: float = 0.3, **trees: Any) -> dict[str, Any]:
+def _boosting_settings(rounds: int = MAX_ROUNDS, learning_rate: float | None = None, **trees: Any) -> dict[str, Any]:
     # MLlib's gradients are twice the usual ones. It also takes its first tree at full weight.
-    return {"maxIter": rounds, "stepSize": learning_rate / 2, **_tree_settings(**trees)}
+    step = {} if learning_rate is None else {"stepSize": learning_rate / 2}
+    return {"maxIter": rounds, **step, **_tree_settings(**trees)}
 
 
 def boosted_classifier(**settings: Any) -> GBTClassifier:
     """Boosted trees for a 0/1 label.
 
     The settings are ``rounds``, ``learning_rate``, ``max_depth`` or ``leaves``, ``min_leaf_rows``, ``row_share``,
-    ``feature_share``, ``bins`` and ``seed``. Any other is an error. Leave ``rounds`` out for early stopping.
+    ``feature_share``, ``bins`` and ``seed``. Any other is an error. Leave ``rounds`` out for early stopping. A stated
+    rate holds for every tree after the first. Without one it is 0.3 for classes of equal weight, and up to 1 for a
+    rare class, whose gradients are smaller.
     """
     return GBTClassifier(**_boosting_settings(**settings))
 
 
-def boosted_regressor(loss: Literal["squared", "absolute"] = "squared", **settings: Any) -> GBTRegressor:
-    """Boosted trees for a number, with the settings of ``boosted_classifier``."""
-    return GBTRegressor(lossType=loss, **_boosting_settings(**settings))
+def boosted_regressor(
+    loss: Literal["squared", "absolute", "huber"] = "squared",
+    learning_rate: float = _USUAL_RATE,
+    huber_quantile: float = 0.9,
+    **settings: Any,
+) -> GBTRegressor:
+    """Boosted trees for a number, with the settings of ``boosted_classifier``.
+
+    Huber's loss treats as outliers, in each round, the residuals beyond the ``huber_quantile`` of their sizes.
+    """
+    boosting = _boosting_settings(learning_rate=learning_rate, **settings)
+    return HuberRegressor(huber_quantile, **boosting) if loss == "huber" else GBTRegressor(lossType=loss, **boosting)
 
 
 def random_forest(trees: int, feature_share: float = 0.5, **settings: Any) -> RandomForestRegressor:
@@ -112,14 +124,12 @@ def gaussian_naive_bayes() -> NaiveBayes:
     return NaiveBayes(modelType="gaussian", weightCol="row_weight")
 
 
-def fit(estimator: Estimator, matrix: DataFrame, block_rounds: int = BLOCK_ROUNDS) -> Model:
-    """Fit on the labelled rows of a training matrix. Boosting runs in the same blocks as when it is stopped early.
+def fit(estimator: Estimator, matrix: DataFrame) -> Model:
+    """Fit on the labelled rows of a training matrix.
 
     Without labelled rows, as in a fold of a tiny table, the model knows nothing: it predicts 0, or equal chances.
     """
     estimator, train = ready_to_fit(estimator, matrix)
-    if isinstance(estimator, Booster):
-        return deque(boost_in_blocks(estimator, train, block_rounds), maxlen=1).pop()
     model = estimator.fit(train)
     if estimator.hasParam("tol") and model._java_obj.summary().totalIterations() >= MAX_STEPS:
         _log.warning("%s has not converged after %d steps", type(estimator).__name__, MAX_STEPS)
@@ -127,18 +137,30 @@ def fit(estimator: Estimator, matrix: DataFrame, block_rounds: int = BLOCK_ROUND
 
 
 def ready_to_fit(estimator: Estimator, matrix: DataFrame) -> tuple[Estimator, DataFrame]:
-    """A copy of the estimator, with as many bins as the widest category has codes, and the rows for it."""
+    """A copy of the estimator with the settings that depend on the data, and the rows for it."""
     shared_folder(matrix.sparkSession)
     train = matrix.where(F.col("label").isNotNull()).select("features", "label", "row_weight")
-    codes = most_codes(matrix) if estimator.hasParam("maxBins") else 0
+    sizes = category_sizes(matrix) if estimator.hasParam("maxBins") else {}
+    codes = max(sizes.values(), default=0)
     rows = len(train.select().take(max(codes, 1)))
     if not rows:
         _log.warning("no labelled rows for %s; its predictions will be constant", type(estimator).__name__)
         train = _uninformative_rows(matrix)
     elif rows < codes:
-        # MLlib refuses a category with more codes than there are rows, so those few rows see the codes as numbers.
-        train = train.withMetadata("features", {"ml_attr": {"num_attrs": feature_count(matrix)}})
-    return estimator.copy({estimator.maxBins: max(estimator.getMaxBins(), codes)} if codes else {}), train
+        # MLlib refuses a category with more codes than there are rows.
+        narrow = {position: size for position, size in sizes.items() if size <= rows}
+        _log.warning("features %s have more codes than the %d rows, and count as numbers", sizes.keys() - narrow, rows)
+        train = train.withMetadata("features", feature_metadata(feature_count(matrix), narrow))
+    settings = {estimator.maxBins: max(estimator.getMaxBins(), codes)} if codes else {}
+    if isinstance(estimator, GBTClassifier) and not estimator.isSet("stepSize"):
+        settings[estimator.stepSize] = _rate_for_classes(train) / 2
+    return estimator.copy(settings), train
+
+
+def _rate_for_classes(train: DataFrame) -> float:
+    """MLlib's classifier takes Newton's step only if the classes weigh the same; a rare class needs a longer one."""
+    share = train.agg(F.sum(F.col("label") * F.col("row_weight")) / F.sum("row_weight")).first()[0]
+    return _USUAL_RATE / max(4 * share * (1 - share), _USUAL_RATE)
 
 
 def _uninformative_rows(matrix: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 import statistics
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Literal
@@ -10,12 +10,13 @@ from typing import Literal
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.sql import Column, DataFrame
 
-from featureworks.models.boosting import BLOCK_ROUNDS, BoostedModel, Booster, boost_in_blocks, first_rounds
+from featureworks.models.boosting import BoostedModel, Booster, BoostingRun, first_rounds
 from featureworks.models.features import is_labelled
 from featureworks.models.learners import fit, predict, ready_to_fit
 from featureworks.models.trees import loss_curve, scores_by_round
 from featureworks.operators.metrics import log_loss, roc_auc
 from featureworks.parallel import in_parallel
+from featureworks.sources.workspace import Scratch
 
 # The rows to train on, and the labelled rows to judge by.
 Split = tuple[DataFrame, DataFrame]
@@ -25,17 +26,13 @@ Split = tuple[DataFrame, DataFrame]
 class Patience:
     """Stop ``rounds`` after the best so far. To be better, a loss must fall by more than the share ``min_gain``.
 
-    Without such a share, enough data lets ever tinier gains go on for thousands of rounds.
+    Without such a share, enough data lets ever tinier gains go on for thousands of rounds. Boosting trains its
+    ``first_block`` of rounds in one piece, which is cheaper per round; that never changes where it stops.
     """
 
     rounds: int = 5
     min_gain: float = 0.002
-    first_block: int = BLOCK_ROUNDS
-
-    @property
-    def block_rounds(self) -> int:
-        """How many boosting rounds to train before the first look at their losses."""
-        return max(self.first_block, 3 * self.rounds)
+    first_block: int = 16
 
     def stopping_point(self, losses: Sequence[float]) -> tuple[int, int | None]:
         """The best round, counted from 1, and the round at which patience runs out, if it does."""
@@ -53,26 +50,18 @@ class StoppedFits:
     """A model per split as of their common ``best_round``, and each split's result for every round until they stopped.
 
     A split that has no rows to judge by has an empty curve. ``ran_out`` says that the limit on rounds came first.
-    Fits that have not ``ended`` were still gaining after their latest block.
     """
 
     best_round: int
     curves: list[list[float]]
     ran_out: bool
     _longest: list[BoostedModel]
-    ended: bool = True
-
-    @property
-    def best_mean(self) -> float:
-        return _means(self.curves)[self.best_round - 1]
 
     @property
     def models(self) -> list[BoostedModel]:
         return [first_rounds(model, self.best_round) for model in self._longest]
 
     def record(self) -> dict:
-        if not self.ended:
-            return {"left_after_round": len(means := _means(self.curves)), "mean_per_round": means}
         return {
             "best_round": self.best_round,
             "best_per_split": [curve[self.best_round - 1] for curve in self.curves if curve],
@@ -102,30 +91,24 @@ def early_stopping(
 ) -> StoppedFits:
     """Boost on all splits side by side until their mean held-out RMSE, log loss or AUC stops improving.
 
-    If no split has rows to judge by, all rounds of the first block count.
+    After the first block, training goes on only as far as the patience that is left, so no later round is wasted. If
+    no split has rows to judge by, all rounds of the first block count.
     """
-    return next(fits for fits in fits_by_block(estimator, splits, patience, metric) if fits.ended)
-
-
-def fits_by_block(
-    estimator: Booster, splits: Sequence[Split], patience: Patience, metric: Literal["loss", "auc"] = "loss"
-) -> Iterator[StoppedFits]:
-    """The state of ``early_stopping`` after each block of rounds. A block is trained only when it is asked for."""
-    prepared = in_parallel(lambda split: ready_to_fit(estimator, split[0]), splits)
-    runs, curves = [boost_in_blocks(*own, patience.block_rounds) for own in prepared], [[] for _ in splits]
-    ended = False
-    while not ended:
-        models = in_parallel(next, runs)
-        if metric == "auc":
-            curves = _with_new_aucs(curves, models, splits)
-        else:
-            curves = in_parallel(lambda number: loss_curve(models[number], splits[number][1]), range(len(splits)))
-        rounds, means = models[0].getNumTrees, _means(curves)
-        losses = [-mean for mean in means] if metric == "auc" else means
-        best, stop = patience.stopping_point(losses) if losses else (rounds, rounds)
-        ran_out = not stop and rounds == estimator.getMaxIter()
-        ended = ran_out or stop is not None
-        yield StoppedFits(best, [curve[:stop] for curve in curves], ran_out, models, ended)
+    limit, curves = estimator.getMaxIter(), [[] for _ in splits]
+    rounds = min(max(patience.first_block, patience.rounds + 1), limit)
+    with Scratch(splits[0][0].sparkSession) as scratch:
+        runs = in_parallel(lambda split: BoostingRun(*ready_to_fit(estimator, split[0]), scratch), splits)
+        while True:
+            models = in_parallel(lambda run: run.grow_to(rounds), runs)
+            if metric == "auc":
+                curves = _with_new_aucs(curves, models, splits)
+            else:
+                curves = in_parallel(lambda number: loss_curve(models[number], splits[number][1]), range(len(splits)))
+            losses = [-mean if metric == "auc" else mean for mean in _means(curves)]
+            best, stop = patience.stopping_point(losses) if losses else (rounds, rounds)
+            if stop or rounds == limit:
+                return StoppedFits(best, [curve[:stop] for curve in curves], not stop, models)
+            rounds = min(best + patience.rounds, limit)
 
 
 def stop_then_refit(
@@ -137,7 +120,7 @@ def stop_then_refit(
 ) -> tuple[BoostedModel, StoppedFits]:
     """Let the holdouts choose the number of rounds, then train that many on all labelled rows."""
     stopped = early_stopping(estimator, splits_of(matrix, holdouts), patience, metric)
-    return fit(estimator.copy({estimator.maxIter: stopped.best_round}), matrix, patience.block_rounds), stopped
+    return fit(estimator.copy({estimator.maxIter: stopped.best_round}), matrix), stopped
 
 
 def fit_network(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.columns import col, cols, total
 from featureworks.functions.numbers import flag, ratio
-from featureworks.models.boosting import BLOCK_ROUNDS
 from featureworks.models.features import is_labelled, rows_of
 from featureworks.models.learners import fit, predict
 from featureworks.models.stopping import StoppedFits, early_stopping, splits_of
@@ -57,30 +56,34 @@ def fit_stopping_on(estimator: Estimator, matrix: DataFrame, holdouts: Sequence[
 
 
 def predict_unseen(
-    models: Sequence[Model], matrix: DataFrame, holdouts: Sequence[Column], name: str = "score"
+    models: Sequence[Model | None],
+    matrix: DataFrame,
+    holdouts: Sequence[Column],
+    name: str = "score",
+    features: Sequence[Column] = (),
 ) -> DataFrame:
     """Add the mean prediction of the ``n_models`` models that did not train on a row; null if there are none.
 
     With folds, a labelled row gets its out-of-fold prediction and an unlabelled one the mean of all
-    models. It takes one scan and no shuffle, and a model is only evaluated where it counts.
+    models. It takes one scan and no shuffle, and a model is only evaluated where it counts. Each model may have
+    its own ``features``. One that is ``None`` makes the rows null that it would count for.
     """
     unseen = [~is_labelled() | holdout for holdout in holdouts]
     rows = matrix
     for number, model in enumerate(models):
-        rows = predict(model, rows, f"_model{number}")
+        rows, own = rows.withColumn("features", features[number]) if features else rows, f"_model{number}"
+        rows = rows.withColumn(own, F.lit(None).cast("double")) if model is None else predict(model, rows, own)
     summed = total(F.when(counts, F.col(f"_model{n}")).otherwise(0.0) for n, counts in enumerate(unseen))
     n_models = total(map(flag, unseen))
     return rows.select(*cols(matrix.columns), n_models.alias("n_models"), ratio(summed, n_models).alias(name))
 
 
-def check_then_refit(
-    estimator: Estimator, matrix: DataFrame, name: str = "score", block_rounds: int = BLOCK_ROUNDS
-) -> tuple[DataFrame, Model]:
+def check_then_refit(estimator: Estimator, matrix: DataFrame, name: str = "score") -> tuple[DataFrame, Model]:
     """Score ``train`` and ``valid`` rows with a model of the former, and ``test`` rows with one of both.
 
     Also returns that final model.
     """
-    checked, final = in_parallel(lambda rows: fit(estimator, rows, block_rounds), [rows_of(matrix, "train"), matrix])
+    checked, final = in_parallel(lambda rows: fit(estimator, rows), [rows_of(matrix, "train"), matrix])
     labelled = predict(checked, rows_of(matrix, "train", "valid"), name)
     return labelled.unionByName(predict(final, rows_of(matrix, "test"), name)), final
 
@@ -88,7 +91,7 @@ def check_then_refit(
 def per_segment(df: DataFrame, segment: str, model_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run a distributed fit and prediction for each of a few large segments, and unite the results.
 
-    For many small segments, use grouped aggregates such as ``trend_line``, or ``map_series``.
+    For any number of segments, use ``segments.SegmentLines`` or ``map_series``.
     """
     values = distinct_levels(df, segment, _MAX_SEGMENT_MODELS)
     parts = [df.where(col(segment) == value) for value in values] or [df.where(F.lit(False))]

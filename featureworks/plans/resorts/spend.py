@@ -46,7 +46,7 @@ def early_stopping_curve(spark: SparkSession, input_dir: str, output_dir: str |
     matrix = training_matrix(stays, IDS, space.for_trees(), LABEL, keep=["split"])
     train, valid = rows_of(matrix, "train"), rows_of(matrix, "valid")
     learner = boosted_regressor(rounds=250, learning_rate=0.08, max_depth=2)
-    stopped = early_stopping(learner, [(train, valid)], Patience(20, min_gain=0))
+    stopped = early_stopping(learner, [(train, valid)], Patience(20, min_gain=0, first_block=250))
     out.model("best/model", stopped.models[0])
     space.save(spark, out.path("best/features.json"))
     ddl = "round_no int, train_rmse double, valid_rmse double, is_best boolean"

@@ -12,7 +12,6 @@ from featureworks.models.learners import boosted_regressor, fit, random_forest
 from featureworks.models.linear import cross_validated_line
 from featureworks.models.network import fit_neural_regressor
 from featureworks.models.search import CrossValidation, grid, random_grid
-from featureworks.models.stopping import Patience
 from featureworks.models.trees import importance_by_fold
 from featureworks.models.validation import check_then_refit, fit_stopping_on, fold_holdouts, predict_unseen
 from featureworks.operators.aggregates import aggregate
@@ -133,18 +132,11 @@ def outlet_volume_prediction(spark: SparkSession, input_dir: str, output_dir: st
     return scored.select(*IDS, is_labelled(), *kept, "prediction")
 
 
-def volume_count_prediction(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    min_gain: float = Patience.min_gain,
-    thinning: int = 1,
-) -> DataFrame:
+def volume_count_prediction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict whole units sold with the best of ten random settings, checked on a holdout and refitted.
 
-    Every setting boosts until five rounds lower its folds' RMSE by less than the share ``min_gain``. A ``thinning``
-    above 1 lets only the best one in so many go on after each block, which is faster but can miss a slow starter.
+    The number of rounds is one of the settings. Each is trained in full on all eight folds, and those that differ
+    only in their rounds share a fit.
     """
     out = JobOutput(spark, output_dir)
     ratios = {"promotion_share": ratio("promotions", "price"), "people_per_price": ratio("avg_population", "net_price")}
@@ -157,12 +149,11 @@ def volume_count_prediction(
     kept = [*ratios, "type_frequency"]
     space = FeatureSpace.fit(rows_of(rows, "train"), [*kept, "agency_mean", "price", "avg_population"], _TYPES)
     matrix = training_matrix(rows, IDS, space.for_trees(), "volume", keep=[*kept, "split", "fold"])
-    candidates = random_grid(10, learning_rate=[0.25, 0.3], max_depth=[3, 4], min_leaf_rows=[20, 50, 100])
-    train, patience = rows_of(matrix, "train"), Patience(min_gain=min_gain)
-    tuning = CrossValidation(boosted_regressor, train, fold_holdouts(8), "rmse", patience).race(candidates, thinning)
+    candidates = random_grid(10, learning_rate=[0.15, 0.3], max_depth=[3, 4], rounds=[10, 20, 30, 40])
+    tuning = CrossValidation(boosted_regressor, rows_of(matrix, "train"), fold_holdouts(8), "rmse").tune(candidates)
     out.report("tuning", tuning.record())
 
-    scored, _ = check_then_refit(tuning.estimator, matrix, "raw_prediction", patience.block_rounds)
+    scored, _ = check_then_refit(tuning.estimator, matrix, "raw_prediction")
     scored = out.scores(scored.withColumn("units", to_counts("raw_prediction")))
     out.report("valid_error", aggregate(rows_of(scored, "valid"), [], regression_metrics("label", "raw_prediction")))
     out.csv("predictions", rows_of(scored, "test").select(*IDS, "units"))

@@ -9,17 +9,23 @@ from featureworks.functions.draws import random_fold, uniform
 from featureworks.kernels import network
 from featureworks.models import boosting, learners, linear
 from featureworks.models.bayes_search import bayes_search, propose
-from featureworks.models.boosting import first_rounds
+from featureworks.models.boosting import BoostingRun, first_rounds
 from featureworks.models.clusters import assign_clusters, fit_centres
-from featureworks.models.features import FeatureSpace, label_column, training_matrix
+from featureworks.models.features import FeatureSpace, category_sizes, label_column, training_matrix
 from featureworks.models.network import fit_neural_regressor
 from featureworks.models.search import CrossValidation, grid, leaderboard
-from featureworks.models.stopping import Patience, StoppedFits, early_stopping, splits_of
+from featureworks.models.stopping import Patience, early_stopping, splits_of
 from featureworks.models.trees import feature_importance, loss_curve, predict_unweighted
-from featureworks.models.validation import fit_without, fold_holdouts, model_auc, per_segment, predict_unseen
-from featureworks.plans.sales.demand import volume_count_prediction
+from featureworks.models.validation import (
+    fit_without,
+    fold_holdouts,
+    model_auc,
+    model_rmse,
+    per_segment,
+    predict_unseen,
+)
+from featureworks.sources.workspace import Scratch
 from tests.frames import by_key, frame, values
-from tests.job_files import read_report
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +63,13 @@ def test_a_signal_in_the_fortieth_commonest_level_is_learnt_even_from_few_rows()
     assert learners.fit(stump, rows.limit(5)).getNumTrees == 1
 
 
+def test_only_a_category_with_more_codes_than_rows_is_read_as_a_number(caplog):
+    df = frame("id int, wide int, narrow int", [(n, n, n % 2) for n in range(30)])
+    rows = training_matrix(df, ["id"], FeatureSpace.fit(df, [], ["wide", "narrow"]).for_trees(), "narrow")
+    _, train = learners.ready_to_fit(learners.boosted_regressor(), rows.where("id < 10"))
+    assert category_sizes(train) == {1: 4} and "count as numbers" in caplog.text
+
+
 def test_settings_that_mllib_lacks_are_refused():
     with pytest.raises(TypeError):
         learners.boosted_classifier(l1_penalty=0.1)
@@ -86,30 +99,69 @@ def test_stopping_waits_for_patience_and_prefers_the_earliest():
     assert Patience(2, min_gain=0.1).stopping_point([3, 2, 1.9, 1.85, 1]) == (2, 4)
 
 
-def test_boosting_keeps_its_trees_and_goes_on_only_while_the_loss_is_falling(matrix, monkeypatch):
-    continued, still_to_learn = [], boosting._still_to_learn
-
-    def recording(model, train):
-        continued.append(model.getNumTrees)
-        return still_to_learn(model, train)
-
-    monkeypatch.setattr(boosting, "_still_to_learn", recording)
-    learner, rows = learners.boosted_regressor(rounds=20, max_depth=1), matrix.dropna()
-    falling = early_stopping(learner, [(rows, rows)], Patience(1, min_gain=0))
-    assert (falling.best_round, falling.ran_out, continued) == (20, True, [16])
-    rising = early_stopping(learner, [(rows, rows.withColumn("label", -F.col("label")))], Patience(1))
-    assert (rising.models[0].getNumTrees, rising.ran_out, continued) == (1, False, [16])
-
-
-def test_a_classifier_keeps_gaining_from_block_to_block(matrix):
+@pytest.mark.parametrize("loss", ["squared", "absolute", "logistic"])
+def test_a_continued_run_equals_one_long_fit_and_keeps_its_rate(spark, matrix, loss, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_STORED_MARGIN", 2)
+    rows, settings = matrix.dropna().coalesce(1), {"rounds": 6, "learning_rate": 0.08, "max_depth": 1}
+    if loss == "logistic":
+        chance = F.col("label") / 8 > uniform(["id"], "outcome")
+        rows, learner = rows.withColumn("label", chance.cast("double")), learners.boosted_classifier(**settings)
+    else:
+        learner = learners.boosted_regressor(loss, **settings)
+    with Scratch(spark) as scratch:
+        run = BoostingRun(*learners.ready_to_fit(learner, rows), scratch)
+        assert run.grow_to(2).getNumTrees == 2
+        run.grow_to(6).save(str(tmp_path / "model"))
+    at_once = learners.fit(learner, rows)
+    continued = type(at_once).load(str(tmp_path / "model"))
+    assert continued.treeWeights == [1.0] + [0.04] * 5
+    scores = (values(learners.predict(model, rows), "score") for model in (continued, at_once))
+    np.testing.assert_allclose(*scores, atol=1e-9)
+
+
+def test_boosting_trains_no_round_beyond_the_patience_that_is_left(matrix, monkeypatch):
+    lengths, grow_to = [], BoostingRun.grow_to
+    monkeypatch.setattr(BoostingRun, "grow_to", lambda run, rounds: lengths.append(rounds) or grow_to(run, rounds))
+    learner, rows = learners.boosted_regressor(rounds=8, max_depth=1), matrix.dropna()
+    falling = early_stopping(learner, [(rows, rows)], Patience(2, min_gain=0, first_block=3))
+    assert (falling.best_round, falling.ran_out, lengths) == (8, True, [3, 5, 7, 8])
+    contrary = rows.withColumn("label", -F.col("label"))
+    rising = early_stopping(learner, [(rows, contrary)], Patience(2, first_block=1))
+    assert (rising.models[0].getNumTrees, rising.ran_out, lengths[4:]) == (1, False, [3])
+
+
+def test_huber_loss_beats_squared_loss_on_clean_rows_when_training_has_outliers(matrix):
+    # Outliers planted for the test: one training label in fifty is a hundred times too large.
+    spoilt = F.when(F.col("id") % 50 == 1, 100 * F.col("label")).otherwise(F.col("label"))
+    train, clean = matrix.where("fold = 0").withColumn("label", spoilt), matrix.where("fold = 1").dropna()
+    learner = partial(learners.boosted_regressor, rounds=8, learning_rate=0.5, max_depth=2)
+    huber, squared = (learners.fit(learner(loss), train) for loss in ("huber", "squared"))
+    assert huber.treeWeights == [1.0] + [0.25] * 7
+    assert model_rmse(huber, clean) < 0.1 and model_rmse(squared, clean) > 1
+
+
+def test_each_huber_round_weighs_residuals_by_their_own_quantile():
+    labels = np.array([*range(1, 20), 500.0, 9000.0])
+    df = frame("id int, x double, y double", [(n, 1.0, label) for n, label in enumerate(labels)])
+    rows = training_matrix(df, ["id"], FeatureSpace.fit(df, ["x"]).for_trees(), "y")
+    learner = learners.boosted_regressor("huber", rounds=3, learning_rate=0.5, huber_quantile=0.8)
+    expected = np.median(labels)
+    for _ in range(3):
+        sizes = np.abs(labels - expected)
+        threshold = np.quantile(sizes, 0.8)
+        expected += 0.5 * np.average(labels - expected, weights=threshold / np.maximum(sizes, threshold))
+    assert values(learners.predict(learners.fit(learner, rows), rows), "score") == pytest.approx([expected] * 21)
+
+
+def test_a_classifier_keeps_gaining_and_reports_its_exact_aucs(matrix):
     chance = F.col("label") / 2 > uniform(["id"], "outcome")
     rows = matrix.dropna().select("features", "row_weight", "fold", label_column(chance, classes=2))
     learner = learners.boosted_classifier(rounds=6, max_depth=1)
-    losses = loss_curve(learners.fit(learner, rows, block_rounds=2), rows)
+    losses = loss_curve(learners.fit(learner, rows), rows)
     assert len(losses) == 6 and losses == sorted(set(losses), reverse=True)
 
     splits = splits_of(rows, fold_holdouts(2))
-    stopped = early_stopping(learner, splits, metric="auc")
+    stopped = early_stopping(learner, splits, Patience(2, first_block=3), "auc")
     exact = [model_auc(model, valid) for model, (_, valid) in zip(stopped.models, splits)]
     assert stopped.record()["best_per_split"] == pytest.approx(exact)
 
@@ -148,33 +200,6 @@ def test_candidates_that_differ_in_rounds_share_one_fit(matrix):
     assert trials[0].results == pytest.approx(validation.run([{"rounds": 1}])[0].results)
 
 
-def test_a_race_finds_the_winner_of_a_full_search_with_fewer_rounds(matrix):
-    learner, patience = partial(learners.boosted_regressor, rounds=6), Patience(1, first_block=3)
-    validation = CrossValidation(learner, matrix, fold_holdouts(2), "rmse", patience)
-    candidates = grid(max_depth=[1, 3, 2])
-    raced, full = validation.race(candidates).record(), validation.tune(candidates).record()
-    assert raced["best"] == full["best"] and raced["best"]["settings"] == {"max_depth": 3, "rounds": 6}
-    assert [trial.get("left_after_round") for trial in raced["trials"]] == [3, None, 3]
-    assert validation.race(candidates[:2], thinning=1).record()["trials"] == full["trials"][:2]
-
-
-def test_the_volume_search_lets_a_slow_starter_win(spark, small_dir, tmp_path, monkeypatch):
-    # Losses made up for the test: the last setting trails after the first block and overtakes by 0.3% a tree.
-    quick, slow = [100 * 0.99 ** min(n, 15) for n in range(64)], [91 * 0.997 ** min(n, 24) for n in range(64)]
-    curves = iter([quick] * 9 + [slow])
-
-    def blocks(curve, patience):
-        for trees in range(patience.block_rounds, len(curve), 8):
-            best, stop = patience.stopping_point(curve[:trees])
-            yield StoppedFits(best, [curve[: stop or trees]], False, [], ended=stop is not None)
-
-    monkeypatch.setattr("featureworks.models.search.fits_by_block", lambda *given: blocks(next(curves), given[-1]))
-    volume_count_prediction(spark, small_dir, str(tmp_path))
-    tuning = read_report(tmp_path / "run-0001", "tuning")
-    assert [trial.get("best_round") for trial in tuning["trials"]] == [16] * 9 + [25]
-    assert tuning["best"] == tuning["trials"][-1]
-
-
 def test_guided_proposals_close_in_on_a_peak():
     bounds, tried, merits = {"a": (0.0, 1.0), "b": (0, 50)}, [], []
     for number in range(20):
