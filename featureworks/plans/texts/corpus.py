@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.functions.tokens import letters_only, unpunctuated_pieces, words
+from featureworks.functions.tokens import STOP_WORDS, letters_only, unpunctuated_pieces, words
 from featureworks.operators.aggregates import top_rows
 from featureworks.operators.joins import may_match
 from featureworks.operators.ordering import with_rank
@@ -20,8 +20,7 @@ from featureworks.sources.outputs import JobOutput
 from featureworks.sources.tables import read_table
 from featureworks.sources.workspace import materialize, spread
 
-# Words that are too common to tell texts apart, and the placeholder for a mentioned account.
-_STOP_WORDS = "a and as by for in is it of on that the to was with".split()
+# What stands in for a mentioned account.
 _PLACEHOLDER = "user"
 
 
@@ -66,7 +65,7 @@ def token_id_sequences(spark: SparkSession, input_dir: str, output_dir: str | No
     labels, pieces = read_table(spark, input_dir, "labels"), unpunctuated_pieces("text")
     training = documents.where(may_match(labels, "doc_id")).join(labels, "doc_id", "semi")
     seen = token_rows(training, [], pieces).select("token").distinct().withColumn("token", letters_only("token"))
-    vocabulary = out.table("vocabulary", build_vocabulary(seen, [_PLACEHOLDER, *_STOP_WORDS], skip=40))
+    vocabulary = out.table("vocabulary", build_vocabulary(seen, [_PLACEHOLDER, *STOP_WORDS], skip=40))
 
     kept, length = ["doc_id", "n_tokens"], 18
     counted = documents.withColumn("pieces", pieces).withColumn("n_tokens", F.array_size("pieces"))
