@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.functions.columns import ColumnLike, all_present, col, cols, named
+from featureworks.functions.columns import ColumnLike, all_present, col, cols, named, total
 from featureworks.functions.numbers import ratio
 from featureworks.operators.aggregates import aggregate, aggregate_each, group_lookup, overall
 from featureworks.operators.joins import Lookup, enrich
@@ -104,12 +104,12 @@ class TargetEncoder:
         """Fit in one scan of the rows that have a target and a fold. ``columns`` maps output to input names."""
         y, keys = col(target), list(dict.fromkeys(columns.values()))
         subsets = [y, *[F.when(col(fold) != number, y) for number in range(folds)]]
-        totals = {name: F.array(*map(total, subsets)) for name, total in {"_sums": F.sum, "_counts": F.count}.items()}
+        totals = _sums_and_counts(subsets)
         whole, *by_key = aggregate_each(df.where(all_present([target, fold])), [[], *([key] for key in keys)], totals)
         prior = next((sums[0] / counts[0] for sums, counts in whole.collect() if counts[0]), None)
 
         pull = smoothing * F.lit(prior).cast("double")
-        means = F.zip_with("_sums", "_counts", lambda total, count: ratio(total + pull, count + smoothing))
+        means = F.zip_with("_sums", "_counts", lambda summed, count: ratio(summed + pull, count + smoothing))
         encoded = F.struct(means[0].alias("all_folds"), F.slice(means, 2, folds).alias("without_fold"))
         tables = {key: table.where(col(key).isNotNull()) for key, table in zip(keys, by_key)}
         encodings = {name: tables[key].select(col(key), encoded.alias(name)) for name, key in columns.items()}
@@ -134,3 +134,56 @@ class TargetEncoder:
     def load(cls, spark: SparkSession, path: str) -> "TargetEncoder":
         saved = files.read_json(spark, f"{path}/encoder.json")
         return cls({name: Lookup.load(spark, f"{path}/{name}") for name in saved["names"]}, saved["prior"])
+
+
+@dataclass(frozen=True)
+class NestedTargetEncoder:
+    """Smoothed target means that leave out a held-out fold as well as a row's own, for honest cross-validation.
+
+    One aggregate keeps the target's ``sums`` and ``counts`` per fold, overall and per value. Any set of folds is then
+    a sum of entries. Its prior is its own mean target, which null and unseen values get.
+    """
+
+    lookups: Mapping[str, Lookup]
+    sums: Sequence[float]
+    counts: Sequence[int]
+    smoothing: float
+
+    @classmethod
+    def fit(
+        cls, df: DataFrame, columns: Mapping[str, str], target: ColumnLike, folds: int, smoothing: float = 5
+    ) -> "NestedTargetEncoder":
+        """Fit in one scan of the rows that have a target and a ``fold``. ``columns`` maps output to input names."""
+        keys = list(dict.fromkeys(columns.values()))
+        totals = _sums_and_counts([F.when(F.col("fold") == number, col(target)) for number in range(folds)])
+        whole, *by_key = aggregate_each(df.where(all_present([target, "fold"])), [[], *([key] for key in keys)], totals)
+        sums, counts = whole.first() or ([0] * folds, [0] * folds)
+        tables = {key: table.where(col(key).isNotNull()) for key, table in zip(keys, by_key)}
+        lookups = {
+            name: Lookup(tables[key].select(col(key), F.struct(*totals).alias(name)), [key])
+            for name, key in columns.items()
+        }
+        return cls(lookups, [float(own or 0) for own in sums], counts, smoothing)
+
+    def attach(self, df: DataFrame) -> DataFrame:
+        """Add each value's totals per fold, under the encoding's name, for ``without`` to read."""
+        return enrich(df, *self.lookups.values())
+
+    def without(self, held_out: int) -> dict[str, Column]:
+        """The encodings of attached rows by all folds but ``held_out`` and their own; null if those have no rows."""
+        others = [number for number in range(len(self.counts)) if number != held_out]
+
+        def summed(by_fold: Sequence | Column) -> Column:
+            entries = (F.when(~F.col("fold").eqNullSafe(number), by_fold[number]) for number in others)
+            return total(F.coalesce(entry, F.lit(0)).cast("double") for entry in entries)
+
+        def encoding(own: Column) -> Column:
+            mean = ratio(summed(own["_sums"]) + self.smoothing * prior, summed(own["_counts"]) + self.smoothing)
+            return F.coalesce(mean, prior)
+
+        prior = ratio(summed(self.sums), summed(self.counts))
+        return {name: encoding(col(name)) for name in self.lookups}
+
+
+def _sums_and_counts(subsets: Sequence[Column]) -> dict[str, Column]:
+    return {"_sums": F.array(*map(F.sum, subsets)), "_counts": F.array(*map(F.count, subsets))}
