@@ -1,15 +1,17 @@
 """Profiles of a table: missing and distinct values, summaries, correlations and distributions."""
 
 import math
-from collections.abc import Mapping, Sequence
-from itertools import combinations
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 
 from featureworks.functions.columns import ColumnLike, all_present, col, cols, finite, named
 from featureworks.functions.numbers import clip, flag, pick, ratio
+from featureworks.kernels.moments import PairMoments
 from featureworks.operators.aggregates import aggregate, group_lookup, varies
 from featureworks.operators.joins import Lookup, enrich
 from featureworks.operators.ordering import with_rank
@@ -123,32 +125,55 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def column_correlations(df: DataFrame, columns: Sequence[str], limit: float = 0.9) -> DataFrame:
     """The absolute Pearson correlation of each two columns, over the rows where both are finite.
 
-    ``drop_later`` marks a column whose correlation with any earlier one exceeds ``limit``.
+    ``drop_later`` marks a column whose correlation with any earlier one exceeds ``limit``. A correlation is null where
+    either column is constant. Each task reduces its rows to one set of matrices by matrix products, so the table may
+    have hundreds of columns, and only those matrices are shuffled.
     """
-    earlier, later = zip(*combinations(range(len(columns)), 2))
-    entry, x, y = F.col("entry"), F.col("x"), F.col("y")
-    numbers = df.select(F.array(*[finite(name).cast("double") for name in columns]).alias("numbers"))
-    entries = numbers.select("numbers", F.explode(F.lit(list(range(len(earlier))))).alias("entry")).select(
-        entry, *named({"x": F.get("numbers", pick(earlier, entry)), "y": F.get("numbers", pick(later, entry))})
-    )
-    pearson = ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    statistics = {"n": F.count("*"), "abs_corr": F.when(varies(x) & varies(y), clip(F.abs(pearson), 0, 1))}
-    found = aggregate(entries.where(all_present([x, y])), [entry], statistics)
-    layout = small_table(
-        df.sparkSession,
-        [{"entry": n, "first": a, "second": b} for n, (a, b) in enumerate(combinations(columns, 2))],
-        "entry int, first string, second string",
-    )
+    n, pair = F.col("n"), Window.partitionBy("first", "second")
+    gaps = {f"gap_{end}": F.col(f"mean_{end}") - _weighted_mean(f"mean_{end}", pair) for end in "xy"}
+    gap_x, gap_y = cols(gaps)
+    spreads = [F.sqrt(F.sum(F.col(f"squares_{end}") + n * F.col(f"gap_{end}") ** 2)) for end in "xy"]
+    pearson = ratio(F.sum(F.col("products") + n * gap_x * gap_y), spreads[0] * spreads[1])
+    both_vary = (F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))
+    statistics = {"n": F.sum(n).cast("bigint"), "abs_corr": F.when(both_vary, clip(F.abs(finite(pearson)), 0, 1))}
+    found = aggregate(_pair_moments(df, columns).withColumns(gaps), ["first", "second"], statistics)
+
+    later = df.sparkSession.range(1, len(columns), numPartitions=1).select(F.col("id").cast("int").alias("second"))
+    layout = later.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("second") - 1)))
     closest = F.max("abs_corr").over(Window.partitionBy("second"))
-    return layout.join(found, "entry", "left").select(
-        F.col("first").alias("earlier_column"),
-        F.col("second").alias("later_column"),
+    return layout.join(found, ["first", "second"], "left").select(
+        pick(columns, F.col("first")).alias("earlier_column"),
+        pick(columns, F.col("second")).alias("later_column"),
         F.coalesce("n", F.lit(0)).alias("n"),
         "abs_corr",
         F.coalesce(closest > limit, F.lit(False)).alias("drop_later"),
     )
 
 
+def _weighted_mean(mean: str, window: WindowSpec) -> Column:
+    return F.sum(F.col("n") * F.col(mean)).over(window) / F.sum("n").over(window)
+
+
+def _pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per task, the ``PairMoments`` of each column ``first`` (x) with each later column ``second`` (y)."""
+    width, of_each_end = len(columns), ["mean", "squares", "low", "high"]
+
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moments = PairMoments(width)
+        for batch in filter(len, batches):
+            moments.add(np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns]).T)
+        first, second = np.array(np.triu(moments.n, 1).nonzero(), np.int32)
+        matrices = {"n": moments.n, "products": moments.products}
+        for name in of_each_end:
+            matrices |= {f"{name}_x": getattr(moments, name), f"{name}_y": getattr(moments, name).T}
+        entries = {name: matrix[first, second] for name, matrix in matrices.items()}
+        yield pa.record_batch({"first": first, "second": second, **entries})
+
+    figures = ["n", "products", *(f"{name}_{end}" for name in of_each_end for end in "xy")]
+    numbers = df.select(*[col(name).cast("double").alias(f"c{place}") for place, name in enumerate(columns)])
+    return numbers.mapInArrow(summarise, ", ".join(["first int", "second int", *(f"{n} double" for n in figures)]))
+
+
 def histogram(df: DataFrame, column: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
     """Counts per group in equal-width bins that all groups share, empty bins included.
 
