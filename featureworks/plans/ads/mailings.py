@@ -7,21 +7,26 @@ from featureworks.functions.columns import binary_label, named
 from featureworks.functions.dates import parse_timestamp
 from featureworks.operators.aggregates import aggregate
 from featureworks.operators.joins import Lookup, enrich
-from featureworks.sources.csv_files import read_csv
+from featureworks.sources.csv_files import csv_layout, read_csv
 from featureworks.sources.tables import SCHEMAS, read_table
 
 SEND_DATE_PATTERN = "dd-MM-yyyy HH:mm"
 _MAILING_LOG = SCHEMAS["ad_impressions"].replace("date_time timestamp_ntz", "send_date string")
 
 
-def send_time_click_rates(spark: SparkSession, input_dir: str, *, log_dir: str | None = None) -> DataFrame:
+def send_time_click_rates(
+    spark: SparkSession, input_dir: str, *, log_dir: str | None = None, free_text: bool | None = None
+) -> DataFrame:
     """Sends and click rate per communication type, weekday (Monday is 0) and hour of the mailing log.
 
     The log lies in ``log_dir``, or in the input's folder ``mailing_log``. It has the columns of the impressions with
     the wall-clock text ``send_date`` for their time. Sends whose text is no such time are counted under a null weekday
-    and hour, and those of unknown campaigns under the type ``unknown``.
+    and hour, and those of unknown campaigns under the type ``unknown``. Many tasks share each file unless cells hold
+    line breaks; saying so with ``free_text`` saves the scan that finds it out.
     """
-    log = read_csv(spark, log_dir or f"{input_dir}/mailing_log", _MAILING_LOG, free_text=True)
+    path = log_dir or f"{input_dir}/mailing_log"
+    layout = csv_layout(spark, path) if free_text is None else {"free_text": free_text}
+    log = read_csv(spark, path, _MAILING_LOG, **layout)
     kind = "communication_type"
     campaigns = read_table(spark, input_dir, "campaigns").select("campaign_id", kind)
     parsed = {"sent": parse_timestamp("send_date", SEND_DATE_PATTERN), "click": binary_label("is_click")}

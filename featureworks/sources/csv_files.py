@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
@@ -29,6 +29,31 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), sep: str =
     flat.write.options(**_DIALECT, sep=sep, lineSep="\n").csv(path)
 
 
+def csv_layout(spark: SparkSession, path: str) -> dict:
+    """The ``free_text`` and ``line_end`` with which to read some files, found by one scan that many tasks share.
+
+    Only a line break inside a cell leaves a line with an odd number of quotes. Files without one can be split.
+    """
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    if spark.read.text(path).where(quotes % 2 == 1).isEmpty():
+        return {"free_text": False}
+    header = spark.read.text(path, lineSep="\n").first().value
+    return {"free_text": True, "line_end": "\r\n" if header.endswith("\r") else "\n"}
+
+
+def _reader(spark: SparkSession, sep: str, free_text: bool, line_end: str) -> DataFrameReader:
+    reader = spark.read.options(**_DIALECT, sep=sep, mode="FAILFAST", enforceSchema=False)
+    return reader.options(multiLine=True, lineSep=line_end) if free_text else reader
+
+
+def read_cells(
+    spark: SparkSession, path: str, *, sep: str = ",", free_text: bool = False, line_end: str = "\n"
+) -> DataFrame:
+    """Like ``read_csv``, with the columns that the header names and every cell as text, or null if it is empty."""
+    return _reader(spark, sep, free_text, line_end).csv(path)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -43,13 +68,11 @@ def read_csv(
     """Read CSV files with the columns ``ddl``; without it, types are inferred in an extra pass.
 
     ``free_text`` allows line breaks inside quoted cells and keeps them exactly; records must then end in
-    ``line_end``. Such files cannot be split, so each is read by one task. ``keep_empty_text`` tells a quoted
-    empty cell from a missing one. A record that does not fit the schema fails the read, unless ``misfits``
-    names a column to receive its raw text.
+    ``line_end``. Such files cannot be split, so each is read by one task; ``csv_layout`` tells whether that is
+    needed. ``keep_empty_text`` tells a quoted empty cell from a missing one. A record that does not fit the
+    schema fails the read, unless ``misfits`` names a column to receive its raw text.
     """
-    reader = spark.read.options(**_DIALECT, sep=sep, mode="FAILFAST", enforceSchema=False)
-    if free_text:
-        reader = reader.options(multiLine=True, lineSep=line_end)
+    reader = _reader(spark, sep, free_text, line_end)
     if keep_empty_text:
         # The parser fills missing cells with this marker, and only cells that equal it become null.
         reader = reader.option("nullValue", uuid.uuid4().hex)
