@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from featureworks.functions.columns import within
 from featureworks.operators.aggregates import aggregate
 from featureworks.operators.encoders import label_encoding
-from featureworks.operators.images import decoded_pixels, with_sizes
-from featureworks.operators.joins import enrich
-from featureworks.sources.image_folders import read_image_files
+from featureworks.operators.images import decoded_pixels, scaled_pixels, with_sizes
+from featureworks.operators.joins import Lookup, enrich, stack_splits
+from featureworks.operators.ordering import with_rank
+from featureworks.plans.images.inputs import SIDE
+from featureworks.sources.image_folders import read_image_files, read_manifest
+from featureworks.sources.loose_files import open_files
 from featureworks.sources.outputs import JobOutput
 from featureworks.sources.workspace import Scratch
 
@@ -27,7 +30,7 @@ def image_folder_ingest(
     found = with_sizes(read_image_files(spark, image_dir or f"{input_dir}/image_folders"))
     with Scratch(spark) as scratch:
         # Loose files are slow to open, so they are read only once.
-        files = scratch.table(found.withColumn("n_bytes", F.length("file_bytes").cast("bigint")).hint("rebalance"))
+        files = scratch.table(found.withColumn("n_bytes", F.length("file_bytes").cast("bigint")))
         classes = label_encoding(files.where(F.col("folder") != _TEST_FOLDER), "folder", "class_index")
         files = enrich(files, classes).withColumn("class_index", within("class_index", 0).cast("int"))
         images = out.table("images", decoded_pixels(files.where("readable")))
@@ -38,4 +41,39 @@ def image_folder_ingest(
     return images.unionByName(set_aside, allowMissingColumns=True).select(*listed)
 
 
-JOBS = [image_folder_ingest]
+def image_manifest_ingest(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    image_dir: str | None = None,
+    manifest_dir: str | None = None,
+) -> DataFrame:
+    """Load the pictures that two manifests name, report absent and broken ones, and store the rest for training.
+
+    The files lie in ``image_dir``, and ``train.csv`` and ``test.csv`` in ``manifest_dir``; by default these are the
+    input's folders ``pictures`` and ``manifests``. Only listed files are opened. ``class_index`` numbers the training
+    categories from 0, whole numbers by value, and the table ``classes`` leads back to them. Every entry is returned
+    with its ``status``: ``ok``, ``absent``, ``empty`` or ``damaged``.
+    """
+    out, manifests = JobOutput(spark, output_dir), manifest_dir or f"{input_dir}/manifests"
+    lists = {name: read_manifest(spark, f"{manifests}/{name}.csv", name == "train") for name in ["train", "test"]}
+    size = F.length("file_bytes").cast("bigint")
+    status = F.when(size.isNull(), "absent").when(size == 0, "empty").when(F.col("readable"), "ok").otherwise("damaged")
+    with Scratch(spark) as scratch:
+        entries = scratch.table(stack_splits(lists, tag="manifest"))
+        categories = scratch.table(entries.select("category").dropna().distinct())
+        order = [F.col("category").try_cast("bigint"), "category"]
+        classes = with_rank(categories, "class_index", order).withColumn("class_index", F.expr("int(class_index)"))
+        entries = enrich(entries, Lookup(out.table("classes", classes), ["category"])).drop("category")
+        found = with_sizes(open_files(entries, image_dir or f"{input_dir}/pictures", "image"))
+        files = scratch.table(found.withColumns({"status": status, "n_bytes": size}))
+        images = out.table("images", scaled_pixels(files, SIDE))
+        set_aside = out.table("unreadable", files.where("NOT readable").drop("file_bytes"))
+    listed = ["image", "manifest", "class_index", "status", "n_bytes", "width", "height", "channel_means"]
+    everything = images.unionByName(set_aside, allowMissingColumns=True).select(*listed)
+    out.report("entries_by_status", aggregate(everything, ["manifest", "status"], {"n": F.count("*")}))
+    return everything
+
+
+JOBS = [image_folder_ingest, image_manifest_ingest]

@@ -36,10 +36,11 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """The number of names in a path once it is absolute."""
+def qualified(spark: SparkSession, path: str) -> tuple[str, str | None, str]:
+    """The scheme, the authority and the absolute path that Spark takes a path to mean."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).depth()
+    uri = system.makeQualified(location).toUri()
+    return uri.getScheme(), uri.getAuthority(), uri.getPath()
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

@@ -1,36 +1,33 @@
-"""Image files in folders: loading loose files, and sorting a table of files into a folder per class."""
+"""Image files in folders: loading a tree or what a manifest names, and sorting files into a folder per class."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.sources import files
-from featureworks.sources.workspace import small_table
+from featureworks.sources.csv_files import csv_layout, read_cells
+from featureworks.sources.loose_files import list_files, open_files
 
 
-def read_image_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """Every matching file below ``path``: its name ``image``, its ``folder`` from there, and ``file_bytes``.
+def read_image_files(spark: SparkSession, path: str, ending: str = "") -> DataFrame:
+    """Every file below ``path`` with that ``ending``: its name ``image``, ``folder`` from there, and ``file_bytes``.
 
-    Spark passes over names that begin with a dot or an underscore, and file systems refuse some characters. Such names
+    Names that begin with a dot or an underscore are passed over, and file systems refuse some characters. Such names
     can be written with percent escapes, which are decoded.
     """
-    found = spark.read.load(path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    filled = found.select(_names_in(F.col("_metadata.file_path")), F.col("content").alias("file_bytes"))
-    # A scan skips empty files. They are in the listing, which Spark holds in any case.
-    listed = small_table(spark, [{"uri": uri} for uri in found.inputFiles()], "uri string")
-    empty = listed.select(_names_in(F.col("uri"))).join(filled, "names", "anti").withColumn("file_bytes", F.lit(b""))
-    above = files.depth(spark, path)
-    name = F.element_at("names", -1)
-    folder = F.array_join(F.slice("names", above + 1, F.size("names") - above - 1), "/")
-    image = F.coalesce(_unescaped(name), name)
-    return filled.unionByName(empty).select(image.alias("image"), folder.alias("folder"), "file_bytes")
+    found = open_files(list_files(spark, path).where(F.col("path").endswith(ending)), path)
+    name, folder = F.substring_index("path", "/", -1), F.regexp_extract("path", "(?s)^(.*)/", 1)
+    image = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    return found.select(image.alias("image"), folder.alias("folder"), "file_bytes")
 
 
-def _names_in(uri: Column) -> Column:
-    return F.split(_unescaped(F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?/", "")), "/").alias("names")
+def read_manifest(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
+    """A headered CSV list of files as text: ``image`` from its first column, and ``category`` from its second.
 
-
-def _unescaped(text: Column) -> Column:
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    The category is null where its cell is empty, and throughout unless the manifest is ``labelled``.
+    """
+    cells = read_cells(spark, path, **csv_layout(spark, path))
+    category = cells[1] if labelled else F.lit(None).cast("string")
+    return cells.select(F.coalesce(cells[0], F.lit("")).alias("image"), category.alias("category"))
 
 
 def route_by_folder(images: DataFrame, path: str) -> DataFrame:
