@@ -42,4 +42,11 @@ def image_augmentation(spark: SparkSession, input_dir: str) -> DataFrame:
     return copies.select(*IDS, "copy_no", "crop_share", "angle", "shear", "zoom", "flipped", "pixels")
 
 
-JOBS = [image_routing, image_tensors, image_augmentation]
+def image_colour_jitter(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Three copies of each labelled picture with randomly changed brightness, contrast, saturation and hue."""
+    labelled = read_images(spark, input_dir).where("readable AND category IS NOT NULL")
+    copies = images.jitter_colours(labelled, IDS, copies=3)
+    return copies.select(*IDS, "copy_no", "width", "height", "brightness", "contrast", "saturation", "hue", "pixels")
+
+
+JOBS = [image_routing, image_tensors, image_augmentation, image_colour_jitter]

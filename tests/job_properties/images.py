@@ -1,3 +1,4 @@
+import colorsys
 import struct
 
 import numpy as np
@@ -100,3 +101,49 @@ def image_folder_ingest(outcome: Outcome) -> None:
     for row in outcome.rows[outcome.rows.readable].itertuples():
         pixels = files.decoded[row.image]
         assert (row.height, row.width) == pixels.shape[:2] and abs(row.brightness - pixels.mean() / 255) < 1e-12
+
+
+def image_manifest_ingest(outcome: Outcome) -> None:
+    outcome.has_columns("""
+        SELECT image, listed_in AS manifest, octet_length(file_bytes) AS n_bytes,
+            if(listed_in = 'train' AND category IS NOT NULL,
+                dense_rank() OVER (PARTITION BY listed_in ORDER BY category NULLS LAST) - 1, NULL)::INT AS class_index
+        FROM image_files WHERE listed_in IN ('train', 'test')""")
+    outcome.always("status = 'ok' OR coalesce(width, height, channel_means[1]) IS NULL")
+    rows, files = outcome.rows, _readable(outcome)
+    signs = [rows.n_bytes.isna(), rows.n_bytes == 0, rows.image.isin(files.index)]
+    assert (rows.status == np.select(signs, ["absent", "empty", "ok"], "damaged")).all()
+    for row in rows[rows.status == "ok"].itertuples():
+        pixels = files.decoded[row.image]
+        assert (row.height, row.width) == pixels.shape[:2]
+        np.testing.assert_allclose(row.channel_means, pixels.mean(axis=(0, 1)) / 255)
+    for row in pd.read_parquet(outcome.run / "images").itertuples() if outcome.run else []:
+        resized = np.apply_along_axis(_stretched, 1, np.apply_along_axis(_stretched, 0, files.decoded[row.image]))
+        np.testing.assert_allclose(row.tensor, resized.ravel() / 255, atol=1e-6)
+
+
+def recoloured_by_hand(pixels: np.ndarray, draws) -> np.ndarray:
+    def grey(colour: np.ndarray) -> float:
+        return 0.299 * colour[0] + 0.587 * colour[1] + 0.114 * colour[2]
+
+    colours = np.clip(pixels.reshape(-1, 3) * draws.brightness, 0, 255)
+    mean = np.mean([grey(colour) for colour in colours.tolist()])
+    result = []
+    for colour in np.clip(mean + draws.contrast * (colours - mean), 0, 255).tolist():
+        saturated = [min(max(grey(colour) + draws.saturation * (value - grey(colour)), 0), 255) for value in colour]
+        hue, *rest = colorsys.rgb_to_hsv(*saturated)
+        result += colorsys.hsv_to_rgb((hue + draws.hue) % 1, *rest)
+    return np.array(result)
+
+
+def image_colour_jitter(outcome: Outcome) -> None:
+    files = _readable(outcome).query("1 <= category <= 5")
+    found = sorted(zip(outcome.rows.image, outcome.rows.copy_no))
+    assert found == [(name, number) for name in sorted(files.index) for number in (1, 2, 3)]
+    draws = (outcome.rows[["brightness", "contrast", "saturation", "hue"]] - [1, 1, 1, 0]) / [0.2, 0.2, 0.2, 0.1]
+    assert (draws.abs() <= 1).all(axis=None) and (np.abs(draws.corr() - np.eye(4)) < 0.2).all(axis=None)
+    assert_share(draws.stack() > 0.5, 0.25)
+    for row in outcome.rows.itertuples():
+        pixels = files.decoded[row.image]
+        assert (row.height, row.width) == pixels.shape[:2]
+        np.testing.assert_allclose(list(row.pixels), recoloured_by_hand(pixels, row), atol=0.5001)

@@ -4,9 +4,19 @@ from pyspark.sql import functions as F
 
 from featureworks.kernels.backbones import OnnxBackbone
 from featureworks.kernels.pixels import decode_bitmaps, grid_means, warp
-from featureworks.operators.images import TensorFormat, colour_grid, embed_images, map_images, with_sizes
+from featureworks.operators.images import (
+    ColourJitter,
+    TensorFormat,
+    augment_images,
+    colour_grid,
+    embed_images,
+    jitter_colours,
+    map_images,
+    with_sizes,
+)
 from featureworks.sources.image_folders import read_image_files, route_by_folder
 from tests.frames import by_key, frame, values
+from tests.job_properties.images import recoloured_by_hand
 from tests.odd_rows import bitmap
 
 PICTURE = np.random.default_rng(0).integers(0, 256, (6, 6, 3)).astype(np.uint8)
@@ -41,6 +51,24 @@ def test_pictures_of_one_size_are_decoded_as_one_stack_for_all_their_copies():
     assert sorted(map(tuple, found.select("image", "copy_no", "stacked").collect())) == expected
 
 
+def test_strong_colour_jitter_matches_a_computation_per_pixel_and_keeps_grey_pictures_grey():
+    pictures = {"mixed": PICTURE, "grey": PICTURE[..., :1].repeat(3, axis=2), "pure": 255 * (PICTURE // 128)}
+    images = with_sizes(frame("image string, file_bytes binary", zip(pictures, map(bitmap, pictures.values()))))
+    for row in jitter_colours(images, ["image"], 8, ColourJitter(0.9, 0.9, 0.9, 0.5)).collect():
+        np.testing.assert_allclose(list(row.pixels), recoloured_by_hand(pictures[row.image], row), atol=0.5001)
+        assert row.image != "grey" or row.pixels[::3] == row.pixels[1::3] == row.pixels[2::3]
+    unchanged = jitter_colours(images, ["image"], 1, ColourJitter(0, 0, 0, 0))
+    assert by_key(unchanged, "image", "pixels") == {name: picture.tobytes() for name, picture in pictures.items()}
+
+
+def test_augmentation_can_recolour_its_warped_copies():
+    images = with_sizes(frame("image string, file_bytes binary", [("a", bitmap(PICTURE))]))
+    warped = by_key(augment_images(images, ["image"], 3, size=5), "copy_no", "pixels")
+    for row in augment_images(images, ["image"], 3, size=5, colours=ColourJitter()).collect():
+        expected = recoloured_by_hand(np.frombuffer(warped[row.copy_no], np.uint8), row)
+        np.testing.assert_allclose(list(row.pixels), expected, atol=0.5001)
+
+
 def test_a_cut_pixel_counts_by_its_area():
     means = grid_means(np.array([[[[0.0], [3.0], [6.0]]]]), 2)[0]
     np.testing.assert_allclose(means[:, :, 0], [[1, 5], [1, 5]])

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from featureworks.plans.chats.preparation import balanced_shuffled_batches, shuffle_augmentation, stratified_folds
-from featureworks.plans.images.preparation import image_augmentation
+from featureworks.plans.images.preparation import image_augmentation, image_colour_jitter
 from featureworks.plans.loans.features import repeated_holdouts
 from featureworks.sources.tables import table_path
 from tests.sql_check import assert_same_table
@@ -26,7 +26,15 @@ def reordered_dir(small_dir, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize(
-    "job", [stratified_folds, balanced_shuffled_batches, shuffle_augmentation, image_augmentation, repeated_holdouts]
+    "job",
+    [
+        stratified_folds,
+        balanced_shuffled_batches,
+        shuffle_augmentation,
+        image_augmentation,
+        image_colour_jitter,
+        repeated_holdouts,
+    ],
 )
 def test_reordered_input_gives_the_same_draws(spark, small_dir, reordered_dir, job):
     assert_same_table(job(spark, reordered_dir).toArrow(), job(spark, small_dir).toArrow())
