@@ -9,9 +9,11 @@ import pandas as pd
 EXPORTS = dict.fromkeys(
     """ad_click_forest ad_click_scoring blended_case_forecast blended_risk_scoring campaign_click_scoring
     chat_link_prediction daily_case_forecast holiday_calendar_forecast hourly_load_prediction image_class_prediction
-    image_transfer_learning loan_default_scoring monthly_volume_forecast neural_link_scores outlet_volume_prediction
-    price_demand_prediction resort_spend_prediction stacked_default_scores stacked_renewal_scores text_label_prediction
-    tuned_default_labels user_campaign_rating volume_count_prediction wide_category_default_model""".split(),
+    image_transfer_learning loan_default_scoring logistic_text_model monthly_volume_forecast
+    nested_encoding_default_scores neural_link_scores outlet_volume_prediction price_demand_prediction
+    price_response_models resort_spend_prediction robust_case_forecast stacked_default_scores stacked_renewal_scores
+    text_label_prediction tuned_default_labels user_campaign_rating volume_count_prediction
+    wide_category_default_model""".split(),
     "predictions",
 ) | {
     "phrase_tagging": "first_tags repaired_tags",
@@ -37,16 +39,20 @@ REPORTS = {
     "hourly_load_prediction": "feature_importance rmse_per_round",
     "image_class_prediction": "quality unreadable",
     "image_folder_ingest": "images_per_class",
+    "image_manifest_ingest": "entries_by_status",
     "image_transfer_learning": "heads quality",
     "forest_link_scores": "valid_auc",
     "loan_default_scoring": "feature_importance out_of_fold_auc tuning",
+    "logistic_text_model": "holdout_f1",
     "model_leaderboard": "leaderboard split_sizes",
     "monthly_volume_forecast": "feature_importance holdout_error tuning",
+    "nested_encoding_default_scores": "out_of_fold_auc",
     "neural_link_scores": "valid_confusion",
     "outlet_volume_prediction": "loss_per_pass missing_values",
     "price_demand_prediction": "feature_importance stopping",
     "renewal_incentive_plan": "auc_per_round net_revenue",
     "resort_spend_prediction": "feature_importance rmse_per_round",
+    "robust_case_forecast": "feature_importance percentage_error",
     "stacked_default_scores": "valid_auc",
     "stacked_renewal_scores": "valid_auc",
     "submission_fill": "ids_without_score",
@@ -68,9 +74,13 @@ MODELS = {
 TABLES = {
     "holiday_calendar_forecast": "calendar",
     "image_folder_ingest": "images unreadable",
+    "image_manifest_ingest": "classes images unreadable",
     "image_tensors": "tensors unreadable",
+    "inferred_csv_ingest": "columns tables/campaigns tables/loans tables/monthly_volumes tables/reservations",
     "loan_default_scoring": "out_of_fold",
+    "price_response_models": "coefficients/table",
     "reservation_csv_ingest": "accepted quarantine",
+    "sparse_purchase_profiles": "part_codes/table profiles tag_codes/table",
     "token_id_sequences": "vocabulary",
 }
 

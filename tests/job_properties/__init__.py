@@ -8,10 +8,10 @@ from pathlib import Path
 
 import pyarrow as pa
 
-from tests.job_properties import ads, cases, chats, images, loans, policies, resorts, sales, texts
+from tests.job_properties import ads, cases, chats, deliveries, images, loans, policies, resorts, sales, texts
 from tests.job_properties.outcome import Outcome
 
-_MODULES = [ads, cases, chats, images, loans, policies, resorts, sales, texts]
+_MODULES = [ads, cases, chats, deliveries, images, loans, policies, resorts, sales, texts]
 
 
 def check_properties(job: str, result: pa.Table, input_dir: str, run: Path | None = None) -> dict[str, float]:

@@ -146,3 +146,17 @@ def holiday_calendar_forecast(outcome: Outcome) -> None:
     for event, sign in {"national": -1, "second": 1}.items():
         effect = outcome.value(f"SELECT avg(holiday_effect) FROM result WHERE segment = 1 AND '{event}' IN holidays")
         outcome.exceeds(event, sign * effect, 0, outcome.value(_BRANCHES) >= 20)
+
+
+def robust_case_forecast(outcome: Outcome) -> None:
+    outcome.has_columns("""
+        WITH known AS (
+            SELECT segment, application_date AS ds, sum(case_count) AS actual
+            FROM daily_cases WHERE isfinite(case_count) GROUP BY ALL
+        )
+        FROM known UNION ALL
+        SELECT segment, max(ds) + unnest(range(1, if(segment = 1, 88, 94)))::INT, NULL FROM known GROUP BY segment""")
+    outcome.has_holdout(0.2, labelled="actual IS NOT NULL")
+    outcome.always("isfinite(prediction)")
+    error = outcome.value("SELECT median(abs(prediction / nullif(actual, 0) - 1)) FROM result WHERE split = 'valid'")
+    outcome.exceeds("accuracy", 1 - error, 0.88, outcome.value(_BRANCHES) >= 20)

@@ -3,6 +3,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 
+from tests.dense_models import logistic_chances
 from tests.job_properties.outcome import Outcome, assert_share, auc
 
 _EVERY_LOAN = "SELECT loan_id, has_label(loan_default) AS labelled FROM loans"
@@ -104,6 +105,7 @@ def blended_risk_scoring(outcome: Outcome) -> None:
 def tuned_default_labels(outcome: Outcome) -> None:
     outcome.has_columns(_EVERY_LOAN)
     outcome.has_holdout(0.15)
+    outcome.has_searched(settings=10, folds=4)
     outcome.always("score BETWEEN 0 AND 1 AND predicted = (score >= 0.5)::INT")
     valid = outcome.query(f"{_WITH_LABELS} AND split = 'valid'")
     outcome.exceeds("auc", auc(valid.loan_default, valid.score), 0.56, _enough(outcome))
@@ -189,3 +191,22 @@ def wide_category_default_model(outcome: Outcome) -> None:
     coefficients, (misfit,), *_ = np.linalg.lstsq(z.assign(intercept=1), unexplained)
     assert abs(residual.sum()) < 1e-2 and (misfit / len(rows)) ** 0.5 < 1e-2
     np.testing.assert_allclose(coefficients[:-1], residual @ z, atol=1e-2)
+
+
+def nested_encoding_default_scores(outcome: Outcome) -> None:
+    outcome.has_columns(f"SELECT *, if(labelled, (loan_id % 5 + 5) % 5, NULL)::INT AS fold FROM ({_EVERY_LOAN})")
+    rows = outcome.query("SELECT * FROM result JOIN loans USING (loan_id)").replace([np.inf, -np.inf], np.nan)
+
+    def features(own: pd.DataFrame, by: pd.DataFrame) -> np.ndarray:
+        rate = by.loan_default.mean()
+        totals = {name: by.groupby(name).loan_default.agg(["sum", "count"]) for name in ["pincode_id", "employee_id"]}
+        means = [own[name].map((of["sum"] + 5 * rate) / (of["count"] + 5)).fillna(rate) for name, of in totals.items()]
+        return np.column_stack([*means, own[["ltv", "bureau_score", "overdue_accounts", "inquiries"]].fillna(0)])
+
+    expected = np.zeros(len(rows))
+    for held_out in range(5):
+        train = rows[rows.labelled & (rows.fold != held_out)].sort_values("fold")
+        design = np.vstack([features(own, train[train.fold != fold]) for fold, own in train.groupby("fold")])
+        unseen = ~rows.labelled | (rows.fold == held_out)
+        expected[unseen] += logistic_chances(design, train.loan_default.to_numpy(), features(rows[unseen], train))
+    np.testing.assert_allclose(rows.score, expected / np.where(rows.labelled, 1, 5), atol=1e-6)

@@ -23,6 +23,9 @@ class Outcome:
     def query(self, sql: str) -> pd.DataFrame:
         return self._database.sql(sql).to_arrow_table().to_pandas()
 
+    def source(self, table: str) -> pa.Table:
+        return self._database.view(table).to_arrow_table()
+
     def report(self, name: str) -> list | dict:
         return read_report(self.run, name)
 
@@ -43,6 +46,13 @@ class Outcome:
         self.always(f"if({labelled}, split IN ('train', 'valid'), split = 'test')")
         assert_share(self.rows.split[self.rows.split != "test"] == "valid", share)
 
+    def has_searched(self, settings: int, folds: int) -> None:
+        """The report ``tuning`` holds so many settings that really differ, each with a result for every fold."""
+        tuning = self.report("tuning")
+        results = {tuple(trial["results"]) for trial in tuning["trials"]}
+        assert len(tuning["trials"]) == len(results) == settings and tuning["best"] in tuning["trials"]
+        assert all(len(own) == folds and None not in own for own in results)
+
     def exceeds(self, name: str, figure: float, bar: float, enough_rows: bool) -> None:
         self.figures[name] = round(float(figure), 3)
         assert enough_rows, f"too few rows to judge {name}"

@@ -83,6 +83,7 @@ def volume_count_prediction(outcome: Outcome) -> None:
         FROM {_VOLUMES}""")
     outcome.always("(split = 'test') = (volume IS NULL)", _JOINED)
     outcome.has_holdout(0.15, labelled="split <> 'test'")
+    outcome.has_searched(settings=10, folds=8)
     outcome.always("isfinite(raw_prediction) AND units = greatest(floor(raw_prediction), 0)")
     valid = outcome.query(f"SELECT * FROM {_JOINED} WHERE split = 'valid'")
     outcome.exceeds("r2", r2(valid.volume, valid.raw_prediction), 0.25, outcome.value(_KNOWN) >= 5000)
@@ -105,3 +106,15 @@ def monthly_volume_forecast(outcome: Outcome) -> None:
         SELECT coalesce(corr(forecast, usual), 0)
         FROM result NATURAL JOIN (SELECT agency, sku, avg(volume) AS usual FROM {_VOLUMES} GROUP BY ALL)""")
     outcome.exceeds("correlation", correlation, 0.5, len(outcome.rows) >= 100)
+
+
+def price_response_models(outcome: Outcome) -> None:
+    outcome.has_columns(f"SELECT agency, sku, year_month FROM {_VOLUMES}")
+    for _, series in outcome.query(f"SELECT * FROM {_JOINED}").groupby(["agency", "sku"]):
+        design = series[["price", "net_price", "promotions", "avg_max_temp"]].assign(one=1).where(series.price > 0)
+        trains = design.notna().all(axis=1) & (series.volume >= 0)
+        targets = np.append(np.log1p(series.volume[trains]), np.zeros(4))
+        line = np.linalg.lstsq(np.vstack([design[trains], np.eye(4, 5)]), targets)[0] if trains.any() else [np.nan] * 5
+        assert (series.n == trains.sum()).all()
+        expected = np.expm1(np.maximum(design.to_numpy() @ line, 0))
+        np.testing.assert_allclose(series.prediction, expected, rtol=1e-7, atol=1e-9)

@@ -1,3 +1,9 @@
+import re
+from collections import Counter
+
+import numpy as np
+
+from tests.dense_models import count_matrix, logistic_chances
 from tests.job_properties.outcome import Outcome, assert_share, auc
 
 
@@ -35,3 +41,16 @@ def tagger_vote(outcome: Outcome) -> None:
     truth, vote = valid.tag_label == "B-indications", valid.voted_tag == "B-indications"
     f1 = 2 * (truth & vote).sum() / max(truth.sum() + vote.sum(), 1)
     outcome.exceeds("f1", f1, 0.35, outcome.value("SELECT count(tag_label) FROM word_tokens") >= 10_000)
+
+
+def logistic_text_model(outcome: Outcome) -> None:
+    outcome.has_columns("SELECT doc_id, has_label(toxic) AS labelled FROM documents LEFT JOIN labels USING (doc_id)")
+    outcome.always("score BETWEEN 0 AND 1 AND predicted = (score > 0.1)::INT")
+    rows = outcome.query("SELECT * FROM result JOIN documents USING (doc_id) LEFT JOIN labels USING (doc_id)")
+    tokens = [Counter(re.sub("[^A-Za-z \t-\r]", "", text).split()) for text in rows.text.fillna("")]
+    seen = {word for own, labelled in zip(tokens, rows.labelled) if labelled for word in own}
+    counts = count_matrix(tokens, seen - set("a and as by for in is it of on that the to was with".split()))
+    np.testing.assert_array_equal(rows.known_tokens, counts.sum(axis=1))
+    expected = logistic_chances(counts[rows.labelled], rows.toxic[rows.labelled].to_numpy(), counts)
+    np.testing.assert_allclose(rows.score, expected, atol=0.004)
+    assert sorted(record["holdout"] for record in outcome.report("holdout_f1")) == list(range(5))

@@ -1,5 +1,6 @@
 """Rows that real deliveries contain and tidy code forgets. All of them are made up for the tests."""
 
+import csv
 import struct
 from datetime import date, datetime
 from math import inf, nan
@@ -110,9 +111,21 @@ ODD_ROWS = {
     ],
     "documents": [{"doc_id": -n, "text": text, "lang": text, "source": ""} for n, text in enumerate(_TEXTS, start=1)],
     "labels": [{"doc_id": -1, "toxic": 1}, {"doc_id": -11, "toxic": 2}, {"doc_id": -12}, {"doc_id": -99, "toxic": 0}],
-    "lineitem": [{"l_orderkey": -1}] * 2 + [{"l_orderkey": -2, "l_quantity": nan, "l_shipdate": _SKIPPED_HOUR}],
-    "orders": [{"o_orderkey": -2, "o_orderpriority": ""}],
+    "lineitem": [
+        *[{"l_orderkey": -1}] * 2,
+        {"l_orderkey": -2, "l_quantity": nan, "l_shipdate": _SKIPPED_HOUR},
+        *[
+            {"l_orderkey": order, "l_partkey": part}
+            for order, part in [(-1, -7), (-2, -8), (-3, -1), (-3, -1), (-3, None), (-4, -2), (-4, -9)]
+        ],
+    ],
+    "orders": [{"o_orderkey": -2, "o_orderpriority": ""}, *[{"o_orderkey": -n, "o_custkey": -n} for n in (3, 4, 5)]],
+    "part": [
+        {"p_partkey": -n, "p_name": name}
+        for n, name in enumerate([" 😀  \uffff Red red red\tx ", None, "unsold"], start=1)
+    ],
 }
+CSV_TABLES = ["campaigns", "loans", "monthly_volumes", "reservations"]
 
 
 def write_tables_with_odd_rows(source_dir: str, target_dir: Path) -> None:
@@ -122,6 +135,28 @@ def write_tables_with_odd_rows(source_dir: str, target_dir: Path) -> None:
         pq.write_table(pa.concat_tables([table, odd]), table_path(str(target_dir), name))
     _write_mailing_log(pq.read_table(table_path(str(target_dir), "ad_impressions")), target_dir / "mailing_log")
     _write_loose_files(pq.read_table(table_path(str(target_dir), "image_files")), target_dir / "image_folders")
+    _write_listed_files(pq.read_table(table_path(str(target_dir), "image_files")), target_dir)
+    for name in CSV_TABLES:
+        _write_csv(pq.read_table(table_path(str(target_dir), name)), target_dir / "csv_tables" / f"{name}.csv")
+
+
+def _write_csv(table: pa.Table, path: Path) -> None:
+    def cell(value):
+        spelt = {"nan": "NaN", "inf": "Infinity", "-inf": "-Infinity"}
+        return spelt.get(repr(value), value) if isinstance(value, float) else value
+
+    path.parent.mkdir(exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([table.column_names, *(map(cell, row.values()) for row in table.to_pylist())])
+
+
+def _write_listed_files(images: pa.Table, folder: Path) -> None:
+    (folder / "pictures").mkdir()
+    for file in images.filter(pc.is_valid(images["file_bytes"])).to_pylist():
+        name = quote(file["image"], safe="").replace(".", "%2E") if "../" in file["image"] else file["image"]
+        (folder / "pictures" / name).write_bytes(file["file_bytes"])
+    for name, columns in {"train": ["image", "category"], "test": ["image"]}.items():
+        _write_csv(images.filter(pc.field("listed_in") == name).select(columns), folder / "manifests" / f"{name}.csv")
 
 
 def _write_mailing_log(impressions: pa.Table, folder: Path) -> None:
