@@ -18,8 +18,10 @@ from featureworks.llm.pii import replace_pii
 from featureworks.llm.quality import judge_quality, learn_quality_rules
 from featureworks.llm.sentence_pieces import encode_n_best, load_piece_model
 from featureworks.llm.substring_dedup import remove_repeated_passages
+from featureworks.llm.token_store import ids_crc32, write_token_store
 from featureworks.llm.top_k_search import quantised_terms, top_k_inner_products
 from featureworks.llm.url_filters import filter_urls, rule_table
+from featureworks.sources.outputs import JobOutput
 from featureworks.sources.tables import read_table
 
 END_OF_DOCUMENT_ID = 0
@@ -112,3 +114,12 @@ def sequence_layout(
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Allow or block every page by the rules for its address and for that address's aliases."""
     return filter_urls(read_table(spark, input_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def stored_token_ids(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents' token ids as a store in the order of their ids, and describe each as it is read back."""
+    docs, path = read_table(spark, input_dir, "documents"), JobOutput(spark, output_dir).path("token_store")
+    store = write_token_store(docs, packing_tokenizer(spark, tokenizer_dir), END_OF_DOCUMENT_ID, path)
+    return store.documents().select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))

@@ -77,3 +77,12 @@ def test_url_verdicts_follow_the_rules(spark, small_dir):
     urls = column_by_id(small_dir, "pages", "url")
     found = by_key(jobs.url_verdicts(spark, small_dir), "page_id", "host", "path", "rule", "verdict")
     assert found == {n: judged_by_hand(url, jobs.URL_RULES) for n, url in urls.items()}
+
+
+def test_stored_token_ids_are_those_of_the_tokenizer_in_the_order_of_the_documents(spark, small_dir, texts):
+    library = Tokenizer.from_file(jobs.tokenizer_path("byte_bpe_50k.json").removeprefix("file://"))
+    expected, start = {}, 0
+    for doc_id, text in sorted(texts.items()):
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        expected[doc_id], start = (start, len(ids), zlib.crc32(ids.tobytes())), start + len(ids)
+    assert by_key(jobs.stored_token_ids(spark, small_dir), "doc_id", "start", "n_tokens", "ids_crc32") == expected
