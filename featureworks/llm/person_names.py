@@ -1,10 +1,13 @@
 """Finding people's names in Latin, Cyrillic and Greek script, and inventing others of the same gender and script."""
 
+from __future__ import annotations
+
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import pairwise
+from itertools import dropwhile, pairwise, takewhile
 from random import Random
+from typing import NamedTuple
 
 import regex
 
@@ -19,8 +22,29 @@ GIVEN_NAMES = {
         Иван Сергей Алексей Дмитрий Андрей Михаил Николай Владимир Павел Борис
         Γιώργος Γιάννης Δημήτρης Νίκος Κώστας Χρήστος Βασίλης Μιχάλης""".split(),
 }
-# Forms of address that announce a name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora Господин Госпожа".split()
+# Forms of address that announce a name, by the gender that they show.
+TITLES = {
+    "female": "Mrs Ms Miss Frau Mme Mlle Madame Sra Señora Госпожа".split(),
+    "male": "Mr Herr Monsieur Sr Señor Господин".split(),
+    "": "Dr Prof".split(),
+}
+NAME_KINDS = ("given_name", "surname")
+
+# English words that make a place or a body of a name, and words that are capitalised only to begin a sentence.
+_THINGS = set(
+    """airport association avenue bank bridge center centre church city college committee company corp council county
+    court foundation government group hall hospital hotel inc institute island lake library license ltd ministry museum
+    park police river road school square station street times university""".split()
+)
+_OPENERS = set(
+    """after also and as at because before but by dear for from hello hi however if in last later meanwhile next now on
+    so soon then to today when while with yesterday""".split()
+)
+# What only people do, or have done to them.
+_DEEDS = "met|told|asked|thanked|married|phoned|emailed|interviewed"
+_BEFORE_NAME = regex.compile(rf"(?ir)\b(?:{_DEEDS}|dear|named|name is|name:|sincerely,|regards,|signed by)\s{{1,4}}")
+_AFTER_NAME = regex.compile(rf" (?:{_DEEDS}|said|says|wrote|replied|died|was born|was arrested)\b|, aged? \d")
+_LIST_JOINER = regex.compile(",? (?:and|or|&) |, ")
 
 # Consonants and vowels from which names are made up.
 _SOUNDS = {
@@ -32,9 +56,9 @@ _SOUNDS = {
 _GENDERED_ENDING = regex.compile("(?:[оеё]ва?|ина?|ск(?:ий|ая)|[οό]ς|ο[υύ]|[αάηή]ς?|[oe]v[aá]?|sk[aiy]|son|dóttir)$")
 _WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+(?:-\p{Lu}[\p{L}\p{M}]+)*"
 _CAPITALISED = regex.compile(rf"\b{_WORD}\b")
-_NEXT_WORD = regex.compile(rf"(?: \p{{Lu}}\.)* (?:(?:van|von|de|der|del|da|di) ){{0,2}}({_WORD})\b")
+_INSIDE_NAME = regex.compile(r"(?: \p{Lu}\.){0,4} (?:(?:van|von|de|der|del|da|di) ){0,2}")
+_TWO_WORDS = regex.compile(rf"\p{{Lu}}[\p{{Ll}}\p{{M}}]*+{_INSIDE_NAME.pattern}\p{{Lu}}")
 _MAILBOX_PART = regex.compile(r"\p{L}{2,}")
-_FOLLOWING_NAMES = 2
 _ATTEMPTS_FROM_LIST = 3
 _ATTEMPTS_PER_LENGTH = 4
 
@@ -43,48 +67,57 @@ def script_of(character: str) -> str:
     return unicodedata.name(character, "LATIN").split()[0]
 
 
+class Name(NamedTuple):
+    """What a word is in a person's name. An empty gender is unknown."""
+
+    kind: str
+    gender: str = ""
+
+
 class NameBook:
-    """Knows a person by a title or a listed given name before a capitalised word. Names are handled in lower case."""
+    """Knows people by what stands in or beside a run of capitalised words. Names are handled in lower case."""
 
-    def __init__(self, given_names: Mapping[str, list[str]] = GIVEN_NAMES, titles: list[str] = TITLES):
-        self._gender = {name.lower(): gender for gender, names in given_names.items() for name in names}
-        self._titles = {title.lower() for title in titles}
+    def __init__(self, given_names: Mapping[str, list[str]] = GIVEN_NAMES, titles: Mapping[str, list[str]] = TITLES):
+        self._gender, self._titles = (
+            {word.lower(): gender for gender, words in listed.items() for word in words}
+            for listed in (given_names, titles)
+        )
         self._alike = defaultdict(list)
         for name, gender in sorted(self._gender.items()):
             self._alike[gender, script_of(name[0])].append(name)
 
-    def find(self, text: str, mailboxes: Iterable[str] = ()) -> Iterator[tuple[str, int, int]]:
-        """The kind, start and end of each name. Once known as a name, a word is one throughout its text.
+    def find(
+        self, text: str, mailboxes: Iterable[str] = (), known: Mapping[str, Name] | None = None
+    ) -> Iterator[tuple[Name, int, int]]:
+        """Each name with its start and end. A word that is ``known``, or found to be a name, is one throughout.
 
-        Two capitalised words may follow a title or given name, so that a given or middle name that is not listed does
-        not hide the surname after it. Such a name is itself treated like a surname. So are two capitalised words in a
-        row that one of the text's lower-case ``mailboxes`` spells out, in either order.
+        A run of capitalised words, however long, is a person after a title or from a listed given name on. So are two
+        or more beside a word such as "said" or "Dear", in a list after a person, or spelt out by one of the text's
+        lower-case ``mailboxes``. The last word is the surname, and the others are given names with the gender of the
+        title or of a listed one. A word such as "Street" or "Bank" is no part of a name.
         """
         spelt_out = {frozenset(pair) for mailbox in mailboxes for pair in pairwise(_MAILBOX_PART.findall(mailbox))}
         words = [word.lower() for word in _CAPITALISED.findall(text)]
-        if not spelt_out and self._titles.isdisjoint(words) and self._gender.keys().isdisjoint(words):
+        if not known and self._titles.keys().isdisjoint(words) and not _TWO_WORDS.search(text):
             return
-        found = list(_CAPITALISED.finditer(text))
-        kinds = {}
-        for word, match in zip(words, found):
-            if word not in self._titles and word not in self._gender:
-                following = spelt_out and _NEXT_WORD.match(text, match.end())
-                if following and (pair := {word, following[1].lower()}) in spelt_out:
-                    kinds |= {name: self._kind_of(name) for name in pair}
-                continue
-            end = match.end() + (word in self._titles and text.startswith(".", match.end()))
-            for _ in range(_FOLLOWING_NAMES):
-                following = _NEXT_WORD.match(text, end)
-                if not following or (name := following[1].lower()) == word or name in self._titles:
-                    break
-                kinds[name], end = self._kind_of(name), following.end()
-                if word in self._gender:
-                    kinds[word] = "given_name"
-        yield from ((kinds[word], *match.span()) for word, match in zip(words, found) if word in kinds)
-
-    def invent_given_name(self, name: str, random: Random, attempt: int) -> str:
-        """A listed name of the same gender and script; once those are taken, a new one that ends like one of them."""
-        listed = random.choice(self._alike[self._gender[name], script_of(name[0])])
+        found, names, last_end = list(_CAPITALISED.finditer(text)), {}, None
+        for run in self._runs(text, found):
+            if person := self._person(text, run, spelt_out, last_end):
+                last_end = person[-1].end()
+                for word, name in self._parts([match[0].lower() for match in person], run[0][0].lower()):
+                    names[word] = min(name, names.get(word, name), key=lambda own: (own.kind, not own.gender))
+        names |= known or {}
+        yield from ((names[word], *match.span()) for word, match in zip(words, found) if word in names)
+
+    def invent_given_name(self, name: str, gender: str, random: Random, attempt: int) -> str:
+        """A listed name of the same gender and script; once those are taken, a new one that ends like one of them.
+
+        If the gender is unknown, the new name keeps the ending of the old, which in most languages shows it.
+        """
+        alike = self._alike.get((gender, script_of(name[0])))
+        if not alike:
+            return _syllables(name, random, 2, attempt) + name[-2:]
+        listed = random.choice(alike)
         return listed if attempt < _ATTEMPTS_FROM_LIST else _syllables(name, random, 2, attempt) + listed[-3:]
 
     def invent_surname(self, name: str, random: Random, attempt: int) -> str:
@@ -95,8 +128,38 @@ class NameBook:
             parts.append(_syllables(part, random, max((len(part) - len(ending)) // 2 + 1, 3), attempt)[:-1] + ending)
         return "-".join(parts)
 
-    def _kind_of(self, name: str) -> str:
-        return "given_name" if name in self._gender else "surname"
+    def _runs(self, text: str, words: list[regex.Match]) -> Iterator[list[regex.Match]]:
+        """The words in groups that could be one name, each with any title first."""
+        run = []
+        for word in words:
+            if run:
+                end = run[-1].end() + (run[-1][0].lower() in self._titles and text.startswith(".", run[-1].end()))
+                if word[0].lower() in self._titles or not _INSIDE_NAME.fullmatch(text, end, word.start()):
+                    yield run
+                    run = []
+            run.append(word)
+        yield from [run] if run else []
+
+    def _person(self, text: str, run: list[regex.Match], spelt_out: set, last_end: int | None) -> list[regex.Match]:
+        """The words of a run that name a person, if any do. ``last_end`` is where the person before ended."""
+        if run[0][0].lower() in self._titles:
+            return [*run[1:2], *takewhile(lambda word: word[0].lower() not in _THINGS, run[2:])]
+        run = list(dropwhile(lambda word: word[0].lower() in _OPENERS, run))
+        words = [word[0].lower() for word in run]
+        if len(run) > 1 and "the" not in words and _THINGS.isdisjoint(words):
+            start = run[0].start()
+            is_listed = last_end and _LIST_JOINER.fullmatch(text, last_end, start)
+            is_spelt = not spelt_out.isdisjoint(map(frozenset, [*pairwise(words), (words[0], words[-1])]))
+            if is_listed or is_spelt or _BEFORE_NAME.match(text, 0, start) or _AFTER_NAME.match(text, run[-1].end()):
+                return run
+        given = next((place for place, word in enumerate(words[:-1]) if word in self._gender), len(run))
+        return [*run[given : given + 2], *takewhile(lambda word: word[0].lower() not in _THINGS, run[given + 2 :])]
+
+    def _parts(self, words: list[str], title: str) -> Iterator[tuple[str, Name]]:
+        gender = self._titles.get(title) or next(filter(None, map(self._gender.get, words[:-1])), "")
+        for place, word in enumerate(words, start=1):
+            is_given = place < len(words) or word in self._gender
+            yield word, Name("given_name", self._gender.get(word, gender)) if is_given else Name("surname")
 
 
 def _syllables(like: str, random: Random, count: int, attempt: int) -> str:

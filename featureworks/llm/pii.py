@@ -1,12 +1,13 @@
 """Replacing personal data and credentials with surrogates that read like the real thing.
 
-A surrogate is drawn from a keyed hash of the entity, so every task gives the same one without a lookup. Collisions are
-then checked over the whole corpus: an entity whose surrogate is that of another, or is itself a real value somewhere,
-draws again. Only these few exceptions are joined to the texts.
+One pass finds the entities, and a name that it finds anywhere is then sought in every text. A surrogate is drawn from a
+keyed hash of its entity. Collisions are checked over the whole corpus: an entity whose surrogate is that of another, or
+is itself a real value somewhere, draws again. Only the texts that have entities are shuffled and rewritten.
 """
 
 import hmac
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 from itertools import count
 from random import Random
@@ -16,16 +17,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureworks.functions.columns import named, tuple_of
 from featureworks.llm.batches import in_slices, utf8_bytes
-from featureworks.llm.person_names import NameBook
+from featureworks.llm.expressions import matches
+from featureworks.llm.person_names import NAME_KINDS, Name, NameBook
 from featureworks.llm.pii_formats import FORMATS, cased_like
 from featureworks.llm.rows import ROW_KEY, row_key, unwrapped, wrapped
-from featureworks.operators.joins import Lookup, enrich
+from featureworks.operators.joins import Lookup, enrich, keep_matching, may_match
 from featureworks.sources.workspace import Scratch, stored
 
-_ENTITY = ["kind", "value"]
+_ENTITY = ["kind", "value", "gender"]
 _SLICE_BYTES = 4 << 20
+_SPANS = "array<struct<kind: string, start: int, end: int>>"
 _REPLACED = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
+# A word as names are written, but in any case.
+_WORD = r"\p{L}(?:['’]\p{Lu})?[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]++){0,8}"
 
 
 class Mention(NamedTuple):
@@ -33,10 +39,11 @@ class Mention(NamedTuple):
     end: int
     kind: str
     value: str
+    gender: str = ""
 
 
-def find_mentions(text: str, names: NameBook) -> list[Mention]:
-    """The entities of a text in reading order. They never overlap."""
+def find_mentions(text: str, names: NameBook, known: Mapping[str, Name] | None = None) -> list[Mention]:
+    """The entities of a text in reading order, among them any names ``known`` from elsewhere. They never overlap."""
     mentions = []
     for kind, form in FORMATS.items():
         if any(map(text.__contains__, form.cues)):
@@ -44,11 +51,15 @@ def find_mentions(text: str, names: NameBook) -> list[Mention]:
             found = [Mention(start, end, kind, value) for start, end in spans if (value := form.value(text[start:end]))]
             text = _spliced(text, found, ["\n" * (mention.end - mention.start) for mention in found])
             mentions += found
-    people = names.find(text, [mention.value.partition("@")[0] for mention in mentions if mention.kind == "email"])
-    return sorted(mentions + [Mention(start, end, kind, text[start:end].lower()) for kind, start, end in people])
+    mailboxes = [mention.value.partition("@")[0] for mention in mentions if mention.kind == "email"]
+    for (kind, gender), start, end in names.find(text, mailboxes, known):
+        mentions.append(Mention(start, end, kind, text[start:end].lower(), gender))
+    return sorted(mentions)
 
 
-def replace_pii(docs: DataFrame, key: bytes | None = None, names: NameBook | None = None) -> DataFrame:
+def replace_pii(
+    docs: DataFrame, key: bytes | None = None, names: NameBook | None = None, name_table: DataFrame | None = None
+) -> DataFrame:
     """Every row with surrogates in its ``text``, and ``replaced``: their kinds and character spans in the new text.
 
     Names, e-mail, IP and hardware addresses, phone, card, account and social security numbers, passwords, tokens and
@@ -56,23 +67,31 @@ def replace_pii(docs: DataFrame, key: bytes | None = None, names: NameBook | Non
     of an entity get the same one, in any document and however they are spelt; different entities get different ones;
     and none is a real value of its kind found in the corpus. Where two want the same one, the smaller value has it.
 
+    A name that ``names`` recognises in one text is replaced wherever it is capitalised, unless more texts have it in
+    lower case, as an ordinary word. So is every ``name`` of ``name_table``, which may have any size; a ``gender``
+    there marks a given name, and null a surname.
+
     Keep ``key`` secret. Without one, a digest of all entities serves, which only those who hold the original corpus can
     compute, provided that it has many; surrogates then change with the corpus. Texts without entities, null and empty
     ones included, stay as they are. Ids play no part, repeated rows come out alike, and an empty table stays empty.
+    Other columns are kept, except one called ``replaced``.
     """
     names = names or NameBook()
     texts = docs.select(*row_key(), F.col("text").alias("text"))
-    schema = "id_hash long, text_hash long, start int, kind string, value string"
+    schema = "id_hash long, text_hash long, kind string, value string, gender string"
     with Scratch(docs.sparkSession, release_shuffles=True) as scratch:
-        mentions = scratch.table(texts.mapInArrow(lambda batches: _detect(batches, names), schema))
-        entities = scratch.table(mentions.select(*_ENTITY).distinct())
-        key = key or _key_of(entities)
-        redrawn = enrich(mentions, Lookup(_redrawn(entities, key, names, scratch), _ENTITY), how="inner")
-        by_start = F.map_from_entries(F.collect_set(F.struct("start", "surrogate")))
-        exceptions = stored(redrawn.groupBy(*ROW_KEY).agg(by_start.alias("exceptions")))
-    rows = wrapped(docs, *row_key()).join(exceptions, ROW_KEY, "left")
-    rows = rows.withColumn("new", _rewritten(F.col("row.text"), F.col("exceptions"), key, names))
-    return unwrapped(rows, {"text": F.coalesce("new.text", "row.text"), "replaced": F.col("new.replaced")})
+        found = scratch.table(texts.mapInArrow(lambda batches: _detect(batches, names), schema))
+        uses = _with_names_everywhere(found, texts, name_table, scratch)
+        entities = scratch.table(uses.select(*_ENTITY).distinct())
+        surrogates = Lookup(_surrogates(entities, key or _key_of(entities), names, scratch), _ENTITY)
+        chosen = F.collect_set(F.struct("kind", "value", "surrogate")).alias("surrogates")
+        by_row = stored(enrich(uses, surrogates).groupBy(*ROW_KEY).agg(chosen))
+    rows, may_change = wrapped(docs, *row_key()), may_match(by_row, "text_hash")
+    changed = rows.where(may_change).join(by_row, ROW_KEY, "left")
+    changed = changed.withColumn("new", _rewritten(F.col("row.text"), F.col("surrogates"), names))
+    untouched = unwrapped(rows.where(~may_change), {"text": F.col("row.text"), "replaced": F.array().cast(_SPANS)})
+    results = {"text": F.coalesce("new.text", "row.text"), "replaced": F.col("new.replaced")}
+    return unwrapped(changed, results).union(untouched)
 
 
 def _readable(texts: pa.Array) -> Iterator[str]:
@@ -82,10 +101,32 @@ def _readable(texts: pa.Array) -> Iterator[str]:
 def _detect(batches: Iterable[pa.RecordBatch], names: NameBook) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, _SLICE_BYTES):
         texts = enumerate(_readable(batch["text"]))
-        if found := [(row, *mention) for row, text in texts for mention in find_mentions(text, names)]:
-            rows, starts, _, kinds, values = map(list, zip(*found))
-            mentions = {"start": pa.array(starts, pa.int32()), "kind": kinds, "value": values}
-            yield pa.record_batch({name: batch[name].take(rows) for name in ROW_KEY} | mentions)
+        if found := {(row, *mention[2:]) for row, text in texts for mention in find_mentions(text, names)}:
+            rows, *entities = map(list, zip(*sorted(found)))
+            yield pa.record_batch({name: batch[name].take(rows) for name in ROW_KEY} | dict(zip(_ENTITY, entities)))
+
+
+def _with_names_everywhere(
+    found: DataFrame, texts: DataFrame, name_table: DataFrame | None, scratch: Scratch
+) -> DataFrame:
+    """The entities of each row once every name has one kind and gender, and has been sought in all texts."""
+    is_name, gender = F.col("kind").isin(*NAME_KINDS), F.col("gender")
+    votes = found.where(is_name).groupBy(*_ENTITY).agg(F.count("*").cast("double").alias("votes"))
+    if name_table is not None:
+        kind = F.when(gender.isNull(), "surname").otherwise("given_name")
+        votes = votes.union(name_table.select(kind, F.lower("name"), F.coalesce(gender, F.lit("")), F.lit(math.inf)))
+    likeliest = F.max_by(F.struct("kind", "gender"), tuple_of([gender != "", "votes", "kind", "gender"]))
+    people = scratch.table(votes.groupBy("value").agg(likeliest.alias("name")).select("value", "name.*"))
+    if people.isEmpty():
+        return found
+
+    words = texts.select(*ROW_KEY, F.explode(F.array_distinct(matches(F.col("text"), _WORD))).alias("word"))
+    is_capitalised = F.col("word").rlike(r"^\p{Lu}")
+    seen = scratch.table(keep_matching(words.withColumn("value", F.lower("word")), people, ["value"]))
+    proper = seen.groupBy("value").agg(F.avg(is_capitalised.cast("int")).alias("share")).where("share >= 0.5")
+    places = [found.where(is_name), keep_matching(seen.where(is_capitalised), proper, ["value"])]
+    places = reduce(DataFrame.union, (own.select(*ROW_KEY, "value") for own in places))
+    return scratch.table(found.where(~is_name).unionByName(enrich(places, Lookup(people, ["value"]))))
 
 
 def _key_of(entities: DataFrame) -> bytes:
@@ -94,55 +135,57 @@ def _key_of(entities: DataFrame) -> bytes:
     return repr(tuple(entities.agg(*map(F.bit_xor, quarters)).first())).encode()
 
 
-def _surrogate(kind: str, value: str, attempt: int, key: bytes, names: NameBook) -> str:
+def draw_surrogate(kind: str, value: str, gender: str, attempt: int, key: bytes, names: NameBook) -> str:
+    """What an entity proposes at its numbered attempt."""
     random = Random(hmac.digest(key, f"{kind}:{attempt}:{value}".encode(), "sha256"))
-    inventors = {"given_name": names.invent_given_name, "surname": names.invent_surname}
-    return (inventors.get(kind) or FORMATS[kind].invent)(value, random, attempt)
+    if kind == "given_name":
+        return names.invent_given_name(value, gender, random, attempt)
+    return (names.invent_surname if kind == "surname" else FORMATS[kind].invent)(value, random, attempt)
 
 
 def _proposal(attempt: int, key: bytes, names: NameBook) -> Column:
     @F.arrow_udf("string")
-    def propose(kinds: pa.Array, values: pa.Array) -> pa.Array:
-        entities = zip(kinds.to_pylist(), values.to_pylist())
-        return pa.array([_surrogate(kind, value, attempt, key, names) for kind, value in entities], pa.string())
+    def propose(*columns: pa.Array) -> pa.Array:
+        entities = zip(*[column.to_pylist() for column in columns])
+        return pa.array([draw_surrogate(*entity, attempt, key, names) for entity in entities], pa.string())
 
     return propose(*_ENTITY)
 
 
-def _redrawn(entities: DataFrame, key: bytes, names: NameBook, scratch: Scratch) -> DataFrame:
-    """The ``surrogate`` of each entity that cannot have its first one."""
-    taken, waiting = entities.toDF("kind", "surrogate"), entities
-    redrawn = [entities.select(*_ENTITY, F.col("value").alias("surrogate")).limit(0)]
+def _surrogates(entities: DataFrame, key: bytes, names: NameBook, scratch: Scratch) -> DataFrame:
+    """Each entity with its ``surrogate``. Given names and surnames must differ from each other too."""
+    rivals = F.when(F.col("kind").isin(*NAME_KINDS), "name").otherwise(F.col("kind"))
+    taken, waiting, granted = entities.select(*named({"rivals": rivals, "surrogate": "value"})), entities, []
     for attempt in count():
-        proposed = waiting.withColumn("surrogate", _proposal(attempt, key, names))
-        claims = proposed.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
-        granted = scratch.table(claims.join(taken, ["kind", "surrogate"], "anti"))
-        if attempt:
-            redrawn.append(granted)
-        if granted.count() == waiting.count():
-            return reduce(DataFrame.unionByName, redrawn)
-        taken = taken.union(granted.select("kind", "surrogate"))
-        waiting = scratch.table(waiting.join(granted, _ENTITY, "anti"))
-
-
-def _rewritten(text: Column, exceptions: Column, key: bytes, names: NameBook) -> Column:
+        proposed = waiting.withColumns({"rivals": rivals, "surrogate": _proposal(attempt, key, names)})
+        claims = proposed.groupBy(*taken.columns).agg(F.min_by(F.struct(*_ENTITY), "value").alias("entity"))
+        granted.append(scratch.table(claims.join(taken, taken.columns, "anti").select("entity.*", *taken.columns)))
+        if granted[-1].count() == waiting.count():
+            return reduce(DataFrame.union, granted).drop("rivals")
+        taken = taken.union(granted[-1].select(*taken.columns))
+        waiting = scratch.table(waiting.join(granted[-1], _ENTITY, "anti"))
+
+
+def _rewritten(text: Column, surrogates: Column, names: NameBook) -> Column:
     """A struct of the new ``text``, null if nothing changes, and what was ``replaced``."""
 
-    def rewrite_one(old: str, redrawn: dict[int, str]) -> dict:
-        mentions, written, replaced, shift = find_mentions(old, names), [], [], 0
-        for start, end, kind, value in mentions:
-            surrogate = redrawn.get(start) or _surrogate(kind, value, 0, key, names)
-            written.append((FORMATS[kind].write if kind in FORMATS else cased_like)(surrogate, old[start:end]))
+    def rewrite_one(old: str, entities: list[dict]) -> dict:
+        chosen = {(entity["kind"], entity["value"]): entity["surrogate"] for entity in entities}
+        known = {value: Name(kind) for kind, value in chosen if kind in NAME_KINDS}
+        mentions, written, replaced, shift = find_mentions(old, names, known) if chosen else [], [], [], 0
+        for start, end, kind, value, _ in mentions:
+            write = FORMATS[kind].write if kind in FORMATS else cased_like
+            written.append(write(chosen[kind, value], old[start:end]))
             replaced.append({"kind": kind, "start": start + shift, "end": start + shift + len(written[-1])})
             shift += len(written[-1]) - (end - start)
         return {"text": _spliced(old, mentions, written) if mentions else None, "replaced": replaced}
 
-    @F.arrow_udf("text string, replaced array<struct<kind: string, start: int, end: int>>")
-    def rewrite(texts: pa.Array, redrawn: pa.Array) -> pa.Array:
-        rows = [rewrite_one(old, dict(own or ())) for old, own in zip(_readable(texts), redrawn.to_pylist())]
+    @F.arrow_udf(f"text string, replaced {_SPANS}")
+    def rewrite(texts: pa.Array, entities: pa.Array) -> pa.Array:
+        rows = [rewrite_one(old, own or []) for old, own in zip(_readable(texts), entities.to_pylist())]
         return pa.array(rows, pa.struct({"text": pa.string(), "replaced": _REPLACED}))
 
-    return rewrite(text, exceptions)
+    return rewrite(text, surrogates)
 
 
 def _spliced(text: str, mentions: list[Mention], replacements: list[str]) -> str:

@@ -13,6 +13,7 @@ from featureworks.llm.person_names import script_of
 # Beginnings of access keys that their issuers document.
 _KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
 _DIGITS = tuple(string.digits)
+_ESCAPED_SPACE = r"\\+[nrt]"
 _KEY_ALPHABETS = (string.digits, string.digits + "abcdef", string.digits + "ABCDEF", string.ascii_uppercase + "234567")
 # After so many collisions a format counts as crowded, and its surrogates may grow.
 _ATTEMPTS_PER_LENGTH = 6
@@ -64,6 +65,15 @@ def _laid_out_like(surrogate: str, mention: str) -> str:
     return "".join(next(characters) if old.isalnum() else old for old in mention) + "".join(characters)
 
 
+def _key_body(mention: str) -> str | None:
+    return _bare(re.sub(_ESCAPED_SPACE, "", mention)) if re.search("[A-Za-z0-9+/]{16}", mention) else None
+
+
+def _write_key(surrogate: str, mention: str) -> str:
+    characters = iter(surrogate)
+    return re.sub(rf"({_ESCAPED_SPACE})|[^\W_]", lambda old: old[1] or next(characters), mention) + "".join(characters)
+
+
 def _invent_secret(value: str, random: Random, attempt: int) -> str:
     for alphabet in _KEY_ALPHABETS:
         if set(value) <= set(alphabet):
@@ -146,21 +156,29 @@ def _invent_number(value: str, random: Random, attempt: int) -> str:
     return ("0" if value[0] == "0" else random.choice("2345678")) + _scrambled(value[1:], random, attempt)
 
 
-_ASSIGNED_SECRET = r"""(?ix) (?: passw(?:or)?d | secret | token | (?:api|access|secret|private)[_-]?key )
+_ASSIGNED_SECRET = r"""(?ix) (?: passw(?:or)?d | secret | (?:api|access|secret|private)[_-]?key
+                               | token (?<! (?:max|min|num|per|bos|eos|pad|unk)_token ) )
     ["']? [ \t]* (?: [=:] [ \t]* (?: "([^"\s]{4,})" | '([^'\s]{4,})' )
                    | (?: = | [=:] [ \t]* (?=[^\s0-9]{0,64}[0-9]) ) ([^\s"'&,;(]{3,}[^\s"'&,;().]) (?![\w(]) )"""
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----\s+([A-Za-z0-9+/=]{16,}(?:\r?\n[A-Za-z0-9+/=]+)*)"
+# After any header lines, all up to the END line, however it is quoted or indented; without one, the lines of base64.
+_PRIVATE_KEY = r"""(?sx) -----BEGIN[ ][A-Z0-9 ]{0,20}PRIVATE[ ]KEY(?:[ ]BLOCK)?-----
+    (?: GAP*+ (?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset): [^\r\n\\]{0,200}+ (?=[\r\n\\]) ){0,8} GAP*+
+    (?: ( (?:(?!-----).)*? BASE64 (?<!\\[nrt]) ) GAP*+ -----END
+      | ( BASE64{16,} (?: [ \t]*+ (?:\r?\n|(?:\\+r)?\\+n) [ \t]*+ BASE64+ )* ) )"""
+_PRIVATE_KEY = _PRIVATE_KEY.replace("GAP", r"(?:[^A-Za-z0-9+/=\\-]|\\+[nrt]?|[+/]{1,2}[ \r\n])")
+_PRIVATE_KEY = _PRIVATE_KEY.replace("BASE64", "[A-Za-z0-9+/=]")
 _BEARER_TOKEN = r"(?a)\b[Bb]earer (?=[^\s0-9]{0,64}[0-9])([\w.~+/-]{15,}[\w~+/-])"
 _URL_PASSWORD = r"://[^\s:/@]{0,64}:([^\s/@]{1,128})@"
 _PHONE = r"""(?ax) (?<![\w+]) (?:
       \+ (?: \d{1,3}[ .-] | [17] | \d\d ) ( (?: \(\d{1,4}\)[ .-]? )? \d{1,12} (?: [ .-]\d{2,8} ){0,4} )
-    | ( \(\d{3}\)[ ]?\d{3}[ .-]\d{4} | \d{3}-\d{3}-\d{4} | \d{3}\.\d{3}\.\d{4} ) ) (?!\w)"""
+    | ( \(\d{3}\)[ ]?\d{3}[ .-]\d{4} | \d{3}-\d{3}-\d{4} | \d{3}\.\d{3}\.\d{4}
+      | (?<!\d[ ]) [2-9]\d\d[ ][2-9]\d\d[ -]\d{4} (?![ ]\d) ) ) (?!\w)"""
 _CARD = r"""(?ax) (?<!\w) (?<!\d\.)
     ( [2-6]\d{3} (?: \d{9,15} | (?:[ ]\d{4}){3} | (?:-\d{4}){3} | [ -]\d{6}[ -]\d{4,5} ) ) (?!\w|\.\d)"""
 
 # In order of precedence: what one format has claimed is hidden from the later ones.
 FORMATS = {
-    "private_key": Format(("PRIVATE KEY",), re.compile(_PRIVATE_KEY), _bare, _scrambled, _laid_out_like),
+    "private_key": Format(("PRIVATE KEY",), re.compile(_PRIVATE_KEY), _key_body, _scrambled, _write_key),
     "access_key": Format(
         _KEY_PREFIXES, re.compile(rf"(?a)(?<![\w-])(?:{'|'.join(_KEY_PREFIXES)})([\w-]{{16,}})"), str, _invent_secret
     ),
