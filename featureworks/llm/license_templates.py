@@ -6,6 +6,7 @@ their full texts, under their SPDX identifiers. To recognise other licences, pas
 
 PROPRIETARY = "LicenseRef-Proprietary"
 
+_CREATIVE_COMMONS = "Creative Commons Attribution{} 4.0 International License"
 _NAMES = {
     "MIT": ["MIT License"],
     "Apache-2.0": ["Apache License, Version 2.0"],
@@ -15,14 +16,18 @@ _NAMES = {
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "ISC": ["ISC License"],
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-4.0": ["CC BY 4.0", _CREATIVE_COMMONS.format("")],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", _CREATIVE_COMMONS.format("-ShareAlike")],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", _CREATIVE_COMMONS.format("-NonCommercial")],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", _CREATIVE_COMMONS.format("-NoDerivatives")],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", _CREATIVE_COMMONS.format("-NonCommercial-ShareAlike")],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", _CREATIVE_COMMONS.format("-NonCommercial-NoDerivatives")],
 }
 _NOTICES = [
     "{}",

@@ -2,98 +2,152 @@
 
 Passages that speak of licensing are compared with templates by the cosine of sparse TF-IDF vectors of words and word
 pairs: a join on the term and a sum. Licences are inherited by joining each directory's ancestors to the directories
-that hold a licence file. All of it is DataFrame operations, and of the texts only those passages and the words around
-their cues are shuffled.
+that hold a licence file. All of it is DataFrame operations. Of the texts, only the passages and stretches that hold a
+cue are shuffled, and the cues are derived from the templates so that nothing without one can match.
 """
 
-import re
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featureworks.functions.columns import named
 from featureworks.llm.expressions import let, lines_of, matches
 from featureworks.llm.license_templates import PROPRIETARY, TEMPLATES
 from featureworks.operators.joins import Lookup, enrich
 from featureworks.sources.workspace import Scratch, stored
 
-# Every template holds one of these, so a passage without any is not compared.
-CUES = ("licens", "licenc", "reserved", "hereby", "redistribut", "unencumbered", "cc by", "cc0")
-
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
+# Names such as LICENSE, COPYING.LESSER and LICENSE-APACHE-2.0.txt, but not those of source files like license_utils.py.
+_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d[^/.]*){0,4})?(\.(txt|md|rst|lesser|lib)){0,2}\z"
+_SPDX_TAG = r"SPDX-License-Identifier:[ \t(]*([\w.+-]+(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+[\w.+-]+){0,64})"
 _BLANK_LINE = r"\n[ \t\r#*/;%-]*\n"
 _SENTENCE_END = r"(?<=[.!?])\s+"
 _FILE_KEY = ["path_hash", "text_hash"]
+# A text is searched for cues in stretches of this many words, which also hold the words within reach on either side.
+_STRETCH_WORDS = 256
+# A cue with more characters than this is taken to be no rarer in other text.
+_RARE_CUE_LENGTH = 8
 
 
 def scan_licenses(
-    files: DataFrame,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
-    cues: Sequence[str] = CUES,
-    min_similarity: float = 0.7,
+    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = 0.7
 ) -> DataFrame:
-    """Each row's ``doc_id`` and ``path`` with its ``license``, the ``similarity`` of the match and ``declared_in``.
+    """Each row's ``doc_id`` and ``path`` with its ``license``, its ``similarity``, ``declared_in`` and ``licenses``.
 
     ``templates`` are pairs of a licence and a wording. The whole text is searched: each line, sentence and paragraph
-    with one of the lower-case ``cues`` is a passage, and so is all of a licence file (LICENSE, COPYING and the like).
-    To find notices amid other words, each template is also compared with every window of its own length around a cue.
+    is a passage, and so is all of a licence file (LICENSE, COPYING and the like). To find notices amid other words,
+    each template is also compared with every window of its own length.
 
     A licence that both a passage and a window show comes first, with the passage's similarity. Then the most similar
-    wins, ties by licence name; reserving all rights counts only where nothing is granted.
+    wins, ties by licence name; reserving all rights counts only where nothing is granted. ``licenses`` also lists those
+    of all other notices, sorted. SPDX tags overrule the notices, even if they name a licence that has no template.
 
     A file without a match inherits from the nearest directory above it that holds a licence file, and ``declared_in``
     is then that file. One that is not recognised passes on a null licence, not that of a directory further up. Null
     and empty texts can only inherit; rows without a path cannot. Repeated rows each get their answer, other columns
     are ignored, and an empty table stays empty.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     key = [F.xxhash64("path").alias("path_hash"), F.xxhash64("text").alias("text_hash")]
-    keyed = files.select("doc_id", "path", "text", *key)
+    keyed = files.select("doc_id", "path", "text", *key, _tagged_licenses().alias("tags"))
     with Scratch(files.sparkSession, release_shuffles=True) as scratch:
         weights = scratch.table(_template_weights(files.sparkSession, templates))
-        longest = weights.select(F.inline("postings")).agg(F.max("length")).first()[0] or 1
-        parts = {"passages": _passages(cues), "surroundings": _surroundings(cues, longest - 1)}
-        excerpts = scratch.table(keyed.withColumns(parts).drop("text"))
-        scoring = (excerpts, weights, len(templates), min_similarity)
-        best = scratch.table(_best_matches(_passage_matches(*scoring), _window_matches(*scoring, scratch)))
-        own = enrich(excerpts.drop(*parts), Lookup(best, _FILE_KEY)).drop(*_FILE_KEY)
+        postings = weights.select("term", F.inline("postings")).collect()
+        any_cue = _cue_pattern(_cues(postings, min_similarity))
+        reach = max((posting.length for posting in postings), default=1) - 1
+        parts = F.struct(_passages(any_cue).alias("passages"), _stretches(any_cue, reach).alias("stretches"))
+        excerpts = scratch.table(keyed.withColumn("parts", F.when(_folded("text").rlike(any_cue), parts)).drop("text"))
+        scoring = (excerpts.select(*_FILE_KEY, "parts.*"), weights, len(templates), min_similarity)
+        best = scratch.table(_best_matches(_passage_matches(*scoring, scratch), _notices(*scoring, reach, scratch)))
+        own = _overruled_by_tags(enrich(excerpts.drop("parts"), Lookup(best, _FILE_KEY))).drop(*_FILE_KEY)
         own = stored(own.withColumn("directory", F.regexp_extract("path", "(?s)^(.*/)", 1)))
     found = enrich(own, Lookup(stored(_inherited(own)), ["directory"]))
     declared = F.when(F.col("license").isNotNull(), _declaration()).otherwise(F.col("inherited"))
     return found.withColumn("declared", declared).select("doc_id", "path", "declared.*")
 
 
-def _passages(cues: Sequence[str]) -> Column:
+def _cues(postings: Sequence, min_similarity: float) -> list[str]:
+    """Words and word pairs of which every match holds one.
+
+    No cosine exceeds the share of a template's length that lies in the terms of the passage. Cues are added, long and
+    weighty ones first, until for every template the terms without any are too light to reach ``min_similarity``.
+    """
+    uncovered, cues = defaultdict(dict), []
+    for posting in sorted(postings):
+        uncovered[posting.template][posting.term] = posting.weight**2
+    bar = (min_similarity - 1e-6) ** 2
+    while matchable := [terms for terms in uncovered.values() if terms and sum(terms.values()) >= bar]:
+        gains = Counter()
+        for term, share in (entry for terms in matchable for entry in terms.items()):
+            gains.update({cue: share * 2 ** min(len(cue), _RARE_CUE_LENGTH) for cue in [term, *term.split()]})
+        cues.append(cue := max(gains, key=gains.get))
+        for terms in uncovered.values():
+            for term in [term for term in terms if cue in (term, *term.split())]:
+                del terms[term]
+    return cues
+
+
+def _cue_pattern(cues: Sequence[str]) -> str:
+    """Matches where a cue begins. Sharing first letters keeps a long list quick to try."""
+    spelt = sorted(cue.replace(" ", r"[^\p{L}\p{N}]++") for cue in cues)
+    branches = [f"{first}(?:{'|'.join(cue[1:] for cue in own)})" for first, own in groupby(spelt, lambda cue: cue[0])]
+    return rf"(?<![\p{{L}}\p{{N}}])(?=(?:{'|'.join(branches) or '(?!)'})(?![\p{{L}}\p{{N}}]))"
+
+
+def _passages(any_cue: str) -> Column:
     def has_cue(text: Column) -> Column:
-        return let(F.lower(text), lambda lowered: F.exists(F.lit(list(cues)), lambda cue: lowered.contains(cue)))
+        return _folded(text).rlike(any_cue)
 
     def with_sentences(part: Column) -> Column:
         return F.array_prepend(F.filter(F.split(part, _SENTENCE_END), has_cue), part)
 
     text = F.col("text")
     whole = F.when(F.col("path").rlike(_LICENSE_FILE), F.array(text)).otherwise(F.array())
-    parts = F.filter(F.concat(lines_of(text), F.split(text, _BLANK_LINE), whole), has_cue)
-    return F.when(has_cue(text), F.array_distinct(F.flatten(F.transform(parts, with_sentences))))
+    parts = F.filter(F.array_distinct(F.concat(lines_of(text), F.split(text, _BLANK_LINE), whole)), has_cue)
+    return F.array_distinct(F.flatten(F.transform(parts, with_sentences)))
+
+
+def _stretches(any_cue: str, reach: int) -> Column:
+    """The stretches with a cue: their ``words``, with a ``!`` before each cue, and the number ``own_from`` in the text.
+
+    Cutting the words once keeps the work in proportion to a text's length, however many cues it has.
+    """
+
+    def stretch(words: Column, own_from: Column) -> Column:
+        last = F.least(own_from + (_STRETCH_WORDS + reach), F.size(words)) - 1
+        # A slice would copy the whole array each time.
+        nearby = F.transform(F.sequence(F.greatest(own_from - reach, F.lit(0)), last), lambda at: words[at])
+        return F.struct(F.array_join(nearby, " ").alias("words"), own_from.alias("own_from"))
 
+    def with_cues(words: Column) -> Column:
+        starts = F.transform(words, lambda word, at: F.when(word.startswith("!"), at - at % _STRETCH_WORDS))
+        return F.transform(F.array_distinct(F.array_compact(starts)), lambda own_from: stretch(words, own_from))
 
-def _surroundings(cues: Sequence[str], reach: int) -> Column:
-    """For each word with a cue, the ``nearby`` words up to ``reach`` on either side, and its index ``cue_at`` there."""
-    spelled = [re.findall(r"[^\W_]+", cue.replace("licenc", "licens")) for cue in cues]
-    any_cue = "|".join(sorted({r"[^\p{L}\p{N}]+".join(words) for words in spelled if words})) or "(?!)"
+    return let(F.split(F.regexp_replace(F.array_join(_words("text"), " "), any_cue, "!"), " "), with_cues)
 
-    def around(words: Column, at: Column) -> Column:
-        before = F.least(at, F.lit(reach))
-        nearby = F.array_join(F.slice(words, at - before + 1, before + 1 + reach), " ")
-        return F.struct(nearby.alias("nearby"), before.alias("cue_at"))
 
-    def around_cues(words: Column) -> Column:
-        marked = F.split(F.regexp_replace(F.array_join(words, " "), f"(?={any_cue})", "!"), " ")
-        places = F.array_compact(F.transform(marked, lambda word, at: F.when(word.contains("!"), at)))
-        return F.array_distinct(F.transform(places, lambda at: around(words, at)))
+def _tagged_licenses() -> Column:
+    """The licences in a text's SPDX tags in reading order, without exceptions and ranges of versions."""
+    expressions = F.array_join(F.regexp_extract_all("text", F.lit(_SPDX_TAG), 1), " ")
+    bare = F.regexp_replace(expressions, r"\bWITH[ \t(]+\S+|(?<![\w-])(AND|OR)(?![\w-])|-only\b|-or-later\b", " ")
+    return F.when(F.col("text").contains("SPDX-"), F.array_distinct(matches(bare, r"\w(?:[\w.-]*\w)?")))
 
-    return F.when(_folded("text").rlike(any_cue), let(_words("text"), around_cues))
 
+def _overruled_by_tags(files: DataFrame) -> DataFrame:
+    is_tagged = F.size("tags") > 0
+    differs = is_tagged & ~F.coalesce(F.array_contains("tags", F.col("license")), F.lit(False))
+    declared = {
+        "license": F.when(differs, F.col("tags")[0]).otherwise(F.col("license")),
+        "similarity": F.when(differs, 1.0).otherwise(F.col("similarity")),
+        "licenses": F.sort_array(F.when(is_tagged, F.col("tags")).otherwise(F.col("licenses"))),
+    }
+    return files.withColumns(declared).drop("tags")
 
-def _folded(text: str) -> Column:
+
+def _folded(text: Column | str) -> Column:
     return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
 
@@ -173,31 +227,66 @@ def _similar_templates(uses: DataFrame, weights: DataFrame, templates: int, min_
     return scored.where(F.col("similarity") >= min_similarity)
 
 
-def _passage_matches(files: DataFrame, weights: DataFrame, templates: int, min_similarity: float) -> DataFrame:
+def _passage_matches(
+    files: DataFrame, weights: DataFrame, templates: int, min_similarity: float, scratch: Scratch
+) -> DataFrame:
     """Each ``license`` that a passage of a file matches, with its ``similarity``."""
     uses = files.select(*_FILE_KEY, F.explode("passages").alias("passage")).withColumn("digest", _digest("passage"))
     scored = _highest(_similar_templates(uses, weights, templates, min_similarity), ["digest"], "similarity")
-    return uses.join(scored, "digest").select(*_FILE_KEY, "license", "similarity")
+    matched = scored.groupBy("digest").agg(F.collect_list(F.struct("license", "similarity")).alias("matched"))
+    found = enrich(uses.drop("passage"), Lookup(scratch.table(matched), ["digest"]), how="inner")
+    return found.select(*_FILE_KEY, F.inline("matched"))
 
 
-def _window_matches(
-    files: DataFrame, weights: DataFrame, templates: int, min_similarity: float, scratch: Scratch
+def _notices(
+    files: DataFrame, weights: DataFrame, templates: int, min_similarity: float, reach: int, scratch: Scratch
 ) -> DataFrame:
-    """The ``license`` and ``similarity`` of the notice at each cue of a file.
+    """The ``license`` and ``similarity`` of each notice that a window of a file matches.
 
-    Of the templates that match there, the one that explains most wins. The most similar may be a mere part of the
-    notice, as the two-clause BSD conditions are of the three-clause ones.
+    Of matches that overlap, the one that explains most wins. The most similar may be a mere part of the notice, as the
+    two-clause BSD conditions are of the three-clause ones.
     """
-    uses = files.select(*_FILE_KEY, F.inline("surroundings")).withColumn("place", _digest("cue_at", "nearby"))
+    uses = scratch.table(_places(files, reach))
     windows = scratch.table(_windows(uses.select("place", "nearby", "cue_at").distinct(), weights, min_similarity))
     windows = windows.withColumn("digest", _digest("passage"))
-    scored = windows.join(_similar_templates(windows, weights, templates, min_similarity), ["digest", "length"])
-    by_place = _preferred(_highest(scored, ["place"], "similarity", "explained"), ["place"], "explained")
-    return enrich(uses.select(*_FILE_KEY, "place"), Lookup(by_place, ["place"]), how="inner").drop("place")
+    similar = _similar_templates(windows, weights, templates, min_similarity)
+    best = Lookup(scratch.table(_most_explaining(similar.drop("template"), ["digest", "length"])), ["digest", "length"])
+    by_place = _most_explaining(enrich(windows.drop("passage"), best, how="inner").drop("digest"), ["place"])
+    found = enrich(uses.select(*_FILE_KEY, "at", "place"), Lookup(scratch.table(by_place), ["place"]), how="inner")
+
+    start = F.col("at") + F.col("offset")
+    spans = {"start": start, "end": start + F.col("length"), "rank": F.struct(_preference("explained"), start)}
+    found = found.select(*_FILE_KEY, "license", "similarity", *named(spans)).distinct()
+    close = Window.partitionBy(*_FILE_KEY).orderBy("start").rangeBetween(-reach, reach)
+
+    def beats(other: Column) -> Column:
+        return (other["start"] < F.col("end")) & (F.col("start") < other["end"]) & (other["rank"] < F.col("rank"))
+
+    rivals = found.withColumn("rivals", F.collect_list(F.struct(*spans)).over(close))
+    return rivals.where(~F.exists("rivals", beats)).select(*_FILE_KEY, "license", "similarity")
+
+
+def _places(files: DataFrame, reach: int) -> DataFrame:
+    """A row per cue: its number ``at`` in the text, the ``nearby`` words, its index ``cue_at`` there, and a digest."""
+    stretches = files.select(*_FILE_KEY, F.inline("stretches"))
+    index, lead = F.col("index"), F.least("own_from", F.lit(reach))
+    marks = F.transform(F.split("words", " "), lambda word, at: F.when(word.startswith("!"), at))
+    cues = stretches.withColumn("index", F.explode(F.array_compact(marks)))
+    before, words = F.least(index, F.lit(reach)), F.split(F.replace("words", F.lit("!")), " ")
+    described = {
+        "at": F.col("own_from") + index - lead,
+        "nearby": F.array_join(F.slice(words, index - before + 1, before + 1 + reach), " "),
+        "cue_at": before,
+    }
+    own = cues.where((index - lead).between(0, _STRETCH_WORDS - 1)).select(*_FILE_KEY, *named(described))
+    return own.withColumn("place", _digest("cue_at", "nearby"))
 
 
 def _windows(places: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
-    """Every ``passage`` of ``length`` words that holds a ``place``'s cue, for each template that could match there."""
+    """Every ``passage`` of ``length`` words that holds a ``place``'s cue, for each template that could match there.
+
+    ``offset`` leads from the cue to the passage's first word.
+    """
     shared = _term_counts(places.select("place", "nearby"), "nearby").join(F.broadcast(weights), "term")
     pairs = shared.select("place", F.inline("postings")).groupBy("place", "template", "length")
     # No window's cosine exceeds the share of a template's length that lies in terms near the cue.
@@ -206,18 +295,24 @@ def _windows(places: DataFrame, weights: DataFrame, min_similarity: float) -> Da
     hopeful = places.join(lengths, "place").withColumn("words", F.split("nearby", " "))
     at, length = F.col("cue_at"), F.col("length")
     first, last = (F.greatest(start, F.lit(0)) for start in (at - length + 1, F.least(at, F.size("words") - length)))
-    windows = F.transform(F.sequence(first, last), lambda start: F.array_join(F.slice("words", start + 1, length), " "))
-    return hopeful.select("place", "length", F.explode(windows).alias("passage"))
+    start = F.col("start")
+    window = {"offset": start - at, "passage": F.array_join(F.slice("words", start + 1, length), " ")}
+    return hopeful.withColumn("start", F.explode(F.sequence(first, last))).select("place", "length", *named(window))
 
 
 def _best_matches(by_passage: DataFrame, by_window: DataFrame) -> DataFrame:
-    """The ``license`` and ``similarity`` of each file that has a match."""
+    """The ``license`` and ``similarity`` of each file that has a match, and all its ``licenses``."""
     found = by_passage.withColumnRenamed("similarity", "of_passage").unionByName(
         by_window.withColumnRenamed("similarity", "of_window"), allowMissingColumns=True
     )
     both_ways = (F.col("of_passage").isNotNull() & F.col("of_window").isNotNull()).cast("int")
     merits = {"similarity": F.coalesce("of_passage", "of_window"), "both_ways": both_ways}
-    return _preferred(_highest(found, _FILE_KEY, "of_passage", "of_window").withColumns(merits), _FILE_KEY, "both_ways")
+    by_license = _highest(found, _FILE_KEY, "of_passage", "of_window").withColumns(merits)
+    files = by_license.groupBy(*_FILE_KEY).agg(
+        F.min_by(F.struct("license", "similarity"), _preference("both_ways")).alias("best"),
+        F.collect_list(F.when(F.col("of_window").isNotNull(), F.col("license"))).alias("noticed"),
+    )
+    return files.select(*_FILE_KEY, "best.*", F.array_union("noticed", F.array("best.license")).alias("licenses"))
 
 
 def _highest(scored: DataFrame, keys: list[str], *scores: str) -> DataFrame:
@@ -229,13 +324,14 @@ def _preference(*merits: str) -> Column:
     return F.struct(name.isNull(), name == PROPRIETARY, *[-F.col(merit) for merit in (*merits, "similarity")], name)
 
 
-def _preferred(scored: DataFrame, keys: list[str], merit: str) -> DataFrame:
-    best = F.min_by(F.struct("license", "similarity"), _preference(merit))
+def _most_explaining(scored: DataFrame, keys: list[str]) -> DataFrame:
+    match = F.struct(*scored.drop(*keys).columns)
+    best = F.min_by(match, F.struct(_preference("explained"), match))
     return scored.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")
 
 
 def _declaration() -> Column:
-    return F.struct("license", "similarity", F.col("path").alias("declared_in"))
+    return F.struct("license", "similarity", F.col("path").alias("declared_in"), "licenses")
 
 
 def _inherited(files: DataFrame) -> DataFrame:

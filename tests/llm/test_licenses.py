@@ -2,12 +2,13 @@ import math
 import random
 import re
 import textwrap
+import time
 from collections import Counter
 
 import pytest
 
 from featureworks.llm.license_templates import PROPRIETARY, TEMPLATES
-from featureworks.llm.licenses import CUES, scan_licenses
+from featureworks.llm.licenses import scan_licenses
 from tests.frames import by_key, frame
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 
@@ -19,25 +20,88 @@ def file_table(files):
     return frame("doc_id bigint, path string, text string", [(n, *file) for n, file in enumerate(files)])
 
 
-def best_cosine(passage: str) -> tuple[str, float]:
+def words_in(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+
+
+def cosines(passage: str, templates) -> list[tuple[str, float]]:
     def terms(text: str) -> Counter:
-        words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+        words = words_in(text)
         return Counter(words + [f"{first} {second}" for first, second in zip(words, words[1:])])
 
-    holders = Counter(term for _, wording in TEMPLATES for term in terms(wording))
+    holders = Counter(term for _, wording in templates for term in terms(wording))
 
     def unit_vector(text: str) -> dict[str, float]:
-        rarity = {term: 1 + math.log((1 + len(TEMPLATES)) / (1 + holders[term])) for term in terms(text)}
+        rarity = {term: 1 + math.log((1 + len(templates)) / (1 + holders[term])) for term in terms(text)}
         weights = {term: (1 + math.log(count)) * rarity[term] for term, count in terms(text).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     own = unit_vector(passage)
-    scores = [(name, sum(own.get(term, 0) * x for term, x in unit_vector(text).items())) for name, text in TEMPLATES]
-    return max(scores, key=lambda score: score[1])
+    return [(name, sum(own.get(term, 0) * x for term, x in unit_vector(text).items())) for name, text in templates]
+
+
+def best_cosine(passage: str) -> tuple[str, float]:
+    return max(cosines(passage, TEMPLATES), key=lambda score: score[1])
+
+
+def scanned_by_hand(path: str, text: str, templates) -> tuple[str, float] | None:
+    """The best match of a file with one notice, from all its passages and windows."""
+    parts = [*text.split("\n"), *text.split("\n\n"), *[text] * path.endswith("LICENSE")]
+    passages = [*parts, *(sentence for part in parts for sentence in re.split(r"(?<=[.!?])\s+", part))]
+    words, lengths = words_in(text), [len(words_in(wording)) for _, wording in templates]
+    by_passage = [score for passage in passages for score in cosines(passage, templates)]
+    by_window = [
+        cosines(" ".join(words[start : start + length]), templates)[number]
+        for number, length in enumerate(lengths)
+        for start in range(max(len(words) - length, 0) + 1)
+    ]
+    bests = [max(scores, key=lambda score: score[1]) for scores in (by_passage, by_window)]
+    return next((best for best in bests if best[1] >= 0.7), None)
+
+
+def test_a_random_tree_equals_a_scan_of_all_passages_windows_and_ancestors():
+    draw = random.Random(2)
+    templates = [("Harbour", "Use it as you see fit, and say who made it"), ("Closed", "Hands off"), ("Z", "zlib")]
+    templates.append(("Share", "Whoever improves this work must share the improvement with everybody"))
+    files = {}
+    for number in range(150):
+        notice = [word for word in draw.choice(templates)[1].split() if draw.random() < 0.75] * (draw.random() < 0.6)
+        before = prose(draw, draw.choice([0, 2, 10, 252]))
+        text = draw.choice([" ", ". ", "\n", "\n\n"]).join([before, " ".join(notice), prose(draw, draw.randrange(3))])
+        folder = "".join(draw.choices(["a/", "b/", "c/"], k=draw.randrange(4)))
+        files[folder + draw.choice(["LICENSE", *[f"{number}.c"] * 7])] = text
+    own = {path: scanned_by_hand(path, text, templates) for path, text in files.items()}
+    found = by_key(scan_licenses(file_table(files.items()), templates), "path", "license", "similarity", "declared_in")
+    for path in files:
+        above = [f"{path[:end]}LICENSE" for end in range(len(path), -1, -1) if end == 0 or path[end - 1] == "/"]
+        source = path if own[path] else next(filter(files.__contains__, above), None)
+        name, similarity = own.get(source) or (None, None)
+        assert found[path] == (name, pytest.approx(similarity, abs=1e-6), source)
+
+
+def test_every_licence_of_a_file_is_listed_and_tags_need_no_template():
+    commons = "Creative Commons Attribution-NonCommercial{} 4.0 International"
+    texts = {
+        "// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) AND MIT": ["GPL-2.0", "MIT"],
+        "<!-- SPDX-License-Identifier: BSD-4-Clause -->": ["BSD-4-Clause"],
+        "SPDX-License-Identifier: Harbour-1.0+": ["Harbour-1.0"],
+        f"{APACHE} The icons: {MIT}": ["Apache-2.0", "MIT"],
+        "License: GNU General Public License, version 3": ["GPL-3.0"],
+        commons.format(""): ["CC-BY-NC-4.0"],
+        f"This work is licensed under a {commons.format('-NoDerivatives')} License.": ["CC-BY-NC-ND-4.0"],
+        "Photos: CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "Made available under the terms of the Eclipse Public License 2.0 only": ["EPL-2.0"],
+    }
+    files = [*((f"{n}.txt", text) for n, text in enumerate(texts)), ("LICENSE", "ISC License")]
+    found = by_key(scan_licenses(file_table(files)), "doc_id", "license", "licenses")
+    assert [found[n] for n in range(len(texts))] == [(names[0], names) for names in texts.values()]
 
 
-def test_every_template_holds_a_cue():
-    assert all(any(cue in wording.lower() for cue in CUES) for _, wording in TEMPLATES)
+def test_a_very_long_text_full_of_cues_is_read_to_its_end_in_little_time():
+    started = time.monotonic()
+    text = f"{prose(random.Random(3), 19)} license " * 12_000 + MIT
+    assert by_key(scan_licenses(file_table([("long.txt", text)])), "path", "license") == {"long.txt": "MIT"}
+    assert len(text) > 1_900_000 and time.monotonic() - started < 60
 
 
 def test_the_title_of_a_licence_file_decides_its_version():
@@ -126,6 +190,9 @@ def test_the_nearest_licence_file_is_inherited(no_broadcasts):
         ("a/x/y/deep.c", None): ("MIT", "a/LICENSE"),
         ("a/x/own.c", APACHE): ("Apache-2.0", "a/x/own.c"),
         ("a/x/license.py", APACHE): ("Apache-2.0", "a/x/license.py"),
+        ("a/x/license_utils.py", "code"): ("MIT", "a/LICENSE"),
+        ("a/v/LICENSE-APACHE-2.0.txt", APACHE): ("Apache-2.0", "a/v/LICENSE-APACHE-2.0.txt"),
+        ("a/v/z.c", "code"): ("Apache-2.0", "a/v/LICENSE-APACHE-2.0.txt"),
         ("a/vendor/Copying.txt", APACHE): ("Apache-2.0", "a/vendor/Copying.txt"),
         ("a/vendor/LICENSE-MIT", MIT): ("MIT", "a/vendor/LICENSE-MIT"),
         ("a/vendor/lib/z.c", ""): ("Apache-2.0", "a/vendor/Copying.txt"),
