@@ -15,7 +15,7 @@ from featureworks.functions.columns import col, cols, total
 from featureworks.functions.numbers import flag, ratio
 from featureworks.models.features import is_labelled, rows_of
 from featureworks.models.learners import fit, predict
-from featureworks.models.stopping import StoppedFits, early_stopping, splits_of
+from featureworks.models.stopping import Patience, StoppedFits, early_stopping, splits_of
 from featureworks.operators.aggregates import distinct_levels, varies
 from featureworks.parallel import in_parallel
 
@@ -50,9 +50,11 @@ def fit_without(estimator: Estimator, matrix: DataFrame, holdouts: Sequence[Colu
     return in_parallel(lambda holdout: fit(estimator, matrix.where(~holdout)), holdouts)
 
 
-def fit_stopping_on(estimator: Estimator, matrix: DataFrame, holdouts: Sequence[Column]) -> list[StoppedFits]:
+def fit_stopping_on(
+    estimator: Estimator, matrix: DataFrame, holdouts: Sequence[Column], patience: Patience = Patience()
+) -> list[StoppedFits]:
     """Like ``fit_without`` for boosted trees, each of which stops early on its own holdout."""
-    return in_parallel(lambda split: early_stopping(estimator, [split]), splits_of(matrix, holdouts))
+    return in_parallel(lambda split: early_stopping(estimator, [split], patience), splits_of(matrix, holdouts))
 
 
 def predict_unseen(

@@ -12,6 +12,7 @@ from featureworks.models.learners import boosted_regressor, fit, random_forest
 from featureworks.models.linear import cross_validated_line
 from featureworks.models.network import fit_neural_regressor
 from featureworks.models.search import CrossValidation, grid, random_grid
+from featureworks.models.stopping import Patience
 from featureworks.models.trees import importance_by_fold
 from featureworks.models.validation import check_then_refit, fit_stopping_on, fold_holdouts, predict_unseen
 from featureworks.operators.aggregates import aggregate
@@ -102,7 +103,7 @@ def price_demand_prediction(spark: SparkSession, input_dir: str, output_dir: str
     kept = ["discount", "price_range"]
     matrix = training_matrix(rows, IDS, space.for_trees(), log_scale("volume"), keep=kept)
     holdouts = random_holdouts(IDS, count=10, share=0.2)
-    fits = fit_stopping_on(boosted_regressor(), matrix, holdouts)
+    fits = fit_stopping_on(boosted_regressor(), matrix, holdouts, Patience(first_block=48))
     models = [stopped.models[0] for stopped in fits]
     out.report("stopping", [stopped.record() for stopped in fits])
     out.report("feature_importance", importance_by_fold(models, space.names))
