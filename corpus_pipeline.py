@@ -27,28 +27,48 @@ from featureworks.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or like the poor ones of ``labels``. Null and empty texts are short."""
+    """Drop documents that are short, repetitive or like the poor ones of ``labels``. Null and empty texts are short.
+
+    Rows are judged one by one on their whole texts, so null ids and repeated rows make no difference. Extra columns
+    are kept, and an empty table stays empty.
+    """
     return keep_quality(docs, learn_quality_rules(docs, read_table(spark, input_dir, "labels")))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Leave each long line only in its first document. A row goes only if that takes its last word."""
+    """Leave each long line only in its first document. A row goes only if that takes its last word.
+
+    Null and empty texts stay. Rows that share an id take no lines from each other, and rows without one are left
+    alone. Extra columns are kept, ``n_chars`` is brought up to date, and an empty table stays empty.
+    """
     emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(WORD)
     return _with_new_text(docs, lambda texts: dedup_lines(texts).where(~emptied))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that shares 80% of its five-word shingles. Wordless texts form no group."""
+    """Keep the smallest id of each group that shares 80% of its five-word shingles. Wordless texts form no group.
+
+    Rows that share an id stay or go together, and rows without one stay. Extra columns are kept, and an empty table
+    stays empty.
+    """
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
 def pii_surrogates(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data and credentials. Every row stays, and other texts are untouched."""
+    """Put surrogates in place of personal data and credentials. Every row stays, and other texts are untouched.
+
+    Ids play no part, so repeated rows come out alike. Extra columns are kept, ``n_chars`` is brought up to date, and an
+    empty table stays empty.
+    """
     return _with_new_text(docs, lambda texts: replace_pii(texts, surrogate_key(spark)))
 
 
 def packing(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """The pieces of all documents with their token ids and places. A null or empty text is one end-of-document id."""
+    """The pieces of all documents with their token ids and places. A null or empty text is one end-of-document id.
+
+    Every row is packed, also one with a null or repeated id. Extra columns are dropped, and an empty table has no
+    pieces.
+    """
     packed = pack_documents(docs, packing_tokenizer(spark), END_OF_DOCUMENT_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
