@@ -72,7 +72,7 @@ def monthly_volume_forecast(spark: SparkSession, input_dir: str, output_dir: str
     space = FeatureSpace.fit(rows_of(rows, "train"), ["agency_mean", "sku_mean", *inputs])
     matrix = training_matrix(rows, IDS, space.for_trees(), "volume", keep=["avg_max_temp", "price", "split", "fold"])
     learner = partial(boosted_regressor, bins=64)
-    validation = CrossValidation(learner, rows_of(matrix, "train"), fold_holdouts(4), "rmse", Patience(first_block=48))
+    validation = CrossValidation(learner, rows_of(matrix, "train"), fold_holdouts(4), "rmse", Patience(first_block=32))
     tuning = validation.tune(grid(max_depth=[4, 5]))
     out.report("tuning", tuning.record())
 
