@@ -132,8 +132,8 @@ def column_correlations(df: DataFrame, columns: Sequence[str], limit: float = 0.
     n, pair = F.col("n"), Window.partitionBy("first", "second")
     gaps = {f"gap_{end}": F.col(f"mean_{end}") - _weighted_mean(f"mean_{end}", pair) for end in "xy"}
     gap_x, gap_y = cols(gaps)
-    spreads = [F.sqrt(F.sum(F.col(f"squares_{end}") + n * F.col(f"gap_{end}") ** 2)) for end in "xy"]
-    pearson = ratio(F.sum(F.col("products") + n * gap_x * gap_y), spreads[0] * spreads[1])
+    spreads = [F.sum(F.col(f"squares_{end}") + n * F.col(f"gap_{end}") ** 2) for end in "xy"]
+    pearson = ratio(F.sum(F.col("products") + n * gap_x * gap_y), F.sqrt(finite(spreads[0] * spreads[1])))
     both_vary = (F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))
     statistics = {"n": F.sum(n).cast("bigint"), "abs_corr": F.when(both_vary, clip(F.abs(finite(pearson)), 0, 1))}
     found = aggregate(_pair_moments(df, columns).withColumns(gaps), ["first", "second"], statistics)
