@@ -136,6 +136,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4) -> DataF
 
     A null or empty text counts as one line and stays as it is. Rows with the same id are one document and take no
     lines from each other. Rows without an id neither lose lines nor take any. An empty table stays empty.
+    Other columns are kept; a result replaces one that has its name.
     """
     spark = docs.sparkSession
     cuts = sorted(set(docs.approxQuantile("doc_id", [step / batches for step in range(batches)], 0.01)[1:]))

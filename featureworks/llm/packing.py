@@ -72,7 +72,8 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 1024, seed: int
 
     Pieces have a ``length`` from 1 to ``capacity``. Only the columns given are shuffled, so leave ``ids`` out where
     the layout is enough. A hash of the whole row picks its group and orders pieces of equal length, so a rerun gives
-    the same sequences. Sequence ids are unique but not consecutive. An empty table stays empty.
+    the same sequences. Sequence ids are unique but not consecutive. An empty table stays empty. Other columns are
+    kept; a result replaces one that has its name.
     """
     draw = F.xxhash64(F.lit(seed), *cols(pieces.columns))
     dealt = wrapped(pieces, F.col("length").alias("length"), draw.alias("draw"))

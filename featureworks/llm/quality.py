@@ -104,7 +104,7 @@ def judge_quality(docs: DataFrame, rules: DecisionList, min_words: int = 50, max
     A text fails the fixed checks if it has fewer than ``min_words`` words, as null and empty ones do, or if more
     than ``max_repeat_percent`` of them lie in repeats. Any other is kept unless it meets a rule; ``rejected_by``
     quotes the first that it meets. Rows are judged one by one, so null and repeated ids make no difference, and an
-    empty table stays empty.
+    empty table stays empty. Other columns are kept; a result replaces one that has its name.
     """
     rows = _measured(docs, min_words, max_repeat_percent)
     rule = F.when(~F.col("base_failed"), rules.first_match)

@@ -43,6 +43,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 200, crowd: int = 40
     A null text counts as empty. Every row is a text of its own, whatever its id: repeated rows remove each other. An
     empty table stays empty. An anchor with more than ``crowd`` different fragments, as at the edge of a passage that
     very many documents share, would make its shard too large; its windows are counted by Spark, with the same result.
+    Other columns are kept; a result replaces one that has its name.
     """
     if window < 2 * SYMBOL_BYTES:
         raise ValueError(f"window must be at least {2 * SYMBOL_BYTES} bytes")

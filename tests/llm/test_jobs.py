@@ -50,14 +50,21 @@ def test_repeated_passage_removal_reports_what_counting_every_window_gives(spark
     assert by_key(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
 
 
-def test_sequence_layout_covers_every_token_once(spark, small_dir, texts):
+def test_sequence_layout_places_every_token_as_a_scan_of_the_sequences_does(spark, small_dir, texts):
     library = Tokenizer.from_file(jobs.tokenizer_path("byte_bpe_50k.json").removeprefix("file://"))
     expected = []
     for doc_id, text in texts.items():
         ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4")
         pieces = {start: ids[start : start + 1024] for start in range(0, len(ids), 1024)}
         expected += [(doc_id, start, len(own), zlib.crc32(own.tobytes()), len(ids)) for start, own in pieces.items()]
-    assert sorted(row[:5] for row in jobs.sequence_layout(spark, small_dir).collect()) == sorted(expected)
+    found = jobs.sequence_layout(spark, small_dir).collect()
+    assert sorted(row[:5] for row in found) == sorted(expected)
+    filled, places = [0] * len(expected), []
+    for length in sorted((piece[2] for piece in expected), reverse=True):
+        sequence = next(number for number, used in enumerate(filled) if used + length <= 1024)
+        places.append((sequence, filled[sequence], length))
+        filled[sequence] += length
+    assert sorted((row.sequence_id, row.offset, row.length) for row in found) == sorted(places)
 
 
 def test_best_segmentations_are_lossless(spark, small_dir, texts):

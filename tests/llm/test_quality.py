@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -90,3 +91,22 @@ def test_rows_come_back_unchanged_whatever_their_ids_and_columns():
 
 def test_an_empty_table_stays_empty():
     assert judge_quality(documents([]), learn_quality_rules(documents([]), frame(LABELS, [(1, 0)]))).count() == 0
+
+
+def test_the_first_condition_has_the_highest_gain_of_all_thresholds():
+    draw = random.Random(5)
+    rows = [(n, draw.randrange(1, 9), draw.randrange(1, 9)) for n in range(900)]
+    rows = [(n, a, b, draw.random() < (0.9 if a > 5 and b < 7 else 0.05)) for n, a, b in rows]
+    examples = frame("id bigint, a int, b int, bad boolean", rows)
+    growing = examples.where(F.pmod(F.xxhash64("id"), F.lit(3)) != 0).collect()
+
+    def gain(covered: list) -> float:
+        bad = sum(row.bad for row in covered)
+        return bad * math.log2(bad / len(covered) * len(growing) / sum(row.bad for row in growing)) if bad else 0
+
+    def covered_by(feature: str, above: bool, threshold: float) -> list:
+        return [row for row in growing if (row[feature] > threshold) == above]
+
+    candidates = [covered_by(name, above, cut) for name in "ab" for above in (False, True) for cut in range(1, 8)]
+    first = learn_decision_list(examples, ["a", "b"], "bad", "id").rules[0][0]
+    assert covered_by(first.feature, first.above, first.threshold) == max(candidates, key=gain)

@@ -1,6 +1,7 @@
 """All addresses and pages here are made up for the test."""
 
 import itertools
+import random
 import re
 from collections import Counter
 from urllib.parse import urljoin
@@ -47,6 +48,27 @@ def test_the_longest_fitting_rule_decides(spark, no_broadcasts):
     assert Counter(own) == expected
 
 
+def test_verdicts_on_a_random_link_graph_equal_a_search_by_hand(spark):
+    draw = random.Random(0)
+    sites = draw.choices(["spam.net/", "example.net/en/", "a.test/"], [3, 1, 16], k=400)
+    urls = [f"https://{site}{number}" for number, site in enumerate(sites)]
+    declared = {url: draw.choice(urls) for url in urls[:300] if draw.random() < 0.4}
+    redirects = [tuple(draw.sample(urls, 2)) for _ in range(50)]
+    aliases = {url: {url} for url in urls}
+    for source, target in [*declared.items(), *redirects]:
+        joined = aliases[source] | aliases[target]
+        aliases |= dict.fromkeys(joined, joined)
+    ruled = {url: verdict for url in urls for *_, rule, verdict in [judged_by_hand(url, URL_RULES)] if rule}
+    passed_on = {url: min((ruled[own] for own in aliases[url] if own in ruled), default="allow") for url in urls}
+    expected = {number: ruled.get(url, passed_on[url]) for number, url in enumerate(urls[:300])}
+    assert sum(verdict == "block" and urls[number] not in ruled for number, verdict in expected.items()) > 20
+
+    rows = [(n, url, canonical(declared[url]) if url in declared else None) for n, url in enumerate(urls[:300])]
+    links = frame("source string, target string", redirects)
+    found = filter_urls(frame(PAGES, rows), rule_table(spark, URL_RULES), links)
+    assert by_key(found, "page_id", "verdict") == expected
+
+
 def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     refresh = "<META HTTP-EQUIV=Refresh CONTENT=\"0; URL='//a.test/1'\">"
     pages = {
