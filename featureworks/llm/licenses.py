@@ -6,7 +6,7 @@ that hold a licence file. All of it is DataFrame operations. Of the texts, only
 cue are shuffled, and the cues are derived from the templates so that nothing without one can match.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Sequence
 from itertools import groupby
 
@@ -28,7 +28,12 @@ _FILE_KEY = ["path_hash", "text_hash"]
 # A text is searched for cues in stretches of this many words, which also hold the words within reach on either side.
 _STRETCH_WORDS = 256
 # A cue with more characters than this is taken to be no rarer in other text.
-_RARE_CUE_LENGTH = 8
+_RARE_CUE_LENGTH = 10
+# English words that any text has. They become cues only for a template that offers nothing better.
+_FUNCTION_WORDS = set(
+    """a above all an and any are as at be by can for from if in into is it its may not of on only or so that the this
+    to under use was with without you your""".split()
+)
 
 
 def scan_licenses(
@@ -72,22 +77,34 @@ def scan_licenses(
 def _cues(postings: Sequence, min_similarity: float) -> list[str]:
     """Words and word pairs of which every match holds one.
 
-    No cosine exceeds the share of a template's length that lies in the terms of the passage. Cues are added, long and
-    weighty ones first, until for every template the terms without any are too light to reach ``min_similarity``.
+    No cosine exceeds the share of a template's length that lies in the terms of the passage. Cues are added, rare and
+    weighty ones first, until for every template the terms without any are too light to reach ``min_similarity``. Those
+    that later ones have made needless are then taken out again, the commonest first.
     """
-    uncovered, cues = defaultdict(dict), []
-    for posting in sorted(postings):
-        uncovered[posting.template][posting.term] = posting.weight**2
-    bar = (min_similarity - 1e-6) ** 2
-    while matchable := [terms for terms in uncovered.values() if terms and sum(terms.values()) >= bar]:
+    terms = [(own.template, [own.term, *own.term.split()], own.weight**2) for own in sorted(postings)]
+
+    def unguarded(among: list[tuple], cues: set[str]) -> list[tuple]:
+        """The terms without a cue, of the templates that could match by these alone."""
+        left, totals = [term for term in among if cues.isdisjoint(term[1])], Counter()
+        for template, _, share in left:
+            totals[template] += share
+        return [term for term in left if totals[term[0]] >= (min_similarity - 1e-6) ** 2]
+
+    cues, open_terms = set(), terms
+    while open_terms := unguarded(open_terms, cues):
         gains = Counter()
-        for term, share in (entry for terms in matchable for entry in terms.items()):
-            gains.update({cue: share * 2 ** min(len(cue), _RARE_CUE_LENGTH) for cue in [term, *term.split()]})
-        cues.append(cue := max(gains, key=gains.get))
-        for terms in uncovered.values():
-            for term in [term for term in terms if cue in (term, *term.split())]:
-                del terms[term]
-    return cues
+        for _, candidates, share in open_terms:
+            for cue in dict.fromkeys(candidates):
+                gains[cue] += share
+        cues.add(max(gains, key=lambda cue: gains[cue] * _likely_rarity(cue)))
+    for cue in sorted(sorted(cues), key=_likely_rarity):
+        cues = cues if unguarded(terms, cues - {cue}) else cues - {cue}
+    return sorted(cues)
+
+
+def _likely_rarity(cue: str) -> float:
+    telling = [word for word in cue.split() if word not in _FUNCTION_WORDS]
+    return 2.0 ** min(sum(map(len, telling)) + 2 * cue.count(" "), _RARE_CUE_LENGTH) if telling else 1e-3
 
 
 def _cue_pattern(cues: Sequence[str]) -> str:
