@@ -5,10 +5,14 @@ is the short string in it with the lowest hash (Roberts et al., "Reducing Storag
 Comparison", 2004), and neighbouring windows with the same anchor form a fragment. Equal windows have equal anchors, so
 they always meet when fragments are dealt out by anchor. A fragment whose anchor occurs once is in no shard, and copies
 of a fragment enter theirs once, with their number. The suffix array of each shard then shows the repeated windows.
+
+At the edge of a passage that very many texts share, one anchor has more different fragments than a shard should hold.
+Those are cut into strips of windows by their distance from the anchor, and dealt out again by a hash of the bytes that
+all windows of a strip have in common. Equal windows still meet, and strips are narrowed until no crowd is left.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +34,11 @@ _PLACE_MASK = np.uint64(0xFFFFFFFF)
 _WINDOWS_PER_STEP = 1 << 17
 _SLICE_BYTES = 2 << 20
 _SHARD_BYTES = 1 << 17
+# Windows per strip each time that a crowd is split. Equal strips of one window are copies, which make no crowd.
+_STRIP_WINDOWS = (16, 4, 1)
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 200, crowd: int = 4096) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 200, crowd: int = 512) -> DataFrame:
     """Add the ``spans`` of bytes that are removed from each row's text, and the ``kept_bytes`` that remain.
 
     A byte goes if it lies in a string of ``window`` UTF-8 bytes that also starts anywhere else in the input, be it
@@ -41,8 +47,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 200, crowd: int = 40
     stays binary.
 
     A null text counts as empty. Every row is a text of its own, whatever its id: repeated rows remove each other. An
-    empty table stays empty. An anchor with more than ``crowd`` different fragments, as at the edge of a passage that
-    very many documents share, would make its shard too large; its windows are counted by Spark, with the same result.
+    empty table stays empty. An anchor with more than ``crowd`` different fragments, by default about a shard's worth, is
+    split over several shards; that never changes the result.
     Other columns are kept; a result replaces one that has its name.
     """
     if window < 2 * SYMBOL_BYTES:
@@ -51,11 +57,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 200, crowd: int = 40
     with Scratch(docs.sparkSession, release_shuffles=True) as scratch:
         places = _places_of_shared_anchors(texts, window, scratch)
         fragments = scratch.table(_distinct_fragments(places, texts))
-        repeats = Lookup(scratch.table(_repeats(fragments, window, crowd, scratch)), _FRAGMENT_KEY)
-        found = enrich(places.drop("length", "phase"), repeats, how="inner")
-        found = found.select(*ROW_KEY, F.col("start").alias("at"), F.inline("repeats"))
-        span = _span(F.col("at") + F.col("start"), F.col("at") + F.col("end"))
-        spans = stored(found.groupBy(*ROW_KEY).agg(_merged(F.collect_set(span)).alias("spans")))
+        repeats = _repeats(fragments, window, crowd, _STRIP_WINDOWS, scratch)
+        spans = stored(_spans_per_owner(places, ROW_KEY, repeats))
     rows = wrapped(docs, *row_key()).join(spans, ROW_KEY, "left")
     rows = rows.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
     kept = let(or_empty(F.col("row.text")).cast("binary"), lambda data: _between(data, F.col("spans")))
@@ -64,7 +67,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 200, crowd: int = 40
 
 def _places_of_shared_anchors(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """Where each fragment lies whose anchor is also that of another."""
-    schema = "id_hash long, text_hash long, anchor long, digest long, start int, length int, phase int"
+    schema = "id_hash long, text_hash long, anchor long, digest long, start int, length int, lead int"
     with Scratch(texts.sparkSession) as brief:
         places = brief.table(texts.mapInArrow(lambda batches: _cut_batches(batches, window), schema))
         shared = brief.table(places.groupBy("anchor").count().where("count > 1").drop("count"))
@@ -84,7 +87,7 @@ def _cut_batches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.
 
 
 def _cut(text: bytes, first: int, window: int) -> dict[str, np.ndarray]:
-    """The fragments of a step of windows. ``phase`` is how far a fragment starts before a symbol of its shard."""
+    """The fragments of a step of windows. ``lead`` is how far a fragment starts before its anchor."""
     part = text[first : first + _WINDOWS_PER_STEP + window - 1]
     hashes, width = np.ndarray(len(part) - 7, "<u8", part, strides=1) * _ODD_MULTIPLIER, 8
     while 2 * width <= window // 3:
@@ -103,16 +106,16 @@ def _cut(text: bytes, first: int, window: int) -> dict[str, np.ndarray]:
         "digest": np.array(digests, np.uint64).view(np.int64),
         "start": (starts + first).astype(np.int32),
         "length": (ends - starts).astype(np.int32),
-        "phase": ((anchors - starts) % SYMBOL_BYTES).astype(np.int32),
+        "lead": (anchors - starts).astype(np.int32),
     }
 
 
 def _distinct_fragments(places: DataFrame, texts: DataFrame) -> DataFrame:
     """Each fragment once, with its number of ``copies`` and its bytes as ``data``."""
-    distinct = places.groupBy(*_FRAGMENT_KEY, "length", "phase").agg(
+    distinct = places.groupBy(*_FRAGMENT_KEY, "length", "lead").agg(
         F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY, "start")).alias("place")
     )
-    described = F.struct(*_FRAGMENT_KEY, "length", "phase", "copies", "start")
+    described = F.struct(*_FRAGMENT_KEY, "length", "lead", "copies", "start")
     wanted = distinct.select("*", "place.*").groupBy(*ROW_KEY).agg(F.collect_list(described).alias("wanted"))
     filled = let(
         F.col("text").cast("binary"),
@@ -121,25 +124,63 @@ def _distinct_fragments(places: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.dropDuplicates(ROW_KEY).join(wanted, ROW_KEY).select(F.inline(filled)).drop("start")
 
 
-def _repeats(fragments: DataFrame, window: int, crowd: int, scratch: Scratch) -> DataFrame:
-    """The spans that repeated windows cover, as ``repeats``, for each fragment that has any."""
+def _repeats(fragments: DataFrame, window: int, crowd: int, strips: Sequence[int], scratch: Scratch) -> Lookup:
+    """The ``spans`` that repeated windows cover, for each fragment that has any."""
     size = fragments.agg(F.sum("length")).first()[0] or 1
     counts = fragments.groupBy("anchor").agg(F.count("*").alias("crowd"))
-    marked = enrich(fragments, Lookup(scratch.table(counts.where(F.col("crowd") > crowd)), ["anchor"]))
+    crowds = scratch.table(counts.where((F.col("crowd") > crowd) & F.lit(bool(strips))))
+    marked = enrich(fragments, Lookup(crowds, ["anchor"]))
     shard = F.pmod(F.xxhash64("anchor"), F.lit(math.ceil(size / _SHARD_BYTES)))
     shards = marked.where("crowd IS NULL").withColumn("shard", shard)
     # Shards are small for the work that they take, so Spark must not merge their partitions.
     shards = shards.repartition(shuffle_partitions(fragments.sparkSession), "shard").groupBy("shard")
-    schema = f"anchor long, digest long, repeats {_SPANS}"
-    searched = shards.applyInArrow(lambda own: _search_shard(own, window), schema)
-    return searched.unionByName(_count_windows(marked.where("crowd IS NOT NULL"), window))
+    found = shards.applyInArrow(lambda own: _search_shard(own, window), f"anchor long, digest long, spans {_SPANS}")
+    if not crowds.isEmpty():
+        places = _places_of_shared_strips(marked.where("crowd IS NOT NULL"), window, strips[0], scratch)
+        distinct = places.groupBy(*_FRAGMENT_KEY, "length", "lead", "data").agg(F.sum("copies").alias("copies"))
+        repeats = _repeats(scratch.table(distinct), window, crowd, strips[1:], scratch)
+        found = found.unionByName(_spans_per_owner(places, ["whole"], repeats).select("whole.*", "spans"))
+    return Lookup(scratch.table(found, replacing=fragments), _FRAGMENT_KEY)
+
+
+def _places_of_shared_strips(fragments: DataFrame, window: int, strip: int, scratch: Scratch) -> DataFrame:
+    """Cut fragments into smaller ones of up to ``strip`` windows, each at a ``start`` in its ``whole``.
+
+    A strip's anchor stands for the old anchor, its distance from that, and the core that its windows share. As before,
+    one whose anchor occurs once has no repeated window and is left out.
+    """
+    lead, last, data = F.col("lead"), F.col("length") - window, F.col("data")
+    distances = F.sequence(lead - last - (lead - last) % strip, lead, F.lit(strip))
+    core = lead - F.col("distance")
+    start = F.greatest(core - strip + 1, F.lit(0))
+    length = F.least(core, last) - start + window
+    cut = fragments.withColumn("distance", F.explode(distances)).select(
+        F.struct(*_FRAGMENT_KEY).alias("whole"),
+        F.xxhash64("anchor", "distance", data.substr(core + 1, F.lit(window - strip + 1))).alias("anchor"),
+        start.alias("start"),
+        length.alias("length"),
+        (lead - start).alias("lead"),
+        data.substr(start + 1, length).alias("data"),
+        "copies",
+    )
+    shared = cut.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1").drop("copies")
+    places = enrich(cut, Lookup(scratch.table(shared), ["anchor"]), how="inner")
+    return scratch.table(places.withColumn("digest", F.xxhash64("data")))
+
+
+def _spans_per_owner(places: DataFrame, owner: Sequence[str], repeats: Lookup) -> DataFrame:
+    """Move the ``spans`` of fragments to their places, and merge those of each owner."""
+    found = enrich(places.select(*owner, *_FRAGMENT_KEY, F.col("start").alias("at")), repeats, how="inner")
+    span = _span(F.col("at") + F.col("start"), F.col("at") + F.col("end"))
+    moved = found.select(*owner, "at", F.inline("spans"))
+    return moved.groupBy(*owner).agg(_merged(F.collect_set(span)).alias("spans"))
 
 
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     """Lay the fragments end to end, each with its anchor at the start of a symbol, and find the repeated windows."""
     data, starts = bytearray(), []
-    for fragment, phase in zip(utf8_bytes(shard["data"]), shard["phase"].to_numpy().tolist()):
-        data += bytes(-(len(data) + phase) % SYMBOL_BYTES)
+    for fragment, lead in zip(utf8_bytes(shard["data"]), shard["lead"].to_numpy().tolist()):
+        data += bytes(-(len(data) + lead) % SYMBOL_BYTES)
         starts.append(len(data))
         data += fragment
     weights = np.zeros(len(data), np.int64)
@@ -153,21 +194,7 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     spans = pa.StructArray.from_arrays([np.int32(firsts - origins), np.int32(ends - origins)], ["start", "end"])
     rows, counts = np.unique(owners, return_counts=True)
     repeats = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), spans)
-    return shard.select(_FRAGMENT_KEY).take(rows).append_column("repeats", repeats)
-
-
-def _count_windows(fragments: DataFrame, window: int) -> DataFrame:
-    """``repeats`` for crowded anchors. Each window goes to a task of its own hash, and only lone ones come back."""
-    every_start = F.sequence(F.lit(0), F.col("length") - window)
-    windows = fragments.select("*", F.explode(every_start).alias("start"))
-    content = F.xxhash64(F.col("data").substr(F.col("start") + 1, F.lit(window)))
-    counted = windows.groupBy("anchor", content).agg(
-        F.sum("copies").alias("copies"), F.min("digest").alias("digest"), F.min("start").alias("start")
-    )
-    lone = counted.where("copies = 1").groupBy(*_FRAGMENT_KEY).agg(F.collect_list("start").alias("lone"))
-    repeated = F.coalesce(F.array_except(every_start, "lone"), every_start)
-    spans = F.transform(repeated, lambda start: _span(start, start + window))
-    return fragments.join(lone, _FRAGMENT_KEY, "left").select(*_FRAGMENT_KEY, _merged(spans).alias("repeats"))
+    return shard.select(_FRAGMENT_KEY).take(rows).append_column("spans", repeats)
 
 
 def _span(start: Column, end: Column) -> Column:

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from featureworks.llm import substring_dedup
 from featureworks.llm.substring_dedup import remove_repeated_passages
 from featureworks.llm.suffix_array import suffix_array
 from tests.frames import by_key
@@ -55,6 +56,23 @@ def test_removal_matches_counting_every_window(window, crowd, no_broadcasts):
     assert [found[n] for n in range(len(texts))] == cut_window_by_window(texts, window)
 
 
+def test_the_edges_of_a_very_common_passage_are_searched_in_shards_without_crowds(monkeypatch):
+    crowd, search = 20, substring_dedup._search_shard
+
+    def refusing_crowds(shard, window):
+        if max(Counter(shard["anchor"].to_pylist()).values()) > crowd:
+            raise ValueError("a crowded anchor has reached a shard")
+        return search(shard, window)
+
+    monkeypatch.setattr(substring_dedup, "_search_shard", refusing_crowds)
+    draw = random.Random(2)
+    passage = prose(draw, 70)
+    texts = [f"{draw.randbytes(40).hex()}{passage}{draw.randbytes(40).hex()}" for _ in range(600)]
+    cut = remove_repeated_passages(documents(enumerate(texts)), crowd=crowd)
+    found = by_key(cut, "doc_id", "spans", "kept_bytes")
+    assert [found[n] for n in range(len(texts))] == cut_window_by_window(texts, 200)
+
+
 def test_every_row_is_a_text_of_its_own_whatever_its_id():
     draw = random.Random(1)
     twice, first, second, nameless = (prose(draw, 60) for _ in range(4))
