@@ -1,17 +1,17 @@
 """Groups of near-duplicate documents, or their links, from an exact Jaccard join on word shingles.
 
-1. All shingles of all documents are counted, which orders them from rare to frequent.
+1. All shingles of all documents are counted, which orders them from rare to frequent (see ``shingle_counts``).
 2. Each document yields the signatures of its prefix (see ``signatures``). Documents with equal sets go on as one.
 3. The holders of a signature are verified against one of them, its pivot. That joins a group of near copies with
    work in proportion to its size.
-4. Holders that are still outside their pivot's component are verified against the other holders, so no link that
-   would change a component is missed. Pairs within a component are formed only by ``jaccard_links``.
+4. Where a signature's holders still lie in several components, a bound rules most of their pairs out (see ``bunches``)
+   and the rest are verified, so no link that would change a component is missed. Pairs within a component are formed
+   only by ``jaccard_links``.
 """
 
 import math
 from collections import defaultdict
-from functools import partial
-from itertools import pairwise
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from featureworks.llm.batches import offsets_of, utf8_bytes
+from featureworks.llm.batches import utf8_bytes
+from featureworks.llm.bunches import pairs_in_doubt, pairs_with_centres, rival_bunches
 from featureworks.llm.components import connected_components, with_component
 from featureworks.llm.rows import text_volume, unwrapped, wrapped
+from featureworks.llm.shingle_counts import count_shingles, levels_in
 from featureworks.llm.signatures import overlap, prefix_signatures, shingle_set
 from featureworks.operators.joins import Lookup, enrich
 from featureworks.sources.workspace import Scratch, shuffle_partitions, stored
@@ -69,8 +71,7 @@ def jaccard_links(docs: DataFrame, width: int = 5, percent: int = 80, block_byte
     with Scratch(docs.sparkSession, release_shuffles=True) as scratch:
         sets, members = _distinct_sets(docs, width, percent, block_bytes, scratch)
         holders, members = scratch.table(_holders(sets, percent, scratch)), scratch.table(members)
-        unjoined = holders.withColumns({"component": F.col("doc_id"), "pivot_component": F.col("pivot_id")})
-        candidates = _pairs_with_pivots(holders).union(_pairs_across_components(unjoined))
+        candidates = _pairs_with_pivots(holders).union(_pairs_without_pivots(holders))
         candidates = scratch.table(candidates.groupBy(*_ENDS).agg(F.min("tile").alias("tile")))
         pairs = stored(_verified(candidates, sets, percent))
         counts = Lookup(scratch.table(_link_counts(pairs, members, scratch)), ["same_set_as"])
@@ -106,18 +107,14 @@ def _link_counts(pairs: DataFrame, members: DataFrame, scratch: Scratch) -> Data
 
 
 def _signed_sets(texts: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
-    """Each document's size and, if it can have a partner at all, its set, the set's digest and its signatures.
+    """Each document's size and, if it can have a partner at all, its set's digest and signatures.
 
-    A block of documents sends each range of hashes one record with its counts and gets their totals back. However
-    frequent a shingle is, it thus travels once per block. The texts are shuffled once and read twice.
+    ``shingles`` are then those that another document has too. The texts are shuffled once and read twice.
     """
     count = max(math.ceil(text_volume(texts)[1] / block_bytes), shuffle_partitions(texts.sparkSession))
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))).repartition("block").groupBy("block")
-    counts = blocks.applyInArrow(
-        lambda block: _count_block(block, width, count), "block bigint, range bigint, tags binary, counts binary"
-    )
-    levels = counts.groupBy("range").applyInArrow(_total_range, "block bigint, range bigint, levels binary")
-    return blocks.cogroup(levels.groupBy("block")).applyInArrow(
+    levels = count_shingles(blocks, count, lambda block: np.concatenate(list(_sets_of(block, width).values())))
+    return blocks.cogroup(levels.groupBy("sender")).applyInArrow(
         lambda block, answers: _sign_block(block, answers, width, percent),
         "doc_id long, n_shingles long, digest binary, shingles binary, signatures array<long>, reaches array<int>",
     )
@@ -130,53 +127,20 @@ def _sets_of(block: pa.Table, width: int) -> dict[int, np.ndarray]:
     return {doc_id: shingle_set(own, width) for doc_id, own in texts.items()}
 
 
-def _count_block(block: pa.Table, width: int, ranges: int) -> pa.Table:
-    """A hash's upper half picks its range, and the lower half stands for it there.
-
-    Shingles that agree in both are counted together. That can only make them seem more frequent, which loses no link.
-    """
-    hashes, counts = np.unique(np.concatenate(list(_sets_of(block, width).values())), return_counts=True)
-    range_of = ((hashes >> 32) * ranges >> 32).astype(np.int64)
-    starts = np.flatnonzero(np.diff(range_of, prepend=-1))
-    bounds = [*starts, len(hashes)]
-    return pa.table(
-        {
-            "block": np.full(len(starts), block["block"][0].as_py()),
-            "range": range_of[starts],
-            "tags": _packed(hashes.astype(np.uint32), bounds),
-            "counts": _packed(counts.astype(np.uint32), bounds),
-        }
-    )
-
-
-def _total_range(records: pa.Table) -> pa.Table:
-    """Answer each record with the levels of its shingles, in their order."""
-    tags, counts = utf8_bytes(records["tags"]), utf8_bytes(records["counts"])
-    _, shingle = np.unique(np.frombuffer(b"".join(tags), np.uint32), return_inverse=True)
-    totals = np.bincount(shingle, np.frombuffer(b"".join(counts), np.uint32))
-    levels = np.ceil(np.log2(totals)).astype(np.uint8)[shingle]
-    answers = _packed(levels, offsets_of([len(own) // 4 for own in tags]))
-    return records.select(["block", "range"]).append_column("levels", answers)
-
-
-def _packed(values: np.ndarray, bounds: list[int] | np.ndarray) -> pa.Array:
-    return pa.array([values[start:end].tobytes() for start, end in pairwise(bounds)], pa.binary())
-
-
 def _sign_block(block: pa.Table, answers: pa.Table, width: int, percent: int) -> pa.Table:
     sets = _sets_of(block, width)
     sizes = [len(shingles) for shingles in sets.values()]
     _, shingle = np.unique(np.concatenate(list(sets.values())), return_inverse=True)
-    levels = np.frombuffer(b"".join(utf8_bytes(answers.sort_by("range")["levels"])), np.uint8)[shingle]
-    sign = partial(prefix_signatures, percent=percent)
-    signatures = list(map(sign, sets.values(), np.split(levels, np.cumsum(sizes))))
-    packed = [shingles.tobytes() if found else None for shingles, found in zip(sets.values(), signatures)]
+    levels = np.split(levels_in(answers)[shingle], np.cumsum(sizes))
+    signatures = list(map(partial(prefix_signatures, percent=percent), sets.values(), levels))
+    digests = [xxh3_128_digest(own.tobytes()) if found else None for own, found in zip(sets.values(), signatures)]
+    shareable = (own[level > 0].tobytes() for own, level in zip(sets.values(), levels))
     return pa.table(
         {
             "doc_id": pa.array(list(sets), pa.int64()),
             "n_shingles": pa.array(sizes, pa.int64()),
-            "digest": pa.array([shingles and xxh3_128_digest(shingles) for shingles in packed], pa.binary()),
-            "shingles": pa.array(packed, pa.binary()),
+            "digest": pa.array(digests, pa.binary()),
+            "shingles": pa.array([own if found else None for own, found in zip(shareable, signatures)], pa.binary()),
             "signatures": pa.array([list(found) for found in signatures], pa.list_(pa.int64())),
             "reaches": pa.array([list(found.values()) for found in signatures], pa.list_(pa.int32())),
         }
@@ -187,12 +151,29 @@ def _components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     holders = scratch.table(_holders(sets, percent, scratch))
     with_pivots = _verified(scratch.table(_pairs_with_pivots(holders)), sets, percent)
     around_pivots = connected_components(with_pivots.select(*_ENDS))
-    placed = with_component(holders, "doc_id", around_pivots, "component")
-    placed = scratch.table(with_component(placed, "pivot_id", around_pivots, "pivot_component"))
-    across = scratch.table(_pairs_across_components(placed))
-    if across.isEmpty():
-        return around_pivots
-    return connected_components(around_pivots.union(_verified(across, sets, percent).select(*_ENDS)))
+    others = holders.where("doc_id != pivot_id").drop("pivot_id", "pivot_size", "pivot_slack")
+    placed = scratch.table(with_component(others, "doc_id", around_pivots, "component"), replacing=holders)
+    across = _links_across(placed, sets, percent, scratch)
+    return around_pivots if across.isEmpty() else connected_components(around_pivots.union(across))
+
+
+def _links_across(placed: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """At least one link between any two components whose holders of some signature have one."""
+    bunches = scratch.table(rival_bunches(placed, scratch))
+    if bunches.isEmpty():
+        return placed.select("doc_id", "component").toDF(*_ENDS).limit(0)
+    with_centres = scratch.table(_compared(scratch.table(pairs_with_centres(placed, bunches)), sets))
+    joins_centre = _is_linked(percent) & ~F.col("is_member")
+    links = with_centres.where(joins_centre).select(*_ENDS)
+    in_doubt = scratch.table(pairs_in_doubt(with_centres.where(~joins_centre), percent, _parts(), scratch))
+    if in_doubt.isEmpty():
+        return links
+    return scratch.table(links.union(_verified(in_doubt, sets, percent).select(*_ENDS)))
+
+
+def _parts() -> Column:
+    """Into how many parts to deal a group of sets with a ``size``."""
+    return F.ceil(F.greatest(F.sum("size") / _PART_SHINGLES, F.count("*") / _PART_HOLDERS))
 
 
 def _holders(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
@@ -204,10 +185,8 @@ def _holders(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     entries = entries.toDF("doc_id", "size", "signature", "reach")
     slack = F.floor(F.col("reach").cast("bigint") * (100 + percent) / percent) - 2 * F.col("size")
     entries = entries.withColumn("slack", slack).drop("reach")
-    parts = F.ceil(F.greatest(F.sum("size") / _PART_SHINGLES, F.count("*") / _PART_HOLDERS))
-    summaries = entries.groupBy("signature").agg(
-        F.count("*").alias("holders"), parts.alias("parts"), F.max(F.struct("slack", "size", "doc_id")).alias("pivot")
-    )
+    pivot = F.max(F.struct("slack", "size", "doc_id")).alias("pivot")
+    summaries = entries.groupBy("signature").agg(F.count("*").alias("holders"), _parts().alias("parts"), pivot)
     shared = summaries.where("holders > 1 AND pivot.slack >= 0").selectExpr(
         "signature", "parts", "pivot.doc_id AS pivot_id", "pivot.size AS pivot_size", "pivot.slack AS pivot_slack"
     )
@@ -224,16 +203,12 @@ def _pairs_with_pivots(holders: DataFrame) -> DataFrame:
     return _in_tiles(fitting, "pivot_id", ["part"])
 
 
-def _pairs_across_components(placed: DataFrame) -> DataFrame:
-    """Each holder outside its pivot's component goes to every part of the signature, so no part is a hot key."""
-    outside = F.col("component") != F.col("pivot_component")
-    outsiders = placed.where(outside).withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    described = ["part", "doc_id", "size", "slack", "component"]
-    others = placed.where("doc_id != pivot_id").select("signature", *described, outside)
-    others = others.toDF("signature", *[f"other_{name}" for name in described], "other_outside")
-    apart = F.col("component") != F.col("other_component")
-    once = ~F.col("other_outside") | (F.col("doc_id") < F.col("other_doc_id"))
-    met = outsiders.join(others, ["signature", "other_part"]).where(apart & once)
+def _pairs_without_pivots(holders: DataFrame) -> DataFrame:
+    """Each holder goes to every part of its signature, so no part is a hot key."""
+    holders, described = holders.where("doc_id != pivot_id"), ["part", "doc_id", "size", "slack"]
+    sent = holders.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    others = holders.select("signature", *[F.col(name).alias(f"other_{name}") for name in described])
+    met = sent.join(others, ["signature", "other_part"]).where("doc_id < other_doc_id")
     return _in_tiles(met.where(_sizes_fit("other_size", "other_slack")), "other_doc_id", ["part", "other_part"])
 
 
@@ -243,18 +218,44 @@ def _in_tiles(meetings: DataFrame, other_id: str, parts: list[str]) -> DataFrame
     return meetings.groupBy(*ends).agg(F.min_by(F.xxhash64("signature", *parts), "signature").alias("tile"))
 
 
+def _is_linked(percent: int) -> Column:
+    return 100 * F.col("n_shared") >= percent * F.col("n_union")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The linked pairs with their overlap. A set is sent once to each of its tiles, not once for each of its pairs."""
-
-    def verify(own_pairs: pa.Table, own_sets: pa.Table) -> pa.Table:
-        arrays = (np.frombuffer(shingles, np.uint64) for shingles in utf8_bytes(own_sets["shingles"]))
-        set_of = dict(zip(own_sets["doc_id"].to_pylist(), arrays))
-        ends = zip(own_pairs["left"].to_pylist(), own_pairs["right"].to_pylist())
-        shared, union = np.array([overlap(set_of[left], set_of[right]) for left, right in ends], np.int64).T
-        compared = own_pairs.select(_ENDS).append_column("n_shared", [shared]).append_column("n_union", [union])
-        return compared.filter(100 * shared >= percent * union)
-
-    needed = pairs.select(F.col("tile").alias("needed_in"), F.explode(F.array("left", "right")).alias("doc_id"))
-    delivered = needed.distinct().join(sets.select("doc_id", "shingles"), "doc_id").groupBy("needed_in")
-    tiles = pairs.groupBy("tile").cogroup(delivered)
-    return tiles.applyInArrow(verify, "left long, right long, n_shared long, n_union long")
+    """The linked pairs with their overlap."""
+    compared = _compared(pairs.withColumn("hull", F.array().cast("array<bigint>")), sets)
+    return compared.where(_is_linked(percent)).select(*_ENDS, "n_shared", "n_union")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``n_shared`` and ``n_union``, and the left set's ``size`` with its shingles ``inside`` and ``beyond`` a hull.
+
+    That is the union of the right set and those listed in ``hull``. A set is sent once to each of its tiles, not once
+    for each of its pairs.
+    """
+    measures = ["n_shared", "n_union", "size", "inside", "beyond"]
+
+    def compare(own_pairs: pa.Table, own_sets: pa.Table) -> pa.Table:
+        ids = own_sets["doc_id"].to_pylist()
+        set_of = dict(zip(ids, (np.frombuffer(shingles, np.uint64) for shingles in utf8_bytes(own_sets["shingles"]))))
+        size_of = dict(zip(ids, own_sets["n_shingles"].to_pylist()))
+
+        @cache
+        def united(*members: int) -> np.ndarray:
+            return np.unique(np.concatenate([set_of[member] for member in members]))
+
+        def measure(left: int, right: int, hull: list[int]) -> tuple[int, ...]:
+            shared = overlap(set_of[left], set_of[right])[0]
+            inside = overlap(set_of[left], united(right, *hull))[0] if hull else shared
+            return shared, size_of[left] + size_of[right] - shared, size_of[left], inside, len(set_of[left]) - inside
+
+        found = np.array(list(map(measure, *[own_pairs[name].to_pylist() for name in (*_ENDS, "hull")])), np.int64)
+        kept = own_pairs.drop_columns("tile")
+        return pa.table([*kept.columns, *found.T], [*kept.column_names, *measures])
+
+    schema = pairs.drop("tile").withColumns(dict.fromkeys(measures, F.lit(None).cast("bigint"))).schema.toNullable()
+    involved = F.explode(F.concat(F.array(*_ENDS), "hull"))
+    needed = pairs.select(F.col("tile").alias("needed_in"), involved.alias("doc_id"))
+    delivered = needed.distinct().join(sets.select("doc_id", "n_shingles", "shingles"), "doc_id").groupBy("needed_in")
+    return pairs.groupBy("tile").cogroup(delivered).applyInArrow(compare, schema)

@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from featureworks.llm import jaccard_join
+from featureworks.llm import jaccard_join, shingle_counts
 from featureworks.llm.jaccard_join import drop_near_duplicates, jaccard_groups, jaccard_links
 from featureworks.llm.signatures import overlap, prefix_signatures
-from tests.frames import by_key
+from featureworks.sources.workspace import Scratch
+from tests.frames import by_key, frame
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -106,19 +107,78 @@ def test_links_and_their_counts_match_a_comparison_of_all_pairs(monkeypatch):
     assert by_key(members, "doc_id", "same_set_as", "n_links") == {n: (first.get(n, n), counts[n]) for n in sets}
 
 
-def test_a_large_group_of_near_copies_is_joined_without_comparing_all_its_pairs(monkeypatch):
-    verified, verify = [], jaccard_join._verified
+@pytest.fixture
+def comparisons(monkeypatch) -> list[int]:
+    """The number of pairs of sets that each step compares."""
+    counts, compare = [], jaccard_join._compared
 
-    def counting(pairs, *others):
-        verified.append(pairs.count())
-        return verify(pairs, *others)
+    def counting(pairs, sets):
+        counts.append(pairs.count())
+        return compare(pairs, sets)
 
-    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    monkeypatch.setattr(jaccard_join, "_compared", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_joined_without_comparing_all_its_pairs(comparisons):
     draw = random.Random(5)
     original = prose(draw, 200)
     texts = [original] * 500 + [edited(draw, original, 1) for _ in range(1500)]
     assert set(by_key(jaccard_groups(documents(enumerate(texts))), "doc_id", "component_id").values()) == {0}
-    assert sum(verified) < 3 * len(texts)
+    assert sum(comparisons) < 3 * len(texts)
+
+
+def version_of(template: str, places: range, mark: str) -> str:
+    return " ".join(f"{mark}{at}" if at in places else word for at, word in enumerate(template.split()))
+
+
+def test_two_similar_groups_without_a_link_are_told_apart_by_a_few_comparisons_a_document(comparisons):
+    draw = random.Random(8)
+    first = prose(draw, 400)
+    # Nine changed words leave the two versions just below the threshold.
+    second = version_of(first, range(20, 380, 40), "second")
+    texts = [edited(draw, version, 1) for version in (first, second) for _ in range(1000)]
+    # A collage of both makes the shingles that part the versions as frequent as those that they share.
+    texts += [f"{first} {second} {prose(draw, 50)}" for _ in range(100)]
+    found = by_key(jaccard_groups(documents(enumerate(texts))), "doc_id", "component_id")
+    assert [found[n] for n in range(2000)] == [0] * 1000 + [1000] * 1000
+    assert len(comparisons) > 1 and sum(comparisons) < 10 * len(texts)
+
+
+def test_the_bound_loses_no_link_between_components(comparisons, spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_PART_HOLDERS", 3)
+    draw, sets, component = random.Random(9), [], []
+    for number in range(30):
+        version = set(range(100)) ^ set(draw.sample(range(80, 120), 9))
+        for _ in range(draw.choice([1, 4, 25])):
+            sets.append(version ^ set(draw.sample(range(80, 120), draw.choice([1, 1, 6]))))
+            component.append(number)
+    apart = [(a, b) for a, b in combinations(range(len(sets)), 2) if component[a] != component[b]]
+    linked = [(a, b) for a, b in apart if 10 * len(sets[a] & sets[b]) >= 9 * len(sets[a] | sets[b])]
+    packed = [(n, len(own), np.array(sorted(own), np.uint64).tobytes()) for n, own in enumerate(sets)]
+    holders = [(0, n, len(own), 100, 2, n % 2, component[n]) for n, own in enumerate(sets)]
+    names = ["signature", "doc_id", "size", "slack", "parts", "part", "component"]
+    placed = frame(", ".join(f"{name} bigint" for name in names), holders)
+    with Scratch(spark) as scratch:
+        table = frame("doc_id bigint, n_shingles bigint, shingles binary", packed)
+        found = {tuple(sorted(link)) for link in jaccard_join._links_across(placed, table, 90, scratch).collect()}
+    expected = {(component[a], component[b]) for a, b in linked}
+    assert found <= set(linked) and {(component[a], component[b]) for a, b in found} == expected
+    assert len(expected) > 20 and 0 < comparisons[1] < len(apart)
+
+
+def test_counting_through_relays_gives_the_same_signatures(monkeypatch):
+    draw = random.Random(10)
+    original = prose(draw, 150)
+    texts = documents(enumerate([*ODD_TEXTS, *[edited(draw, original, draw.randrange(6)) for _ in range(120)]]))
+
+    def signed() -> dict:
+        sets = jaccard_join._signed_sets(texts.select("doc_id", "text"), width=3, percent=70, block_bytes=3000)
+        return by_key(sets, "doc_id", "shingles", "signatures", "reaches")
+
+    direct = signed()
+    monkeypatch.setattr(shingle_counts, "FAN_OUT", 4)
+    assert signed() == direct and any(signatures for _, signatures, _ in direct.values())
 
 
 def test_the_first_of_each_group_stays_with_its_repeats_and_rows_without_id():
