@@ -1,10 +1,10 @@
 """Counting the shingles of a corpus in packed records, and telling each block of documents how frequent its own are.
 
 A sender gives each range of hashes one record with its counts, and gets the levels of their totals back. However
-frequent a shingle is, it thus travels once per sender. There are as many ranges as blocks, so that a range takes no more
-memory than a block. If every block wrote to every range, records would grow with the square of the corpus. Beyond
-``FAN_OUT`` ranges, blocks therefore write to relays, each of which adds up one wide range for a group of blocks and then
-acts as a sender itself. The levels are the same either way.
+frequent a shingle is, it thus travels once per sender. There are as many ranges as blocks, so that a range takes no
+more memory than a block. If every block wrote to every range, records would grow with the square of the corpus. Beyond
+``FAN_OUT`` ranges, blocks therefore write to relays, each of which adds up one wide range for a group of blocks and
+then acts as a sender itself. The levels are the same either way.
 """
 
 import math

@@ -47,9 +47,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 200, crowd: int = 51
     stays binary.
 
     A null text counts as empty. Every row is a text of its own, whatever its id: repeated rows remove each other. An
-    empty table stays empty. An anchor with more than ``crowd`` different fragments, by default about a shard's worth, is
-    split over several shards; that never changes the result.
-    Other columns are kept; a result replaces one that has its name.
+    empty table stays empty. An anchor with more than ``crowd`` different fragments, by default about a shard's worth,
+    is split over several shards; that never changes the result. Other columns are kept; a result replaces one that has
+    its name.
     """
     if window < 2 * SYMBOL_BYTES:
         raise ValueError(f"window must be at least {2 * SYMBOL_BYTES} bytes")
