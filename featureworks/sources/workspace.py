@@ -15,7 +15,9 @@ from featureworks.sources.files import OwnFolder, child_names
 _BYTES_PER_BUSY_CORE = 16 << 20
 _BYTES_WORTH_A_TABLE = 1 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CLEANING_BLOCKS = "spark.featureworks.internal.cleaningBlocks"
 _folder_lock = threading.Lock()
+_cleanup_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -114,11 +116,26 @@ def stored_apart(df: DataFrame, column: str, numbers: Sequence[int]) -> list[Dat
     return [reader.parquet(f"{folder.path}/{name}") if name in written else rest.limit(0) for name in names]
 
 
+def _count_cleaning_block(spark: SparkSession, change: int) -> bool:
+    """Count a block in or out; shuffle cleanup is on while any is open. False if the session has set it itself."""
+    with _cleanup_lock:
+        blocks = int(spark.conf.get(_CLEANING_BLOCKS, "0"))
+        if not blocks and spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+            return False
+        spark.conf.set(_CLEANING_BLOCKS, str(blocks + change))
+        if blocks + change:
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        else:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        return True
+
+
 class Scratch:
     """Room in the shared folder for tables that are needed only until the ``with`` block ends.
 
     With ``release_shuffles``, the whole session meanwhile drops a query's shuffle files as soon as it has finished, so
-    a chain of steps takes the disk of its largest step and not of all together.
+    a chain of steps takes the disk of its largest step and not of all together. Blocks of several threads may overlap.
+    A session that has set ``spark.sql.classic.shuffleDependency.fileCleanup.enabled`` itself is left as it is.
     """
 
     def __init__(self, spark: SparkSession, release_shuffles: bool = False):
@@ -127,14 +144,12 @@ class Scratch:
         self._tables: dict[DataFrame, OwnFolder] = {}
 
     def __enter__(self) -> "Scratch":
-        self._switches_cleanup &= self._spark.conf.get(_SHUFFLE_CLEANUP) == "false"
-        if self._switches_cleanup:
-            self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        self._switches_cleanup = self._switches_cleanup and _count_cleaning_block(self._spark, 1)
         return self
 
     def __exit__(self, *_) -> None:
         if self._switches_cleanup:
-            self._spark.conf.set(_SHUFFLE_CLEANUP, "false")
+            _count_cleaning_block(self._spark, -1)
         self._folder.remove()
 
     def new_path(self) -> str:
