@@ -18,6 +18,7 @@ from featureworks.sources.workspace import materialize, small_table
 
 _LEAST_PROBABILITY = 1e-15
 _MAX_CLASSES = 1000
+_CELL = ["actual", "predicted"]
 
 
 def regression_metrics(actual: ColumnLike, predicted: ColumnLike) -> dict[str, Column]:
@@ -85,14 +86,55 @@ def log_loss(label: ColumnLike, score: ColumnLike) -> Column:
     return multiclass_log_loss(label, F.array(1 - col(score), col(score)))
 
 
-def confusion_matrix(df: DataFrame, label: ColumnLike, predicted: ColumnLike) -> DataFrame:
-    """``n`` per ``actual`` and ``predicted`` class, over all classes that occur; empty cells are 0."""
+def confusion_counts(df: DataFrame, label: ColumnLike, predicted: ColumnLike) -> DataFrame:
+    """``n`` per ``actual`` and ``predicted`` class that occur together, for any number of classes."""
     pairs = df.select(*named({"actual": label, "predicted": predicted})).dropna()
-    counts = materialize(aggregate(pairs, pairs.columns, {"n": F.count("*")}))
-    classes = distinct_levels(counts, F.explode(F.array(*pairs.columns)), _MAX_CLASSES)
+    return aggregate(pairs, _CELL, {"n": F.count("*")})
+
+
+def confusion_matrix(df: DataFrame, label: ColumnLike, predicted: ColumnLike) -> DataFrame:
+    """``confusion_counts`` with the empty cells as 0. Their number is quadratic, so this is for up to 1,000 classes."""
+    counts = materialize(confusion_counts(df, label, predicted))
+    classes = distinct_levels(counts, F.explode(F.array(*_CELL)), _MAX_CLASSES)
     cells = [{"actual": actual, "predicted": guess} for actual in classes for guess in classes]
-    layout = small_table(df.sparkSession, cells, pairs.schema.toDDL())
-    return layout.join(counts, pairs.columns, "left").fillna({"n": 0})
+    layout = small_table(df.sparkSession, cells, counts.select(*_CELL).schema.toDDL())
+    return layout.join(counts, _CELL, "left").fillna({"n": 0})
+
+
+def class_metrics(counts: DataFrame) -> DataFrame:
+    """Per ``label`` of ``confusion_counts``: ``n_actual``, ``n_predicted``, ``n_right`` and the rates that follow.
+
+    ``precision`` is null for a class that is never predicted and ``recall`` for one that never occurs; ``f1`` is then
+    0. ``mistaken_for`` is the commonest wrong prediction for the class, the smallest on ties, and null without any.
+    """
+    roles = F.explode(F.array_distinct(F.array(*_CELL))).alias("label")
+    is_actual, is_predicted = (F.col(side) == F.col("label") for side in _CELL)
+
+    def rows(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col("n")).otherwise(0))
+
+    mistake = F.struct((-F.col("n")).alias("rarity"), "predicted")
+    totals = {
+        "n_actual": rows(is_actual),
+        "n_predicted": rows(is_predicted),
+        "n_right": rows(is_actual & is_predicted),
+        "mistaken_for": F.min(F.when(is_actual & ~is_predicted, mistake))["predicted"],
+    }
+    rates = {
+        "precision": ratio("n_right", "n_predicted"),
+        "recall": ratio("n_right", "n_actual"),
+        "f1": ratio(2 * F.col("n_right"), F.col("n_actual") + F.col("n_predicted")),
+    }
+    return aggregate(counts.select("*", roles), ["label"], totals).withColumns(rates)
+
+
+def class_averages() -> dict[str, Column]:
+    """Aggregates over ``class_metrics``: accuracy, and mean F1 with classes weighed equally and by their rows."""
+    return {
+        "accuracy": ratio(F.sum("n_right"), F.sum("n_actual")),
+        "macro_f1": F.avg("f1"),
+        "weighted_f1": ratio(F.sum(F.col("f1") * F.col("n_actual")), F.sum("n_actual")),
+    }
 
 
 def _counts_per_score(df: DataFrame, label: ColumnLike, score: ColumnLike, by: Sequence[str]) -> DataFrame:

@@ -10,8 +10,10 @@ from featureworks.models.learners import boosted_regressor, predict
 from featureworks.models.stopping import stop_then_refit
 from featureworks.models.trees import feature_importance
 from featureworks.models.validation import fold_holdouts
-from featureworks.operators.aggregates import aggregate, overall, top_rows
+from featureworks.operators.aggregates import aggregate, group_mode, overall, top_rows
 from featureworks.operators.encoders import TargetEncoder
+from featureworks.operators.joins import enrich
+from featureworks.operators.metrics import class_averages, class_metrics, confusion_counts
 from featureworks.operators.positions import slice_rows
 from featureworks.operators.profiling import approximate_distinct
 from featureworks.operators.recommendations import recommend
@@ -60,6 +62,24 @@ def product_recommendations(spark: SparkSession, input_dir: str, output_dir: str
     return lists
 
 
+def favourite_product_backtest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per product, how well users' earlier favourites predict what they act on in the log's last seven days.
+
+    A favourite is the user's commonest product before those days, the smallest on ties. Rows without a product, and
+    those of users without a favourite, have nothing to judge. The averages over all products are written as a report.
+    """
+    out = JobOutput(spark, output_dir)
+    log = read_table(spark, input_dir, "user_logs")
+    is_earlier = F.datediff(overall(log, F.max("date_time")), "date_time") >= 7
+    known = log.dropna(subset=["user_id", "product"])
+    favourites = group_mode(known.where(is_earlier), ["user_id"], "product", "favourite")
+    judged = enrich(known.where(~is_earlier).select("user_id", "product"), favourites, how="inner")
+    products = class_metrics(confusion_counts(judged, "product", "favourite"))
+    products = out.table("products", products.withColumnRenamed("label", "product"))
+    out.report("averages", aggregate(products, [], class_averages()))
+    return products
+
+
 def hourly_load_prediction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict each product's log rows per hour over the last seven days from the weeks before.
 
@@ -89,4 +109,10 @@ def hourly_load_prediction(spark: SparkSession, input_dir: str, output_dir: str
     return scored.select(*keys, "actual", "split", "prediction")
 
 
-JOBS = [approximate_log_profile, recent_row_popularity, product_recommendations, hourly_load_prediction]
+JOBS = [
+    approximate_log_profile,
+    recent_row_popularity,
+    product_recommendations,
+    favourite_product_backtest,
+    hourly_load_prediction,
+]

@@ -34,6 +34,7 @@ REPORTS = {
     "campaign_click_scoring": "loss",
     "chat_link_prediction": "auc feature_importance stopping",
     "daily_case_forecast": "backtest",
+    "favourite_product_backtest": "averages",
     "holdout_accuracy_baseline": "stopping",
     "holiday_calendar_forecast": "fit_error",
     "hourly_load_prediction": "feature_importance rmse_per_round",
@@ -72,6 +73,7 @@ MODELS = {
     "model_leaderboard": "leader/model",
 }
 TABLES = {
+    "favourite_product_backtest": "products",
     "holiday_calendar_forecast": "calendar",
     "image_folder_ingest": "images unreadable",
     "image_manifest_ingest": "classes images unreadable",
