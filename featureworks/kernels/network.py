@@ -33,10 +33,19 @@ def outputs(weights: np.ndarray, sizes: Sequence[int], x: np.ndarray) -> np.ndar
 
 def gradient(weights: np.ndarray, sizes: Sequence[int], x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """The gradient of half the summed squared error."""
+    return errors_and_gradient(weights, sizes, x, y, np.ones(len(y), bool))[1]
+
+
+def errors_and_gradient(
+    weights: np.ndarray, sizes: Sequence[int], x: np.ndarray, y: np.ndarray, training: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Every row's error, and the ``gradient`` on the ``training`` rows, from one forward pass."""
     layers = _layers(weights, sizes)
     *inputs, output = _activations(layers, x)
-    error, parts = output - y[:, None], []
+    errors = output[:, 0] - y
+    error, parts = (errors * training)[:, None], []
     for layer, below in zip(reversed(layers), reversed(inputs)):
         parts += [error.sum(axis=0), (below.T @ error).ravel()]
-        error = (error @ layer[:-1].T) * (below > 0)
-    return np.concatenate(parts[::-1])
+        if below is not x:
+            error = (error @ layer[:-1].T) * (below > 0)
+    return errors, np.concatenate(parts[::-1])

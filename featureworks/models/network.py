@@ -1,11 +1,11 @@
 """A neural regressor, which MLlib lacks.
 
-A pass adds up the gradients of all rows: each task sums its own and Spark sums the tasks', so the result does not
+A pass adds up the gradients of all rows: each task sums its own and the tasks' sums are added, so the result does not
 depend on how the rows are partitioned. The weights then take one resilient step, which suits gradients of a whole table
 (Riedmiller and Braun, "A Direct Adaptive Method for Faster Backpropagation Learning", 1993).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,11 +14,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.kernels.network import gradient, initial_weights, outputs
+from featureworks.kernels.blocks import Block, matrix_of
+from featureworks.kernels.network import errors_and_gradient, initial_weights, outputs
+from featureworks.models.blocks import Blocks, add_up
 from featureworks.models.features import feature_count, is_labelled
 from featureworks.models.stopping import Patience
 
 _FIRST_STEP, _STEP_GROWTH, _STEP_DECAY, _LARGEST_STEP = 0.02, 1.2, 0.5, 1.0
+# The activations of this many rows still fit a core's cache.
+_ROWS_AT_A_TIME = 512
 
 
 @dataclass(frozen=True)
@@ -57,13 +61,32 @@ def fit_neural_regressor(
     labelled = matrix.where(is_labelled())
     mean, deviation = labelled.where(~holdout).agg(F.avg("label"), F.stddev_pop("label")).first()
     sizes = [feature_count(matrix), *hidden, 1]
-    models = [NeuralRegressor(sizes, initial_weights(sizes, seed), mean or 0.0, deviation or 1.0)]
+    start = NeuralRegressor(sizes, initial_weights(sizes, seed), mean or 0.0, deviation or 1.0)
     examples = labelled.select(
         vector_to_array(F.col("features")).alias("x"),
-        ((F.col("label") - models[0].label_mean) / models[0].label_scale).alias("y"),
+        ((F.col("label") - start.label_mean) / start.label_scale).alias("y"),
         holdout.alias("held_out"),
     )
-    records, losses, steps, last_direction = [], [], _FIRST_STEP, 0
+    with _packed(examples, sizes) as blocks:
+        return _train(blocks, start, patience, l2)
+
+
+def _packed(examples: DataFrame, sizes: Sequence[int]) -> Blocks:
+    """Most inputs are indicators, so only the values other than 0 and 1 take more than two bits."""
+
+    def pack(batch: pa.RecordBatch) -> Block:
+        x = matrix_of(batch["x"], sizes[0])
+        others = (x != 0) & (x != 1)
+        bits = {"ones": np.packbits(x == 1, axis=1).T, "others": np.packbits(others, axis=1).T, "values": x[others]}
+        return bits | {name: batch[name].to_numpy(zero_copy_only=False) for name in ("y", "held_out")}
+
+    return Blocks(examples, pack, examples.count(), effort=sizes[1])
+
+
+def _train(
+    examples: Blocks, start: NeuralRegressor, patience: Patience, l2: float
+) -> tuple[NeuralRegressor, list[dict]]:
+    models, records, losses, steps, last_direction = [start], [], [], _FIRST_STEP, 0
     while True:
         slope, measured = _one_pass(examples, models[-1])
         records.append({"pass_no": len(records), **measured})
@@ -79,25 +102,25 @@ def fit_neural_regressor(
         models.append(replace(models[-1], weights=models[-1].weights - steps * last_direction))
 
 
-def _one_pass(examples: DataFrame, model: NeuralRegressor) -> tuple[np.ndarray, dict[str, float | None]]:
+def _one_pass(examples: Blocks, model: NeuralRegressor) -> tuple[np.ndarray, dict[str, float | None]]:
     """The mean gradient over the training rows, and the losses."""
-    weights, sizes = model.weights, model.sizes
+    weights, sizes, step = model.weights, model.sizes, _ROWS_AT_A_TIME
 
-    def add_up(batches):
+    def measure(blocks: Iterable[Block]) -> np.ndarray:
         slope, rows, squares = np.zeros_like(weights), np.zeros(2), np.zeros(2)
-        for batch in batches:
-            x = batch["x"].flatten().to_numpy().reshape(-1, sizes[0])
-            y, held_out = batch["y"].to_numpy(), batch["held_out"].to_numpy(zero_copy_only=False)
-            rows += np.bincount(held_out, minlength=2)
-            squares += np.bincount(held_out, (outputs(weights, sizes, x) - y) ** 2, minlength=2)
-            slope += gradient(weights, sizes, x[~held_out], y[~held_out])
-        sums = np.concatenate([rows, squares, slope])
-        yield pa.record_batch({"position": np.arange(len(sums)), "value": sums})
-
-    parts = examples.mapInArrow(add_up, "position bigint, value double")
-    sums = np.zeros(4 + len(weights))
-    for position, value in parts.groupBy("position").sum("value").collect():
-        sums[position] = value
+        for block in blocks:
+            ones, others = (np.unpackbits(block[name].T, axis=1, count=sizes[0]) for name in ("ones", "others"))
+            inputs = ones.astype(float, order="C")
+            inputs[others.view(bool)] = block["values"]
+            for first in range(0, len(inputs), step):
+                x, y, held_out = (own[first : first + step] for own in (inputs, block["y"], block["held_out"]))
+                errors, own_slope = errors_and_gradient(weights, sizes, x, y, ~held_out)
+                rows += np.bincount(held_out, minlength=2)
+                squares += np.bincount(held_out, errors**2, minlength=2)
+                slope += own_slope
+        return np.concatenate([rows, squares, slope])
+
+    (sums,) = add_up([examples], [measure])
     rows, squares, slope = np.split(sums, [2, 4])
     losses = {
         name: float(square / count) * model.label_scale**2 if count else None

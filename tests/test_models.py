@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.draws import random_fold, uniform
 from featureworks.kernels import network
-from featureworks.models import boosting, learners, linear
+from featureworks.models import blocks, boosting, learners, linear
 from featureworks.models.bayes_search import bayes_search, propose
 from featureworks.models.boosting import BoostingRun, first_rounds
 from featureworks.models.clusters import assign_clusters, fit_centres
@@ -26,6 +26,7 @@ from featureworks.models.validation import (
 )
 from featureworks.sources.workspace import Scratch
 from tests.frames import by_key, frame, values
+from tests.spark_jobs import count_jobs
 
 
 @pytest.fixture(scope="module")
@@ -281,3 +282,15 @@ def test_few_distinct_points_each_get_a_cluster():
     df = frame("x int", [0] * 500 + [1, 2, 3, None])
     assert sorted(fit_centres(df, ["x"], k=4)) == [[0], [1], [2], [3]]
     assert values(assign_clusters(df.where("x IS NULL"), ["x"], []), "cluster_no") == [None]
+
+
+def test_a_further_pass_of_a_network_is_one_job_in_any_number_of_tasks(spark, matrix, monkeypatch):
+    def trained(passes: int) -> list[float]:
+        losses = fit_neural_regressor(rows, F.col("fold") == 0, patience=Patience(passes, min_gain=1))[1]
+        return [entry["valid_mse"] for entry in losses]
+
+    rows = matrix.repartition(4).checkpoint()
+    in_one_task = trained(3)
+    monkeypatch.setattr(blocks, "_ROWS_WORTH_A_TASK", 1000)
+    assert trained(3) == pytest.approx(in_one_task)
+    assert count_jobs(spark, lambda: trained(4)) - count_jobs(spark, lambda: trained(1)) == 3
