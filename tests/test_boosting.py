@@ -6,6 +6,7 @@ from featureworks.functions.draws import random_fold, uniform
 from featureworks.models import blocks, boosting, learners, stopping
 from featureworks.models.boosting import first_rounds
 from featureworks.models.features import FeatureSpace, label_column, training_matrix
+from featureworks.models.search import CrossValidation
 from featureworks.models.stopping import Patience, early_stopping, splits_of
 from featureworks.models.trees import loss_curve
 from featureworks.models.validation import fold_holdouts, model_auc
@@ -79,3 +80,9 @@ def test_every_rounds_result_is_exact_across_tasks_ties_and_repacking(classes, m
     else:
         expected = loss_curve(model, valid)
     assert stopped.curves == [pytest.approx(expected, abs=1e-12), []]
+
+
+def test_the_folds_of_a_search_share_one_job_per_level(spark, matrix):
+    validation = CrossValidation(learners.boosted_regressor, matrix, fold_holdouts(3), "rmse")
+    fewer, more = (count_jobs(spark, lambda: validation.run([{"rounds": n, "max_depth": 2}])) for n in (2, 5))
+    assert more - fewer == 3 * 2
