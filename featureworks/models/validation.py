@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from featureworks.functions.columns import col, cols, total
 from featureworks.functions.numbers import flag, ratio
 from featureworks.models.features import is_labelled, rows_of
-from featureworks.models.learners import fit, predict
-from featureworks.models.stopping import Patience, StoppedFits, early_stopping, splits_of
+from featureworks.models.learners import fit, fit_together, predict
+from featureworks.models.stopping import Patience, StoppedFits, splits_of, stop_in_groups
 from featureworks.operators.aggregates import distinct_levels, varies
 from featureworks.parallel import in_parallel
 
@@ -47,14 +47,14 @@ def holdout_aucs(models: Sequence[Model], matrix: DataFrame, holdouts: Sequence[
 
 def fit_without(estimator: Estimator, matrix: DataFrame, holdouts: Sequence[Column]) -> list[Model]:
     """One model per holdout, trained on the other labelled rows."""
-    return in_parallel(lambda holdout: fit(estimator, matrix.where(~holdout)), holdouts)
+    return fit_together([(estimator, matrix.where(~holdout)) for holdout in holdouts])
 
 
 def fit_stopping_on(
     estimator: Estimator, matrix: DataFrame, holdouts: Sequence[Column], patience: Patience = Patience()
 ) -> list[StoppedFits]:
     """Like ``fit_without`` for boosted trees, each of which stops early on its own holdout."""
-    return in_parallel(lambda split: early_stopping(estimator, [split], patience), splits_of(matrix, holdouts))
+    return stop_in_groups(estimator, [[split] for split in splits_of(matrix, holdouts)], patience)
 
 
 def predict_unseen(

@@ -9,7 +9,7 @@ from featureworks.models.features import FeatureSpace, label_column, training_ma
 from featureworks.models.search import CrossValidation
 from featureworks.models.stopping import Patience, early_stopping, splits_of
 from featureworks.models.trees import loss_curve
-from featureworks.models.validation import fold_holdouts, model_auc
+from featureworks.models.validation import fit_stopping_on, fold_holdouts, model_auc
 from tests.frames import values
 from tests.spark_jobs import count_jobs
 
@@ -86,3 +86,14 @@ def test_the_folds_of_a_search_share_one_job_per_level(spark, matrix):
     validation = CrossValidation(learners.boosted_regressor, matrix, fold_holdouts(3), "rmse")
     fewer, more = (count_jobs(spark, lambda: validation.run([{"rounds": n, "max_depth": 2}])) for n in (2, 5))
     assert more - fewer == 3 * 2
+
+
+def test_bagged_models_share_their_jobs_and_stop_apart(spark, matrix):
+    def bagged(rounds: int, rows=matrix, patience=Patience()) -> list:
+        learner = learners.boosted_regressor(rounds=rounds, max_depth=2)
+        return fit_stopping_on(learner, rows, [F.col("id") % 50 == 0, F.col("id") % 50 == 1], patience)
+
+    assert count_jobs(spark, lambda: bagged(5)) - count_jobs(spark, lambda: bagged(2)) == 3 * 2
+    contrary = matrix.withColumn("label", F.when(F.col("id") % 50 == 0, 4 - F.col("label")).otherwise(F.col("label")))
+    fits = bagged(8, contrary, Patience(2, min_gain=0, first_block=3))
+    assert [(own.best_round, len(own.curves[0])) for own in fits] == [(1, 3), (8, 8)]
