@@ -9,7 +9,7 @@ from featureworks.operators.aggregates import aggregate, distinct_levels
 from featureworks.operators.forecasting import apply_overrides, scale_on, seasonal_forecast, set_to_last_value
 from featureworks.operators.joins import enrich
 from featureworks.operators.metrics import percentage_error
-from featureworks.operators.series import every_day, holiday_calendar
+from featureworks.operators.series import by_series, every_day, holiday_calendar
 from featureworks.plans.cases.inputs import (
     BRANCH,
     FESTIVALS,
@@ -50,7 +50,8 @@ def holiday_calendar_forecast(
     calendar, series = holiday_calendar(events), materialize(branch_series(reports))
     flags = [F.array_contains("holidays", name) for name in distinct_levels(events, "holiday")]
     effects = {"sunday": [F.weekday("ds") == SUNDAY], "holiday_effect": flags or [F.lit(False)]}
-    filled = every_day(series, BRANCH)
+    # The fit reuses this shuffle, whose partitions Spark would otherwise merge by their compressed size.
+    filled = every_day(by_series(series, BRANCH), BRANCH)
     fitted = seasonal_forecast(
         filled, BRANCH, days_ahead, effects=effects, multiplicative=False, min_days=2, lookups=[calendar]
     )
