@@ -9,11 +9,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE = ord(" ")
+_BYTES_CUT_AT_ONCE = 1 << 20
 
 
 def utf8_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """Each text's bytes; none for a null."""
-    return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
+    return list(each_as_utf8(texts))
+
+
+def each_as_utf8(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
+    """Like ``utf8_bytes``, copying only one text at a time."""
+    return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
 
 
 def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
@@ -30,6 +36,18 @@ def in_slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa
             yield batch[first:end]
 
 
+def _in_runs(texts: Iterable[bytes], size: int) -> Iterator[list[bytes]]:
+    """At least one run of texts, each of which exceeds ``size`` by less than its last."""
+    run, waiting = [], 0
+    for text in texts:
+        if waiting >= size:
+            yield run
+            run, waiting = [], 0
+        run.append(text)
+        waiting += len(text)
+    yield run
+
+
 @dataclass(frozen=True)
 class Words:
     """Texts cut into words, so that costly work is done once per ``distinct`` word.
@@ -43,15 +61,30 @@ class Words:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[bytes], starts_word: Callable[[np.ndarray], np.ndarray]) -> "Words":
-        """``starts_word`` marks the bytes at which to cut. Texts are parted in any case."""
+    def of(cls, texts: Iterable[bytes], starts_word: Callable[[np.ndarray], np.ndarray]) -> "Words":
+        """``starts_word`` marks the bytes at which to cut. Texts are parted in any case.
+
+        Cutting takes many times the room of the texts, so a few are cut at a time and their words are then merged.
+        """
+        parts = [cls._of_few(few, starts_word) for few in _in_runs(texts, _BYTES_CUT_AT_ONCE)]
+        merged = pa.concat_arrays([part.distinct for part in parts]).dictionary_encode()
+        places = np.split(merged.indices.to_numpy(), np.cumsum([len(part.distinct) for part in parts]))
+        bounds = offsets_of(np.concatenate([np.diff(part.bounds) for part in parts]))
+        codes = np.empty(bounds[-1], np.int32)
+        for part, own, first in zip(parts, places, offsets_of([len(part.codes) for part in parts])):
+            codes[first : first + len(part.codes)] = own[part.codes]
+        return cls(merged.dictionary, codes, bounds)
+
+    @classmethod
+    def _of_few(cls, texts: list[bytes], starts_word: Callable[[np.ndarray], np.ndarray]) -> "Words":
         data, text_offsets = b"".join(texts), offsets_of([len(text) for text in texts])
         cuts = np.append(starts_word(np.frombuffer(data, np.uint8)), True)
         cuts[text_offsets] = True
         offsets = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
         coded = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
-        return cls(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(offsets, text_offsets))
+        codes = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
+        return cls(coded.dictionary, codes, np.searchsorted(offsets, text_offsets))
 
     def by_length(self) -> "Words":
         """The same words with the shortest first in ``distinct``."""

@@ -4,7 +4,7 @@ import json
 import os
 import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -42,10 +42,12 @@ class ByteBpe:
     def __getstate__(self) -> dict:
         return vars(self) | {"_loaded": None}
 
-    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+    def encode(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
         """The ids of each text. Bytes that are not UTF-8 count as replacement characters."""
         tokenizer, token_bytes = self._load()
-        words = Words.of([text.decode(errors="replace").encode() for text in texts], _starts_word)
+        words = Words.of((text.decode(errors="replace").encode() for text in texts), _starts_word)
+        # Arrow would keep the room of its hash tables, which neither NumPy nor the tokenizer can use.
+        pa.default_memory_pool().release_unused()
         spelt = pc.binary_join(pa.ListArray.from_arrays([0, len(words.distinct)], words.distinct), _NOTHING)[0].as_py()
         starts = offsets_of(pc.binary_length(words.distinct).to_numpy())
         # The tokenizer is faster on running text, so words are parted only where it would not part them itself.

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import all_of, named
-from featureworks.llm.batches import in_slices, offsets_of, utf8_bytes
+from featureworks.llm.batches import each_as_utf8, in_slices, offsets_of
 from featureworks.llm.byte_bpe import ByteBpe
 from featureworks.llm.rows import text_volume
 from featureworks.operators.aggregates import aggregate
@@ -32,7 +32,8 @@ from featureworks.sources.workspace import Scratch
 
 _ROWS = "doc_id bigint, shard int, shard_start bigint, shard_end bigint, ids array<int>"
 _SHARDS = "shard int, file string, first_id bigint, last_id bigint, n_docs bigint, n_tokens bigint, first_token bigint"
-_SLICE_BYTES = 32 << 20
+# A task holds the words of this much text at a time.
+_SLICE_BYTES = 16 << 20
 _TOKENS_PER_BATCH = 1 << 19
 # What a row takes beside its text, so that a table of empty texts is cut into shards too.
 _ROW_BYTES = 32
@@ -172,7 +173,7 @@ def ids_crc32(ids: str) -> Column:
 
     @F.arrow_udf("bigint")
     def checksums(lists: pa.Array) -> pa.Array:
-        values, offsets = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
+        values, offsets = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_pylist()
         return pa.array([zlib.crc32(values[start:end]) for start, end in pairwise(offsets)], pa.int64())
 
     return checksums(ids)
@@ -186,7 +187,7 @@ def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: ByteBpe, end_id: int)
     written = 0
     for batch in in_slices(batches, _SLICE_BYTES):
         lists, waiting = [], 0
-        for done, ids in enumerate(tokenizer.encode(utf8_bytes(batch["text"])), start=1):
+        for done, ids in enumerate(tokenizer.encode(each_as_utf8(batch["text"])), start=1):
             lists.append(np.append(ids, end_id))
             waiting += len(ids) + 1
             if waiting >= _TOKENS_PER_BATCH or done == len(batch):

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 from itertools import accumulate
 
@@ -8,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from featureworks.llm.jobs import packing_tokenizer, tokenizer_path
-from featureworks.llm.token_store import TokenLayout, TokenStore, write_token_store
+from featureworks.llm.token_store import TokenLayout, TokenStore, _encoded, write_token_store
 from tests.frames import plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -96,3 +97,16 @@ def test_copies_of_one_row_from_many_partitions_are_spread_over_the_shards(spark
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
     store = write_token_store(documents([]), packing_tokenizer(spark), END_ID, str(tmp_path))
     assert store.documents().isEmpty() and store.tokens(0, 10).isEmpty()
+
+
+def test_encoding_a_batch_takes_little_more_room_than_its_texts(spark):
+    tokenizer, text = packing_tokenizer(spark), prose(random.Random(0), 5000)
+    (ids,), rows = tokenizer.encode([text.encode()]), (30 << 20) // len(text)
+    batch = pa.record_batch({"doc_id": range(rows), "shard": [0] * rows, "text": [text] * rows})
+    tracemalloc.start()
+    try:
+        ends = [encoded["shard_end"][-1].as_py() for encoded in _encoded([batch], tokenizer, END_ID)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert ends[-1] == rows * (len(ids) + 1) and peak < 2 * batch.nbytes
