@@ -7,7 +7,7 @@ from featureworks.models import blocks, boosting, learners, stopping
 from featureworks.models.boosting import first_rounds
 from featureworks.models.features import FeatureSpace, label_column, training_matrix
 from featureworks.models.search import CrossValidation
-from featureworks.models.stopping import Patience, early_stopping, splits_of
+from featureworks.models.stopping import Patience, early_stopping, splits_of, stop_then_refit
 from featureworks.models.trees import loss_curve
 from featureworks.models.validation import fit_stopping_on, fold_holdouts, model_auc
 from tests.frames import values
@@ -97,3 +97,14 @@ def test_bagged_models_share_their_jobs_and_stop_apart(spark, matrix):
     contrary = matrix.withColumn("label", F.when(F.col("id") % 50 == 0, 4 - F.col("label")).otherwise(F.col("label")))
     fits = bagged(8, contrary, Patience(2, min_gain=0, first_block=3))
     assert [(own.best_round, len(own.curves[0])) for own in fits] == [(1, 3), (8, 8)]
+
+
+def test_the_refit_shares_the_jobs_of_the_folds_and_equals_a_fit_of_its_own(spark, matrix):
+    def refitted(rounds: int) -> tuple:
+        learner = learners.boosted_regressor(rounds=rounds, max_depth=2, row_share=0.8)
+        return stop_then_refit(learner, matrix, fold_holdouts(2), Patience(2, min_gain=0, first_block=9))
+
+    assert count_jobs(spark, lambda: refitted(7)) - count_jobs(spark, lambda: refitted(4)) == 3 * 2
+    model, stopped = refitted(5)
+    alone = learners.fit(learners.boosted_regressor(rounds=stopped.best_round, max_depth=2, row_share=0.8), matrix)
+    assert values(learners.predict(model, matrix), "score") == values(learners.predict(alone, matrix), "score")
