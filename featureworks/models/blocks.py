@@ -49,6 +49,7 @@ class Blocks:
         cores = math.ceil(df.sparkSession.sparkContext.defaultParallelism / peers)
         tasks = max(min(worthwhile_tasks(self.work), cores), math.ceil(rows / _MOST_ROWS_PER_TASK))
         self._kept: list[RDD] = []
+        self._united: tuple[list[RDD], RDD, int] | None = None
         stored = df.mapInArrow(pickled, "block binary").rdd.coalesce(tasks)
         self._keep(stored.map(lambda row: (number, pickle.loads(row.block))))
 
@@ -63,6 +64,15 @@ class Blocks:
         """Each block after the table's number."""
         return self._kept[-1]
 
+    def united_with(self, others: Sequence["Blocks"]) -> tuple[RDD, int]:
+        """The blocks of all these tables for one job, and the number of their partitions. Passes in a row share it."""
+        parts = [table.numbered for table in [self, *others]]
+        if not self._united or self._united[0] != parts:
+            blocks = parts[0].context.union(parts) if others else parts[0]
+            tasks, worthwhile = blocks.getNumPartitions(), worthwhile_tasks(sum(own.work for own in [self, *others]))
+            self._united = parts, blocks.coalesce(worthwhile) if 2 * worthwhile <= tasks else blocks, tasks
+        return self._united[1:]
+
     def update(self, change: Callable[[Block], Block]) -> None:
         """Have the next pass change each block and keep the result in its place."""
         self._keep(self.numbered.mapValues(change))
@@ -87,10 +97,8 @@ def add_up(
         for number, own in groupby(numbered, operator.itemgetter(0)):
             yield number, measure_of[number](block for _, block in own)
 
-    parts = [table.numbered for table in tables]
-    blocks = parts[0].context.union(parts) if len(parts) > 1 else parts[0]
-    tasks, worthwhile = blocks.getNumPartitions(), worthwhile_tasks(sum(table.work for table in tables))
-    partial = (blocks.coalesce(worthwhile) if 2 * worthwhile <= tasks else blocks).mapPartitions(measured)
+    blocks, tasks = tables[0].united_with(tables[1:])
+    partial = blocks.mapPartitions(measured)
     if tasks > _FAN_IN * len(tables):
         partial = partial.reduceByKey(add, len(tables))
     sums = {}

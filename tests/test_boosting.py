@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from featureworks.functions.draws import random_fold, uniform
@@ -108,3 +109,11 @@ def test_the_refit_shares_the_jobs_of_the_folds_and_equals_a_fit_of_its_own(spar
     model, stopped = refitted(5)
     alone = learners.fit(learners.boosted_regressor(rounds=stopped.best_round, max_depth=2, row_share=0.8), matrix)
     assert values(learners.predict(model, matrix), "score") == values(learners.predict(alone, matrix), "score")
+
+
+def test_the_folds_are_united_once_for_many_passes(matrix, monkeypatch):
+    unions, union = [], SparkContext.union
+    monkeypatch.setattr(SparkContext, "union", lambda context, parts: unions.append(parts) or union(context, parts))
+    learner = learners.boosted_regressor(rounds=3, max_depth=2)
+    learners.fit_together([(learner, matrix.where(~holdout)) for holdout in fold_holdouts(3)])
+    assert len(unions) == 1
