@@ -10,7 +10,7 @@ from featureworks.models.features import FeatureSpace, label_column, training_ma
 from featureworks.models.search import CrossValidation
 from featureworks.models.stopping import Patience, early_stopping, splits_of, stop_then_refit
 from featureworks.models.trees import loss_curve
-from featureworks.models.validation import fit_stopping_on, fold_holdouts, model_auc
+from featureworks.models.validation import check_then_refit, fit_stopping_on, fold_holdouts, model_auc
 from tests.frames import values
 from tests.spark_jobs import count_jobs
 
@@ -117,3 +117,11 @@ def test_the_folds_are_united_once_for_many_passes(matrix, monkeypatch):
     learner = learners.boosted_regressor(rounds=3, max_depth=2)
     learners.fit_together([(learner, matrix.where(~holdout)) for holdout in fold_holdouts(3)])
     assert len(unions) == 1
+
+
+def test_the_checked_and_the_final_model_share_one_job_per_level(spark, matrix):
+    def jobs(rounds: int) -> int:
+        return count_jobs(spark, lambda: check_then_refit(learners.boosted_regressor(rounds=rounds, max_depth=2), rows))
+
+    rows = matrix.withColumn("split", F.when(F.col("fold") > 0, "train").otherwise("valid"))
+    assert jobs(5) - jobs(2) == 3 * 2
