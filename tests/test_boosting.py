@@ -1,17 +1,18 @@
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from featureworks.functions.draws import random_fold, uniform
-from featureworks.models import blocks, boosting, learners, stopping
+from featureworks.models import binning, blocks, boosting, learners, stopping
 from featureworks.models.boosting import first_rounds
 from featureworks.models.features import FeatureSpace, label_column, training_matrix
 from featureworks.models.search import CrossValidation
 from featureworks.models.stopping import Patience, early_stopping, splits_of, stop_then_refit
 from featureworks.models.trees import loss_curve
 from featureworks.models.validation import check_then_refit, fit_stopping_on, fold_holdouts, model_auc
-from tests.frames import values
+from tests.frames import plan_of, values
 from tests.spark_jobs import count_jobs
 
 
@@ -125,3 +126,11 @@ def test_the_checked_and_the_final_model_share_one_job_per_level(spark, matrix):
 
     rows = matrix.withColumn("split", F.when(F.col("fold") > 0, "train").otherwise("valid"))
     assert jobs(5) - jobs(2) == 3 * 2
+
+
+def test_bin_edges_are_sampled_without_decoding_rows_and_alike_for_dense_and_sparse_vectors(spark, matrix):
+    assert "SerializeFromObject" not in plan_of(binning._sampled(matrix, 0.1, seed=1))
+    vectors = [Vectors.dense(0, 2), Vectors.sparse(2, {1: 4}), Vectors.sparse(2, {}), Vectors.dense(1, 0)]
+    rows = spark.createDataFrame([(vector, 0.0, 1.0) for vector in vectors], ["features", "label", "row_weight"])
+    rows = rows.withMetadata("features", {"ml_attr": {"num_attrs": 2}})
+    assert [own.tolist() for own in binning.Binning.fit(rows, 8, seed=1).edges] == [[0.5], [1, 3]]
