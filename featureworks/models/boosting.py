@@ -118,7 +118,9 @@ class BoostingRun:
 
     def _pack(self) -> None:
         share, seed, first = self._estimator.getSubsamplingRate(), self._estimator.getSeed(), len(self.trees)
-        coming = range(first, first + _TREES_PER_PACKING) if share < 1 else []
+        planned = self._estimator.getMaxIter() - first
+        self._packed_until = first + (planned if 0 < planned < _TREES_PER_PACKING else _TREES_PER_PACKING)
+        coming = range(first, self._packed_until) if share < 1 else []
         draws = [f"rand({seed + number + 1}) < {share!r}D AS draw{number}" for number in coming]
         self._rows: Blocks = self.binning.blocks(self._train, self.binning.rows, draws, peers=self._peers)
         self._scratch.on_exit(self._rows.release)
@@ -127,7 +129,7 @@ class BoostingRun:
     def _begin_tree(self) -> tuple[GrowingTree, Callable[..., np.ndarray]]:
         """The next tree's root, and what measures a level of it in a task's blocks."""
         estimator, binning, number = self._estimator, self.binning, len(self.trees)
-        if number - self._packed_at >= _TREES_PER_PACKING:
+        if number >= self._packed_until:
             self._rows.release()
             self._pack()
         if number - self._trees_in_margin >= _TREES_PER_STORED_MARGIN:

@@ -12,6 +12,7 @@ from featureworks.models.search import CrossValidation
 from featureworks.models.stopping import Patience, early_stopping, splits_of, stop_then_refit
 from featureworks.models.trees import loss_curve
 from featureworks.models.validation import check_then_refit, fit_stopping_on, fold_holdouts, model_auc
+from featureworks.sources.workspace import Scratch
 from tests.frames import plan_of, values
 from tests.spark_jobs import count_jobs
 
@@ -134,3 +135,12 @@ def test_bin_edges_are_sampled_without_decoding_rows_and_alike_for_dense_and_spa
     rows = spark.createDataFrame([(vector, 0.0, 1.0) for vector in vectors], ["features", "label", "row_weight"])
     rows = rows.withMetadata("features", {"ml_attr": {"num_attrs": 2}})
     assert [own.tolist() for own in binning.Binning.fit(rows, 8, seed=1).edges] == [[0.5], [1, 3]]
+
+
+def test_rows_are_drawn_only_for_planned_trees_and_a_run_can_still_go_beyond_them(spark, matrix):
+    short, long = (learners.boosted_regressor(rounds=n, max_depth=1, row_share=0.5) for n in (2, 4))
+    with Scratch(spark) as scratch:
+        run = boosting.BoostingRun(*learners.ready_to_fit(short, matrix), scratch)
+        assert run._rows.numbered.values().map(lambda block: len(block["drawn"])).first() == 1
+        models = run.grow_to(4).model, learners.fit(long, matrix)
+    np.testing.assert_array_equal(*(values(learners.predict(model, matrix), "score") for model in models))
