@@ -8,7 +8,7 @@ from featureworks.functions.draws import random_fold, uniform
 from featureworks.models import binning, blocks, boosting, learners, stopping
 from featureworks.models.boosting import first_rounds
 from featureworks.models.features import FeatureSpace, label_column, training_matrix
-from featureworks.models.search import CrossValidation
+from featureworks.models.search import CrossValidation, grid
 from featureworks.models.stopping import Patience, early_stopping, splits_of, stop_then_refit
 from featureworks.models.trees import loss_curve
 from featureworks.models.validation import check_then_refit, fit_stopping_on, fold_holdouts, model_auc
@@ -144,3 +144,16 @@ def test_rows_are_drawn_only_for_planned_trees_and_a_run_can_still_go_beyond_the
         assert run._rows.numbered.values().map(lambda block: len(block["drawn"])).first() == 1
         models = run.grow_to(4).model, learners.fit(long, matrix)
     np.testing.assert_array_equal(*(values(learners.predict(model, matrix), "score") for model in models))
+
+
+def test_a_search_takes_bin_edges_once_per_fold_and_exact_aucs_without_building_models(classes, monkeypatch):
+    fitted, fit, holdouts = [], binning.Binning.fit, fold_holdouts(2)
+    with monkeypatch.context() as patched:
+        patched.setattr(binning.Binning, "fit", lambda *given: fitted.append(given) or fit(*given))
+        patched.delattr(boosting, "mllib_model")
+        validation = CrossValidation(learners.boosted_classifier, classes, holdouts, "auc")
+        trials = validation.run(grid(max_depth=[1, 2], rounds=[1, 4]))
+    assert len(fitted) == len(holdouts)
+    for trial in trials[1:3]:
+        expected = [model_auc(model, classes.where(holdout)) for model, holdout in zip(trial.models, holdouts)]
+        assert trial.results == pytest.approx(expected, abs=1e-12)
