@@ -19,7 +19,7 @@ from featureworks.models.learners import fit, predict, ready_to_fit
 from featureworks.models.trees import loss_curve
 from featureworks.operators.metrics import log_loss
 from featureworks.parallel import in_parallel
-from featureworks.sources.workspace import Scratch
+from featureworks.sources.workspace import Scratch, cached
 
 # The rows to train on, and the labelled rows to judge by.
 Split = tuple[DataFrame, DataFrame]
@@ -148,7 +148,7 @@ def stop_then_refit(
     metric: Literal["loss", "auc"] = "loss",
 ) -> tuple[BoostedModel, StoppedFits]:
     """Let the holdouts choose the number of rounds, then train that many on all labelled rows."""
-    with Scratch(matrix.sparkSession) as scratch:
+    with cached(matrix), Scratch(matrix.sparkSession) as scratch:
         refit = BoostingRun(*ready_to_fit(estimator, matrix), scratch, len(holdouts))
         (stopped,) = stop_in_groups(estimator, [splits_of(matrix, holdouts)], patience, metric, [refit])
         return refit.grow_to(stopped.best_round).model, stopped

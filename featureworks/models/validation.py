@@ -18,6 +18,7 @@ from featureworks.models.learners import fit_together, predict
 from featureworks.models.stopping import Patience, StoppedFits, splits_of, stop_in_groups
 from featureworks.operators.aggregates import distinct_levels, varies
 from featureworks.parallel import in_parallel
+from featureworks.sources.workspace import cached
 
 _MAX_SEGMENT_MODELS = 1000
 
@@ -54,7 +55,8 @@ def fit_stopping_on(
     estimator: Estimator, matrix: DataFrame, holdouts: Sequence[Column], patience: Patience = Patience()
 ) -> list[StoppedFits]:
     """Like ``fit_without`` for boosted trees, each of which stops early on its own holdout."""
-    return stop_in_groups(estimator, [[split] for split in splits_of(matrix, holdouts)], patience)
+    with cached(matrix):
+        return stop_in_groups(estimator, [[split] for split in splits_of(matrix, holdouts)], patience)
 
 
 def predict_unseen(

@@ -4,10 +4,11 @@ import atexit
 import shutil
 import tempfile
 import threading
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -70,6 +71,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return checkpoint(df) if estimated_bytes(df) < _BYTES_WORTH_A_TABLE else stored(df)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[None]:
+    """Keep ``df`` in Spark's column cache until the block ends, with its partitions and row order.
+
+    A checkpoint is decoded row by row in each scan, however few columns that needs. What is cached already stays so.
+    """
+    if df.storageLevel != StorageLevel.NONE:
+        yield
+        return
+    try:
+        df.persist().count()
+        yield
+    finally:
+        df.unpersist()
+
+
 def measured(df: DataFrame) -> DataFrame:
     """Give an aggregate a size that joins can rely on.
 

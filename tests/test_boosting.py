@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from featureworks.functions.draws import random_fold, uniform
 from featureworks.models import binning, blocks, boosting, learners, stopping
 from featureworks.models.boosting import first_rounds
-from featureworks.models.features import FeatureSpace, label_column, training_matrix
+from featureworks.models.features import FeatureSpace, feature_vector, label_column, training_matrix
 from featureworks.models.search import CrossValidation, grid
 from featureworks.models.stopping import Patience, early_stopping, splits_of, stop_then_refit
 from featureworks.models.trees import loss_curve
@@ -157,3 +157,24 @@ def test_a_search_takes_bin_edges_once_per_fold_and_exact_aucs_without_building_
     for trial in trials[1:3]:
         expected = [model_auc(model, classes.where(holdout)) for model, holdout in zip(trial.models, holdouts)]
         assert trial.results == pytest.approx(expected, abs=1e-12)
+
+
+def _scans(spark, rows, work) -> float:
+    """How often ``work`` has the rows computed. It must leave nothing cached."""
+    seen, cached = spark.sparkContext.accumulator(0), set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    plain = rows.select("id", "fold", "label", "row_weight")
+    work(plain.mapInArrow(counted, plain.schema).select("*", feature_vector(F.array("id"), 1)))
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    return seen.value / rows.count()
+
+
+@pytest.mark.parametrize("train", [fit_stopping_on, stop_then_refit])
+def test_all_holdouts_share_one_scan_of_their_matrix(spark, matrix, train):
+    learner = learners.boosted_regressor(rounds=1, max_depth=1)
+    assert _scans(spark, matrix, lambda rows: train(learner, rows, fold_holdouts(2))) == 1
