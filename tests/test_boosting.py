@@ -178,3 +178,11 @@ def _scans(spark, rows, work) -> float:
 def test_all_holdouts_share_one_scan_of_their_matrix(spark, matrix, train):
     learner = learners.boosted_regressor(rounds=1, max_depth=1)
     assert _scans(spark, matrix, lambda rows: train(learner, rows, fold_holdouts(2))) == 1
+
+
+def test_all_trials_share_one_scan_of_their_matrix(spark, matrix):
+    def tune(rows) -> None:
+        validation = CrossValidation(learners.boosted_regressor, rows, fold_holdouts(2), "rmse", Patience())
+        validation.tune(grid(rounds=[1], max_depth=[1, 2]))
+
+    assert _scans(spark, matrix, tune) == 1
