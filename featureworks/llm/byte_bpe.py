@@ -13,15 +13,20 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from featureworks.llm.batches import SPACE, Words, concatenated, offsets_of
+from featureworks.llm.batches import SPACE, Words, offsets_of
 from featureworks.sources import files
 
 _WORDS_PER_CALL = 100
+_WORDS_PER_COPY = 1 << 16
+# Words and their ids are kept for later texts until they take more room than this.
+_KNOWN_BYTES = 32 << 20
 _NOTHING = pa.scalar(b"", pa.large_binary())
+_NO_WORDS = pa.record_batch(dict.fromkeys(["word", "ids"], pa.array([], pa.large_binary())))
 _LAST_WHITE_SPACE = 0x3000
-_MAY_END_WHITE_SPACE = np.isin(
-    np.arange(256), [chr(code).encode()[-1] for code in range(_LAST_WHITE_SPACE + 1) if chr(code).isspace()]
+_WHITE_SPACE = np.array(
+    [int.from_bytes(chr(code).encode()) for code in range(_LAST_WHITE_SPACE + 1) if chr(code).isspace()]
 )
+_MAY_END_WHITE_SPACE = np.isin(np.arange(256), _WHITE_SPACE & 0xFF)
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
@@ -38,18 +43,39 @@ class ByteBpe:
             raise ValueError("expected a byte-level BPE tokenizer that neither normalises texts nor adds spaces")
         self._definition = definition
         self._loaded: tuple[Tokenizer, np.ndarray] | None = None
+        self._known = _NO_WORDS
 
     def __getstate__(self) -> dict:
-        return vars(self) | {"_loaded": None}
+        return vars(self) | {"_loaded": None, "_known": _NO_WORDS}
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
-        """The ids of each text. Bytes that are not UTF-8 count as replacement characters."""
-        tokenizer, token_bytes = self._load()
+        """The ids of each text. Bytes that are not UTF-8 count as replacement characters.
+
+        Words from earlier calls are remembered, so a task can pass its texts a few at a time at little extra cost.
+        """
         words = Words.of((text.decode(errors="replace").encode() for text in texts), _starts_word)
+        return _ids_by_text(words, self._ids_of(words.distinct))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Only those not yet known go to the tokenizer."""
+        known = self._known
+        places = pc.index_in(known["word"], words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(known) + np.arange(len(new))
         # Arrow would keep the room of its hash tables, which neither NumPy nor the tokenizer can use.
         pa.default_memory_pool().release_unused()
-        spelt = pc.binary_join(pa.ListArray.from_arrays([0, len(words.distinct)], words.distinct), _NOTHING)[0].as_py()
-        starts = offsets_of(pc.binary_length(words.distinct).to_numpy())
+        added = {"word": new, "ids": self._tokenised(new)}
+        known = pa.record_batch({name: pa.concat_arrays([known[name], own]) for name, own in added.items()})
+        self._known = known if known.nbytes <= _KNOWN_BYTES else _NO_WORDS
+        return known["ids"].take(rows)
+
+    def _tokenised(self, words: pa.Array) -> pa.Array:
+        """Each word's ids, packed into a binary value, which Arrow copies faster than a list."""
+        tokenizer, token_bytes = self._load()
+        spelt = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), _NOTHING)[0].as_py()
+        starts = offsets_of(pc.binary_length(words).to_numpy())
         # The tokenizer is faster on running text, so words are parted only where it would not part them itself.
         parted = ~np.append(_starts_word(np.frombuffer(spelt, np.uint8)), False)[starts]
         parted[::_WORDS_PER_CALL] = True
@@ -58,8 +84,8 @@ class ByteBpe:
             ids.extend(tokenizer.encode_batch_fast([spelt[start:end].decode()], add_special_tokens=False)[0].ids)
         ids = np.asarray(ids)
         # Every token stands for a known number of bytes, which shows where the ids of each word begin.
-        offsets = np.searchsorted(offsets_of(token_bytes[ids]), starts)
-        return (concatenated(ids, offsets, codes)[0] for codes in words.by_text())
+        offsets = np.searchsorted(offsets_of(token_bytes[ids]), starts) * ids.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
     def _load(self) -> tuple[Tokenizer, np.ndarray]:
         if self._loaded is None:
@@ -74,6 +100,17 @@ class ByteBpe:
         return self._loaded
 
 
+def _ids_by_text(words: Words, packed: pa.Array) -> Iterator[np.ndarray]:
+    """Each text's ids from the ``packed`` ids of the distinct words, which are copied for several texts at once."""
+    firsts = np.flatnonzero(np.diff(words.bounds[:-1] // _WORDS_PER_COPY, prepend=-1))
+    for first, end in pairwise([*firsts, len(words.bounds) - 1]):
+        bounds = words.bounds[first : end + 1]
+        _, offsets, data = packed.take(words.codes[bounds[0] : bounds[-1]]).buffers()
+        ids = np.frombuffer(data, np.uint32)
+        starts = np.frombuffer(offsets, np.int64)[bounds - bounds[0]] // ids.itemsize
+        yield from (ids[start:stop] for start, stop in pairwise(starts.tolist()))
+
+
 def _keeps_words_apart(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
@@ -86,14 +123,20 @@ def _lies_in_one_word(token: dict) -> bool:
 
 
 def _starts_word(data: np.ndarray) -> np.ndarray:
-    """The tokenizer always starts anew where white space begins, and at a comma or full stop after a letter.
-
-    A byte that could be the last of a white-space character, ASCII or not, is taken to be one.
-    """
+    """The tokenizer always starts anew where white space begins, and at a comma or full stop after a letter."""
     starts = np.zeros(len(data), bool)
     before, own = data[:-1], data[1:]
     places = np.flatnonzero((own == SPACE) | (own == ord("\n")))
-    starts[places + 1] = ~_MAY_END_WHITE_SPACE[before[places]]
+    starts[places + 1] = ~_ends_white_space(data, places)
     places = np.flatnonzero((own == ord(",")) | (own == ord(".")))
     starts[places + 1] = _IS_LETTER[before[places]]
     return starts
+
+
+def _ends_white_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a white-space character ends at each place. The last byte alone cannot tell it from "à" or "é"."""
+    ends = _MAY_END_WHITE_SPACE[data[places]]
+    unsure = np.flatnonzero(ends)
+    tails = sum(data.take(places[unsure] - back, mode="clip").astype(np.int32) << 8 * back for back in range(3))
+    ends[unsure] = np.any([np.isin(tails & mask, _WHITE_SPACE) for mask in (0xFF, 0xFFFF, 0xFFFFFF)], axis=0)
+    return ends

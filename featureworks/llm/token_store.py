@@ -32,8 +32,8 @@ from featureworks.sources.workspace import Scratch
 
 _ROWS = "doc_id bigint, shard int, shard_start bigint, shard_end bigint, ids array<int>"
 _SHARDS = "shard int, file string, first_id bigint, last_id bigint, n_docs bigint, n_tokens bigint, first_token bigint"
-# A task holds the words of this much text at a time.
-_SLICE_BYTES = 16 << 20
+# A task holds the words of this much text at a time, beside those that the tokenizer remembers.
+_SLICE_BYTES = 8 << 20
 _TOKENS_PER_BATCH = 1 << 19
 # What a row takes beside its text, so that a table of empty texts is cut into shards too.
 _ROW_BYTES = 32
@@ -184,15 +184,16 @@ def _token_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: ByteBpe, end_id: int) -> Iterator[pa.RecordBatch]:
-    written = 0
+    written, end = 0, np.array([end_id], np.int32)
     for batch in in_slices(batches, _SLICE_BYTES):
         lists, waiting = [], 0
         for done, ids in enumerate(tokenizer.encode(each_as_utf8(batch["text"])), start=1):
-            lists.append(np.append(ids, end_id))
+            lists.append(ids)
             waiting += len(ids) + 1
             if waiting >= _TOKENS_PER_BATCH or done == len(batch):
-                rows, offsets = batch[done - len(lists) : done], offsets_of([len(own) for own in lists])
-                column = pa.ListArray.from_arrays(offsets.astype(np.int32), np.concatenate(lists).astype(np.int32))
+                rows, offsets = batch[done - len(lists) : done], offsets_of([len(own) + 1 for own in lists])
+                values = np.concatenate([part for own in lists for part in (own, end)], dtype=np.int32)
+                column = pa.ListArray.from_arrays(offsets.astype(np.int32), values)
                 places = {"shard_start": written + offsets[:-1], "shard_end": written + offsets[1:]}
                 yield pa.record_batch({"doc_id": rows["doc_id"], "shard": rows["shard"], **places, "ids": column})
                 lists, written, waiting = [], written + waiting, 0

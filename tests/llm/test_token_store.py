@@ -1,13 +1,16 @@
+import pickle
 import random
 import tracemalloc
 from collections import Counter
 from itertools import accumulate
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from featureworks.llm import byte_bpe
 from featureworks.llm.jobs import packing_tokenizer, tokenizer_path
 from featureworks.llm.token_store import TokenLayout, TokenStore, _encoded, write_token_store
 from tests.frames import plan_of
@@ -36,6 +39,30 @@ def folder(request, spark, corpus, tmp_path_factory):
     return path
 
 
+@pytest.fixture
+def watched(spark) -> byte_bpe.ByteBpe:
+    """A new tokenizer that records its calls of the library."""
+    tokenizer = packing_tokenizer(spark)
+    library, token_bytes = tokenizer._load()
+    tokenizer._loaded = Mock(wraps=library), token_bytes
+    return tokenizer
+
+
+def tokenised_text(watched: byte_bpe.ByteBpe) -> str:
+    return "".join(text for call in watched._load()[0].encode_batch_fast.call_args_list for text in call.args[0])
+
+
+def assert_encoded_like_whole_texts(tokenizer: byte_bpe.ByteBpe, groups: list[list[str | None]]) -> None:
+    library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json").removeprefix("file://"))
+    batches = [
+        pa.record_batch({"doc_id": range(len(texts)), "shard": [0] * len(texts), "text": pa.array(texts, pa.string())})
+        for texts in groups
+    ]
+    assert [ids for batch in _encoded(batches, tokenizer, END_ID) for ids in batch["ids"].to_pylist()] == [
+        [*library.encode(text or "", add_special_tokens=False).ids, END_ID] for texts in groups for text in texts
+    ]
+
+
 def scan_figures(df) -> dict[str, int]:
     """How many files and rows the scan of the tokens read when ``df`` was collected."""
     leaves = df._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
@@ -110,3 +137,32 @@ def test_encoding_a_batch_takes_little_more_room_than_its_texts(spark):
     finally:
         tracemalloc.stop()
     assert ends[-1] == rows * (len(ids) + 1) and peak < 2 * batch.nbytes
+
+
+def test_a_word_is_tokenised_once_for_all_batches_of_a_task(watched):
+    draw = random.Random(0)
+    groups = [[" " + prose(draw, 700) for _ in range(rows)] for rows in (1, 100, 3, 3)]
+    assert_encoded_like_whole_texts(watched, [*groups, [None, ""]])
+    words = {word for texts in groups for text in texts for word in text.split()}
+    assert sorted(tokenised_text(watched).split()) == sorted(words)
+
+
+def test_words_whose_last_byte_also_ends_a_wide_space_are_tokenised_once(watched):
+    words = ["café", "voilà", "groß", "мир", "нет"]
+    assert_encoded_like_whole_texts(watched, [[" " + " ".join(random.Random(0).choices(words, k=1000))]])
+    assert sorted(tokenised_text(watched).split()) == sorted(words)
+
+
+def test_white_space_is_told_from_characters_with_similar_bytes(spark):
+    texts = [f"{own}  a{own}\n\n{own} {own}" for own in map(chr, [*range(0x3100), 0x22000, 0x23000])]
+    assert_encoded_like_whole_texts(packing_tokenizer(spark), [texts, ODD_TEXTS, ["\xa0 "], ["à "]])
+
+
+def test_remembered_words_take_bounded_room_and_are_not_sent_to_tasks(spark, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_KNOWN_BYTES", 20_000)
+    tokenizer, draw, sizes = packing_tokenizer(spark), random.Random(0), []
+    for _ in range(8):
+        assert_encoded_like_whole_texts(tokenizer, [[prose(draw, 150, vocabulary=1000)]])
+        assert len(pickle.loads(pickle.dumps(tokenizer))._known) == 0
+        sizes.append(tokenizer._known.nbytes)
+    assert 10_000 < max(sizes) <= 20_000 and sizes != sorted(sizes)
