shuffle_augmentation: keep random draws out of the two deals

Symptom: Dealing the rows into random blocks twice made up 254 of the 400 MB shuffled.
Evidence: Every row carried a 64-bit draw and its block number, which hardly compress and follow from its id; the deals wrote 120 and 134 MB.
Fix: shuffled_copies partitions by the block expression and derives both columns after the shuffle. Blocks and permutations stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 897 -> 765 s, shuffle 5.10 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.69 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 277 -> 268 MB; at 6 GB of input CPU 3024 -> 2820 s, shuffle 27.53 -> 18.62 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 4.16 GB, longest task 11 -> 23 s, peak JVM execution memory of a task 571 -> 419 MB; with hot keys, at 1 GB of input CPU 870 -> 620 s, shuffle 5.12 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.68 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 277 -> 302 MB.

@@ -143,8 +143,11 @@ def shuffled_copies(
         shuffled = {name: block[name].take(random.permutation(block.num_rows)) for name in columns}
         return pa.table(dict(zip(block.column_names, block.columns)) | shuffled, block.schema)
 
+    group = cols([label, *by, "copy_no"])
     for seed in ("first deal", "second deal"):
-        rows = rows.withColumn("_draw", random_key([*ids, "copy_no"], seed))
-        rows = rows.withColumn("_block", F.pmod("_draw", "_blocks"))
-        rows = rows.groupBy(*cols([label, *by]), "copy_no", "_block").applyInArrow(shuffle_block, rows.schema)
+        draw = random_key([*ids, "copy_no"], seed)
+        block_no = F.pmod(draw, "_blocks")
+        # Random numbers do not compress, so they are drawn again after the deal instead of travelling with the rows.
+        rows = rows.repartition(*group, block_no).withColumns({"_draw": draw, "_block": block_no})
+        rows = rows.groupBy(*group, "_block").applyInArrow(shuffle_block, rows.schema)
     return rows.select(*cols(df.columns), "copy_no")

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -59,3 +61,19 @@ def test_shuffled_copies_mix_a_class_across_blocks(labelled):
 def test_a_class_of_one_row_copies_itself():
     df = frame("id int, y int, a string", [(1, 1, None)])
     assert by_key(sampling.shuffled_copies(df, ["id"], "y", ["a"], {1: 2}), "copy_no", "a") == {1: None, 2: None}
+
+
+def test_each_deal_is_one_shuffle_that_carries_no_random_numbers(labelled, capsys):
+    sampling.shuffled_copies(labelled.withColumn("a", F.col("id")), ["id"], "y", ["a"], {1: 2}).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    deals = [set(re.findall(r"(\w+)#", columns)) for columns in shuffled if "copy_no" in columns]
+    assert deals == [{"id", "y", "a", "copy_no", "_blocks"}] * 2
+
+
+def test_shuffled_copies_of_null_and_repeated_ids_are_reproducible():
+    ids = [None, 1, *range(1, 11)]
+    rows = [(n, 1, None, n) for n in ids] + [(11, None, None, 11), (12, 0, "x", 12)]
+    df = frame("id int, y int, g string, a int", rows)
+    copies = sampling.shuffled_copies(df, ["id"], "y", ["a"], {1: 1, 0: 0}, by=["g"], block_rows=4).orderBy("id", "a")
+    assert values(copies, "id") == ids
+    assert values(copies, "a") == [5, 1, 3, 2, 1, 9, 7, None, 8, 10, 6, 4]
