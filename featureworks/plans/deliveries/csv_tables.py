inferred_csv_ingest: look for line breaks while inferring the types

Symptom: Each CSV table was read three times in full; with the delivery, 1.2 million records took 4.9 million row reads.
Evidence: Before the scans that infer and store, a text scan went through every line only to learn whether a cell holds a line break.
Fix: That scan stops after the first lines, and the scan that infers the types checks every line. If it finds one that is no record, the table is read again the former way, at the price of one more pass.
Effect: at 1 GB of input CPU 548 -> 532 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.29 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2137 -> 2242 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 29.13 -> 19.96 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 544 -> 521 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 3.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featureworks.parallel import in_parallel
 from featureworks.sources import files
-from featureworks.sources.csv_files import csv_layout, read_cells
-from featureworks.sources.csv_types import infer_columns
+from featureworks.sources.csv_types import infer_table
 from featureworks.sources.outputs import JobOutput
 from featureworks.sources.workspace import small_table
 
@@ -26,10 +25,9 @@ def inferred_csv_ingest(
 
     def ingest(entry: str) -> list[dict]:
         name, path = entry.removesuffix(".csv"), f"{folder}/{entry}"
-        cells = read_cells(spark, path, **csv_layout(spark, path))
-        if not cells.columns:
+        cells, columns = infer_table(spark, path)
+        if not columns:
             return []
-        columns = infer_columns(cells)
         out.table(f"tables/{name}", cells.select(*[column.typed for column in columns]))
         return [{"table_name": name, **vars(column)} for column in columns]
 

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
@@ -15,6 +15,10 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Unlike the file reader, ``from_csv`` drops a leading byte order mark and takes U+FFFF for the end of its input.
+_BYTE_ORDER_MARK, _END_OF_INPUT = "\ufeff", "\uffff"
+# The parser fails on more cells than this, which a line from the middle of a long text may seem to have.
+_MOST_CELLS = 20_480
 
 
 def _nested_fields(schema: StructType) -> list[StructField]:
@@ -29,14 +33,24 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), sep: str =
     flat.write.options(**_DIALECT, sep=sep, lineSep="\n").csv(path)
 
 
-def csv_layout(spark: SparkSession, path: str) -> dict:
+def _occurrences(line: Column, character: str) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(character)))
+
+
+def _has_open_quote(line: Column) -> Column:
+    return _occurrences(line, '"') % 2 == 1
+
+
+def csv_layout(spark: SparkSession, path: str, first_lines: int | None = None) -> dict:
     """The ``free_text`` and ``line_end`` with which to read some files, found by one scan that many tasks share.
 
     Only a line break inside a cell leaves a line with an odd number of quotes. Files without one can be split.
+    ``first_lines`` ends the scan early, for a caller that goes on to check every line with ``read_line_cells``.
     """
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    if spark.read.text(path).where(quotes % 2 == 1).isEmpty():
+    lines = spark.read.text(path)
+    if first_lines:
+        lines = lines.coalesce(1).limit(first_lines)
+    if lines.where(_has_open_quote(F.col("value"))).isEmpty():
         return {"free_text": False}
     header = spark.read.text(path, lineSep="\n").first().value
     return {"free_text": True, "line_end": "\r\n" if header.endswith("\r") else "\n"}
@@ -54,6 +68,23 @@ def read_cells(
     return _reader(spark, sep, free_text, line_end).csv(path)
 
 
+def read_line_cells(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Like ``read_cells`` for files with the columns ``names`` that are not yet known to have one record per line.
+
+    One more, last column is null unless a line cannot be parsed on its own; all cells of such a line are null.
+    """
+    # No line holds a carriage return, so this reader keeps lines whole and only skips headers and blank lines.
+    reader = spark.read.options(**_DIALECT, sep="\r", quote="\r")
+    header = StructType().add(",".join(names), StringType())
+    lines, line = reader.schema(header).csv(path).toDF("line"), F.col("line")
+    misread = line.startswith(_BYTE_ORDER_MARK) | line.contains(_END_OF_INPUT)
+    unfit = _has_open_quote(line) | misread | (_occurrences(line, ",") >= _MOST_CELLS)
+    marked = lines.withColumn("mark", F.when(unfit, "unfit"))
+    ddl = ", ".join(f"c{place} string" for place in range(len(names)))
+    parsed = marked.withColumn("cells", F.from_csv(F.when(F.col("mark").isNull(), line), ddl, _DIALECT))
+    return parsed.select("cells.*", "mark").toDF(*names, uuid.uuid4().hex)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,

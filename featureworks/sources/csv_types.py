@@ -6,16 +6,19 @@ is, and the same pass describes each column.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import col, cols, finite
 from featureworks.operators.aggregates import aggregate
+from featureworks.sources.csv_files import csv_layout, read_cells, read_line_cells
 
 # From the narrowest type to the widest, with the Spark type that stores each.
 _TYPES = {"integer": "bigint", "double": "double", "string": "string"}
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?(?:(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|Infinity|[Ii]nf)\z"
+# A table of free text nearly always has a line break in a cell within so many lines.
+_FIRST_LINES = 10_000
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,24 @@ class InferredColumn:
         return _value(col(self.column_name)).cast(_TYPES[self.inferred_type]).alias(self.column_name)
 
 
+def infer_table(spark: SparkSession, path: str) -> tuple[DataFrame, list[InferredColumn]]:
+    """The cells of some CSV files, and the description of each column from all of them.
+
+    Unless the first lines show a line break in a cell, the scan that infers the types also checks that every line is a
+    record, which spares the layout a scan of its own. If a line is not, layout and types are found anew.
+    """
+    layout = csv_layout(spark, path, _FIRST_LINES)
+    cells = read_cells(spark, path, **layout)
+    if not cells.columns:
+        return cells, []
+    if not layout["free_text"]:
+        *columns, unfit = infer_columns(read_line_cells(spark, path, cells.columns))
+        if unfit.n_missing == unfit.n_rows:
+            return cells, columns
+        cells = read_cells(spark, path, **csv_layout(spark, path))
+    return cells, infer_columns(cells)
+
+
 def infer_columns(cells: DataFrame) -> list[InferredColumn]:
     """Describe each column of a table of text cells. Cells that are null, empty or ``NaN`` are missing.
 
