@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
 from featureworks.functions.columns import col, cols
+from featureworks.functions.draws import uniform
 from featureworks.sources import files
 from featureworks.sources.workspace import estimated_bytes, is_small, measured, shuffle_partitions, small_table
 
@@ -59,13 +60,20 @@ class Lookup:
 
 
 def enrich(
-    fact: DataFrame, *lookups: Lookup, how: Literal["left", "inner"] = "left", suffix: str = "_y"
+    fact: DataFrame,
+    *lookups: Lookup,
+    how: Literal["left", "inner"] = "left",
+    suffix: str = "_y",
+    shared_sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add the value columns of each lookup to ``fact``; a name that is taken gets ``suffix``.
 
     A lookup within the session's broadcast threshold is broadcast. Larger ones are joined first, while the
     rows are still narrow, and those with the same keys share a shuffle. A pass over the fact's keys finds
     the ones that would overload a task, and only these are split over several.
+
+    With a ``shared_sample`` of the fact's rows, one pass over it finds the hot keys of all lookups. They are then
+    split alike, so a table that is looked up under several keys is shuffled once.
     """
     columns, defaults = fact.columns, {}
     small, large_by_keys = [], defaultdict(list)
@@ -78,8 +86,8 @@ def enrich(
         (small if fits else large_by_keys[tuple(lookup.keys)]).append(renamed)
 
     rows = fact
-    for keys, large in large_by_keys.items():
-        rows = _shuffle_join(rows, fact, keys, large, how)
+    for keys, hot in _hot_keys_per_join(fact, list(large_by_keys), shared_sample).items():
+        rows = _shuffle_join(rows, fact, keys, large_by_keys[keys], how, hot)
     for lookup in small:
         rows = _broadcast_join(rows, lookup, how)
     filled = {name: F.coalesce(col(name), value).alias(name) for name, value in defaults.items()}
@@ -103,10 +111,9 @@ def _broadcast_join(rows: DataFrame, lookup: Lookup, how: str) -> DataFrame:
 
 
 def _shuffle_join(
-    rows: DataFrame, fact: DataFrame, keys: Sequence[str], lookups: Sequence[Lookup], how: str
+    rows: DataFrame, fact: DataFrame, keys: Sequence[str], lookups: Sequence[Lookup], how: str, hot: DataFrame | None
 ) -> DataFrame:
     """Join ``rows``, which is ``fact`` after any earlier lookups, to more. Hot keys get a ``_salt``."""
-    hot = None if is_small(fact) else _hot_keys(fact, keys)
     if hot is not None:
         salt = F.pmod(_scatter(fact, keys), "_salts").cast("int")
         rows = _with_salts(rows, cols(keys), hot).withColumn("_salt", salt).drop("_salts")
@@ -123,28 +130,42 @@ def _copied_per_salt(lookup: Lookup, keys: list[Column], hot: DataFrame) -> Look
     return replace(lookup, table=table, keys=[*lookup.keys, "_salt"])
 
 
-def _hot_keys(fact: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _hot_keys_per_join(
+    fact: DataFrame, key_sets: list[tuple[str, ...]], shared_sample: DataFrame | None
+) -> dict[tuple[str, ...], DataFrame | None]:
+    if not key_sets or is_small(fact):
+        return dict.fromkeys(key_sets)
+    if shared_sample is not None:
+        return dict.fromkeys(key_sets, _hot_keys(shared_sample, *key_sets))
+    share = min(max(_SAMPLED_BYTES / max(estimated_bytes(fact), 1), _LEAST_SAMPLED_SHARE), 1.0)
+    return {keys: _hot_keys(fact.sample(share, seed=0), keys) for keys in key_sets}
+
+
+def _hot_keys(sample: DataFrame, *key_sets: Sequence[str]) -> DataFrame | None:
     """The hash of each hot key and the number of pieces to split it into.
 
     A hot key fills more than one of the fact's equal pieces, so there are fewer of them than pieces. A sample
     is enough, since the choice only balances the join and cannot change its result.
     """
-    pieces = math.ceil(shuffle_partitions(fact.sparkSession) / _PARTITION_SHARE_PER_KEY)
-    share = min(max(_SAMPLED_BYTES / max(estimated_bytes(fact), 1), _LEAST_SAMPLED_SHARE), 1.0)
-    hashes = fact.sample(share, seed=0).select(F.xxhash64(*cols(keys)).alias("_hot_hash"))
+    pieces = math.ceil(shuffle_partitions(sample.sparkSession) / _PARTITION_SHARE_PER_KEY) * len(key_sets)
+    hashes = sample.select(F.explode(F.array(*[F.xxhash64(*cols(keys)) for keys in key_sets])).alias("_hot_hash"))
     counts = hashes.groupBy("_hot_hash").count()
     salts = F.ceil(F.col("count") * pieces / counts.agg(F.sum("count")).scalar())
     hot = [row.asDict() for row in counts.withColumn("_salts", salts).where("_salts > 1").collect()]
-    return small_table(fact.sparkSession, hot, "_hot_hash bigint, _salts int") if hot else None
+    return small_table(sample.sparkSession, hot, "_hot_hash bigint, _salts int") if hot else None
+
+
+def _likely_id(fact: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The first plain column besides the keys, if there is one. It is usually an id."""
+    return [column.name for column in fact.drop(*keys).schema if isinstance(column.dataType, AtomicType)][:1]
 
 
 def _scatter(fact: DataFrame, keys: Sequence[str]) -> Column:
     """A number that varies among one key's rows, and comes out the same when a lost task is run again.
 
-    The first other plain column is usually an id. The input partition parts even identical rows.
+    The input partition parts even identical rows.
     """
-    others = [column.name for column in fact.drop(*keys).schema if isinstance(column.dataType, AtomicType)]
-    return F.xxhash64(F.spark_partition_id(), *cols(others[:1]))
+    return F.xxhash64(F.spark_partition_id(), *cols(_likely_id(fact, keys)))
 
 
 def _with_salts(df: DataFrame, keys: list[Column], hot: DataFrame) -> DataFrame:
@@ -185,7 +206,9 @@ def attach_both_ends(edges: DataFrame, nodes: DataFrame, node_id: str, ends: Map
         Lookup(nodes.withColumnsRenamed({node_id: end} | {name: name + suffix for name in attributes}), [end])
         for end, suffix in ends.items()
     ]
-    return enrich(edges, *lookups, how="inner")
+    # Unlike ``DataFrame.sample``, a filter on a hash is applied before any shuffle that the edges come from.
+    draw = uniform([*_likely_id(edges, list(ends)), *ends], "hot nodes")
+    return enrich(edges, *lookups, how="inner", shared_sample=edges.where(draw < _LEAST_SAMPLED_SHARE))
 
 
 def stack_splits(frames: Mapping[str, DataFrame], tag: str = "split") -> DataFrame:

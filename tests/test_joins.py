@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -70,6 +71,16 @@ def test_an_edge_with_an_unknown_end_is_lost():
     assert by_key(joined, "id", "x_a", "x_b") == {1: (10, 20), 2: (20, 20)}
 
 
+@pytest.mark.parametrize("ends", [{"key": "_a", "other": "_b"}, {"other": "_b", "key": "_a"}])
+def test_nodes_are_shuffled_once_whichever_end_is_hot(spark, skewed, no_broadcasts, ends):
+    nodes = spark.range(6000).select(F.col("id").alias("node"), F.col("id").alias("x"))
+    edges = skewed.withColumn("other", F.col("id") % 5000)
+    joined = attach_both_ends(edges, nodes, "node", ends).select("id", "x_a", "x_b")
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, edges.where("key < 6000").collect()))
+    plan = plan_of(joined)
+    assert "_salt" in plan and re.search("ReusedExchange .*Exchange hashpartitioning", plan)
+
+
 def test_repeated_keys_are_reported():
     assert by_key(Lookup(frame("k int", [1, 2, 2]), ["k"]).repeated_keys(), "k", "count") == {2: 2}
 
